@@ -1,10 +1,10 @@
 """Helpers for composing column expressions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -14,6 +14,16 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def rewrite_columns(rows: DataFrame, names: Collection[str], template: str) -> DataFrame:
+    """Apply a SQL ``template`` to those of the named columns that exist, in a single call to the JVM."""
+    forms = {quoted(name): template if name in names else "{0}" for name in rows.columns}
+    return rows.selectExpr(*(f"{form.format(name)} AS {name}" for name, form in forms.items()))
+
+
 def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     return [as_column(value).alias(name) for name, value in columns.items()]
 

@@ -11,10 +11,6 @@ from gapcast.errors import DataError
 from gapcast.functions.columns import ColumnOrName
 
 
-def quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def clean_name(name: str) -> str:
     """A safe feature name: words of letters, numbers and ``_``, joined by ``_``."""
     return "_".join(re.findall(r"\w+", name)).strip("_")

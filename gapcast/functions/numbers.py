@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from gapcast.functions.columns import ColumnOrName, as_column
 
+# Templates for cleaning many columns at once with ``rewrite_columns``.
+FINITE_SQL = "CASE WHEN abs({0}) < double('inf') THEN {0} END"
+NAN_TO_NULL_SQL = "nanvl(double({0}), NULL)"
+
 _DECIMAL = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 
@@ -28,10 +32,6 @@ def is_concentration(value: ColumnOrName) -> Column:
     return is_finite(value) & (as_column(value) >= 0)
 
 
-def nan_to_null(value: ColumnOrName) -> Column:
-    return F.nanvl(value, F.lit(None).cast("double"))
-
-
 def floor_at_zero(value: Column) -> Column:
     """``max(0, value)`` that keeps null, which ``greatest`` would turn into 0."""
     return F.when(value < 0, 0.0).otherwise(value)

@@ -8,29 +8,30 @@ The input must come from ``current_rows``, which bounds a site's partition by th
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapcast.errors import SettingsError, require_choice, require_columns
-from gapcast.functions.columns import ColumnOrName, as_column
+from gapcast.functions.columns import quoted
 from gapcast.functions.names import clean_name
 from gapcast.functions.times import seasonal_wave
 from gapcast.layout import PanelLayout
 
 SEASONAL_FEATURES = ("doy_sin", "doy_cos")
 
-# Aggregates that can be rolled. An entry added here can be named in the feature settings.
-ROLLING_STATISTICS: dict[str, Callable[[str], Column]] = {
-    "mean": F.avg,
-    "median": lambda sensor: F.percentile(sensor, 0.5),
-    "max": F.max,
-    "std": F.stddev_samp,
-    "count": F.count,
-    "slope": lambda sensor: F.regr_slope(sensor, F.unix_date("obs_date")),
+# Aggregates that can be rolled, as SQL. An entry added here can be named in the feature settings.
+ROLLING_STATISTICS = {
+    "mean": "avg({sensor})",
+    "median": "percentile({sensor}, 0.5)",
+    "max": "max({sensor})",
+    "std": "stddev_samp({sensor})",
+    "count": "count({sensor})",
+    "slope": "regr_slope({sensor}, unix_date(obs_date))",
 }
+_SITE_HISTORY = "PARTITION BY site ORDER BY obs_date"
 
 
 @dataclass(frozen=True)
@@ -81,20 +82,22 @@ def history_names(layout: PanelLayout, rolling: RollingSettings) -> list[str]:
     return [*rolling.names(sensors), *staleness_names(sensors), *last_observed_names(layout.gap_sensors)]
 
 
-def _site_history() -> WindowSpec:
-    return Window.partitionBy("site").orderBy(F.unix_date("obs_date"))
+def days_since_observed(sensor: str) -> Column:
+    """Days since the site last had a value of ``sensor``: 0 if it has today, null before the first."""
+    observed_on = f"CASE WHEN {quoted(sensor)} IS NOT NULL THEN obs_date END"
+    return F.expr(f"datediff(obs_date, max({observed_on}) OVER ({_SITE_HISTORY} ROWS UNBOUNDED PRECEDING))")
 
 
-def days_since_observed(value: ColumnOrName) -> Column:
-    """Days since the site last had ``value``: 0 if it has today, null before the first."""
-    observed_on = F.when(as_column(value).isNotNull(), F.col("obs_date"))
-    so_far = _site_history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.datediff("obs_date", F.max(observed_on).over(so_far))
+def last_observed(sensor: str) -> Column:
+    """The site's latest value of ``sensor`` on a strictly earlier day."""
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return F.expr(f"last({quoted(sensor)}) IGNORE NULLS OVER ({_SITE_HISTORY} {earlier})")
 
 
-def last_observed(value: ColumnOrName) -> Column:
-    """The site's latest ``value`` on a strictly earlier day."""
-    return F.last(value, ignorenulls=True).over(_site_history().rowsBetween(Window.unboundedPreceding, -1))
+def rolled(sensor: str, statistic: str, days: int) -> Column:
+    """A statistic of the site's values of ``sensor`` on the ``days`` calendar days that end at the row."""
+    aggregate = ROLLING_STATISTICS[statistic].format(sensor=quoted(sensor))
+    return F.expr(f"{aggregate} OVER ({_SITE_HISTORY} RANGE {days - 1} PRECEDING)")
 
 
 @dataclass(frozen=True)
@@ -119,7 +122,7 @@ class _HistoryFeature:
             return days_since_observed(self.sensor)
         if self.kind == "last_observed":
             return last_observed(self.sensor)
-        return ROLLING_STATISTICS[self.kind](self.sensor).over(_site_history().rangeBetween(1 - self.days, 0))
+        return rolled(self.sensor, self.kind, self.days)
 
 
 def lookback_days(names: Iterable[str], layout: PanelLayout) -> int | None:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapcast.errors import DataError, require_columns
-from gapcast.functions.columns import all_of, first_match, named, stacked
-from gapcast.functions.numbers import finite, is_concentration, is_finite
+from gapcast.functions.columns import all_of, first_match, named, rewrite_columns, stacked
+from gapcast.functions.numbers import FINITE_SQL, is_concentration, is_finite
 from gapcast.functions.times import calendar_parts, season, seasonal_wave, to_day
 from gapcast.layout import POSITION, ROW_COLUMNS, SITE_DAY, PanelLayout
 from gapcast.operators.skew import join_by_group, latest_per_key
@@ -15,8 +15,7 @@ from gapcast.operators.skew import join_by_group, latest_per_key
 
 def finite_values(panel: DataFrame, layout: PanelLayout) -> DataFrame:
     """Null in place of NaN and infinities, in whichever sensors, targets and positions are present."""
-    present = [name for name in panel.columns if name in (*layout.values, *POSITION)]
-    return panel.withColumns({name: finite(name) for name in present})
+    return rewrite_columns(panel, (*layout.values, *POSITION), FINITE_SQL)
 
 
 def dated(panel: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapcast.functions.columns import all_of
+from gapcast.functions.columns import all_of, quoted
 
 _STEPS_PER_BLOCK = 65_536
 
@@ -30,8 +30,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     one aggregate per column, so that unused columns are pruned from the scan.
     """
     columns = rows.columns
-    values = [F.max_by(name, version).alias(name) for name in columns if name not in (*keys, version)]
-    return rows.groupBy(*keys).agg(F.max(version).alias(version), *values).select(*columns)
+    values = [quoted(name) for name in columns if name not in (*keys, version)]
+    winners = [F.expr(f"max_by({name}, {quoted(version)}) AS {name}") for name in values]
+    return rows.groupBy(*keys).agg(F.max(version).alias(version), *winners).selectExpr(*map(quoted, columns))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 100_000) -> DataFrame:

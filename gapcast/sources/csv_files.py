@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gapcast.errors import require_columns
-from gapcast.functions.names import clean_name, quoted
+from gapcast.functions.columns import quoted
+from gapcast.functions.names import clean_name
 from gapcast.sources.files import Location
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}

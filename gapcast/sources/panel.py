@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapcast.errors import DataError, require_columns
+from gapcast.functions.columns import rewrite_columns
 from gapcast.functions.names import clean_header, clean_name
-from gapcast.functions.numbers import nan_to_null
+from gapcast.functions.numbers import NAN_TO_NULL_SQL
 from gapcast.functions.times import to_day
 from gapcast.layout import POSITION, SITE_DAY, PanelLayout
 from gapcast.operators.panel import duplicate_days
@@ -76,8 +77,8 @@ def read_panel(
 
     types, day, site = dict(panel.dtypes), clean_name(date_column), clean_name(site_column)
     require_columns(types, (day, site, *layout.sensors), f"the panel at {location}")
-    numbers = {n: nan_to_null(F.col(n).cast("double")) for n in (*POSITION, *layout.values) if n in types}
-    panel = panel.withColumns(numbers | {"site": F.col(site).cast("string"), "obs_date": to_day(day, types[day])})
+    panel = rewrite_columns(panel, (*POSITION, *layout.values), NAN_TO_NULL_SQL)
+    panel = panel.withColumns({"site": F.col(site).cast("string"), "obs_date": to_day(day, types[day])})
     if blank_as_null:
         panel = panel.replace("", None)
     return panel if "row_id" in types else _numbered(panel, layout)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapcast.errors import require_columns
-from gapcast.functions.columns import computed_once
+from gapcast.functions.columns import computed_once, rewrite_columns
 from gapcast.functions.names import region_of_file
-from gapcast.functions.numbers import nan_to_null
+from gapcast.functions.numbers import NAN_TO_NULL_SQL
 from gapcast.functions.times import parse_iso_time
 from gapcast.sources.csv_files import read_deliveries
 from gapcast.sources.files import Location
@@ -52,13 +52,13 @@ def read_pixel_files(folder: Location, ending: str = PIXEL_FILE_ENDING) -> DataF
 def typed_pixels(extracts: DataFrame, ending: str = PIXEL_FILE_ENDING) -> DataFrame:
     """The lines of files with ``ending``, with their region, the overpass time in UTC and NaN as null."""
     require_columns(extracts.columns, ("file_name", *_LINE_COLUMNS, *MEASURES), "the pixel extracts")
-    return extracts.where(F.col("file_name").endswith(ending)).select(
+    lines = rewrite_columns(extracts.where(F.col("file_name").endswith(ending)), REAL_MEASURES, NAN_TO_NULL_SQL)
+    return lines.select(
         "pixel_id",
         region_of_file("file_name").alias("region"),
         "site",
         "sat_system",
         "net",
         computed_once(parse_iso_time("pixel_time")).alias("datetime_utc"),
-        *(nan_to_null(name).alias(name) for name in REAL_MEASURES),
-        CLASS_MEASURE,
+        *MEASURES,
     )
