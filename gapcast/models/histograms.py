@@ -53,12 +53,13 @@ def routable(bins: np.ndarray) -> np.ndarray:
 
 
 def with_real_thresholds(tree: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
-    """Turn thresholds in bins into feature values. Past the last edge, a split parts present from missing."""
-    table = np.full((len(edges), N_BINS), np.finfo(float).max)
-    for row, cuts in zip(table, edges):
-        row[: len(cuts)] = cuts
+    """Turn thresholds in bins into feature values. Outside the edges, a split parts present from missing."""
+    starts = np.full((len(edges), N_BINS + 1), np.finfo(float).max)
+    starts[:, :2] = np.finfo(float).min
+    for row, cuts in zip(starts, edges):
+        row[2 : 2 + len(cuts)] = cuts
     real, is_split = tree.copy(), tree["feature"] != LEAF
-    real["threshold"][is_split] = table[tree["feature"][is_split], tree["threshold"][is_split].astype(int) - 2]
+    real["threshold"][is_split] = starts[tree["feature"][is_split], tree["threshold"][is_split].astype(int)]
     return real
 
 
@@ -84,7 +85,7 @@ def _narrowed(whole_numbers: np.ndarray) -> np.ndarray:
 
 def _runs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal labels starts, and how long it is."""
-    bounds = np.flatnonzero(np.concatenate([[True], labels[1:] != labels[:-1], [True]]))
+    bounds = np.flatnonzero(np.concatenate([[labels.size > 0], labels[1:] != labels[:-1], [True]]))
     return bounds[:-1], bounds[1:] - bounds[:-1]
 
 

@@ -1,8 +1,9 @@
 """CSV in and out, in one dialect that loses neither white space, quotes nor fractions of a second."""
 
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,6 +11,8 @@ from gapcast.errors import require_columns
 from gapcast.functions.columns import quoted
 from gapcast.functions.names import clean_name
 from gapcast.sources.files import Location
+from gapcast.sources.tables import literal_table
+from gapcast.sources.task_files import files_by_header
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _READ = {**_DIALECT, "enforceSchema": False, "positiveInf": "inf", "negativeInf": "-inf", "nanValue": "nan"}
@@ -20,33 +23,41 @@ _WRITE = {
 }
 
 
-def read_csv(source: Location, types: Mapping[str, str], other_type: str = "string", **options) -> DataFrame:
+def read_csv(source: Location, types: Mapping[str, str], **options: object) -> DataFrame:
     """Read CSV with declared column ``types``, in whatever order its header lists the columns.
 
-    Only the header is read up front. A file with another header, or a cell that does not fit its
-    type, fails the scan instead of shifting or blanking values.
+    Only the header is read up front, and undeclared columns are text. A file with another header, or
+    a cell that does not fit its type, fails the scan instead of shifting or blanking values.
     """
-    reader = source.spark.read.options(**{**_READ, "mode": "FAILFAST", **options})
-    header = reader.csv(source.path).columns
-    schema = ", ".join(f"{quoted(name)} {types.get(clean_name(name), other_type)}" for name in header)
+    return _read_typed(source.spark, [source.path], types, options)
+
+
+def _read_typed(spark: SparkSession, paths: list[str], types: Mapping[str, str], options: Mapping) -> DataFrame:
+    reader = spark.read.options(**_READ, mode="FAILFAST", **options)
+    header = reader.csv(paths).columns
+    schema = ", ".join(f"{quoted(name)} {types.get(clean_name(name), 'string')}" for name in header)
     # Spark calls a column without a name _c<position>, which its own header check would then refuse.
-    return reader.option("enforceSchema", "_c0" in header).schema(schema).csv(source.path)
+    return reader.option("enforceSchema", "_c0" in header).schema(schema).csv(paths)
 
 
 def read_deliveries(folder: Location, ending: str, schema: str, required: Sequence[str]) -> DataFrame:
-    """All CSV files of ``folder`` whose name has ``ending``, as ``file_name`` and the ``schema`` columns."""
+    """All CSV files of ``folder`` whose name has ``ending``, as ``file_name`` and the ``schema`` columns.
+
+    Files may differ in their columns: those with the same header are scanned together, and columns
+    that a file lacks are null unless they are ``required``.
+    """
     if not folder.holds(f"*{ending}"):
         raise FileNotFoundError(f"No file in {folder} ends in {ending!r}")
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-    lines = read_csv(folder, types, pathGlobFilter=f"*{ending}")
-    delivered = lines.columns
-    require_columns(delivered, required, f"the files in {folder}")
     # The scan reports names URL-encoded, but leaves '+' as it is.
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return lines.select(
-        file_name.alias("file_name"),
-        *(name if name in delivered else F.lit(None).cast(kind).alias(name) for name, kind in types.items()),
-    )
+    lines = literal_table(folder.spark, [], f"file_name string, {schema}")
+    for paths in files_by_header(folder, f"*{ending}"):
+        group = _read_typed(folder.spark, [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths], types, {})
+        require_columns(group.columns, required, paths[0])
+        known = [name for name in group.columns if name in types]
+        lines = lines.unionByName(group.select(file_name.alias("file_name"), *known), allowMissingColumns=True)
+    return lines
 
 
 def write_csv(rows: DataFrame, target: Location, partition_by: Sequence[str] = ()) -> None:

@@ -33,6 +33,7 @@ CLASS_MEASURE = "immersed_cyanobacteria_class"
 MEASURES = (*REAL_MEASURES, CLASS_MEASURE)
 KEY_MEASURES = ("conc_chl", "tur_865", "secchi_depth", "iop_agelb")
 
+_FIRST_ASSIGNED_ID = 2**62
 _LINE_COLUMNS = ("pixel_id", "pixel_time", "site", "sat_system", "net")
 PIXEL_LINE_SCHEMA = ", ".join(
     [
@@ -45,8 +46,9 @@ PIXEL_EXTRACTS_SCHEMA = f"file_name string, {PIXEL_LINE_SCHEMA}"
 
 
 def read_pixel_files(folder: Location, ending: str = PIXEL_FILE_ENDING) -> DataFrame:
-    """The lines of a folder of CSV extracts. Measures that the files lack are null."""
-    return read_deliveries(folder, ending, PIXEL_LINE_SCHEMA, required=("pixel_time", "site", "sat_system"))
+    """The lines of a folder of CSV extracts. Those without a ``pixel_id`` get one that ascends within their file."""
+    lines = read_deliveries(folder, ending, PIXEL_LINE_SCHEMA, required=("pixel_time", "site", "sat_system"))
+    return lines.withColumn("pixel_id", F.coalesce("pixel_id", _FIRST_ASSIGNED_ID + F.monotonically_increasing_id()))
 
 
 def typed_pixels(extracts: DataFrame, ending: str = PIXEL_FILE_ENDING) -> DataFrame:

@@ -1,7 +1,9 @@
 """Lists, hashes, writes and copies files that a table names, inside tasks and in bounded memory."""
 
 import hashlib
+import io
 import posixpath
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,6 +35,26 @@ def _chunks(uri: str) -> Iterator[bytes]:
         yield from iter(lambda: stream.read(CHUNK_BYTES), b"")
 
 
+def _with_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_line(uri: str) -> bytes:
+        system, path = _resolve(uri)
+        with io.BufferedReader(system.open_input_stream(path, compression=None)) as lines:
+            return next(filter(None, (line.rstrip(b"\r\n") for line in lines)), b"")
+
+    for batch in batches:
+        yield batch.append_column("header", pa.array(map(first_line, batch["path"].to_pylist()), pa.binary()))
+
+
+def files_by_header(folder: Location, pattern: str) -> list[list[str]]:
+    """The paths of the non-empty files that match ``pattern``, grouped by their first line."""
+    ship_package(folder.spark)
+    paths = folder.spark.read.load(folder.path, format="binaryFile", pathGlobFilter=pattern).select("path")
+    groups = defaultdict(list)
+    for path, header in sorted(paths.mapInArrow(_with_first_lines, "path string, header binary").collect()):
+        groups[bytes(header)].append(path)
+    return [group for header, group in groups.items() if header]
+
+
 def _streamed_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for uri in batch["path"].to_pylist():
