@@ -22,7 +22,9 @@ def parse_iso_time(text: ColumnOrName) -> Column:
     text = as_column(text)
     has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
     completion = F.when(F.length(text) == 10, "T00:00:00Z").when(has_offset, "").otherwise("Z")
-    return F.when(text.rlike(_ISO_TIME), F.concat(text, completion).try_cast("timestamp"))
+    # In a UTC session a cast already means the right thing, and this condition is folded away.
+    zoned = F.when(F.current_timezone().isin("UTC", "Etc/UTC", "GMT"), text).otherwise(F.concat(text, completion))
+    return F.when(text.rlike(_ISO_TIME), zoned.try_cast("timestamp"))
 
 
 def utc_instant(moment: str | date | datetime) -> Column:

@@ -13,19 +13,21 @@ The binned rows are an RDD of array blocks, because the same blocks are read hun
 
 from __future__ import annotations
 
+import gc
 import logging
 import math
 import pickle
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cache
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ from gapcast.errors import DataError, require_columns
 from gapcast.functions.columns import all_of, lookup
 from gapcast.functions.numbers import finite, is_finite
 from gapcast.models import histograms
-from gapcast.models.histograms import N_BINS, Histogram, Sapling, Splits
+from gapcast.models.histograms import N_BINS, Cohort, Histogram, Splits
 from gapcast.models.params import BoostingParams, Fit, Fitted, Progress
 from gapcast.models.trees import LEAF, TreeModel, to_matrix, tree_output
 from gapcast.session import materialize, ship_package
@@ -43,12 +45,14 @@ log = logging.getLogger(__name__)
 
 MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 1_000_000
-ROWS_PER_BLOCK = 50_000
+ROWS_PER_BLOCK = 25_000
 NODES_PER_KEY = 512
 NODE_HISTOGRAMS_PER_TASK = 1_000
 MAX_FAN_IN = 256
-PASSES_PER_CHECKPOINT = 12
-TREES_PER_CHECKPOINT = 400
+# Tasks walk the trees since the last checkpoint again in every pass. A checkpoint costs about as
+# much as walking this many trees, plus a fixed part worth this many rows' walks through one tree.
+TREES_PER_CHECKPOINT = 20
+WALKS_PER_CHECKPOINT = 800_000
 _SCORES = -1
 
 
@@ -74,23 +78,20 @@ class _Grower:
     base_score: float
     quantum: float
     trees: list[np.ndarray] = field(default_factory=list)
-    saplings: dict[int, Sapling] = field(default_factory=dict)
+    cohorts: dict[int, Cohort] = field(default_factory=dict)
     val_mse: list[float] = field(default_factory=list)
     first_round: int = 0
 
     def plant(self, overlap: bool) -> None:
-        if self.saplings and not overlap:
-            return
-        planted = len(self.trees) + len(self.saplings)
-        for round_no in range(planted, min(planted + self.params.rounds_per_pass, self.params.n_rounds)):
-            self.saplings[round_no] = Sapling.for_round(round_no, self.columns, self.params)
+        first = len(self.trees) + len(self.cohorts) * self.params.rounds_per_pass
+        rounds = range(first, min(first + self.params.rounds_per_pass, self.params.n_rounds))
+        if rounds and (overlap or not self.cohorts):
+            self.cohorts[first] = Cohort(rounds, self.columns, self.params)
 
     def deepen(self, round_no: int, splits: Splits) -> None:
-        sapling = self.saplings[round_no]
-        sapling.deepen(splits)
-        if sapling.is_finished:
-            sapling.tree["value"] *= (1 - self.params.learning_rate) ** (round_no % self.params.rounds_per_pass)
-            self.trees.append(self.saplings.pop(round_no).tree)
+        self.cohorts[round_no].deepen(splits)
+        if self.cohorts[round_no].is_finished:
+            self.trees.extend(self.cohorts.pop(round_no).trees())
 
     def outputs(self, key: int, block: _Block, matrix: np.ndarray) -> list[np.ndarray]:
         """The block's predictions at the last checkpoint, and after each tree since."""
@@ -120,10 +121,13 @@ def fit_boosted_trees(rows: DataFrame, fits: Sequence[Fit], overlap: bool = True
     )
     facts = _fold_facts(rows, folds, labels)
     edges = _bin_edges(rows.where(~F.col("is_val")), folds, inputs)
-    blocks = _blocks(rows, {fold: facts[fold].n_rows for fold in folds}, edges, inputs, labels)
+    cores_per_fold = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / len(folds))
+    shards = {fold: _n_shards(facts[fold].n_rows, cores_per_fold) for fold in folds}
+    rows_per_task = max(facts[fold].n_rows / shards[fold] for fold in folds)
 
     teams = [[_new_grower(fit, label, facts[fit.fold], inputs, labels) for label in fit.labels] for fit in fits]
-    _grow(blocks, teams, overlap)
+    blocks = _blocks(rows, shards, edges, inputs, labels)
+    _grow(blocks, teams, overlap, TREES_PER_CHECKPOINT + WALKS_PER_CHECKPOINT / rows_per_task)
     return [_result(fit, team, edges[fit.fold], inputs) for fit, team in zip(fits, teams)]
 
 
@@ -174,13 +178,12 @@ def _bin_edges(train: DataFrame, folds: Sequence[str], inputs: Sequence[str]) ->
     return {fold: [np.array(found.get((fold, index), [])) for index in range(len(inputs))] for fold in folds}
 
 
-def _blocks(rows: DataFrame, sizes: dict[str, int], edges: dict, inputs: list[str], labels: list[str]) -> RDD:
-    """Spread each fold's rows evenly over tasks of bounded size, by their hash, and bin them."""
-    cores_per_fold = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / len(sizes))
-    shards = {
-        fold: max(math.ceil(n / MAX_ROWS_PER_TASK), min(cores_per_fold, math.ceil(n / MIN_ROWS_PER_TASK)))
-        for fold, n in sizes.items()
-    }
+def _n_shards(n_rows: int, n_cores: int) -> int:
+    return max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(n_cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+
+
+def _blocks(rows: DataFrame, shards: dict[str, int], edges: dict, inputs: list[str], labels: list[str]) -> RDD:
+    """Spread each fold's rows evenly over its shards, by their hash, and bin them."""
     first_shard = dict(zip(shards, accumulate(shards.values(), initial=0)))
     shard = lookup("fold", first_shard) + F.pmod("row_hash", lookup("fold", shards))
 
@@ -215,7 +218,7 @@ def _progress(team: Sequence[_Grower]) -> Progress:
     return Progress.of(curve.tolist(), team[0].params)
 
 
-def _grow(blocks: RDD, teams: Sequence[Sequence[_Grower]], overlap: bool) -> None:
+def _grow(blocks: RDD, teams: Sequence[Sequence[_Grower]], overlap: bool, max_recent_trees: float) -> None:
     """Run passes until every team of growers has used up its rounds or its patience."""
     keys = {id(grower): key for key, grower in enumerate(grower for team in teams for grower in team)}
     blocks, n_passes = _checkpointed(blocks), 0
@@ -225,12 +228,12 @@ def _grow(blocks: RDD, teams: Sequence[Sequence[_Grower]], overlap: bool) -> Non
             for grower in growers.values():
                 grower.plant(overlap)
             # A team whose trees are all finished is in this pass only to have the last of them scored.
-            unfinished = [team for team in teams if team[0].saplings]
+            unfinished = [team for team in teams if team[0].cohorts]
             recent = {key: replace(g, trees=g.trees[g.first_round :]) for key, g in growers.items()}
             findings = _run_pass(blocks, recent)
             n_passes += 1
-            n_recent = sum(len(grower.trees) for grower in recent.values())
-            if unfinished and (n_passes % PASSES_PER_CHECKPOINT == 0 or n_recent > TREES_PER_CHECKPOINT):
+            trees_per_fold = Counter(grower.fold for grower in recent.values() for _ in grower.trees)
+            if unfinished and max(trees_per_fold.values(), default=0) > max_recent_trees:
                 blocks, outdated = _checkpointed(_with_outputs(blocks, recent)), blocks
                 _release(outdated)
                 for grower in growers.values():
@@ -260,23 +263,43 @@ def _release(blocks: RDD) -> None:
     Location(SparkSession.active(), copy).discard()
 
 
-def _with_outputs(blocks: RDD, growers: dict[int, _Grower]) -> RDD:
-    shared = blocks.context.broadcast(growers)
+def _broadcast_by_fold(blocks: RDD, growers: dict[int, _Grower]) -> Broadcast:
+    """The growers packed per fold, so that a task unpacks only its own. Their settings bound their size."""
+    by_fold = defaultdict(dict)
+    for key, grower in growers.items():
+        by_fold[grower.fold][key] = grower
+    return blocks.context.broadcast({fold: pickle.dumps(own) for fold, own in by_fold.items()})
+
+
+def _with_growers(blocks: RDD, shared: Broadcast) -> RDD:
+    """Each block beside the growers of its fold; folds that are finished drop out."""
+
+    def pair_up(partition: Iterator[_Block]) -> Iterator[tuple[_Block, dict[int, _Grower]]]:
+        unpacked = cache(pickle.loads)
+        return ((block, unpacked(shared.value[block.fold])) for block in partition if block.fold in shared.value)
+
+    return blocks.mapPartitions(pair_up)
+
 
-    def advance(block: _Block) -> _Block:
+def _with_outputs(blocks: RDD, growers: dict[int, _Grower]) -> RDD:
+    def advance(block: _Block, own: dict[int, _Grower]) -> _Block:
         matrix = histograms.routable(block.bins)
-        own = ((key, grower) for key, grower in shared.value.items() if grower.fold == block.fold)
-        return block._replace(outputs={key: grower.outputs(key, block, matrix)[-1] for key, grower in own})
+        return block._replace(outputs={key: grower.outputs(key, block, matrix)[-1] for key, grower in own.items()})
+
+    return _with_growers(blocks, _broadcast_by_fold(blocks, growers)).map(lambda pair: advance(*pair))
+
 
-    return blocks.map(advance)
+@cache
+def _settle_worker() -> None:
+    """Workers collect garbage after every task; rescanning the imported libraries outlasts a short one."""
+    gc.freeze()
 
 
 def _summarise(block: _Block, growers: dict[int, _Grower]) -> Iterator[tuple[tuple, Histogram]]:
     """A validation block's squared errors by round, or a training block's histograms by run of nodes."""
+    _settle_worker()
     matrix = histograms.routable(block.bins)
     for key, grower in growers.items():
-        if grower.fold != block.fold:
-            continue
         label, outputs = block.labels[grower.label], grower.outputs(key, block, matrix)
         if block.is_val:
             unscored = outputs[1 + len(grower.val_mse) - grower.first_round :]
@@ -284,32 +307,28 @@ def _summarise(block: _Block, growers: dict[int, _Grower]) -> Iterator[tuple[tup
             yield (key, _SCORES, 0), Histogram(np.arange(errors.size), errors, np.full(errors.size, label.size))
             continue
         residuals = np.rint((label - outputs[-1]) / grower.quantum) * grower.quantum
-        for round_no, sapling in grower.saplings.items():
-            whole = sapling.histogram(block.bins, matrix, block.row_hashes, residuals)
-            for chunk, part in histograms.chunks(whole, NODES_PER_KEY * len(sapling.columns) * N_BINS):
+        for round_no, cohort in grower.cohorts.items():
+            whole = cohort.histogram(block.bins, matrix, block.row_hashes, residuals)
+            for chunk, part in histograms.chunks(whole, NODES_PER_KEY * cohort.n_features * N_BINS):
                 yield (key, round_no, chunk), part
 
 
 def _run_pass(blocks: RDD, growers: dict[int, _Grower]) -> dict[tuple[int, int], list]:
     """One job over all rows. Returns, by grower and round, the best splits or the validation errors."""
-    shared = blocks.context.broadcast(growers)
+    shared = _broadcast_by_fold(blocks, growers)
+    cohorts = [(key, cohort) for key, grower in growers.items() for cohort in grower.cohorts.values()]
+    searches = {key: (cohort.n_features, cohort.params) for key, cohort in cohorts}
 
     def conclude(entry: tuple[tuple, Histogram]) -> tuple[tuple, object]:
+        _settle_worker()
         (key, round_no, _), merged = entry
         if round_no == _SCORES:
-            return entry[0], merged.sums / merged.counts
-        return entry[0], shared.value[key].saplings[round_no].best_splits(merged)
-
-    n_tasks = blocks.getNumPartitions()
-    n_nodes = sum(len(sapling.tree) for grower in growers.values() for sapling in grower.saplings.values())
-    n_reducers = min(1 + n_tasks * n_nodes // NODE_HISTOGRAMS_PER_TASK, blocks.context.defaultParallelism)
-    partial = blocks.flatMap(lambda block: _summarise(block, shared.value))
-    if n_tasks > MAX_FAN_IN:
-        # Every task reports on the root nodes, so those keys are merged in two steps.
-        n_salts = math.isqrt(n_tasks)
-        salted = partial.mapPartitionsWithIndex(lambda task, found: (((k, task % n_salts), h) for k, h in found))
-        partial = salted.reduceByKey(histograms.merge, n_reducers).map(lambda entry: (entry[0][0], entry[1]))
-    job = partial.reduceByKey(histograms.merge, n_reducers).map(conclude)
+            return entry[0], (merged.sums / merged.counts).tolist()
+        return entry[0], histograms.best_splits(merged, *searches[key])
+
+    n_nodes = blocks.getNumPartitions() * sum(len(cohort.nodes) for _, cohort in cohorts)
+    n_reducers = min(1 + n_nodes // NODE_HISTOGRAMS_PER_TASK, blocks.context.defaultParallelism)
+    job = _merged(_with_growers(blocks, shared).flatMap(lambda pair: _summarise(*pair)), n_reducers).map(conclude)
     concluded = job.collectAsMap()
     job.cleanShuffleDependencies()
     shared.destroy()
@@ -319,6 +338,15 @@ def _run_pass(blocks: RDD, growers: dict[int, _Grower]) -> dict[tuple[int, int],
     return findings
 
 
+def _merged(partial: RDD, n_reducers: int) -> RDD:
+    """Merge histograms by key. Every task reports on every root, so many tasks are merged in two steps."""
+    if partial.getNumPartitions() > MAX_FAN_IN:
+        n_salts = math.isqrt(partial.getNumPartitions())
+        salted = partial.mapPartitionsWithIndex(lambda task, found: (((k, task % n_salts), h) for k, h in found))
+        partial = salted.reduceByKey(histograms.merge, n_reducers).map(lambda entry: (entry[0][0], entry[1]))
+    return partial.reduceByKey(histograms.merge, n_reducers)
+
+
 def _result(fit: Fit, team: Sequence[_Grower], edges: list[np.ndarray], inputs: list[str]) -> Fitted:
     progress = _progress(team)
     own_position = np.array([*(fit.inputs.index(name) if name in fit.inputs else LEAF for name in inputs), LEAF])

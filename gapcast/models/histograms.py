@@ -4,17 +4,14 @@ Features are binned: bin 0 holds missing values and the others ascend. A histogr
 occupied cells only, so that its size is bounded both by the tree and by the rows it summarises.
 """
 
-from __future__ import annotations
-
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from gapcast.models.params import BoostingParams
-from gapcast.models.trees import LEAF, new_leaves, reached_leaves
+from gapcast.models.trees import LEAF, NODE, new_leaves, reached_leaves
 
 N_BINS = 64
 _TINY = 1e-12
@@ -29,11 +26,12 @@ class Histogram(NamedTuple):
 
 
 class Splits(NamedTuple):
-    """Per node: its totals, its best split (feature ``LEAF`` for none), and the totals below that."""
+    """Per node: its totals, its best split (with gain 0 for none), and the totals below that."""
 
     nodes: np.ndarray
     sums: np.ndarray
     counts: np.ndarray
+    gains: np.ndarray
     features: np.ndarray
     last_bins: np.ndarray
     missing_below: np.ndarray
@@ -101,18 +99,6 @@ def chunks(histogram: Histogram, width: int) -> Iterator[tuple[int, Histogram]]:
         yield chunk, Histogram(*(values[start:stop] for values in histogram))
 
 
-def residual_histogram(bins: np.ndarray, nodes: np.ndarray, residuals: np.ndarray, first_open: int) -> Histogram:
-    """The residuals of rows that sit in ``nodes``, by node, feature and bin.
-
-    Leaves before ``first_open`` have already found no split, so they only get one cell for their totals.
-    """
-    n_features = len(bins)
-    is_open, origins = nodes >= first_open, nodes * (n_features * N_BINS)
-    cells = origins[is_open] + bins.compress(is_open, axis=1) + np.arange(n_features)[:, None] * N_BINS
-    sums = [*[residuals[is_open]] * n_features, residuals[~is_open]]
-    return tally(np.concatenate([cells.ravel(), origins[~is_open]]), np.concatenate(sums))
-
-
 def _shrunk(sums: np.ndarray, params: BoostingParams) -> np.ndarray:
     return sums - sums.clip(-params.reg_alpha, params.reg_alpha) if params.reg_alpha else sums
 
@@ -153,62 +139,70 @@ def best_splits(histogram: Histogram, n_features: int, params: BoostingParams) -
     missing_below = np.where(saw_missing, if_below[best] > if_above[best], 2 * below_counts[0][best] >= counts[best])
     below = (np.where(missing_below, side[1][best], side[0][best]) for side in (below_sums, below_counts))
     gain = merit[best] - _merit(sums[best], counts[best], params)
-    features = np.where(gain > params.gamma + _TINY * merit[best], cells[best] // N_BINS % n_features, LEAF)
-    return Splits(nodes[best], sums[best], counts[best], features, cells[best] % N_BINS, missing_below, *below)
-
-
-def grown(tree: np.ndarray, splits: Splits, columns: np.ndarray, params: BoostingParams) -> np.ndarray:
-    """The tree with fresh leaf values and one more level. ``columns`` are the histogram's features."""
-    chosen = splits.features != LEAF
-    parents, n_new = splits.nodes[chosen], int(chosen.sum())
-    below = len(tree) + np.arange(n_new)
-    above = below + n_new
-    tree = np.concatenate([tree, new_leaves(len(tree), 2 * n_new)])
-    tree["feature"][parents] = columns[splits.features[chosen]]
-    tree["threshold"][parents] = splits.last_bins[chosen] + 1
-    tree["children"][parents] = np.column_stack([below, above, np.where(splits.missing_below[chosen], below, above)])
-
-    def with_children(whole: np.ndarray, part: np.ndarray) -> np.ndarray:
-        return np.concatenate([whole, part[chosen], (whole - part)[chosen]])
-
-    nodes = np.concatenate([splits.nodes, below, above])
-    sums, counts = with_children(splits.sums, splits.below_sums), with_children(splits.counts, splits.below_counts)
-    tree["value"][nodes] = params.learning_rate * _shrunk(sums, params) / (counts + params.reg_lambda)
-    tree["cover"][nodes] = counts
-    return tree
-
-
-@dataclass
-class Sapling:
-    """A tree in the making, with the features and the salt that pick its round's sample."""
-
-    params: BoostingParams
-    columns: np.ndarray
-    salt: int
-    tree: np.ndarray = field(default_factory=lambda: new_leaves(0, 1))
-    first_open: int = 0
-    depth: int = 0
-
-    @classmethod
-    def for_round(cls, round_no: int, columns: np.ndarray, params: BoostingParams) -> Sapling:
-        generator = np.random.default_rng([params.seed, round_no])
-        chosen = generator.permutation(columns)[: max(1, int(params.colsample_bytree * len(columns)))]
-        return cls(params, np.sort(chosen), int(generator.bit_generator.random_raw()) | 1)
+    gain *= gain > params.gamma + _TINY * merit[best]
+    series, last_bins = np.divmod(cells[best], N_BINS)
+    return Splits(nodes[best], sums[best], counts[best], gain, series % n_features, last_bins, missing_below, *below)
+
+
+class Cohort:
+    """The unfinished trees of rounds that started together, as one array of nodes with the roots first."""
+
+    def __init__(self, rounds: range, columns: np.ndarray, params: BoostingParams) -> None:
+        generators = [np.random.default_rng([params.seed, round_no]) for round_no in rounds]
+        self.params = params
+        self.n_features = max(1, int(params.colsample_bytree * len(columns)))
+        self.columns = np.sort([generator.permutation(columns)[: self.n_features] for generator in generators])
+        self.salts = np.array([[generator.bit_generator.random_raw() | 1] for generator in generators], np.uint64)
+        self.nodes, self.owners = new_leaves(0, len(rounds)), np.arange(len(rounds))
+        self.first_open = self.depth = 0
 
     @property
     def is_finished(self) -> bool:
         return self.depth == self.params.max_depth
 
-    def histogram(self, bins: np.ndarray, matrix: np.ndarray, row_hashes: np.ndarray, residuals: np.ndarray) -> Histogram:
-        """Of this round's rows, picked by multiply-shift hashing so that any task picks the same."""
-        draws = (row_hashes * np.uint64(self.salt)) >> np.uint64(32)
-        rows = np.flatnonzero(draws < int(self.params.subsample * 2**32))
-        nodes = reached_leaves(self.tree, matrix)[rows]
-        return residual_histogram(bins[self.columns].take(rows, axis=1), nodes, residuals[rows], self.first_open)
-
-    def best_splits(self, histogram: Histogram) -> Splits:
-        return best_splits(histogram, len(self.columns), self.params)
+    def histogram(self, bins: np.ndarray, matrix: np.ndarray, hashes: np.ndarray, residuals: np.ndarray) -> Histogram:
+        """The residuals of each round's rows, by leaf, feature and bin.
+
+        Rows are drawn by multiply-shift hashing, so any task draws the same. Leaves before ``first_open``
+        have already found no split, and only get one cell for their totals.
+        """
+        draws = (hashes * self.salts) >> np.uint64(32) < int(self.params.subsample * 2**32)
+        offsets, cells, sums = np.arange(self.n_features)[:, None] * N_BINS, [], []
+        for root, is_drawn in enumerate(draws):
+            leaves = reached_leaves(self.nodes, matrix, root)
+            origins, is_open = leaves * (self.n_features * N_BINS), leaves >= self.first_open
+            (rows,), (closed,) = (is_drawn & is_open).nonzero(), (is_drawn & ~is_open).nonzero()
+            cells += [(origins[rows] + offsets + bins[self.columns[root]].take(rows, axis=1)).ravel(), origins[closed]]
+            sums += [*[residuals[rows]] * self.n_features, residuals[closed]]
+        return tally(np.concatenate(cells), np.concatenate(sums))
 
     def deepen(self, splits: Splits) -> None:
-        self.tree, self.first_open = grown(self.tree, splits, self.columns, self.params), len(self.tree)
-        self.depth += 1
+        """Give all leaves fresh values, and split those that gain most as far as their tree has room."""
+        chosen = np.flatnonzero(splits.gains > 0)
+        if 2 ** (self.depth + 1) > self.params.max_leaves:
+            ranked = chosen[np.argsort(-splits.gains[chosen], kind="stable")]
+            rooms = enumerate(self.params.max_leaves - (np.bincount(self.owners) + 1) // 2)
+            chosen = np.concatenate([ranked[self.owners[splits.nodes[ranked]] == tree][:room] for tree, room in rooms])
+        parents, self.first_open, self.depth = splits.nodes[chosen], len(self.nodes), self.depth + 1
+        below, above = self.first_open + np.arange(2 * len(chosen)).reshape(2, -1)
+        self.owners = np.concatenate([self.owners, self.owners[parents], self.owners[parents]])
+        self.nodes = nodes = np.concatenate([self.nodes, new_leaves(self.first_open, 2 * len(chosen))], dtype=NODE)
+        nodes["feature"][parents] = self.columns[self.owners[parents], splits.features[chosen]]
+        nodes["threshold"][parents] = splits.last_bins[chosen] + 1
+        nodes["children"][parents] = np.transpose([below, above, np.where(splits.missing_below[chosen], below, above)])
+
+        def with_children(whole: np.ndarray, part: np.ndarray) -> np.ndarray:
+            return np.concatenate([whole, part[chosen], (whole - part)[chosen]])
+
+        fresh = np.concatenate([splits.nodes, below, above])
+        sums, counts = with_children(splits.sums, splits.below_sums), with_children(splits.counts, splits.below_counts)
+        rates = self.params.learning_rate * (1 - self.params.learning_rate) ** self.owners[fresh]
+        nodes["value"][fresh] = rates * _shrunk(sums, self.params) / (counts + self.params.reg_lambda)
+        nodes["cover"][fresh] = counts
+
+    def trees(self) -> Iterator[np.ndarray]:
+        for root in range(len(self.columns)):
+            is_own = self.owners == root
+            tree = self.nodes[is_own]
+            tree["children"] = (is_own.cumsum() - 1)[tree["children"]]
+            yield tree

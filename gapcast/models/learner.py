@@ -97,7 +97,8 @@ class Learner:
 
     @property
     def io_schema(self) -> dict[str, list[str]]:
-        return {"input_columns": list(self.inputs), "output_columns": list(map(self.transform.output_name, self.targets))}
+        outputs = [self.transform.output_name(target) for target in self.targets]
+        return {"input_columns": list(self.inputs), "output_columns": outputs}
 
     def labelled(self, samples: DataFrame) -> DataFrame:
         """The samples with every ``<target>_label``, and the ``reason`` if they cannot be learnt from."""

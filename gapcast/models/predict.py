@@ -11,23 +11,38 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapcast.errors import require_columns
+from gapcast.errors import DataError, require_columns
 from gapcast.functions.columns import ColumnOrName, lookup
 from gapcast.functions.numbers import finite
 from gapcast.models.trees import TreeModel, to_matrix
 from gapcast.operators.targets import TargetTransform
 from gapcast.session import ship_package
 
+# Models are sent to every executor, so their size is checked first. A node takes 40 bytes there.
+MAX_NODES_PER_TASK = 15_000_000
+
 #: One model per target.
 ModelSet = Mapping[str, TreeModel]
 
 
+def count_nodes(models: Iterable[TreeModel]) -> int:
+    return sum(len(tree) for model in models for tree in model.trees)
+
+
+def require_sendable(n_nodes: int) -> None:
+    if n_nodes > MAX_NODES_PER_TASK:
+        raise DataError(f"The models have {n_nodes} tree nodes; at most {MAX_NODES_PER_TASK} can be sent to tasks")
+
+
 def inputs_of(models: Iterable[TreeModel]) -> list[str]:
     return list(dict.fromkeys(name for model in models for name in model.inputs))
 
 
-def on_matrix(function: Callable[[np.ndarray], Sequence[np.ndarray]], columns: Sequence[ColumnOrName]) -> Column:
-    """An array column from ``function``, which maps a matrix of ``columns`` by rows to results by rows."""
+def on_matrix(
+    function: Callable[[np.ndarray], Sequence[np.ndarray]], columns: Sequence[ColumnOrName], models: Iterable[TreeModel]
+) -> Column:
+    """An array column from ``function``, which uses ``models`` to map ``columns`` by rows to results by rows."""
+    require_sendable(count_nodes(models))
     ship_package(SparkSession.active())
 
     @F.arrow_udf("array<double>")
@@ -43,16 +58,19 @@ def on_matrix(function: Callable[[np.ndarray], Sequence[np.ndarray]], columns: S
 def model_outputs(models: Sequence[TreeModel]) -> Column:
     """An array with the output of each model."""
     names = inputs_of(models)
-    return on_matrix(lambda matrix: [model.predict(model.own_rows(matrix, names)) for model in models], names)
+    return on_matrix(lambda matrix: [model.predict(model.own_rows(matrix, names)) for model in models], names, models)
 
 
-def predict_by(rows: DataFrame, key: str, model_sets: Mapping[object, ModelSet], transform: TargetTransform) -> DataFrame:
+def predict_by(
+    rows: DataFrame, key: str, model_sets: Mapping[object, ModelSet], transform: TargetTransform
+) -> DataFrame:
     """Add every ``<target>_pred``, from the models that the row's ``key`` column names.
 
     A target that those models do not cover gets null.
     """
     targets, sets = transform.targets, list(model_sets.values())
-    names = inputs_of(model for models in sets for model in models.values())
+    all_models = [model for models in sets for model in models.values()]
+    names = inputs_of(all_models)
     require_columns(rows.columns, [*names, *transform.references.values()], "the rows to predict")
 
     def outputs_of_own_set(matrix: np.ndarray) -> np.ndarray:
@@ -67,7 +85,7 @@ def predict_by(rows: DataFrame, key: str, model_sets: Mapping[object, ModelSet],
     set_number = lookup(key, {name: number for number, name in enumerate(model_sets)})
     outputs = {target: finite(F.col("outputs")[index]) for index, target in enumerate(targets)}
     return (
-        rows.withColumn("outputs", on_matrix(outputs_of_own_set, [set_number, *names]))
+        rows.withColumn("outputs", on_matrix(outputs_of_own_set, [set_number, *names], all_models))
         .withColumns({f"{target}_pred": transform.restore(target, outputs) for target in targets})
         .drop("outputs")
     )

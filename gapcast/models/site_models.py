@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapcast.models import histograms
-from gapcast.models.histograms import N_BINS, Sapling
+from gapcast.models.histograms import N_BINS, Cohort
 from gapcast.models.params import BoostingParams
 from gapcast.models.trees import TreeModel, to_matrix, tree_output
 from gapcast.session import ship_package
@@ -24,7 +24,9 @@ def _quantile_edges(values: np.ndarray) -> np.ndarray:
     return np.unique(present[np.arange(1, N_BINS - 1) * present.size // (N_BINS - 1)])
 
 
-def fit_site_models(samples: DataFrame, inputs: Sequence[str], targets: Sequence[str], params: BoostingParams) -> DataFrame:
+def fit_site_models(
+    samples: DataFrame, inputs: Sequence[str], targets: Sequence[str], params: BoostingParams
+) -> DataFrame:
     """One row per site and target, with the ``model`` fitted to that site's samples alone, as JSON."""
     ship_package(samples.sparkSession)
 
@@ -37,11 +39,12 @@ def fit_site_models(samples: DataFrame, inputs: Sequence[str], targets: Sequence
         for label in to_matrix(rows.select(targets).columns):
             residuals, trees = label - label.mean(), []
             for round_no in range(params.n_rounds):
-                sapling = Sapling.for_round(round_no, np.arange(len(inputs)), params)
-                while not sapling.is_finished:
-                    sapling.deepen(sapling.best_splits(sapling.histogram(bins, matrix, hashes, residuals)))
-                residuals -= tree_output(sapling.tree, matrix)
-                trees.append(histograms.with_real_thresholds(sapling.tree, edges))
+                cohort = Cohort(range(round_no, round_no + 1), np.arange(len(inputs)), params)
+                while not cohort.is_finished:
+                    histogram = cohort.histogram(bins, matrix, hashes, residuals)
+                    cohort.deepen(histograms.best_splits(histogram, cohort.n_features, params))
+                residuals -= tree_output(cohort.nodes, matrix)
+                trees.append(histograms.with_real_thresholds(cohort.nodes, edges))
             records.append(json.dumps(TreeModel(tuple(inputs), label.mean(), tuple(trees)).to_record()))
         return pa.table({"site": pa.repeat(rows["site"][0], len(targets)), "target_name": targets, "model": records})
 

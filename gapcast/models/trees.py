@@ -11,6 +11,8 @@ import pyarrow as pa
 
 BELOW, NOT_BELOW, MISSING = range(3)
 LEAF = -1
+_SMALL_TREE = 255
+_ROWS_PER_CALL = 64
 _BRANCHES = ("if_below", "if_not_below", "if_missing")
 
 # A tree is an array of these nodes, with the root first. A leaf is its own child on every branch.
@@ -29,13 +31,35 @@ def to_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
-def reached_leaves(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The leaf that each row ends in. All rows move down together, one level at a time."""
+def reached_leaves(tree: np.ndarray, matrix: np.ndarray, root: int = 0) -> np.ndarray:
+    """The leaf that each row ends in."""
+    if len(tree) > min(_SMALL_TREE, matrix.shape[1] // _ROWS_PER_CALL):
+        return _walk_levels(tree, matrix, root)
+    features, children, thresholds = (tree[name].tolist() for name in ("feature", "children", "threshold"))
+
+    # For a small tree and many rows it is several times faster to test every split on all rows, and to
+    # pick among one-byte leaf numbers by arithmetic, than to look up each row's own node.
+    def leaves_below(node: int) -> np.ndarray:
+        if features[node] == LEAF:
+            return np.uint8(node)
+        *sides, if_missing = children[node]
+        leaves = leaves_below(if_missing)
+        for child, test in zip(sides, (np.less, np.greater_equal)):
+            if child != if_missing:
+                takes_it = test(matrix[features[node]], thresholds[node]).view(np.uint8)
+                leaves = leaves ^ takes_it * (leaves ^ leaves_below(child))
+        return leaves
+
+    return np.full(matrix.shape[1], leaves_below(root), np.intp)
+
+
+def _walk_levels(tree: np.ndarray, matrix: np.ndarray, root: int) -> np.ndarray:
+    """Move all rows down together, one level at a time."""
     n_rows = matrix.shape[1]
     starts = np.maximum(tree["feature"], 0).astype(np.intp) * n_rows
     children = tree["children"].astype(np.intp).ravel()
     thresholds, is_split = tree["threshold"].copy(), tree["feature"] != LEAF
-    rows, nodes = np.arange(n_rows), np.zeros(n_rows, np.intp)
+    rows, nodes = np.arange(n_rows), np.full(n_rows, root)
     while is_split[nodes].any():
         values = matrix.take(starts[nodes] + rows)
         branches = (values >= thresholds[nodes]) + np.isnan(values) * np.uint8(MISSING)
@@ -44,7 +68,7 @@ def reached_leaves(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
 
 
 def tree_output(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return tree["value"][reached_leaves(tree, matrix)]
+    return tree["value"].take(reached_leaves(tree, matrix))
 
 
 @dataclass(frozen=True, eq=False)

@@ -75,7 +75,9 @@ def score_pairs(pairs: DataFrame, by: Sequence[str], metrics: Sequence[str]) ->
     return scores.select(*keys, "n_rows", *dict.fromkeys(metrics))
 
 
-def per_fold_summary(scores: DataFrame, run: Sequence[str], targets: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+def per_fold_summary(
+    scores: DataFrame, run: Sequence[str], targets: Sequence[str], metrics: Sequence[str]
+) -> DataFrame:
     """Scores of one split laid out with a row per fold and a ``<target>_<metric>`` column each."""
     cells = {
         f"{target}_{metric}": F.max(F.when(F.col("target_name") == target, F.col(metric)))

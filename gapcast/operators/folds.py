@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapcast.errors import DataError
-from gapcast.functions.columns import first_match, lookup, named, stacked
+from gapcast.functions.columns import first_match, lookup, stacked
 from gapcast.layout import PanelLayout
 from gapcast.operators.panel import is_sample
 

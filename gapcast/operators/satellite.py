@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapcast.functions.columns import all_of, any_of, named, stacked
+from gapcast.functions.columns import all_of, any_of, named
 from gapcast.functions.metrics import bias, mae, rmse
 from gapcast.functions.numbers import finite, is_finite
 from gapcast.functions.times import utc_day
@@ -29,21 +29,31 @@ def _having(pixels: DataFrame, *names: str) -> DataFrame:
 
 
 def series_overview(pixels: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Coverage and range of the finite values per region, site, system and measure."""
-    series = ("region", "site", "sat_system", "measure_name")
-    values = (
+    """Coverage and range of the finite values per region, site, system and measure, summed up from days."""
+    series = ("region", "site", "sat_system")
+    daily, overall = {}, {}
+    for name in measures:
+        value, time = finite(name), F.when(is_finite(name), F.col("datetime_utc"))
+        parts = {"n": F.count(value), "sum": F.sum(value), "min": F.min(value), "max": F.max(value)}
+        daily[name], day = F.struct(*named(parts | {"first": F.min(time), "last": F.max(time)})), F.col(name)
+        overall[name] = F.struct(
+            F.lit(name).alias("measure_name"),
+            F.sum(day["n"]).alias("n_values"),
+            F.count(day["first"]).alias("n_days"),
+            F.min(day["first"]).alias("first_time"),
+            F.max(day["last"]).alias("last_time"),
+            F.min(day["min"]).alias("min_value"),
+            F.try_divide(F.sum(day["sum"]), F.sum(day["n"])).alias("mean_value"),
+            F.max(day["max"]).alias("max_value"),
+        )
+    return (
         _having(pixels, "sat_system", "datetime_utc")
-        .select("*", stacked("measure_name", {name: {"value": name} for name in measures}))
-        .where(is_finite("value"))
-    )
-    return values.groupBy(*series).agg(
-        F.count("*").alias("n_values"),
-        F.count_distinct(utc_day("datetime_utc")).alias("n_days"),
-        F.min("datetime_utc").alias("first_time"),
-        F.max("datetime_utc").alias("last_time"),
-        F.min("value").alias("min_value"),
-        F.avg("value").alias("mean_value"),
-        F.max("value").alias("max_value"),
+        .groupBy(*series, utc_day("datetime_utc"))
+        .agg(*named(daily))
+        .groupBy(*series)
+        .agg(F.array(*overall.values()).alias("summaries"))
+        .select(*series, F.inline("summaries"))
+        .where(F.col("n_values") > 0)
     )
 
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapcast.functions.columns import first_match
+from gapcast.functions.columns import any_of
 from gapcast.layout import ROW_COLUMNS, SITE_DAY, PanelLayout
 from gapcast.operators.features import lookback_days, with_features
 from gapcast.operators.panel import current_rows
@@ -43,10 +43,11 @@ class StoredPanel:
 
         arrived = current_rows(batch, self.layout)
         stored = self.table.read(lambda rows: rows.where(F.col("obs_date").between(first_day, last_day)), like=arrived)
-        compared = join_by_group(arrived, stored.select(*SITE_DAY, F.col("row_id").alias("stored_id")), SITE_DAY, "left")
+        stored_ids = stored.select(*SITE_DAY, F.col("row_id").alias("stored_id"))
         effects = {"n_inserted": F.col("stored_id").isNull(), "n_replaced": F.col("row_id") > F.col("stored_id")}
         winners, counts = observed(
-            compared.where(first_match(effects).isNotNull()), **{name: F.count_if(case) for name, case in effects.items()}
+            join_by_group(arrived, stored_ids, SITE_DAY, "left").where(any_of(effects.values())),
+            **{name: F.count_if(case) for name, case in effects.items()},
         )
         self.table.upsert(winners.drop("stored_id"))
 
@@ -81,7 +82,9 @@ class StoredFeatures:
         changes = materialize(changes)
         if extent.get["first_day"] is None:
             return
-        spans = changes.groupBy("site").agg(F.min("obs_date").alias("first_change"), F.max("obs_date").alias("last_change"))
+        spans = changes.groupBy("site").agg(
+            F.min("obs_date").alias("first_change"), F.max("obs_date").alias("last_change")
+        )
 
         def within_reach(stored: DataFrame) -> DataFrame:
             if self.lookback is not None:
@@ -96,4 +99,4 @@ class StoredFeatures:
     def _near_changes(self) -> Column:
         if self.lookback is None:
             return F.lit(True)
-        return F.col("obs_date").between(F.date_sub("first_change", self.lookback), F.date_add("last_change", self.lookback))
+        return F.col("obs_date").between(F.col("first_change") - self.lookback, F.col("last_change") + self.lookback)

@@ -46,6 +46,12 @@ def rolling_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir, RollingSettings((5, 30), ("slope",)).names(LAYOUT.sensors))
 
 
+def full_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six statistics of every sensor over six window lengths: 360 features from one shuffle and sort."""
+    rolling = RollingSettings((3, 5, 10, 15, 30, 60), ("mean", "median", "max", "std", "count", "slope"))
+    return _features(spark, data_dir, rolling.names(LAYOUT.sensors))
+
+
 def sensor_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age of each sensor's latest reading, and the last algae readings before each day."""
     return _features(spark, data_dir, staleness_names(LAYOUT.sensors) + last_observed_names(LAYOUT.gap_sensors))

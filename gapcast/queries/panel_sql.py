@@ -21,6 +21,7 @@ from gapcast.queries.shared_sql import (
 )
 
 _STATISTICS = {
+    "mean": "avg({0}) OVER {1}",
     "median": "median({0}) OVER {1}",
     "max": "max({0}) OVER {1}",
     "count": "count({0}) OVER {1}",
@@ -44,6 +45,7 @@ ROLLING_MEDIAN_SQL = _rolling((5, 30), ["median"])
 ROLLING_MAX_AND_COUNT_SQL = _rolling((10, 60), ["max", "count"])
 ROLLING_STD_SQL = _rolling((3, 15), ["std"])
 ROLLING_SLOPE_SQL = _rolling((5, 30), ["slope"])
+FULL_ROLLING_SQL = _rolling((3, 5, 10, 15, 30, 60), ["mean", "median", "max", "std", "count", "slope"])
 
 STALENESS_SQL = f"WITH {FEATURES} SELECT row_id, site, obs_date, {STALENESS}, {LAST_OBSERVED} FROM features"
 

@@ -25,6 +25,7 @@ from gapcast.sources.versions import PanelInput
 
 PREDICTIONS = predicted_names(LAYOUT.targets)
 PATIENCE = 5
+START_DATE = "2024-01-01"
 
 
 def _panel_and_bundle(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ModelBundle]:
@@ -50,7 +51,7 @@ def score_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_from_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted ensemble's predictions for all days from 2024 on, with calendar metadata."""
-    scored = _score(spark, data_dir, "absolute", mode="from_date", start_date="2024-01-01", strategy="ensemble_weighted")
+    scored = _score(spark, data_dir, "absolute", mode="from_date", start_date=START_DATE, strategy="ensemble_weighted")
     return scored.select(*scoring.metadata_columns(scored, LAYOUT), *PREDICTIONS)
 
 
@@ -84,7 +85,8 @@ def evaluate_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = training_samples(panel, bundle.inputs, LAYOUT).withColumn("obs_year", F.year("obs_date"))
     pairs = to_pairs(bundle.score_folds(samples), LAYOUT.targets)
     metrics = ["mse", "rmse", "mae", "r2"]
-    return score_pairs(pairs, ["fold", "obs_year"], metrics).select("fold", "target_name", "obs_year", "n_rows", *metrics)
+    scores = score_pairs(pairs, ["fold", "obs_year"], metrics)
+    return scores.select("fold", "target_name", "obs_year", "n_rows", *metrics)
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +106,14 @@ def shapley_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best fold's inputs ranked by their mean absolute Shapley value over all samples, year by year."""
+    panel, bundle = _panel_and_bundle(spark, data_dir)
+    samples = training_samples(panel, bundle.inputs, LAYOUT).withColumn("obs_year", F.year("obs_date"))
+    contributions = explain.shapley_contributions(samples, bundle.best_models, ["obs_year"])
+    return explain.rank_contributions(contributions, ["obs_year"])
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the best fold's error on the held-out year grows when one input is shuffled."""
     panel, bundle = _panel_and_bundle(spark, data_dir)

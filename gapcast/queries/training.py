@@ -149,8 +149,8 @@ def tune_per_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty trials per fold over the whole search space; later ones are proposed from earlier scores."""
-    tuning = TuningSettings(n_trials=20)
-    trials = _trials(spark, data_dir, ModelSettings(params={"early_stopping_rounds": 10}), tuning)
+    tuning = TuningSettings(n_trials=20, n_random=8, wave_size=6, step_per_pass=0.5)
+    trials = _trials(spark, data_dir, ModelSettings(params={"early_stopping_rounds": 5}), tuning)
     return trials.select(
         "fold",
         "trial",

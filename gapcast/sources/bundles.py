@@ -15,7 +15,7 @@ from gapcast.functions.names import clean_name
 from gapcast.layout import PanelLayout
 from gapcast.models.bundle import ModelBundle, Selection, check_complete
 from gapcast.models.learner import ModelSettings
-from gapcast.models.predict import ModelSet
+from gapcast.models.predict import ModelSet, require_sendable
 from gapcast.models.trees import TreeModel
 from gapcast.operators.catalog import SELECTION_FILE
 from gapcast.operators.targets import TOTAL_OUTPUT, TargetSettings, TargetTransform
@@ -23,8 +23,6 @@ from gapcast.settings import from_mapping
 from gapcast.sources.files import Location
 
 MANIFEST_FILE = "manifest.json"
-# Models are sent to every executor, so their size is checked first. A node takes 40 bytes there.
-MAX_BUNDLE_NODES = 5_000_000
 
 _TABLE_COLUMNS = ("fold", "target_name", "model_output", "val_rmse", "input_columns", "base_score", "nodes")
 
@@ -63,15 +61,11 @@ def load_models(files: Iterable[Location]) -> SavedModels:
 
 
 def _check_outputs(records: Sequence[Mapping], transform: TargetTransform) -> None:
-    if odd := sorted({r["model_output"] for r in records if r["model_output"] != transform.output_name(r["target_name"])}):
+    outputs = {(record["target_name"], record["model_output"]) for record in records}
+    if odd := sorted(output for target, output in outputs if output != transform.output_name(target)):
         raise DataError(f"Model outputs that do not belong to the target transform: {odd}")
 
 
-def _check_size(n_nodes: int) -> None:
-    if n_nodes > MAX_BUNDLE_NODES:
-        raise DataError(f"The bundle has {n_nodes} tree nodes; at most {MAX_BUNDLE_NODES} can be sent to tasks")
-
-
 def read_bundle_folder(folder: Location) -> ModelBundle:
     """A bundle as the packaging job writes it."""
     files = defaultdict(set)
@@ -80,7 +74,6 @@ def read_bundle_folder(folder: Location) -> ModelBundle:
     saved = {fold: load_models(folder / name for name in sorted(names)) for fold, names in sorted(files.items())}
     models = {fold: own.models for fold, own in saved.items()}
     check_complete(models, ())
-    _check_size(sum(len(tree) for own in models.values() for model in own.values() for tree in model.trees))
     selection = from_mapping(Selection, (folder / SELECTION_FILE).read_record()["selection"])
     first = next(iter(saved.values()))
     return ModelBundle(models, first.transform, selection, first.layout)
@@ -93,7 +86,7 @@ def read_bundle_table(table: DataFrame, name: str, layout: PanelLayout) -> Model
     """
     require_columns(table.columns, ("bundle", *_TABLE_COLUMNS), "the table of models")
     rows = table.where(F.col("bundle") == name).select(*_TABLE_COLUMNS)
-    _check_size(rows.agg(F.sum(F.size("nodes"))).first()[0] or 0)
+    require_sendable(rows.agg(F.sum(F.size("nodes"))).first()[0] or 0)
     records = sorted(rows.toArrow().to_pylist(), key=lambda record: record["fold"])
 
     models, errors = defaultdict(dict), defaultdict(dict)
@@ -102,12 +95,13 @@ def read_bundle_table(table: DataFrame, name: str, layout: PanelLayout) -> Model
         errors[record["fold"]][record["target_name"]] = record["val_rmse"]
     check_complete(models, layout.targets)
 
-    transform = _implied_settings({r["model_output"]: r["target_name"] for r in records}, layout).transform(layout.targets)
+    transform = _implied_settings(records, layout).transform(layout.targets)
     _check_outputs(records, transform)
     return ModelBundle(dict(models), transform, Selection.from_errors(errors, layout.targets), layout)
 
 
-def _implied_settings(target_of_output: Mapping[str, str], layout: PanelLayout) -> TargetSettings:
+def _implied_settings(records: Sequence[Mapping], layout: PanelLayout) -> TargetSettings:
+    target_of_output = {record["model_output"]: record["target_name"] for record in records}
     changes = [target for output, target in target_of_output.items() if output == f"{target}_log_delta"]
     if changes:
         return TargetSettings.change_from_last_reading(layout, changes)

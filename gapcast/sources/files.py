@@ -70,6 +70,9 @@ class Location:
         found = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in found if hidden or not name.startswith(("_", ".")))
 
+    def folder_names(self) -> list[str]:
+        return [name for name in self.names() if (self / name).is_folder()]
+
     def holds(self, pattern: str) -> bool:
         """Whether an entry matches the glob ``pattern``; the listing stays in the JVM."""
         return bool(self._file_system.globStatus((self / pattern)._hadoop_path))

@@ -27,7 +27,9 @@ class KeyedTable:
     Files are sorted by the keys, so filters on the first key skip most of what is stored.
     """
 
-    def __init__(self, location: Location, keys: Sequence[str], version: str | None = None, max_folders: int = 12) -> None:
+    def __init__(
+        self, location: Location, keys: Sequence[str], version: str | None = None, max_folders: int = 12
+    ) -> None:
         self.location, self.keys, self.max_folders = location, list(keys), max_folders
         self._version = version or _COMMIT
         self._commits = location / "commits"

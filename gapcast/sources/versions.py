@@ -33,7 +33,9 @@ from gapcast.sources.task_files import content_hash
 
 log = logging.getLogger(__name__)
 
-REGISTRY_SCHEMA = "dataset_path string, base_key string, version_id string, description string, created_at timestamp_ntz"
+REGISTRY_SCHEMA = (
+    "dataset_path string, base_key string, version_id string, description string, created_at timestamp_ntz"
+)
 ABANDONED = "_abandoned"
 _DRAFT_MARKER = "_DRAFT"
 
@@ -63,9 +65,7 @@ class DatasetStore:
         return {row.version_id: row.description for row in sorted(rows)}
 
     def stored_versions(self) -> list[str]:
-        registry = self.registry.qualified
-        folders = (self.base / name for name in self.base.names())
-        return [folder.name for folder in folders if folder.is_folder() and folder.qualified != registry]
+        return [name for name in self.base.folder_names() if (self.base / name).qualified != self.registry.qualified]
 
     def resolve(self, version: str | None = None) -> Location:
         """The folder of a registered version, by default the newest."""

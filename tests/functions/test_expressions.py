@@ -20,7 +20,9 @@ def evaluate(spark, expression, values, kind="string") -> list:
     return rows.select(expression(F.col("value"))).toArrow().column(0).to_pylist()
 
 
-def test_spellings_of_one_instant_agree(spark):
+@pytest.mark.parametrize("zone", ["UTC", "America/St_Johns"])
+def test_spellings_of_one_instant_agree(spark, configure, zone):
+    configure({"spark.sql.session.timeZone": zone})
     spellings = ["2024-03-01", "2024-03-01 00:00:00", "2024-03-01T00:00:00.000Z", "2024-02-29T18:30:00-05:30"]
     assert evaluate(spark, parse_iso_time, spellings) == [datetime(2024, 3, 1, tzinfo=UTC)] * 4
 
@@ -32,7 +34,8 @@ def test_anything_but_iso_time_is_null(spark):
 
 def test_days_are_taken_in_utc(spark):
     texts = ["2024-01-01T01:00:00+02:00", "1969-12-31 23:59:59.5"]
-    assert evaluate(spark, lambda text: utc_day(parse_iso_time(text)), texts) == [date(2023, 12, 31), date(1969, 12, 31)]
+    days = evaluate(spark, lambda text: utc_day(parse_iso_time(text)), texts)
+    assert days == [date(2023, 12, 31), date(1969, 12, 31)]
 
 
 def test_weeks_follow_iso_8601(spark):

@@ -28,7 +28,8 @@ def data() -> tuple[np.ndarray, np.ndarray]:
 def rows(spark, data):
     matrix, label = data
     records = [("f", "train" if i < N_TRAIN else "val", i, *matrix[:, i], label[i]) for i in range(len(label))]
-    return table(spark, "fold string, split_name string, row_id int, x0 double, x1 double, x2 double, y double", *records)
+    schema = "fold string, split_name string, row_id int, x0 double, x1 double, x2 double, y double"
+    return table(spark, schema, *records)
 
 
 def brute_force_step(matrix: np.ndarray, residuals: np.ndarray, depth: int, params: BoostingParams) -> np.ndarray:
@@ -61,11 +62,12 @@ def test_without_overlap_the_trees_are_those_of_textbook_boosting(rows, data):
 
 
 def test_fits_stop_early_and_predict_with_their_best_round(rows, data):
-    quick = BoostingParams(200, 4, 0.6, early_stopping_rounds=3)
+    quick = BoostingParams(200, 4, 0.6, early_stopping_rounds=3, max_leaves=7)
     strided = BoostingParams(30, 3, 0.1, subsample=0.8, rounds_per_pass=3)
     fits = [Fit("f", INPUTS, ("y",), quick), Fit("f", ("x1", "x0"), ("y",), strided)]
     stopped, full = fit_boosted_trees(rows, fits)
     assert stopped.progress.stopped_early and len(stopped.progress.val_curve) == stopped.progress.best_round + 3
+    assert max(map(len, stopped.models["y"].trees)) == 2 * 7 - 1
     assert len(full.models["y"].trees) == len(full.progress.val_curve) == 30
 
     matrix, label = data[0][:, N_TRAIN:], data[1][N_TRAIN:]
@@ -79,7 +81,8 @@ def test_models_survive_any_partitioning_and_the_loss_of_cached_blocks(spark, ro
     fits = [Fit("f", INPUTS, ("y",), BoostingParams(4, 3, 0.3, subsample=0.7, colsample_bytree=0.7))]
     (expected,) = fit_boosted_trees(rows, fits)
 
-    limits = {"MAX_ROWS_PER_TASK": 150, "ROWS_PER_BLOCK": 40, "NODES_PER_KEY": 2, "MAX_FAN_IN": 2, "PASSES_PER_CHECKPOINT": 4}
+    limits = {"MAX_ROWS_PER_TASK": 150, "ROWS_PER_BLOCK": 40, "NODES_PER_KEY": 2, "MAX_FAN_IN": 2}
+    limits |= {"TREES_PER_CHECKPOINT": 1, "WALKS_PER_CHECKPOINT": 0}
     for name, value in limits.items():
         monkeypatch.setattr(boosting, name, value)
     run_pass = boosting._run_pass

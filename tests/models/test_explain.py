@@ -29,7 +29,8 @@ def record() -> dict:
 @pytest.fixture(scope="module")
 def rows(spark):
     generator = np.random.default_rng(4)
-    return table(spark, SCHEMA, *((i, *generator.choice([None, 0.0, 1.0, 2.0], 4), generator.normal()) for i in range(25)))
+    values = [None, 0.0, 1.0, 2.0]
+    return table(spark, SCHEMA, *((i, *generator.choice(values, 4), generator.normal()) for i in range(25)))
 
 
 def worth(record: dict, row: dict, known) -> float:
@@ -44,11 +45,20 @@ def worth(record: dict, row: dict, known) -> float:
             children = (node["if_below"], node["if_not_below"])
             return np.average([descend(tree, c) for c in children], weights=[nodes[tree, c]["cover"] for c in children])
         value = row[node["feature"]]
-        return descend(tree, node["if_missing" if value is None else "if_below" if value < node["threshold"] else "if_not_below"])
+        branch = "if_missing" if value is None else "if_below" if value < node["threshold"] else "if_not_below"
+        return descend(tree, node[branch])
 
     return record["base_score"] + sum(descend(tree, 0) for tree, number in nodes if number == 0)
 
 
+@pytest.mark.parametrize("copies", [1, 200])
+def test_small_and_large_batches_follow_the_same_branches(record, rows, copies):
+    found = rows.collect()
+    matrix = np.tile(np.array([[row[name] for row in found] for name in INPUTS], dtype=float), copies)
+    expected = [worth(record, row, INPUTS) for row in found] * copies
+    np.testing.assert_allclose(TreeModel.from_record(record).predict(matrix), expected)
+
+
 def test_shapley_values_equal_the_mean_over_all_orders(record, rows):
     explained = shapley_contributions(rows, {"y": TreeModel.from_record(record)}, ["row_id"]).collect()
     found = {(row.row_id, row.feature): row for row in explained}

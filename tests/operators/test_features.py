@@ -1,5 +1,4 @@
 import numpy as np
-import pandas as pd
 import pytest
 
 from gapcast.errors import DataError, SettingsError
@@ -20,7 +19,8 @@ def test_the_last_row_to_arrive_wins_with_its_nulls(spark):
 
 
 def test_rejected_rows_say_why(spark):
-    rows = [(1, None, 0, 1.0), (2, None, 0, None, 1.0, -1.0), (3, "a", None), (4, "a", 0, 1.0), (5, "a", 1, NAN, 0.0, 0.0)]
+    rows = [(1, None, 0, 1.0), (2, None, 0, None, 1.0, -1.0), (3, "a", None)]
+    rows += [(4, "a", 0, 1.0), (5, "a", 1, NAN, 0.0, 0.0)]
     rejected = rejected_rows(tiny_panel(spark, *rows), TINY, is_gap(TINY))
     assert rows_of(rejected, "row_id", "reason") == [(1, "superseded"), (2, "bad_target"), (3, "undated")]
 

@@ -13,7 +13,8 @@ ERRORS = {"f1": {"a": 3.0, "b": 0.5}, "f2": {"a": 1.0, "b": 1.5}}
 
 
 def test_explained_shares_of_constant_and_single_truths(spark):
-    cases = {"exact": [(0.1, 0.1)] * 7, "offset": [(0.1, 0.3)] * 7, "single": [(1.0, 2.0)], "usual": [(1.0, 2.0), (3.0, 3.0)]}
+    cases = {"exact": [(0.1, 0.1)] * 7, "offset": [(0.1, 0.3)] * 7}
+    cases |= {"single": [(1.0, 2.0)], "usual": [(1.0, 2.0), (3.0, 3.0)]}
     pairs = table(spark, PAIRS, *((name, *pair) for name, own in cases.items() for pair in own)).repartition(3)
     assert rows_of(score_pairs(pairs, [], ["r2", "explained_variance"])) == [
         ("exact", 7, 1.0, 1.0),
@@ -45,7 +46,8 @@ def test_strategies_on_logged_predictions_and_in_bundles_agree(spark):
     rows = [(run, fold, "final_test", 1, *values) for run in (1, 2) for fold, values in own.items()]
     rows += [rows[0], (1, "f1", "final_test", 2, 1.0, 1.0), *((1, fold, "final_test", 3, NAN, 1.0) for fold in own)]
     scores = [(1, fold, "fit", "rmse", *score) for fold, errors in ERRORS.items() for score in errors.items()]
-    combined = combine_folds(table(spark, prediction_schema("ab"), *rows), table(spark, SCORES, *scores), "ab", STRATEGIES)
+    predictions = table(spark, prediction_schema("ab"), *rows)
+    combined = combine_folds(predictions, table(spark, SCORES, *scores), "ab", STRATEGIES)
     by_key = {(row.run_id, row.row_id): row for row in combined.collect()}
 
     assert {key: row.reason for key, row in by_key.items()} == {

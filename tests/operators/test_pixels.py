@@ -6,6 +6,7 @@ from gapcast.operators.harmonise import merge_nets
 from gapcast.operators.subset import PixelRequest, subset_pixels
 from tests.builders import rows_of, table
 
+PIXELS = "pixel_id int, region string, site string, sat_system string, time string, net string, chl double, tur double"
 RULES = (
     "rule_id int, site string, sat_system string, default_net string, "
     "param_nets array<struct<column_name: string, net: string>>"
@@ -25,12 +26,12 @@ def pixels(spark):
         (8, "west", "mere", "S3", "2020-01-01", "y", 8.0, 80.0),
         (9, "west", None, "S3", "2020-01-01", "y", 9.0, 90.0),
     ]
-    schema = "pixel_id int, region string, site string, sat_system string, time string, net string, chl double, tur double"
-    return table(spark, schema, *rows).withColumn("datetime_utc", parse_iso_time("time")).drop("time")
+    return table(spark, PIXELS, *rows).withColumn("datetime_utc", parse_iso_time("time")).drop("time")
 
 
 def test_each_measure_comes_from_its_own_net_under_the_newest_rule(spark, pixels):
-    rules = table(spark, RULES, (1, "pond", "S2", "z", []), (2, "pond", "S2", "x", [{"column_name": "chl", "net": "y"}]))
+    listed = [{"column_name": "chl", "net": "y"}]
+    rules = table(spark, RULES, (1, "pond", "S2", "z", []), (2, "pond", "S2", "x", listed))
     assert rows_of(merge_nets(pixels, rules, ["chl", "tur"]), "pixel_id", "net", "n_merged", "chl", "tur") == [
         (1, "x", 3, 3.0, 10.0),
         (4, "z", 1, 4.0, 40.0),

@@ -19,7 +19,9 @@ def test_merges_report_what_became_of_every_row(spark, folder):
     assert rows_of(panel.quarantine.read(), "row_id", "reason") == [(7, "undated")]
 
 
-@pytest.mark.parametrize(("feature", "rewritten"), [("algae_seen_mean_3", [3, 9]), ("algae_seen_last_observed", [3, 4, 9])])
+@pytest.mark.parametrize(
+    ("feature", "rewritten"), [("algae_seen_mean_3", [3, 9]), ("algae_seen_last_observed", [3, 4, 9])]
+)
 def test_an_update_rewrites_only_the_days_that_it_can_affect(spark, folder, feature, rewritten):
     early = tiny_panel(spark, (1, None, 0, 1.0), (2, None, 1, 2.0), (3, None, 3), (4, None, 30), (5, "b", 2, 5.0))
     correction = tiny_panel(spark, (9, None, 1))
@@ -28,9 +30,10 @@ def test_an_update_rewrites_only_the_days_that_it_can_affect(spark, folder, feat
     (first_folder,) = (folder / "data").names()
     store.update(correction)
     (second_folder,) = set((folder / "data").names()) - {first_folder}
-    assert [row_id for (row_id,) in rows_of(spark.read.parquet(f"{folder}/data/{second_folder}"), "row_id")] == rewritten
+    assert sorted(row.row_id for row in spark.read.parquet(f"{folder}/data/{second_folder}").collect()) == rewritten
 
-    expected = rows_of(with_features(current_rows(early.union(correction), TINY), [feature], TINY), *ROW_COLUMNS, feature)
+    rebuilt = with_features(current_rows(early.union(correction), TINY), [feature], TINY)
+    expected = rows_of(rebuilt, *ROW_COLUMNS, feature)
     assert rows_of(store.read()) == expected
     store.update(early)
     store.update(tiny_panel(spark))

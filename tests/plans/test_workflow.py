@@ -49,7 +49,8 @@ def degraded(spark, root) -> Location:
 
 @pytest.fixture(scope="module")
 def feature_settings(root, degraded) -> FeatureSettings:
-    return FeatureSettings(PanelInput(**registered(root, "degraded")), DatasetOutput(**registered(root, "features")), PAIRED)
+    source, output = PanelInput(**registered(root, "degraded")), DatasetOutput(**registered(root, "features"))
+    return FeatureSettings(source, output, PAIRED)
 
 
 @pytest.fixture(scope="module")
@@ -139,7 +140,8 @@ def test_a_run_stores_exports_and_explanations_and_passes_the_catalog_checks(spa
     exported = spark.read.csv(f"{fold}/predictions", header=True)
     assert {"site", "iso_week", "warmth_mean_3", "blue_true", "blue_pred"} <= set(exported.columns)
     assert spark.read.parquet(f"{fold}/attribution").select("row_id").distinct().count() == 4 * 4
-    assert rows_of(model_input_report(read_run_folders(root / "runs").runs, PAIRED), "n_models", "is_consistent") == [(6, True)]
+    report = model_input_report(read_run_folders(root / "runs").runs, PAIRED)
+    assert rows_of(report, "n_models", "is_consistent") == [(6, True)]
 
 
 def test_a_packaged_bundle_repeats_the_runs_predictions_from_raw_rows(spark, settings, scoring, folder):

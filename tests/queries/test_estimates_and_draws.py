@@ -12,7 +12,8 @@ from gapcast.queries.defaults import LAYOUT, MODEL_INPUTS
 from gapcast.queries.evaluation_sql import PAIRS
 from gapcast.queries.ingestion_sql import TYPED_PIXELS
 from gapcast.queries.panel_sql import THINNED_PANEL_SQL
-from gapcast.queries.scoring_sql import BUNDLE_METRICS_SQL, LATEST_NOWCASTS_SQL
+from gapcast.queries.scoring_sql import BUNDLE_METRICS_SQL, LATEST_NOWCASTS_SQL, scored
+from gapcast.queries.shared_sql import IS_SAMPLE
 from tests.comparison import run_sql
 
 
@@ -80,7 +81,8 @@ def test_attribution_sample_is_uniform_and_keeps_small_groups_whole(spark, large
 
 def test_degraded_panel_is_the_thinned_one_with_noise_and_clouds(spark, larger_dir):
     degraded = datasets.degrade_dataset(spark, larger_dir).toArrow().to_pandas().set_index("row_id").sort_index()
-    thinned = run_sql(THINNED_PANEL_SQL, larger_dir).to_pandas().dropna(subset="obs_date").set_index("row_id").sort_index()
+    thinned = run_sql(THINNED_PANEL_SQL, larger_dir).to_pandas()
+    thinned = thinned.dropna(subset="obs_date").set_index("row_id").sort_index()
     kept = ["site", "obs_date", *LAYOUT.targets]
     pd.testing.assert_frame_equal(degraded[kept], thinned[kept])
     assert degraded.loc[degraded.clouded, list(LAYOUT.sensors)].isna().all(axis=None)
@@ -111,6 +113,17 @@ def test_contributions_add_up_to_the_latest_nowcasts(spark, data_dir):
         assert rows.base_value.iloc[0] + rows.contribution.sum() == expected
 
 
+def test_mean_contributions_explain_how_the_years_mean_predictions_differ(spark, data_dir):
+    sql = f"""WITH {scored("absolute", IS_SAMPLE)} SELECT year(obs_date), count(*), avg(others_ug_per_l_pred)
+        FROM chosen JOIN blended USING (row_id) WHERE strategy = 'best_overall' GROUP BY ALL"""
+    years, base_values = exact(sql, data_dir, 1), []
+    summary = scoring.attribution_summary(spark, data_dir).where("target_name = 'others_ug_per_l'").toPandas()
+    for year, rows in summary.sort_values("rank").groupby(["obs_year"]):
+        assert set(rows.n_rows) == {years[year][0]} and rows.mean_abs_contribution.is_monotonic_decreasing
+        base_values.append(years[year][1] - rows.mean_contribution.sum())
+    assert base_values == pytest.approx(base_values[:1] * len(years))
+
+
 def test_importances_start_from_the_best_folds_held_out_error(spark, data_dir):
     (best_fold,) = set(run_sql(LATEST_NOWCASTS_SQL, data_dir)["fold"].to_pylist())
     errors = exact(f"SELECT fold, target_name, obs_year, n_rows, rmse FROM ({BUNDLE_METRICS_SQL})", data_dir, 3)

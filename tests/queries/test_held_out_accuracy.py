@@ -65,7 +65,8 @@ def test_a_whole_run_explains_variance_on_every_split(spark, larger_dir):
     sizes = {(row["fold"], row["split_name"]): row["n"] for row in run_sql(sql, larger_dir).to_pylist()}
     scores = training.train_and_evaluate(spark, larger_dir).toPandas()
     assert len(scores) == (4 * 4 + 3) * 3
-    assert scores[scores.split_name != "final_test"].groupby(["model_name", "split_name"]).n_rows.max().to_dict() == sizes
+    of_folds = scores[scores.split_name != "final_test"]
+    assert of_folds.groupby(["model_name", "split_name"]).n_rows.max().to_dict() == sizes
     assert (scores.r2 > 0.3).all()
     best = scores[scores.split_name == "val"].groupby("model_name").rmse.mean().idxmin()
     assert scores.is_best.equals(scores.model_name == best)

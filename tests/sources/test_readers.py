@@ -37,7 +37,8 @@ def test_csv_and_parquet_give_the_same_rows(spark, folder):
 def test_a_panel_may_have_its_own_key_names_and_no_row_ids(folder):
     text = ",time,station,algae seen,warmth,depth\n0,2024-01-01 12:00:00,x,1.5,inf,3\n1,2024-01-02 12:00:00,x,,nan,\n"
     panel = read_panel(deliver(folder, {"one.csv": text, "notes.txt": "?"}), TINY, "time", "station")
-    assert rows_of(panel, "site", "obs_date", "algae_seen", "warmth") == [("x", day(0), 1.5, INF), ("x", day(1), None, None)]
+    found = rows_of(panel, "site", "obs_date", "algae_seen", "warmth")
+    assert found == [("x", day(0), 1.5, INF), ("x", day(1), None, None)]
     assert panel.select("row_id").distinct().count() == 2
 
     repeated = deliver(folder / "again", {"one.csv": text.replace("01-02", "01-01")})
@@ -61,7 +62,7 @@ def test_unusable_panels_are_rejected(folder, files, name, error, message):
 
 
 def test_station_files_are_read_from_a_folder_and_misnamed_ones_quarantined(spark, folder):
-    files = {"east_big lake_v1.csv": "﻿t,chl_ug_per_l\n2024-01-01,2\n", "export.csv": "t\n", "readme.txt": ""}
+    files = {"east_big lake_v1.csv": "\ufefft,chl_ug_per_l\n2024-01-01,2\n", "export.csv": "t\n", "readme.txt": ""}
     settings = ingest.StationSettings(deliver(folder / "in", files).path, (folder / "out").path)
     assert rows_of(ingest.ingest_stations(spark, settings), "site", "chl_ug_per_l") == [("big lake", 2.0)]
     quarantined = spark.read.parquet((folder / "out/quarantine").path)
@@ -70,11 +71,13 @@ def test_station_files_are_read_from_a_folder_and_misnamed_ones_quarantined(spar
 
 def test_pixel_files_may_differ_in_their_columns(spark, folder):
     files = {
-        "far east+_1_pixels.csv": "conc_chl,site,sat_system,pixel_time,remark\n1.5,pond,S2,2024-01-01,x\nNaN,pond,S2,n/a,y\n",
+        "far east+_1_pixels.csv": "conc_chl,site,sat_system,pixel_time,remark\n1.5,pond,S2,2024-01-01,x\n"
+        "NaN,pond,S2,n/a,y\n",
         "west_1_pixels.csv": "pixel_time,sat_system,site,tur_865\n2024-01-02,S3,mere,4\n",
         "west_1_other.csv": "unrelated\n1\n",
     }
-    pixels = ingest.ingest_pixels(spark, ingest.PixelSettings(deliver(folder / "in", files).path, (folder / "out").path))
+    settings = ingest.PixelSettings(deliver(folder / "in", files).path, (folder / "out").path)
+    pixels = ingest.ingest_pixels(spark, settings)
     assert [row[1:] for row in rows_of(pixels, "pixel_id", "region", "site", "conc_chl", "tur_865")] == [
         ("far east+", "pond", 1.5, None),
         ("far east+", "pond", None, None),

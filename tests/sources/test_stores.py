@@ -101,7 +101,8 @@ def test_fold_files_are_checked_when_they_are_loaded(spark, folder):
 
 def test_fold_files_in_csv_must_hold_the_same_rows(folder):
     def store_split(name: str, label_lines: str) -> FoldFiles:
-        texts = {"X": "Unnamed: 0,row_id,x\n0,1,0.5\n1,2,\n", "y": f"row_id,y\n{label_lines}", "metadata": "row_id\n1\n2\n"}
+        texts = {"X": "Unnamed: 0,row_id,x\n0,1,0.5\n1,2,\n", "y": f"row_id,y\n{label_lines}"}
+        texts["metadata"] = "row_id\n1\n2\n"
         for part, text in texts.items():
             for split in ("train", "val", "test"):
                 (folder / f"{name}/fold_1/{split}_{part}.csv").write_bytes(text.encode())

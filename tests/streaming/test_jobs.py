@@ -44,7 +44,8 @@ def run_with_a_stop(job: StreamingJob, schema: str, *batches):
 def step_bundle(feature: str) -> ModelBundle:
     """Predicts 1 where ``feature`` is below 5 or missing, and 2 elsewhere."""
     split = {"feature": feature, "threshold": 5.0, "if_below": 1, "if_not_below": 2, "if_missing": 1}
-    nodes = [{"tree": 0, "node": n, "cover": 1.0} | node for n, node in enumerate([split, {"leaf": 1.0}, {"leaf": 2.0}])]
+    leaves = [{"leaf": 1.0}, {"leaf": 2.0}]
+    nodes = [{"tree": 0, "node": n, "cover": 1.0} | node for n, node in enumerate([split, *leaves])]
     model = TreeModel.from_record({"input_columns": [feature], "base_score": 0.0, "nodes": nodes})
     selection = Selection.from_errors({"f": {"algae": 1.0}}, TINY.targets)
     return ModelBundle({"f": {"algae": model}}, PerTarget(TINY.targets), selection, TINY)
