@@ -49,6 +49,7 @@ ROWS_PER_BLOCK = 25_000
 NODES_PER_KEY = 512
 NODE_HISTOGRAMS_PER_TASK = 1_000
 MAX_FAN_IN = 256
+PILE_SIZE = 8
 # Tasks walk the trees since the last checkpoint again in every pass. A checkpoint costs about as
 # much as walking this many trees, plus a fixed part worth this many rows' walks through one tree.
 TREES_PER_CHECKPOINT = 20
@@ -343,8 +344,18 @@ def _merged(partial: RDD, n_reducers: int) -> RDD:
     if partial.getNumPartitions() > MAX_FAN_IN:
         n_salts = math.isqrt(partial.getNumPartitions())
         salted = partial.mapPartitionsWithIndex(lambda task, found: (((k, task % n_salts), h) for k, h in found))
-        partial = salted.reduceByKey(histograms.merge, n_reducers).map(lambda entry: (entry[0][0], entry[1]))
-    return partial.reduceByKey(histograms.merge, n_reducers)
+        partial = _merge_by_key(salted, n_reducers).map(lambda entry: (entry[0][0], entry[1]))
+    return _merge_by_key(partial, n_reducers)
+
+
+def _merge_by_key(partial: RDD, n_reducers: int) -> RDD:
+    """A task sends one histogram per key. Reducers let several pile up, as one merge of many is cheaper."""
+    return partial.combineByKey(
+        lambda first: [first],
+        lambda pile, another: [histograms.merge(*pile, another)],
+        lambda pile, more: pile + more if len(pile) < PILE_SIZE else [histograms.merge(*pile, *more)],
+        n_reducers,
+    ).mapValues(lambda pile: histograms.merge(*pile))
 
 
 def _result(fit: Fit, team: Sequence[_Grower], edges: list[np.ndarray], inputs: list[str]) -> Fitted:

@@ -87,8 +87,8 @@ def _runs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bounds[:-1], bounds[1:] - bounds[:-1]
 
 
-def merge(first: Histogram, second: Histogram) -> Histogram:
-    return tally(*map(np.concatenate, zip(first, second)))
+def merge(*parts: Histogram) -> Histogram:
+    return parts[0] if len(parts) == 1 else tally(*map(np.concatenate, zip(*parts)))
 
 
 def chunks(histogram: Histogram, width: int) -> Iterator[tuple[int, Histogram]]:

@@ -5,14 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import cached_property
-from typing import Any
+from functools import cached_property, partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapcast.errors import SettingsError, require_choice, require_columns
 from gapcast.functions.columns import stacked
+from gapcast.models import mllib
 from gapcast.models.boosting import fit_boosted_trees
 from gapcast.models.params import BoostingParams, Fit, Fitted, unhonoured
 from gapcast.models.predict import ModelSet
@@ -20,10 +21,19 @@ from gapcast.operators.targets import TargetSettings, TargetTransform
 
 log = logging.getLogger(__name__)
 
-# Ways to run a list of fits. An entry added here can be named in the model settings.
-BACKENDS: dict[str, Callable[[DataFrame, Sequence[Fit]], list[Fitted]]] = {
-    "overlapped": fit_boosted_trees,
-    "sequential": lambda rows, fits: fit_boosted_trees(rows, fits, overlap=False),
+
+class Backend(NamedTuple):
+    """A way to run a list of fits, and the settings that it has no use for."""
+
+    fit: Callable[[DataFrame, Sequence[Fit]], list[Fitted]]
+    unsupported: tuple[str, ...] = ()
+
+
+# An entry added here can be named in the model settings.
+BACKENDS = {
+    "overlapped": Backend(fit_boosted_trees),
+    "sequential": Backend(partial(fit_boosted_trees, overlap=False)),
+    "mllib": Backend(mllib.fit_with_mllib, mllib.UNSUPPORTED),
 }
 
 #: The targets that are fitted and tuned together: all of them, or one.
@@ -86,10 +96,14 @@ class Learner:
     def transform(self) -> TargetTransform:
         return self.settings.targets.transform(self.targets)
 
+    @property
+    def backend(self) -> Backend:
+        return BACKENDS[self.settings.backend]
+
     @property
     def unhonoured(self) -> dict[str, Any]:
         layers = [self.settings.params, *self.settings.params_by_target.values()]
-        return {name: value for layer in layers for name, value in unhonoured(layer).items()}
+        return dict(item for layer in layers for item in unhonoured(layer, self.backend.unsupported).items())
 
     @property
     def units(self) -> list[Unit]:
@@ -116,7 +130,7 @@ class Learner:
         """Run ``fits`` on labelled rows with ``fold`` and ``split_name``; models come keyed by target."""
         return [
             Fitted({label.removesuffix("_label"): model for label, model in done.models.items()}, done.progress)
-            for done in BACKENDS[self.settings.backend](rows, fits)
+            for done in self.backend.fit(rows, fits)
         ]
 
     def fit_folds(

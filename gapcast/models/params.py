@@ -59,12 +59,12 @@ class BoostingParams:
 _NAMES = {field.name for field in dataclasses.fields(BoostingParams)}
 
 
-def unhonoured(values: Mapping[str, Any]) -> dict[str, Any]:
+def unhonoured(values: Mapping[str, Any], unsupported: Sequence[str]) -> dict[str, Any]:
     """Those of the given settings that have no effect, so that a job can report them."""
     return {
         name: value
         for name, value in values.items()
-        if ALIASES.get(name, name) not in _NAMES and (name, value) not in FIXED.items()
+        if ALIASES.get(name, name) not in _NAMES.difference(unsupported) and (name, value) not in FIXED.items()
     }
 
 

@@ -55,7 +55,7 @@ def is_sample(layout: PanelLayout) -> Column:
 def rejected_rows(panel: DataFrame, layout: PanelLayout, needs_targets: Column) -> DataFrame:
     """Undated rows, superseded rows, and rows whose needed targets are unusable, with that ``reason``.
 
-    Only the few repeated site-days are joined back to the panel.
+    Only keys and targets are kept, and only the repeated site-days are joined back to them.
     """
     repeated = (
         dated(panel)
@@ -66,10 +66,12 @@ def rejected_rows(panel: DataFrame, layout: PanelLayout, needs_targets: Column)
     problems = {
         "undated": F.col("obs_date").isNull(),
         "superseded": F.col("row_id") < F.col("current_row_id"),
-        "bad_target": needs_targets & ~has_valid_targets(layout),
+        "bad_target": F.col("needs_targets") & ~has_valid_targets(layout),
     }
-    judged = join_by_group(finite_values(panel, layout), repeated, SITE_DAY, "left")
-    return judged.select(*panel.columns, first_match(problems).alias("reason")).where(F.col("reason").isNotNull())
+    kept = [*ROW_COLUMNS, *layout.targets]
+    rows = rewrite_columns(panel, layout.sensors, FINITE_SQL).select(*kept, needs_targets.alias("needs_targets"))
+    judged = join_by_group(rows, repeated, SITE_DAY, "left")
+    return judged.select(*kept, first_match(problems).alias("reason")).where(F.col("reason").isNotNull())
 
 
 def latest_days(current: DataFrame, n_rows: int = 1) -> DataFrame:

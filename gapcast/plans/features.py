@@ -13,6 +13,7 @@ from gapcast.operators.features import SEASONAL_FEATURES, RollingSettings, histo
 from gapcast.operators.folds import FINAL_TEST_YEAR, YearFolds
 from gapcast.operators.panel import coverage, current_rows, has_valid_targets, is_gap, is_sample, rejected_rows
 from gapcast.sources.feature_dataset import SAMPLES, FeatureDataset
+from gapcast.sources.fold_files import FoldFiles
 from gapcast.sources.sinks import observed, write_report
 from gapcast.sources.versions import DatasetOutput, PanelInput, describe_version
 
@@ -21,7 +22,10 @@ QUARANTINE = "quarantine"
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """With ``gaps_only`` off, days on which the gap instrument did report become samples too."""
+    """With ``gaps_only`` off, days on which the gap instrument did report become samples too.
+
+    ``export_folds`` also stores every fold's splits as files of their own, which copies each sample once per fold.
+    """
 
     input: PanelInput
     output: DatasetOutput
@@ -29,6 +33,7 @@ class FeatureSettings:
     rolling: RollingSettings = field(default_factory=RollingSettings)
     final_test_year: int = FINAL_TEST_YEAR
     gaps_only: bool = True
+    export_folds: bool = False
 
     def is_wanted(self) -> Column:
         return is_gap(self.layout) if self.gaps_only else F.lit(True)
@@ -51,9 +56,10 @@ def publish_features(spark: SparkSession, settings: FeatureSettings) -> FeatureD
     panel = settings.input.read(source, layout)
     require_columns(panel.columns, layout.targets, f"the panel at {source}")
 
+    features = candidate_features(layout, settings.rolling)
     is_kept = settings.is_wanted() & has_valid_targets(layout)
     days, day_figures = observed(
-        with_features(current_rows(panel, layout), candidate_features(layout, settings.rolling), layout),
+        with_features(current_rows(panel, layout), features, layout),
         n_days=F.count("*"),
         n_incomplete=F.count_if(coverage(layout) == "incomplete"),
         n_samples=F.count_if(is_kept),
@@ -68,6 +74,8 @@ def publish_features(spark: SparkSession, settings: FeatureSettings) -> FeatureD
         rejected.write.parquet((version / QUARANTINE).path)
         dataset = FeatureDataset(version, layout, settings.rolling, years)
         dataset.save_metadata()
+        if settings.export_folds:
+            FoldFiles(version).add(dataset.samples(), features, layout.targets, years)
         write_report(version, day_figures.get | rejections.get)
         describe_version(version, "feature_engineering", samples.schema, [settings.input.lineage(source)])
     return dataset

@@ -13,7 +13,7 @@ from gapcast.operators.features import lookback_days, with_features
 from gapcast.operators.panel import current_rows
 from gapcast.operators.skew import join_by_group, latest_per_key
 from gapcast.session import materialize
-from gapcast.sources.files import Location
+from gapcast.sources.files import Journal, Location
 from gapcast.sources.keyed_table import KeyedTable
 from gapcast.sources.sinks import observed
 
@@ -30,7 +30,7 @@ class StoredPanel:
         self.layout = layout
         self.table = KeyedTable(location / "panel", DAY_KEY, version="row_id")
         self.quarantine = KeyedTable(location / "quarantine", ["row_id"])
-        self.reports = location / "reports"
+        self.reports = Journal(location / "reports")
 
     def merge(self, batch: DataFrame) -> dict[str, int]:
         """Upsert a batch; returns and stores how many rows were inserted, replaced, ignored and quarantined."""
@@ -53,7 +53,7 @@ class StoredPanel:
 
         report = counts.get | {"n_ignored": n_dated - sum(counts.get.values()), "n_quarantined": n_rows - n_dated}
         log.info("Merged a batch into %s: %s", self.table.location, report)
-        (self.reports / f"{len(self.reports.names()) + 1:012d}.json").write_record(report)
+        self.reports.append(report)
         return report
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from functools import cached_property
 from typing import Any
@@ -130,3 +131,29 @@ class Location:
     def discard(self) -> None:
         """Remove a draft. Callers use this only on what they created themselves a moment ago."""
         self._file_system.delete(self._hadoop_path, True)
+
+
+class Journal:
+    """Records numbered from 1, a file each. The last is found by probing, not by listing them all."""
+
+    def __init__(self, folder: Location) -> None:
+        self.folder = folder
+
+    def _file(self, number: int) -> Location:
+        return self.folder / f"{number:012d}.json"
+
+    def __len__(self) -> int:
+        beyond = 1
+        while self._file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._file(n).exists()) - 1
+
+    def last(self) -> dict[str, Any] | None:
+        length = len(self)
+        return self._file(length).read_record() if length else None
+
+    def append(self, record: Mapping[str, Any], number: int | None = None) -> int:
+        """Store ``record`` with its ``number``, by default the next. Fails if another writer has taken that."""
+        number = number or len(self) + 1
+        self._file(number).write_record({"number": number, **record})
+        return number

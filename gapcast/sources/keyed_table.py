@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from gapcast.errors import DataError
 from gapcast.operators.skew import latest_per_key
-from gapcast.sources.files import Location
+from gapcast.sources.files import Journal, Location
 
 Restriction = Callable[[DataFrame], DataFrame]
 _COMMIT = "commit_no"
@@ -32,21 +32,17 @@ class KeyedTable:
     ) -> None:
         self.location, self.keys, self.max_folders = location, list(keys), max_folders
         self._version = version or _COMMIT
-        self._commits = location / "commits"
-
-    def _last_commit(self) -> dict | None:
-        names = self._commits.names()
-        return (self._commits / names[-1]).read_record() if names else None
+        self._commits = Journal(location / "commits")
 
     def exists(self) -> bool:
-        return self._commits.holds("*.json")
+        return len(self._commits) > 0
 
     def read(self, only: Restriction = lambda rows: rows, like: DataFrame | None = None) -> DataFrame:
         """The current rows. ``only`` narrows them by key before superseded rows are sorted out.
 
         Before the first upsert, the table reads as an empty one with the columns of ``like``.
         """
-        commit = self._last_commit()
+        commit = self._commits.last()
         if commit is None and like is not None:
             return like.limit(0)
         if commit is None:
@@ -55,19 +51,18 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which have each key once. Repeating a batch changes nothing."""
-        last = self._last_commit() or {"number": 0, "folders": []}
+        last = self._commits.last() or {"number": 0, "folders": []}
         rows = rows.withColumn(_COMMIT, F.lit(last["number"] + 1))
         if last["folders"] and StructType.fromJson(last["schema"]).simpleString() != rows.schema.simpleString():
             raise DataError(f"{self.location} was created with other columns than {rows.dtypes}")
         folders = [*last["folders"], self._write(rows)]
         if len(folders) > self.max_folders:
             folders = self._folded(folders, rows.schema)
-        commit = {"number": last["number"] + 1, "folders": folders, "schema": rows.schema.jsonValue()}
-        (self._commits / f"{commit['number']:012d}.json").write_record(commit)
+        self._commits.append({"folders": folders, "schema": rows.schema.jsonValue()}, last["number"] + 1)
 
     def unused_folders(self) -> list[Location]:
         """Folded and half-written folders, for a retention policy to remove once no reader needs them."""
-        used = (self._last_commit() or {"folders": []})["folders"]
+        used = (self._commits.last() or {"folders": []})["folders"]
         return [self.location / "data" / name for name in (self.location / "data").names() if name not in used]
 
     def _write(self, rows: DataFrame) -> str:

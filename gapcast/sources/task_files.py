@@ -5,6 +5,7 @@ import io
 import posixpath
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -101,6 +102,22 @@ def listed_files(folder: Column) -> Column:
     return list_folders.asNondeterministic()(folder)
 
 
+def file_text(file: Column) -> Column:
+    """The text of each small file; null where there is none."""
+    ship_package(SparkSession.active())
+
+    def text_of(uri: str) -> str | None:
+        with suppress(FileNotFoundError):
+            return b"".join(_chunks(uri)).decode()
+        return None
+
+    @F.arrow_udf("string")
+    def read_files(uris: pa.Array) -> pa.Array:
+        return pa.array(map(text_of, uris.to_pylist()), pa.string())
+
+    return read_files.asNondeterministic()(file)
+
+
 def _write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file in batch.to_pylist():

@@ -46,22 +46,23 @@ def new_version_id(label: str, settings: Mapping[str, Any]) -> str:
     return f"{clean_name(label)}_{datetime.now(UTC):%Y%m%dT%H%M%SZ}_{digest[:8]}_{secrets.token_hex(3)}"
 
 
+def read_registry(registry: Location) -> DataFrame:
+    """The registered versions of all datasets. A missing registry is an empty one."""
+    if not registry.holds("*.json"):
+        return literal_table(registry.spark, [], REGISTRY_SCHEMA)
+    return registry.spark.read.json(registry.path, REGISTRY_SCHEMA, multiLine=True, mode="FAILFAST")
+
+
 class DatasetStore:
     """The versions of one dataset."""
 
     def __init__(self, base: Location, registry: Location) -> None:
         self.base, self.registry = base, registry
 
-    def entries(self) -> DataFrame:
-        """This dataset's rows of the registry. A missing registry is an empty one."""
-        if not self.registry.holds("*.json"):
-            return literal_table(self.base.spark, [], REGISTRY_SCHEMA)
-        registry = self.base.spark.read.json(self.registry.path, REGISTRY_SCHEMA, multiLine=True, mode="FAILFAST")
-        return registry.where(F.col("base_key") == self.base.qualified)
-
     def versions(self) -> dict[str, str]:
         """The registered versions, oldest first, with their descriptions."""
-        rows = self.entries().select("created_at", "version_id", "description").collect()
+        entries = read_registry(self.registry).where(F.col("base_key") == self.base.qualified)
+        rows = entries.select("created_at", "version_id", "description").collect()
         return {row.version_id: row.description for row in sorted(rows)}
 
     def stored_versions(self) -> list[str]:

@@ -77,6 +77,16 @@ def test_fits_stop_early_and_predict_with_their_best_round(rows, data):
         assert 0.5 * label.std() > error == pytest.approx(fitted.progress.best_score)
 
 
+def test_mllib_models_predict_after_export_what_mllib_validated(rows, data):
+    params = {"n_rounds": 6, "max_depth": 3, "early_stopping_rounds": 2, "reg_lambda": 5}
+    learner = Learner(("y",), INPUTS, ModelSettings(params=params, backend="mllib"))
+    result = learner.fit_folds(rows.withColumn("y_label", F.col("y")), ["f"])["f"]
+    matrix, label = data[0][:, N_TRAIN:], data[1][N_TRAIN:]
+    error = np.sqrt(np.mean((result.models["y"].predict(matrix) - label) ** 2))
+    assert 0.5 * label.std() > error == pytest.approx(result.fits["y"]["best_score"])
+    assert learner.unhonoured == {"reg_lambda": 5}
+
+
 def test_models_survive_any_partitioning_and_the_loss_of_cached_blocks(spark, rows, monkeypatch):
     fits = [Fit("f", INPUTS, ("y",), BoostingParams(4, 3, 0.3, subsample=0.7, colsample_bytree=0.7))]
     (expected,) = fit_boosted_trees(rows, fits)

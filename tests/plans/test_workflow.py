@@ -12,9 +12,10 @@ from gapcast import cli
 from gapcast.errors import DataError, SettingsError
 from gapcast.models.learner import ModelSettings
 from gapcast.models.tuning import TuningSettings
-from gapcast.operators.catalog import model_input_report
+from gapcast.operators.catalog import compare_versions, model_input_report, run_dataset_status
 from gapcast.operators.degrade import CloudCover, Instrument
 from gapcast.operators.features import FeatureSelection
+from gapcast.operators.lineage import correction_impact
 from gapcast.operators.targets import TargetSettings
 from gapcast.plans.degrade import DegradeSettings, publish_degraded
 from gapcast.plans.features import FeatureSettings, publish_features
@@ -22,10 +23,10 @@ from gapcast.plans.packaging import PackagingSettings, package_run_folders
 from gapcast.plans.scoring import ScoringSettings, score_panel
 from gapcast.plans.training import SelectionSettings, TrainingRun, TrainingSettings, train
 from gapcast.sources.bundles import BundleInput
-from gapcast.sources.catalog import read_run_folders
+from gapcast.sources.catalog import read_run_folders, read_version_folders
 from gapcast.sources.files import Location
 from gapcast.sources.tables import table_path
-from gapcast.sources.versions import DatasetInput, DatasetOutput, PanelInput
+from gapcast.sources.versions import DatasetInput, DatasetOutput, PanelInput, read_registry
 from tests.builders import PAIRED, executed_plan, learnable_panel, rows_of
 
 
@@ -50,7 +51,7 @@ def degraded(spark, root) -> Location:
 @pytest.fixture(scope="module")
 def feature_settings(root, degraded) -> FeatureSettings:
     source, output = PanelInput(**registered(root, "degraded")), DatasetOutput(**registered(root, "features"))
-    return FeatureSettings(source, output, PAIRED)
+    return FeatureSettings(source, output, PAIRED, export_folds=True)
 
 
 @pytest.fixture(scope="module")
@@ -135,13 +136,20 @@ def test_the_best_fold_follows_the_selection_settings(scores):
     assert set(scores.model_name[scores.is_best]) == {val.model_name[val.r2.idxmax()]}
 
 
-def test_a_run_stores_exports_and_explanations_and_passes_the_catalog_checks(spark, root, settings, scores):
+def test_a_run_stores_exports_and_explanations(spark, settings, scores):
     fold = f"{settings.output_path}/fold_2020"
     exported = spark.read.csv(f"{fold}/predictions", header=True)
     assert {"site", "iso_week", "warmth_mean_3", "blue_true", "blue_pred"} <= set(exported.columns)
     assert spark.read.parquet(f"{fold}/attribution").select("row_id").distinct().count() == 4 * 4
-    report = model_input_report(read_run_folders(root / "runs").runs, PAIRED)
-    assert rows_of(report, "n_models", "is_consistent") == [(6, True)]
+
+
+def test_what_the_jobs_wrote_passes_the_catalog_checks(root, scores):
+    folders = read_version_folders(root / "degraded").union(read_version_folders(root / "features"))
+    runs, registry = read_run_folders(root / "runs").runs, read_registry(root / "registry")
+    assert rows_of(compare_versions(registry, folders), "is_consistent") == [(True,), (True,)]
+    assert rows_of(run_dataset_status(runs, folders, registry), "status") == [("ok",)]
+    assert rows_of(model_input_report(runs, PAIRED), "n_models", "is_consistent") == [(6, True)]
+    assert rows_of(correction_impact(folders, runs)) == [((root / "raw.parquet").qualified, 2, 1, 2, 1)]
 
 
 def test_a_packaged_bundle_repeats_the_runs_predictions_from_raw_rows(spark, settings, scoring, folder):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from gapcast.errors import DataError, SettingsError
 from gapcast.layout import ROW_COLUMNS
 from gapcast.plans.features import training_samples
+from gapcast.sources.files import Journal
 from gapcast.sources.fold_files import FoldFiles
 from gapcast.sources.keyed_table import KeyedTable
 from gapcast.sources.versions import DatasetInput, DatasetStore, new_version_id
@@ -64,6 +65,15 @@ def test_files_are_never_replaced(folder):
     assert (folder.names(hidden=True), (folder / "a.json").read_record()) == (["a.json"], {"å": 1})
 
 
+def test_a_journal_finds_its_end_and_refuses_a_taken_number(folder):
+    journal = Journal(folder)
+    assert journal.last() is None
+    assert [journal.append({"note": note}) for note in "abcdefghi"] == list(range(1, 10))
+    with pytest.raises(FileExistsError):
+        journal.append({"note": "late"}, number=9)
+    assert journal.last() == {"number": 9, "note": "i"}
+
+
 @pytest.mark.parametrize(("version", "winner"), [(None, 0), ("value", 4)])
 def test_upserts_keep_one_row_per_key_while_folders_are_folded(spark, folder, version, winner):
     keyed = KeyedTable(folder, ["key"], version, max_folders=2)
