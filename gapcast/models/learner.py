@@ -114,12 +114,17 @@ class Learner:
         outputs = [self.transform.output_name(target) for target in self.targets]
         return {"input_columns": list(self.inputs), "output_columns": outputs}
 
-    def labelled(self, samples: DataFrame) -> DataFrame:
-        """The samples with every ``<target>_label``, and the ``reason`` if they cannot be learnt from."""
-        needed = [*self.inputs, *self.transform.references.values(), *self.targets]
+    @property
+    def features(self) -> list[str]:
+        """The model inputs, and what the target transform reads besides."""
+        return list(dict.fromkeys([*self.inputs, *self.transform.references.values()]))
+
+    def labelled(self, samples: DataFrame, metadata: Sequence[str]) -> DataFrame:
+        """Metadata, features, targets and every ``<target>_label``, with a ``reason`` if these are unusable."""
+        needed = dict.fromkeys([*metadata, *self.features, *self.targets])
         require_columns(samples.columns, needed, "the samples")
         labels = {f"{target}_label": self.transform.label(target) for target in self.targets}
-        return samples.withColumns(labels | {"reason": self.transform.label_problem()})
+        return samples.select(*needed).withColumns(labels | {"reason": self.transform.label_problem()})
 
     def plan_fit(self, fold: str, unit: Unit, overrides: Mapping[str, Any] | None = None) -> Fit:
         own = self.settings.params_by_target.get(unit[0], {})

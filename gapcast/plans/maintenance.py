@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 
 # The day comes first, so that a lookup for a batch's days skips the files of all other days.
 DAY_KEY = ("obs_date", "site")
+SHORTEST_STRETCH_DAYS = 14
 
 
 class StoredPanel:
@@ -80,23 +81,34 @@ class StoredFeatures:
             return
         changes, extent = observed(changes, first_day=F.min("obs_date"))
         changes = materialize(changes)
-        if extent.get["first_day"] is None:
+        if (first_day := extent.get["first_day"]) is None:
             return
-        spans = changes.groupBy("site").agg(
-            F.min("obs_date").alias("first_change"), F.max("obs_date").alias("last_change")
-        )
+        stretches = materialize(self._stretches_near(changes))
 
-        def within_reach(stored: DataFrame) -> DataFrame:
+        def near_changes(rows: DataFrame) -> DataFrame:
             if self.lookback is not None:
-                stored = stored.where(F.col("obs_date") >= extent.get["first_day"] - timedelta(days=self.lookback))
-            return join_by_group(stored, spans, ["site"]).where(self._near_changes()).select(*stored.columns)
-
-        history = self.table.read(within_reach).select(*changes.columns)
-        days = with_features(latest_per_key(history.union(changes), SITE_DAY, "row_id"), self.features, self.layout)
-        affected = join_by_group(days, spans, ["site"]).where(self._near_changes())
-        self.table.upsert(affected.where(F.col("obs_date") >= F.col("first_change")).select(*days.columns))
-
-    def _near_changes(self) -> Column:
+                rows = rows.where(F.col("obs_date") >= first_day - timedelta(days=self.lookback))
+            return join_by_group(rows.withColumn("stretch", self._stretch()), stretches, ["site", "stretch"])
+
+        arrived = near_changes(changes)
+        days = latest_per_key(self.table.read(near_changes).select(*arrived.columns).union(arrived), SITE_DAY, "row_id")
+        is_affected = F.col("obs_date") >= F.col("first_change")
+        if self.lookback is not None:
+            is_affected &= F.col("obs_date") <= F.date_add("last_change", self.lookback)
+        revised = with_features(days, self.features, self.layout).where(is_affected)
+        self.table.upsert(revised.drop("stretch", "first_change", "last_change"))
+
+    def _stretch(self) -> Column:
+        """Cuts time into stretches no shorter than the features look back, or into one if they have no limit."""
         if self.lookback is None:
-            return F.lit(True)
-        return F.col("obs_date").between(F.col("first_change") - self.lookback, F.col("last_change") + self.lookback)
+            return F.lit(0)
+        return F.floor(F.unix_date("obs_date") / max(self.lookback, SHORTEST_STRETCH_DAYS))
+
+    def _stretches_near(self, changes: DataFrame) -> DataFrame:
+        """A change affects its own stretch and the next; the one before is read only as their history."""
+        change = F.when(F.col("offset") >= 0, F.col("obs_date"))
+        return (
+            changes.withColumn("offset", F.explode(F.lit([0] if self.lookback is None else [-1, 0, 1])))
+            .groupBy("site", (self._stretch() + F.col("offset")).alias("stretch"))
+            .agg(F.min(change).alias("first_change"), F.max(change).alias("last_change"))
+        )

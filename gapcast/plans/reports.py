@@ -48,8 +48,9 @@ def export_with_inputs(
     predictions: DataFrame, panel: DataFrame, inputs: Sequence[str], layout: PanelLayout, output: Location
 ) -> DataFrame:
     """Write predictions beside their current row's metadata, inputs and truth, as CSV per split."""
+    position = [name for name in POSITION if name in panel.columns]
     days = with_features(current_rows(panel, layout), inputs, layout).select(
-        *ROW_COLUMNS, *POSITION, *named(calendar_parts("obs_date")), *inputs, *truth_columns(layout.targets)
+        *ROW_COLUMNS, *position, *named(calendar_parts("obs_date")), *inputs, *truth_columns(layout.targets)
     )
     is_matched = F.col("obs_date").isNotNull()
     joined, figures = observed(

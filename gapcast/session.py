@@ -1,6 +1,5 @@
 """The Spark session, and the shared storage in which jobs keep what must outlive an executor."""
 
-import io
 import tempfile
 import uuid
 import weakref
@@ -8,7 +7,9 @@ import zipfile
 from collections.abc import Mapping
 from importlib import resources
 from importlib.resources.abc import Traversable
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from gapcast.errors import SettingsError
@@ -65,12 +66,12 @@ def ship_package(spark: SparkSession) -> None:
     context = spark.sparkContext
     if context in _contexts_with_package:
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    # Spark hands files in its own folder to every executor, new ones included, for as long as it runs.
+    target = Path(SparkFiles.getRootDirectory(), "to-ship", f"{__package__}-{uuid.uuid4().hex}.zip")
+    target.parent.mkdir(exist_ok=True)
+    with zipfile.ZipFile(target, "w") as archive:
         _add_sources(archive, resources.files(__package__), __package__)
-    target = work_folder(spark, "code") / f"{__package__}-{uuid.uuid4().hex}.zip"
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri)
+    context.addPyFile(str(target))
     _contexts_with_package.add(context)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapcast.errors import require_choice, require_columns
-from gapcast.functions.columns import stacked
+from gapcast.functions.columns import lookup, stacked
 from gapcast.layout import ROW_COLUMNS, SITE_DAY, PanelLayout
 from gapcast.models.bundle import ModelBundle
 from gapcast.operators.ensembles import STRATEGIES
@@ -71,24 +71,30 @@ class SiteState(StreamingJob):
         arrived = materialize(arrived)
         self.history.upsert(arrived)
         touched = self.history.read(_matching(arrived, *SITE_DAY)).where(F.col("obs_date") >= extent.get["first_day"])
-        readings = self._readings(touched)
-        if self.state.exists():
-            readings = self._with_stored(materialize(readings), self.state.read(_matching(arrived, "site")))
-        self.state.upsert(self._summarised(readings))
-
-    def _with_stored(self, fresh: DataFrame, state: DataFrame) -> DataFrame:
-        """The touched days' readings, and those stored ones that can still be a site's latest."""
-        reading_key = [*SITE_DAY, "sensor"]
-        stored = state.withColumnsRenamed({"last_date": "obs_date", "last_reading": "reading"})
-        revisions = fresh.select(*reading_key, F.col("reading").isNull().alias("is_withdrawn"))
-        stored, figures = observed(join_by_group(stored, revisions, reading_key, "left"), n=F.count_if("is_withdrawn"))
-        stored = materialize(stored)
-        latest_days_seen = stored.select("site", F.col("latest_date").alias("obs_date"), "sensor")
-        readings = fresh.unionByName(stored.where(F.col("is_withdrawn").isNull()).select(*fresh.columns))
-        readings = readings.unionByName(latest_days_seen, allowMissingColumns=True)
-        if not figures.get["n"]:
-            return readings
-        return readings.unionByName(self._readings(self.history.read(_matching(stored.where("is_withdrawn"), "site"))))
+        if not self.state.exists():
+            self.state.upsert(self._summarised(self._readings(touched)))
+            return
+        touched = materialize(touched)
+        earlier = self._earlier_readings(touched)
+        self.state.upsert(self._summarised(self._readings(touched).unionByName(earlier)))
+
+    def _earlier_readings(self, touched: DataFrame) -> DataFrame:
+        """Those readings of the touched sites' other days that can still be their latest."""
+        sensors = self.layout.sensors
+        blanks = touched.select(*SITE_DAY, F.array(*map(F.isnull, sensors)).alias("blank"))
+        state = self.state.read(_matching(touched, "site"))
+        state = state.withColumnsRenamed({"last_date": "obs_date", "last_reading": "reading"})
+        is_withdrawn = F.get("blank", lookup("sensor", {name: index for index, name in enumerate(sensors)}))
+        state, figures = observed(join_by_group(state, blanks, SITE_DAY, "left"), n_withdrawn=F.count_if(is_withdrawn))
+        state = materialize(state)
+
+        untouched = state.where(F.col("blank").isNull()).select(*SITE_DAY, "sensor", "reading")
+        last_days = state.select("site", F.col("latest_date").alias("obs_date"), "sensor")
+        readings = untouched.unionByName(last_days, allowMissingColumns=True)
+        if figures.get["n_withdrawn"]:
+            history = self.history.read(_matching(state.where(is_withdrawn), "site"))
+            readings = readings.unionByName(self._readings(history))
+        return readings
 
     def read(self) -> DataFrame:
         return self.state.read().withColumn("days_since_obs", F.datediff("latest_date", "last_date"))

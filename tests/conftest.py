@@ -16,6 +16,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # A zone far from UTC, so that any result that depends on it goes wrong.
         "spark.sql.session.timeZone": "Pacific/Chatham",

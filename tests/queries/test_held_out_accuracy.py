@@ -6,7 +6,8 @@ import pytest
 from gapcast.queries import training
 from gapcast.queries.datasets_sql import SAMPLES_BY_FOLD
 from gapcast.queries.defaults import LAYOUT
-from gapcast.queries.shared_sql import SAMPLES
+from gapcast.queries.scoring_sql import IS_LATEST
+from gapcast.queries.shared_sql import CURRENT, SAMPLES
 from tests.comparison import run_sql
 
 
@@ -15,10 +16,14 @@ def larger_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+def samples_of(data_dir: str):
+    sql = f"WITH {SAMPLES} SELECT *, year(obs_date) AS year FROM samples"
+    return run_sql(sql, data_dir).to_pandas().set_index("row_id").sort_index()
+
+
 @pytest.fixture(scope="module")
 def samples(larger_dir):
-    sql = f"WITH {SAMPLES} SELECT *, year(obs_date) AS year FROM samples"
-    return run_sql(sql, larger_dir).to_pandas().set_index("row_id").sort_index()
+    return samples_of(larger_dir)
 
 
 def assert_beats(predictions, held_out, baselines) -> None:
@@ -70,3 +75,40 @@ def test_a_whole_run_explains_variance_on_every_split(spark, larger_dir):
     assert (scores.r2 > 0.3).all()
     best = scores[scores.split_name == "val"].groupby("model_name").rmse.mean().idxmin()
     assert scores.is_best.equals(scores.model_name == best)
+
+
+def test_full_size_models_beat_the_training_mean(spark, data_dir):
+    samples = samples_of(data_dir)
+    means = samples.loc[samples.year < 2022, list(LAYOUT.targets)].mean()
+    assert_beats(training.train_multi_target(spark, data_dir), samples[samples.year.isin([2022, 2024])], means)
+
+
+def test_a_restart_fits_the_remaining_folds(spark, data_dir):
+    folds = training.resume_training_run(spark, data_dir).toPandas().groupby("fold").mean(numeric_only=True)
+    assert folds.attempt.to_dict() == {"fold_2020": 1, "fold_2021": 1, "fold_2022": 2, "fold_2024": 2}
+    assert (folds.rmse < folds.baseline_rmse).all()
+
+
+@pytest.mark.parametrize(
+    ("query", "study", "n_trials", "score", "baseline"),
+    [
+        (training.tune_joint, "fold", 2, "objective", "baseline"),
+        (training.tune_per_target, "target_name", 2, "rmse", "baseline_rmse"),
+        (training.tune_adaptive, "fold", 20, "objective", "baseline"),
+    ],
+)
+def test_the_best_trial_is_marked_and_beats_the_training_mean(spark, data_dir, query, study, n_trials, score, baseline):
+    for _, trials in query(spark, data_dir).toPandas().sort_values("trial").groupby(study):
+        assert list(trials.trial) == list(range(n_trials))
+        assert list(trials.index[trials.is_best]) == [trials[score].idxmin()]
+        assert trials[score].min() < trials[baseline].min()
+
+
+def test_all_stages_together_nowcast_every_sites_last_day(spark, data_dir):
+    sql = f"WITH {CURRENT} FROM current WHERE {IS_LATEST}"
+    latest = run_sql(sql, data_dir).to_pandas().set_index("row_id").sort_index()
+    nowcasts = training.raw_to_nowcast(spark, data_dir).toPandas().set_index("row_id").sort_index()
+    assert list(nowcasts.index) == list(latest.index)
+    samples = samples_of(data_dir)
+    for target in LAYOUT.targets:
+        assert nowcasts[f"{target}_pred"].between(samples[target].min(), samples[target].max()).all()
