@@ -21,19 +21,19 @@ def header_line(text: ColumnOrName) -> Column:
     return F.get(non_empty_lines(F.regexp_extract(text, r"\A(?:\r?\n)*+([^\n]*+\n?)", 1)), 0)
 
 
-def raw_fields(line: ColumnOrName) -> Column:
-    """The fields of one line, still in their quotes. A quote left open ends with the line."""
+def split_fields(line: ColumnOrName) -> Column:
+    """The fields of one line, unquoted but untrimmed. A quote left open ends with the line."""
     line = as_column(line)
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(with_quotes, _unquote)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     parts = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
 
 
 def header_fields(text: ColumnOrName) -> Column:
-    """The column names of a CSV text, unquoted but untrimmed; null for a text without lines."""
-    return F.transform(raw_fields(header_line(text)), unquote)
+    """The column names of a CSV text; null for a text without lines."""
+    return split_fields(header_line(text))

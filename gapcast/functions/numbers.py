@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gapcast.functions.columns import ColumnOrName, as_column
 
 # Templates for cleaning many columns at once with ``rewrite_columns``.
-FINITE_SQL = "CASE WHEN abs({0}) < double('inf') THEN {0} END"
+FINITE_SQL = "CASE WHEN abs({0}) < double('inf') THEN double({0}) END"
 NAN_TO_NULL_SQL = "nanvl(double({0}), NULL)"
 
 _DECIMAL = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
@@ -33,8 +33,8 @@ def is_concentration(value: ColumnOrName) -> Column:
 
 
 def floor_at_zero(value: Column) -> Column:
-    """``max(0, value)`` that keeps null, which ``greatest`` would turn into 0."""
-    return F.when(value < 0, 0.0).otherwise(value)
+    """``max(0, value)`` that keeps null, unlike ``greatest``, and computes the value once, unlike ``when``."""
+    return (value + F.abs(value)) / 2
 
 
 def row_sum(values: Iterable[ColumnOrName]) -> Column:

@@ -1,370 +1,93 @@
 """Fits many boosted models in shared passes over rows that stay spread across the cluster.
 
-A pass is one Spark job. Tasks sum their rows' residuals into histograms, a shuffle merges these by
-tree node and finds the best splits, and only the splits are collected. Two things keep passes few:
+Passes over the rows are what boosting costs on a cluster. Two things keep them few:
 
 * All fits (folds, targets, tuning trials) advance in the same pass.
 * Successive trees overlap: a pass starts a new tree while it deepens the unfinished ones. A tree's
   upper splits are thus chosen from residuals a few rounds old, but its last splits and all its leaf
   values come from current ones. ``n`` rounds of depth ``d`` take ``n + d`` passes, not ``n * d``.
-
-The binned rows are an RDD of array blocks, because the same blocks are read hundreds of times.
 """
 
-from __future__ import annotations
-
-import gc
 import logging
 import math
-import pickle
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field, replace
-from functools import cache
-from itertools import accumulate
-from typing import NamedTuple
+from collections import Counter
+from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import RDD, Broadcast, StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from gapcast.errors import DataError, require_columns
-from gapcast.functions.columns import all_of, lookup
-from gapcast.functions.numbers import finite, is_finite
-from gapcast.models import histograms
-from gapcast.models.histograms import N_BINS, Cohort, Histogram, Splits
-from gapcast.models.params import BoostingParams, Fit, Fitted, Progress
-from gapcast.models.trees import LEAF, TreeModel, to_matrix, tree_output
-from gapcast.session import materialize, ship_package
-from gapcast.sources.files import Location
+from gapcast.models.blocks import TrainingBlocks
+from gapcast.models.histograms import with_real_thresholds
+from gapcast.models.params import Fit, Fitted, Progress
+from gapcast.models.passes import Grower, run_pass, with_stored_outputs
+from gapcast.models.trees import LEAF, TreeModel
 
 log = logging.getLogger(__name__)
 
-MIN_ROWS_PER_TASK = 2_000
-MAX_ROWS_PER_TASK = 1_000_000
-ROWS_PER_BLOCK = 25_000
-NODES_PER_KEY = 512
-NODE_HISTOGRAMS_PER_TASK = 1_000
-MAX_FAN_IN = 256
-PILE_SIZE = 8
 # Tasks walk the trees since the last checkpoint again in every pass. A checkpoint costs about as
 # much as walking this many trees, plus a fixed part worth this many rows' walks through one tree.
 TREES_PER_CHECKPOINT = 20
 WALKS_PER_CHECKPOINT = 800_000
-_SCORES = -1
-
-
-class _Block(NamedTuple):
-    """Training or validation rows of one fold, and each model's output on them at the last checkpoint."""
-
-    fold: str
-    is_val: bool
-    bins: np.ndarray
-    labels: np.ndarray
-    row_hashes: np.ndarray
-    outputs: dict[int, np.ndarray]
-
-
-@dataclass
-class _Grower:
-    """One model in the making. ``trees`` is cut down to those since ``first_round`` when sent to tasks."""
 
-    fold: str
-    label: int
-    columns: np.ndarray
-    params: BoostingParams
-    base_score: float
-    quantum: float
-    trees: list[np.ndarray] = field(default_factory=list)
-    cohorts: dict[int, Cohort] = field(default_factory=dict)
-    val_mse: list[float] = field(default_factory=list)
-    first_round: int = 0
-
-    def plant(self, overlap: bool) -> None:
-        first = len(self.trees) + len(self.cohorts) * self.params.rounds_per_pass
-        rounds = range(first, min(first + self.params.rounds_per_pass, self.params.n_rounds))
-        if rounds and (overlap or not self.cohorts):
-            self.cohorts[first] = Cohort(rounds, self.columns, self.params)
-
-    def deepen(self, round_no: int, splits: Splits) -> None:
-        self.cohorts[round_no].deepen(splits)
-        if self.cohorts[round_no].is_finished:
-            self.trees.extend(self.cohorts.pop(round_no).trees())
-
-    def outputs(self, key: int, block: _Block, matrix: np.ndarray) -> list[np.ndarray]:
-        """The block's predictions at the last checkpoint, and after each tree since."""
-        start = block.outputs.get(key, np.float64(self.base_score))
-        return list(accumulate((tree_output(tree, matrix) for tree in self.trees), initial=start))
+#: The growers of one fit, one per label.
+Team = Sequence[Grower]
 
 
 def fit_boosted_trees(rows: DataFrame, fits: Sequence[Fit], overlap: bool = True) -> list[Fitted]:
     """Run all ``fits`` on ``rows``, which have ``fold``, ``split_name``, ``row_id``, inputs and labels.
 
     Split ``train`` is fitted, ``val`` drives early stopping, and other splits are never read. Missing
-    inputs learn their own direction at every split. The models do not depend on how the rows are
-    partitioned. With ``overlap`` off, every split is chosen from current residuals.
+    inputs learn their own direction at every split. With ``overlap`` off, every split is chosen from
+    current residuals.
     """
     inputs = list(dict.fromkeys(name for fit in fits for name in fit.inputs))
     labels = list(dict.fromkeys(name for fit in fits for name in fit.labels))
-    folds = sorted({fit.fold for fit in fits})
-    require_columns(rows.columns, ["fold", "split_name", "row_id", *inputs, *labels], "the rows to fit")
-    ship_package(rows.sparkSession)
-    rows = materialize(
-        rows.where(F.col("fold").isin(folds) & F.col("split_name").isin("train", "val")).select(
-            "fold",
-            (F.col("split_name") == "val").alias("is_val"),
-            F.xxhash64("row_id").alias("row_hash"),
-            *(finite(F.col(name).cast("double")).alias(name) for name in (*inputs, *labels)),
-        )
-    )
-    facts = _fold_facts(rows, folds, labels)
-    edges = _bin_edges(rows.where(~F.col("is_val")), folds, inputs)
-    cores_per_fold = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / len(folds))
-    shards = {fold: _n_shards(facts[fold].n_rows, cores_per_fold) for fold in folds}
-    rows_per_task = max(facts[fold].n_rows / shards[fold] for fold in folds)
-
-    teams = [[_new_grower(fit, label, facts[fit.fold], inputs, labels) for label in fit.labels] for fit in fits]
-    blocks = _blocks(rows, shards, edges, inputs, labels)
-    _grow(blocks, teams, overlap, TREES_PER_CHECKPOINT + WALKS_PER_CHECKPOINT / rows_per_task)
-    return [_result(fit, team, edges[fit.fold], inputs) for fit, team in zip(fits, teams)]
-
-
-def _fold_facts(rows: DataFrame, folds: Sequence[str], labels: Sequence[str]) -> dict:
-    train_labels = [F.when(~F.col("is_val"), F.col(name)) for name in labels]
-    summary = rows.groupBy("fold").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(~F.col("is_val")).alias("n_train"),
-        F.count_if(~all_of(map(is_finite, labels))).alias("n_unlabelled"),
-        F.array(*map(F.avg, train_labels)).alias("means"),
-        F.array(*(F.max(label) - F.min(label) for label in train_labels)).alias("ranges"),
-    )
-    facts = {row.fold: row for row in summary.collect() if row.n_train}
-    if empty := [fold for fold in folds if fold not in facts]:
-        raise DataError(f"Folds without training rows: {empty}")
-    if unlabelled := {fold: row.n_unlabelled for fold, row in facts.items() if row.n_unlabelled}:
-        raise DataError(f"Rows whose labels are not finite, by fold: {unlabelled}")
-    return facts
-
-
-def _bin_edges(train: DataFrame, folds: Sequence[str], inputs: Sequence[str]) -> dict[str, list[np.ndarray]]:
-    """Quantiles of every fold's training inputs; a feature with few values gets a bin for each.
-
-    Values are first cut to 13 significant bits. That bounds how many there can be to rank, and unlike
-    a sketch it gives the same edges whatever order the rows come in.
-    """
-    value = F.col("value")
-    step = F.pow(2, F.floor(F.log2(F.abs(value))) - 12)
-    coarse = F.coalesce(F.floor(F.try_divide(value, step)) * step, F.lit(0.0))
-    feature = Window.partitionBy("fold", "feature")
-    ascending = feature.orderBy(value)
-    share_below = (F.sum("count").over(ascending) - F.col("count")) / F.sum("count").over(feature)
-    has_few = F.count("*").over(feature) < N_BINS
-    bin_no = F.when(has_few, F.row_number().over(ascending) - 1).otherwise(F.floor(share_below * (N_BINS - 1)))
-    cuts = (
-        train.select("fold", F.posexplode(F.array(*inputs)).alias("feature", "value"))
-        .where(value.isNotNull())
-        .groupBy("fold", "feature", coarse.alias("value"))
-        .count()
-        .withColumn("bin", bin_no)
-        .where(F.col("bin") > 0)
-        .groupBy("fold", "feature", "bin")
-        .agg(F.min(value).alias("edge"))
-        .groupBy("fold", "feature")
-        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    )
-    found = {(row.fold, row.feature): row.edges for row in cuts.collect()}
-    return {fold: [np.array(found.get((fold, index), [])) for index in range(len(inputs))] for fold in folds}
-
-
-def _n_shards(n_rows: int, n_cores: int) -> int:
-    return max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(n_cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
-
-
-def _blocks(rows: DataFrame, shards: dict[str, int], edges: dict, inputs: list[str], labels: list[str]) -> RDD:
-    """Spread each fold's rows evenly over its shards, by their hash, and bin them."""
-    first_shard = dict(zip(shards, accumulate(shards.values(), initial=0)))
-    shard = lookup("fold", first_shard) + F.pmod("row_hash", lookup("fold", shards))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        table = pa.Table.from_batches(batches)
-        fold = table["fold"][0].as_py()
-        for is_val in (False, True):
-            split = table.filter(pc.field("is_val") == is_val)
-            for start in range(0, len(split), ROWS_PER_BLOCK):
-                part = split.slice(start, ROWS_PER_BLOCK)
-                bins = histograms.to_bins(to_matrix(part.select(inputs).columns), edges[fold])
-                hashes = part["row_hash"].to_numpy().view(np.uint64)
-                block = _Block(fold, is_val, bins, to_matrix(part.select(labels).columns), hashes, {})
-                yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-    packed = rows.repartitionById(sum(shards.values()), shard.cast("int")).mapInArrow(pack, "block binary")
-    return packed.rdd.map(lambda row: pickle.loads(row.block))
-
-
-def _new_grower(fit: Fit, label: str, facts, inputs: list[str], labels: list[str]) -> _Grower:
-    index = labels.index(label)
-    # Residuals are rounded to multiples of a power of two, whose sums are exact in any order.
-    quantum = 2.0 ** (math.frexp(facts.ranges[index] or abs(facts.means[index]))[1] - 26)
-    columns = np.array([inputs.index(name) for name in fit.inputs])
-    return _Grower(fit.fold, index, columns, fit.params, round(facts.means[index] / quantum) * quantum, quantum)
-
-
-def _progress(team: Sequence[_Grower]) -> Progress:
+    keys = count()
+    with TrainingBlocks(rows, sorted({fit.fold for fit in fits}), inputs, labels) as blocks:
+        teams = [[_new_grower(next(keys), fit, label, blocks) for label in fit.labels] for fit in fits]
+        n_passes = _grow(blocks, teams, overlap)
+    log.info("Fitted %d models in %d passes", sum(map(len, teams)), n_passes)
+    return [_result(fit, team, blocks) for fit, team in zip(fits, teams)]
+
+
+def _new_grower(key: int, fit: Fit, label: str, blocks: TrainingBlocks) -> Grower:
+    index, facts = blocks.labels.index(label), blocks.facts[fit.fold]
+    quantum = 2.0 ** (math.frexp(facts.ranges[index] or facts.means[index])[1] - 26)
+    columns = np.array([blocks.inputs.index(name) for name in fit.inputs])
+    return Grower(key, fit.fold, index, columns, fit.params, round(facts.means[index] / quantum) * quantum, quantum)
+
+
+def _grow(blocks: TrainingBlocks, teams: Sequence[Team], overlap: bool) -> int:
+    """Run passes until every team has used up its rounds or its patience; returns their number."""
+    n_passes = 0
+    while teams:
+        growers = [grower for team in teams for grower in team]
+        unstored = Counter(grower.fold for grower in growers for _ in range(grower.n_stored, grower.n_scored))
+        if max(unstored.values(), default=0) > TREES_PER_CHECKPOINT + WALKS_PER_CHECKPOINT / blocks.rows_per_task:
+            blocks.replace(with_stored_outputs(blocks.rdd, growers))
+        for grower in growers:
+            if overlap or not grower.cohorts:
+                grower.plant()
+        # A team with nothing left to grow is in this pass only to have its last trees scored.
+        growing = [team for team in teams if team[0].cohorts]
+        run_pass(blocks.rdd, growers)
+        teams, n_passes = [team for team in growing if not _progress(team).stopped_early], n_passes + 1
+    return n_passes
+
+
+def _progress(team: Team) -> Progress:
     curve = np.sqrt(np.mean([grower.val_mse for grower in team], axis=0))
     return Progress.of(curve.tolist(), team[0].params)
 
 
-def _grow(blocks: RDD, teams: Sequence[Sequence[_Grower]], overlap: bool, max_recent_trees: float) -> None:
-    """Run passes until every team of growers has used up its rounds or its patience."""
-    keys = {id(grower): key for key, grower in enumerate(grower for team in teams for grower in team)}
-    blocks, n_passes = _checkpointed(blocks), 0
-    try:
-        while teams:
-            growers = {keys[id(grower)]: grower for team in teams for grower in team}
-            for grower in growers.values():
-                grower.plant(overlap)
-            # A team whose trees are all finished is in this pass only to have the last of them scored.
-            unfinished = [team for team in teams if team[0].cohorts]
-            recent = {key: replace(g, trees=g.trees[g.first_round :]) for key, g in growers.items()}
-            findings = _run_pass(blocks, recent)
-            n_passes += 1
-            trees_per_fold = Counter(grower.fold for grower in recent.values() for _ in grower.trees)
-            if unfinished and max(trees_per_fold.values(), default=0) > max_recent_trees:
-                blocks, outdated = _checkpointed(_with_outputs(blocks, recent)), blocks
-                _release(outdated)
-                for grower in growers.values():
-                    grower.first_round = len(grower.trees)
-            for (key, round_no), parts in sorted(findings.items()):
-                if round_no == _SCORES:
-                    growers[key].val_mse.extend(parts[0])
-                else:
-                    growers[key].deepen(round_no, Splits(*map(np.concatenate, zip(*parts))))
-            teams = [team for team in unfinished if not _progress(team).stopped_early]
-    finally:
-        _release(blocks)
-    log.info("Fitted %d models in %d passes", len(keys), n_passes)
-
-
-def _checkpointed(blocks: RDD) -> RDD:
-    """Cache the blocks and put a copy on shared storage, from which a lost executor's share is re-read."""
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    blocks.count()
-    return blocks
-
-
-def _release(blocks: RDD) -> None:
-    """Drop the cache and the copy that :func:`_checkpointed` made."""
-    copy = blocks.getCheckpointFile()
-    blocks.unpersist()
-    Location(SparkSession.active(), copy).discard()
-
-
-def _broadcast_by_fold(blocks: RDD, growers: dict[int, _Grower]) -> Broadcast:
-    """The growers packed per fold, so that a task unpacks only its own. Their settings bound their size."""
-    by_fold = defaultdict(dict)
-    for key, grower in growers.items():
-        by_fold[grower.fold][key] = grower
-    return blocks.context.broadcast({fold: pickle.dumps(own) for fold, own in by_fold.items()})
-
-
-def _with_growers(blocks: RDD, shared: Broadcast) -> RDD:
-    """Each block beside the growers of its fold; folds that are finished drop out."""
-
-    def pair_up(partition: Iterator[_Block]) -> Iterator[tuple[_Block, dict[int, _Grower]]]:
-        unpacked = cache(pickle.loads)
-        return ((block, unpacked(shared.value[block.fold])) for block in partition if block.fold in shared.value)
-
-    return blocks.mapPartitions(pair_up)
-
-
-def _with_outputs(blocks: RDD, growers: dict[int, _Grower]) -> RDD:
-    def advance(block: _Block, own: dict[int, _Grower]) -> _Block:
-        matrix = histograms.routable(block.bins)
-        return block._replace(outputs={key: grower.outputs(key, block, matrix)[-1] for key, grower in own.items()})
-
-    return _with_growers(blocks, _broadcast_by_fold(blocks, growers)).map(lambda pair: advance(*pair))
-
-
-@cache
-def _settle_worker() -> None:
-    """Workers collect garbage after every task; rescanning the imported libraries outlasts a short one."""
-    gc.freeze()
-
-
-def _summarise(block: _Block, growers: dict[int, _Grower]) -> Iterator[tuple[tuple, Histogram]]:
-    """A validation block's squared errors by round, or a training block's histograms by run of nodes."""
-    _settle_worker()
-    matrix = histograms.routable(block.bins)
-    for key, grower in growers.items():
-        label, outputs = block.labels[grower.label], grower.outputs(key, block, matrix)
-        if block.is_val:
-            unscored = outputs[1 + len(grower.val_mse) - grower.first_round :]
-            errors = np.array([np.square(label - output).sum() for output in unscored])
-            yield (key, _SCORES, 0), Histogram(np.arange(errors.size), errors, np.full(errors.size, label.size))
-            continue
-        residuals = np.rint((label - outputs[-1]) / grower.quantum) * grower.quantum
-        for round_no, cohort in grower.cohorts.items():
-            whole = cohort.histogram(block.bins, matrix, block.row_hashes, residuals)
-            for chunk, part in histograms.chunks(whole, NODES_PER_KEY * cohort.n_features * N_BINS):
-                yield (key, round_no, chunk), part
-
-
-def _run_pass(blocks: RDD, growers: dict[int, _Grower]) -> dict[tuple[int, int], list]:
-    """One job over all rows. Returns, by grower and round, the best splits or the validation errors."""
-    shared = _broadcast_by_fold(blocks, growers)
-    cohorts = [(key, cohort) for key, grower in growers.items() for cohort in grower.cohorts.values()]
-    searches = {key: (cohort.n_features, cohort.params) for key, cohort in cohorts}
-
-    def conclude(entry: tuple[tuple, Histogram]) -> tuple[tuple, object]:
-        _settle_worker()
-        (key, round_no, _), merged = entry
-        if round_no == _SCORES:
-            return entry[0], (merged.sums / merged.counts).tolist()
-        return entry[0], histograms.best_splits(merged, *searches[key])
-
-    n_nodes = blocks.getNumPartitions() * sum(len(cohort.nodes) for _, cohort in cohorts)
-    n_reducers = min(1 + n_nodes // NODE_HISTOGRAMS_PER_TASK, blocks.context.defaultParallelism)
-    job = _merged(_with_growers(blocks, shared).flatMap(lambda pair: _summarise(*pair)), n_reducers).map(conclude)
-    concluded = job.collectAsMap()
-    job.cleanShuffleDependencies()
-    shared.destroy()
-    findings = defaultdict(list)
-    for key in sorted(concluded):
-        findings[key[:2]].append(concluded[key])
-    return findings
-
-
-def _merged(partial: RDD, n_reducers: int) -> RDD:
-    """Merge histograms by key. Every task reports on every root, so many tasks are merged in two steps."""
-    if partial.getNumPartitions() > MAX_FAN_IN:
-        n_salts = math.isqrt(partial.getNumPartitions())
-        salted = partial.mapPartitionsWithIndex(lambda task, found: (((k, task % n_salts), h) for k, h in found))
-        partial = _merge_by_key(salted, n_reducers).map(lambda entry: (entry[0][0], entry[1]))
-    return _merge_by_key(partial, n_reducers)
-
-
-def _merge_by_key(partial: RDD, n_reducers: int) -> RDD:
-    """A task sends one histogram per key. Reducers let several pile up, as one merge of many is cheaper."""
-    return partial.combineByKey(
-        lambda first: [first],
-        lambda pile, another: [histograms.merge(*pile, another)],
-        lambda pile, more: pile + more if len(pile) < PILE_SIZE else [histograms.merge(*pile, *more)],
-        n_reducers,
-    ).mapValues(lambda pile: histograms.merge(*pile))
-
-
-def _result(fit: Fit, team: Sequence[_Grower], edges: list[np.ndarray], inputs: list[str]) -> Fitted:
+def _result(fit: Fit, team: Team, blocks: TrainingBlocks) -> Fitted:
     progress = _progress(team)
-    own_position = np.array([*(fit.inputs.index(name) if name in fit.inputs else LEAF for name in inputs), LEAF])
+    own_position = np.array([fit.inputs.index(name) if name in fit.inputs else LEAF for name in blocks.inputs])
 
     def finished(tree: np.ndarray) -> np.ndarray:
-        real = histograms.with_real_thresholds(tree, edges)
-        real["feature"] = own_position[real["feature"]]
+        real = with_real_thresholds(tree, blocks.edges[fit.fold])
+        real["feature"] = np.where(tree["feature"] == LEAF, LEAF, own_position[tree["feature"]])
         return real
 
     models = {

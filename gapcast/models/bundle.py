@@ -17,6 +17,9 @@ from gapcast.operators.ensembles import STRATEGIES
 from gapcast.operators.selection import SMALLEST_SCORE
 from gapcast.operators.targets import TargetTransform
 
+#: For each target, the weights of the folds that it is averaged over.
+Blend = Mapping[str, Mapping[str, float]]
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -86,22 +89,24 @@ class ModelBundle:
     def best_models(self) -> ModelSet:
         return self.models[self.selection.best_overall]
 
+    def weights(self, strategy: str) -> Blend:
+        return {target: self.selection.weights(strategy, target) for target in self.layout.targets}
+
     def score(self, rows: DataFrame, strategy: str) -> DataFrame:
         """The rows with every ``<target>_pred``."""
         return self.score_each(rows, [strategy]).drop("strategy")
 
     def score_each(self, rows: DataFrame, strategies: Sequence[str]) -> DataFrame:
         """One row per row and ``strategy``."""
-        weights = {s: {t: self.selection.weights(s, t) for t in self.layout.targets} for s in strategies}
-        return self._blend(rows, "strategy", weights)
+        return self._blend(rows, "strategy", {strategy: self.weights(strategy) for strategy in strategies})
 
     def score_folds(self, rows: DataFrame) -> DataFrame:
         """One row per row and ``fold``, with that fold's own predictions."""
-        weights = {fold: dict.fromkeys(self.layout.targets, {fold: 1.0}) for fold in self.models}
-        return self._blend(rows, "fold", weights)
+        alone = {fold: dict.fromkeys(self.layout.targets, {fold: 1.0}) for fold in self.models}
+        return self._blend(rows, "fold", alone)
 
-    def _blend(self, rows: DataFrame, label: str, blends: Mapping[str, Mapping[str, Mapping[str, float]]]) -> DataFrame:
-        """Weighted means of folds, given by blend and target. Each model that is needed runs once.
+    def _blend(self, rows: DataFrame, label: str, blends: Mapping[str, Blend]) -> DataFrame:
+        """One row per row and blend, named in column ``label``. Each model that is needed runs once.
 
         Folds are averaged after their outputs have been turned back into concentrations.
         """
@@ -113,11 +118,12 @@ class ModelBundle:
         outputs: dict[str, dict[str, Column]] = {fold: {} for fold, _ in needed}
         for index, (fold, target) in enumerate(needed):
             outputs[fold][target] = F.col("outputs")[index]
-        restored = {(fold, target): self.transform.restore(target, outputs[fold]) for fold, target in used}
+        names = {key: f"_restored_{index}" for index, key in enumerate(sorted(used))}
+        restored = {name: self.transform.restore(target, outputs[fold]) for (fold, target), name in names.items()}
 
         def mean(target: str, weights: Mapping[str, float]) -> Column:
-            return row_sum(restored[fold, target] * weight for fold, weight in weights.items()) / sum(weights.values())
+            return row_sum(F.col(names[fold, target]) * w for fold, w in weights.items()) / sum(weights.values())
 
         predictions = {name: {f"{t}_pred": mean(t, w) for t, w in blend.items()} for name, blend in blends.items()}
         evaluated = rows.withColumn("outputs", model_outputs([self.models[fold][t] for fold, t in needed]))
-        return evaluated.select("*", stacked(label, predictions)).drop("outputs")
+        return evaluated.withColumns(restored).select("*", stacked(label, predictions)).drop("outputs", *restored)

@@ -125,7 +125,7 @@ def score_panel(spark: SparkSession, settings: ScoringSettings) -> DataFrame:
             write_csv(predictions, draft / "predictions")
             if bundle.transform.references:
                 scored.where(~is_usable).select(*shown, "reason").write.parquet((draft / "quarantine").path)
-            weights = {target: bundle.selection.weights(settings.strategy, target) for target in layout.targets}
+            weights = bundle.weights(settings.strategy)
             resolved = {"input_path": source.qualified, "model_inputs": bundle.inputs, "fold_weights": weights}
             (draft / "settings.json").write_record(asdict(settings) | {"resolved": resolved})
     return predictions

@@ -99,19 +99,17 @@ def revisit_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_delta_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gap day's targets as a log change from the last satellite reading, and restored from it."""
-    views = {}
-    for target in LAYOUT.targets:
-        transform = TargetSettings.change_from_last_reading(LAYOUT, [target]).transform([target])
-        change = F.when(transform.label_problem().isNull(), transform.label(target))
-        views[target] = {
-            "actual": target,
-            "reference_value": transform.references[target],
-            "status": F.coalesce(transform.label_problem(), F.lit("ok")),
-            "log_delta": change,
-            "restored": transform.restore(target, {target: change}),
-        }
-    days = with_features(_current(spark, data_dir), last_observed_names(LAYOUT.gap_sensors), LAYOUT)
-    return days.where(panel.is_gap(LAYOUT)).select("row_id", stacked("target_name", views))
+    references = TargetSettings.change_from_last_reading(LAYOUT).references
+    by_target = {target: {"actual": target, "reference_value": feature} for target, feature in references.items()}
+    transform = TargetSettings({"actual": "log_delta"}, {"actual": "reference_value"}).transform(["actual"])
+    return (
+        with_features(_current(spark, data_dir), list(references.values()), LAYOUT)
+        .where(panel.is_gap(LAYOUT))
+        .select("row_id", stacked("target_name", by_target))
+        .withColumn("status", F.coalesce(transform.label_problem(), F.lit("ok")))
+        .withColumn("log_delta", F.when(F.col("status") == "ok", transform.label("actual")))
+        .withColumn("restored", transform.restore("actual", {"actual": F.col("log_delta")}))
+    )
 
 
 def log_fraction_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from gapcast.sources.files import Location
 
 AREA_FILE_ENDING = "stats.csv"
 
-# The provider's quantities, and its codes for the satellite systems.
+# The provider's quantities, its codes for the satellite systems, and the headers in its own exports.
 AREA_PARAMS = ("chla", "turb", "sdt", "cdom", "sst")
 SYSTEM_OF_CODE = {
     "EO_HR_WQ_LC8": "LC8",
@@ -22,6 +22,15 @@ SYSTEM_OF_CODE = {
     "EO_SAMPI_S2_MSI": "S2",
     "EO_MR_WQ_SST": "SLSTR",
 }
+COLUMN_OF_HEADER = {
+    "SourceSystem": "source_system",
+    "Parameter": "param",
+    "RegionType": "region_type",
+    "RegionID": "region_id",
+    "Date": "stat_date",
+    "mean": "mean_value",
+    "median": "median_value",
+}
 
 AREA_LINE_SCHEMA = (
     "source_system string, param string, region_type string, region_id string, stat_date string, "
@@ -33,7 +42,7 @@ _AREA_DAY = ("file_name", "source_system", "region_type", "region_id", "datetime
 
 
 def read_area_files(folder: Location, ending: str = AREA_FILE_ENDING) -> DataFrame:
-    return read_deliveries(folder, ending, AREA_LINE_SCHEMA, _REQUIRED)
+    return read_deliveries(folder, ending, AREA_LINE_SCHEMA, _REQUIRED, COLUMN_OF_HEADER)
 
 
 def wide_area_stats(stats: DataFrame, area_sites: DataFrame, ending: str = AREA_FILE_ENDING) -> DataFrame:

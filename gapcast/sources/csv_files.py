@@ -40,25 +40,33 @@ def _read_typed(spark: SparkSession, paths: list[str], types: Mapping[str, str],
     return reader.option("enforceSchema", "_c0" in header).schema(schema).csv(paths)
 
 
-def read_deliveries(folder: Location, ending: str, schema: str, required: Sequence[str]) -> DataFrame:
+def read_deliveries(
+    folder: Location, ending: str, schema: str, required: Sequence[str], renames: Mapping[str, str]
+) -> DataFrame:
     """All CSV files of ``folder`` whose name has ``ending``, as ``file_name`` and the ``schema`` columns.
 
     Files may differ in their columns: those with the same header are scanned together, and columns
-    that a file lacks are null unless they are ``required``.
+    that a file lacks are null unless they are ``required``. ``renames`` maps other headers to the schema's.
     """
     if not folder.holds(f"*{ending}"):
         raise FileNotFoundError(f"No file in {folder} ends in {ending!r}")
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    header_types = types | {header: types[name] for header, name in renames.items()}
     # The scan reports names URL-encoded, but leaves '+' as it is.
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     lines = literal_table(folder.spark, [], f"file_name string, {schema}")
     for paths in files_by_header(folder, f"*{ending}"):
-        group = _read_typed(folder.spark, [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths], types, {})
+        group = _read_typed(folder.spark, list(map(_without_globs, paths)), header_types, {})
+        group = group.withColumnsRenamed(dict(renames))
         require_columns(group.columns, required, paths[0])
         known = [name for name in group.columns if name in types]
         lines = lines.unionByName(group.select(file_name.alias("file_name"), *known), allowMissingColumns=True)
     return lines
 
 
+def _without_globs(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def write_csv(rows: DataFrame, target: Location, partition_by: Sequence[str] = ()) -> None:
     rows.write.options(**_WRITE).partitionBy(*partition_by).csv(target.path)

@@ -81,4 +81,5 @@ class KeyedTable:
         kept = 0
         while kept < len(folders) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
-        return [*folders[:kept], self._write(self._resolved(folders[kept:], schema, lambda rows: rows))]
+        merged = self._resolved(folders[kept:], schema, lambda rows: rows)
+        return [*folders[:kept], self._write(merged.repartitionByRange(*self.keys))]

@@ -47,7 +47,8 @@ PIXEL_EXTRACTS_SCHEMA = f"file_name string, {PIXEL_LINE_SCHEMA}"
 
 def read_pixel_files(folder: Location, ending: str = PIXEL_FILE_ENDING) -> DataFrame:
     """The lines of a folder of CSV extracts. Those without a ``pixel_id`` get one that ascends within their file."""
-    lines = read_deliveries(folder, ending, PIXEL_LINE_SCHEMA, required=("pixel_time", "site", "sat_system"))
+    required = ("pixel_time", "site", "sat_system")
+    lines = read_deliveries(folder, ending, PIXEL_LINE_SCHEMA, required, renames={"system": "sat_system"})
     return lines.withColumn("pixel_id", F.coalesce("pixel_id", _FIRST_ASSIGNED_ID + F.monotonically_increasing_id()))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapcast.functions.columns import computed_once, first_match
-from gapcast.functions.csv_text import header_fields, header_line, non_empty_lines, raw_fields, unquote
+from gapcast.functions.csv_text import header_fields, non_empty_lines, split_fields
 from gapcast.functions.names import clean_name_column
 from gapcast.functions.numbers import parse_decimal
 from gapcast.functions.times import parse_iso_time
@@ -54,31 +54,27 @@ def station_measurements(files: DataFrame, values: Sequence[str] = STATION_VALUE
     """
     file_columns = ["file_name", *_NAME_PARTS]
     value_headers = F.slice("header", 2, F.size("header"))
+    positions = [F.nullif(F.array_position(value_headers, name), F.lit(0)).cast("int") for name in values]
     located = (
         parse_file_names(files)
         .where(F.col("reason").isNull())
         .withColumn("header", computed_once(header_fields("file_text")))
         .where(F.col("header").isNotNull())
-        .withColumn("positions", F.array(*(F.array_position(value_headers, name) for name in values)))
+        .withColumn("positions", F.array(*positions))
     )
     lines = (
         located.select(
             *file_columns, "positions", F.posexplode(non_empty_lines("file_text")).alias("line_no", "line")
         )
         .where(F.col("line_no") > 0)
-        .withColumn("fields", computed_once(raw_fields("line")))
+        .withColumn("fields", computed_once(split_fields("line")))
     )
-    cells = {
-        name: F.get("fields", F.nullif(F.col("positions")[index].cast("int"), F.lit(0)))
-        for index, name in enumerate(values)
-    }
-    texts = lines.withColumns({"time": unquote(F.get("fields", 0))} | {n: unquote(c) for n, c in cells.items()})
-    return texts.select(
+    return lines.select(
         "file_name",
         "line_no",
         *_NAME_PARTS,
-        computed_once(parse_iso_time("time")).alias("datetime_utc"),
-        *(parse_decimal(name).alias(name) for name in values),
+        computed_once(parse_iso_time(F.get("fields", 0))).alias("datetime_utc"),
+        *(parse_decimal(F.get("fields", F.get("positions", i))).alias(name) for i, name in enumerate(values)),
     )
 
 
@@ -106,9 +102,8 @@ def file_fingerprints(files: DataFrame) -> DataFrame:
         "file_name",
         F.sha2("file_text", 256).alias("content_hash"),
         F.octet_length("file_text").cast("long").alias("n_bytes"),
-        F.coalesce(F.array_size(raw_fields(header_line("file_text"))), F.lit(0)).alias("n_columns"),
-    )
-    hashed = materialize(hashed)
+        F.coalesce(F.array_size(header_fields("file_text")), F.lit(0)).alias("n_columns"),
+    ).transform(materialize)
     copies = hashed.groupBy("content_hash").agg(
         F.count("*").alias("n_copies"), F.min("file_name").alias("first_copy")
     )

@@ -17,7 +17,8 @@ class PredictionMetrics(StreamingJob):
 
     Spark's state store remembers the predictions seen and the running sums, and hands the sink only
     the groups that changed. It keeps one key per prediction, so give long-lived jobs RocksDB as their
-    ``spark.sql.streaming.stateStore.providerClass``.
+    ``spark.sql.streaming.stateStore.providerClass``. Every batch reads the panel's ids and targets, so
+    pass only the years that are being predicted.
     """
 
     def __init__(self, location: Location, panel: DataFrame, targets: Sequence[str], metrics: Sequence[str]) -> None:

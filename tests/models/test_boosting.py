@@ -7,6 +7,7 @@ from gapcast.models import boosting
 from gapcast.models.boosting import fit_boosted_trees
 from gapcast.models.learner import Learner, ModelSettings
 from gapcast.models.params import BoostingParams, Fit, Progress
+from gapcast.models.passes import run_pass
 from gapcast.models.trees import TreeModel
 from tests.builders import NAN, table
 
@@ -91,12 +92,18 @@ def test_models_survive_any_partitioning_and_the_loss_of_cached_blocks(spark, ro
     fits = [Fit("f", INPUTS, ("y",), BoostingParams(4, 3, 0.3, subsample=0.7, colsample_bytree=0.7))]
     (expected,) = fit_boosted_trees(rows, fits)
 
-    limits = {"MAX_ROWS_PER_TASK": 150, "ROWS_PER_BLOCK": 40, "NODES_PER_KEY": 2, "MAX_FAN_IN": 2}
-    limits |= {"TREES_PER_CHECKPOINT": 1, "WALKS_PER_CHECKPOINT": 0}
+    limits = {
+        "blocks.MAX_ROWS_PER_TASK": 150,
+        "blocks.ROWS_PER_BLOCK": 40,
+        "passes.NODES_PER_KEY": 2,
+        "passes.MAX_FAN_IN": 2,
+        "passes.PILE_SIZE": 1,
+        "boosting.TREES_PER_CHECKPOINT": 1,
+        "boosting.WALKS_PER_CHECKPOINT": 0,
+    }
     for name, value in limits.items():
-        monkeypatch.setattr(boosting, name, value)
-    run_pass = boosting._run_pass
-    monkeypatch.setattr(boosting, "_run_pass", lambda blocks, growers: run_pass(blocks.unpersist(True), growers))
+        monkeypatch.setattr(f"gapcast.models.{name}", value)
+    monkeypatch.setattr(boosting, "run_pass", lambda blocks, growers: run_pass(blocks.unpersist(True), growers))
     unread = rows.withColumns({"split_name": F.lit("test"), "y": F.lit(1e9)})
     (fitted,) = fit_boosted_trees(rows.union(unread).repartition(5), fits)
     assert fitted.models["y"].to_record() == expected.models["y"].to_record()

@@ -91,9 +91,10 @@ def ingest_area_files(spark, data_dir, folder, files):
     return ingest.ingest_areas(spark, ingest.AreaSettings(*paths))
 
 
-def test_area_files_are_read_from_a_folder(spark, data_dir, folder):
+@pytest.mark.parametrize("header", [AREA_HEADER, "SourceSystem,Parameter,RegionType,RegionID,Date,flag,median\n"])
+def test_area_files_are_read_from_a_folder(spark, data_dir, folder, header):
     lines = "EO_HR_WQ_LC8,chla,BAY,1,2024-01-01,ok,1\nEO_HR_WQ_LC8,chla,BAY,1,2024-01-01,ok,4\n"
-    wide = ingest_area_files(spark, data_dir, folder, {"east_stats.csv": AREA_HEADER + lines})
+    wide = ingest_area_files(spark, data_dir, folder, {"east_[1]_stats.csv": header + lines})
     assert rows_of(wide, "region", "sat_system", "site", "chla", "turb") == [("east", "LC8", None, 2.5, None)]
     assert wide.toArrow()["datetime_utc"][0].as_py().date() == date(2024, 1, 1)
 
