@@ -29,7 +29,8 @@ ROLLING_STATISTICS = {
     "max": "max({sensor})",
     "std": "stddev_samp({sensor})",
     "count": "count({sensor})",
-    "slope": "regr_slope({sensor}, unix_date(obs_date))",
+    # Any origin gives the same slope; a recent one keeps the day numbers, and so the rounding, small.
+    "slope": "regr_slope({sensor}, datediff(obs_date, DATE '2023-01-01'))",
 }
 _SITE_HISTORY = "PARTITION BY site ORDER BY obs_date"
 
