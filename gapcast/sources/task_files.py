@@ -135,5 +135,7 @@ def write_files(files: DataFrame) -> int:
     A retried task writes the same bytes again, so losing an executor does no harm.
     """
     ship_package(files.sparkSession)
-    written = files.hint("rebalance").mapInArrow(_write_batches, "n_files long")
+    # The size of these rows says nothing about the work, so adaptive execution must not merge the tasks.
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "target")
+    written = spread.mapInArrow(_write_batches, "n_files long")
     return written.agg(F.sum("n_files")).first()[0] or 0
