@@ -1,5 +1,7 @@
 """Pixel extracts: one satellite retrieval per pixel, overpass and algorithm (``net``)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def read_pixel_files(folder: Location, ending: str = PIXEL_FILE_ENDING) -> DataF
     return lines.withColumn("pixel_id", F.coalesce("pixel_id", _FIRST_ASSIGNED_ID + F.monotonically_increasing_id()))
 
 
-def typed_pixels(extracts: DataFrame, ending: str = PIXEL_FILE_ENDING) -> DataFrame:
+def typed_pixels(extracts: DataFrame, ending: str = PIXEL_FILE_ENDING, keep: Sequence[str] = ()) -> DataFrame:
     """The lines of files with ``ending``, with their region, the overpass time in UTC and NaN as null."""
     require_columns(extracts.columns, ("file_name", *_LINE_COLUMNS, *MEASURES), "the pixel extracts")
     lines = rewrite_columns(extracts.where(F.col("file_name").endswith(ending)), REAL_MEASURES, NAN_TO_NULL_SQL)
@@ -64,4 +66,5 @@ def typed_pixels(extracts: DataFrame, ending: str = PIXEL_FILE_ENDING) -> DataFr
         "net",
         computed_once(parse_iso_time("pixel_time")).alias("datetime_utc"),
         *MEASURES,
+        *keep,
     )

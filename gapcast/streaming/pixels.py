@@ -12,6 +12,7 @@ from gapcast.sources.pixels import KEY_MEASURES, typed_pixels
 from gapcast.streaming.job import StreamingJob
 
 _RETRIEVAL = ("datetime_utc", "site", "sat_system", "net")
+_AS_DELIVERED = ("file_name", "pixel_time")
 
 
 class PixelIngest(StreamingJob):
@@ -29,12 +30,14 @@ class PixelIngest(StreamingJob):
             "unreadable_time": F.col("datetime_utc").isNull(),
         }
         identity = ("pixel_id", "site", "sat_system", "net", "datetime_utc", "region")
-        return typed_pixels(stream).select(*identity, *KEY_MEASURES, first_match(problems).alias("reason"))
+        pixels = typed_pixels(stream, keep=_AS_DELIVERED)
+        return pixels.select(*identity, *KEY_MEASURES, *_AS_DELIVERED, first_match(problems).alias("reason"))
 
     def apply(self, batch: DataFrame) -> None:
         batch, is_usable = materialize(batch), F.col("reason").isNull()
         self.quarantine.upsert(batch.where(~is_usable).distinct())
-        self.retrievals.upsert(latest_per_key(batch.where(is_usable).drop("reason"), _RETRIEVAL, "pixel_id"))
+        usable = batch.where(is_usable).drop("reason", *_AS_DELIVERED)
+        self.retrievals.upsert(latest_per_key(usable, _RETRIEVAL, "pixel_id"))
 
     def read(self) -> DataFrame:
         return self.retrievals.read()
