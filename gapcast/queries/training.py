@@ -58,7 +58,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit two folds, fit the rest in a second attempt, and validate all folds' reloaded models."""
-    settings = _run_settings(spark, data_dir)
+    settings = replace(_run_settings(spark, data_dir), folds_at_once=1)
     first = TrainingRun(spark, settings)
     first.fit(first.pending_folds()[:2])
     second = TrainingRun(spark, settings)
