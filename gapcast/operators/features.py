@@ -19,20 +19,25 @@ from gapcast.functions.columns import quoted
 from gapcast.functions.names import clean_name
 from gapcast.functions.times import seasonal_wave
 from gapcast.layout import PanelLayout
+from gapcast.session import shuffle_partitions
 
 SEASONAL_FEATURES = ("doy_sin", "doy_cos")
 
-# Aggregates that can be rolled, as SQL. An entry added here can be named in the feature settings.
+_MIDDLE = "v -> (get(v, int((size(v) - 1) div 2)) + get(v, int(size(v) div 2))) / 2"
+
+# Statistics of a sensor over a frame, as SQL. An entry added here can be named in the feature settings.
 ROLLING_STATISTICS = {
-    "mean": "avg({sensor})",
-    "median": "percentile({sensor}, 0.5)",
-    "max": "max({sensor})",
-    "std": "stddev_samp({sensor})",
-    "count": "count({sensor})",
+    "mean": "avg({sensor}) OVER {frame}",
+    # Sorting a frame's few values is faster than the hash map that ``percentile`` builds for every row.
+    "median": "transform(array(sort_array(collect_list({sensor}) OVER {frame})), " + _MIDDLE + ")[0]",
+    "max": "max({sensor}) OVER {frame}",
+    "std": "stddev_samp({sensor}) OVER {frame}",
+    "count": "count({sensor}) OVER {frame}",
     # Any origin gives the same slope; a recent one keeps the day numbers, and so the rounding, small.
-    "slope": "regr_slope({sensor}, datediff(obs_date, DATE '2023-01-01'))",
+    "slope": "regr_slope({sensor}, datediff(obs_date, DATE '2023-01-01')) OVER {frame}",
 }
 _SITE_HISTORY = "PARTITION BY site ORDER BY obs_date"
+_COSTLY_FRAME_DAYS = 100
 
 
 @dataclass(frozen=True)
@@ -97,8 +102,8 @@ def last_observed(sensor: str) -> Column:
 
 def rolled(sensor: str, statistic: str, days: int) -> Column:
     """A statistic of the site's values of ``sensor`` on the ``days`` calendar days that end at the row."""
-    aggregate = ROLLING_STATISTICS[statistic].format(sensor=quoted(sensor))
-    return F.expr(f"{aggregate} OVER ({_SITE_HISTORY} RANGE {days - 1} PRECEDING)")
+    frame = f"({_SITE_HISTORY} RANGE {days - 1} PRECEDING)"
+    return F.expr(ROLLING_STATISTICS[statistic].format(sensor=quoted(sensor), frame=frame))
 
 
 @dataclass(frozen=True)
@@ -146,11 +151,10 @@ def with_features(current: DataFrame, names: Sequence[str], layout: PanelLayout)
     """
     present = current.columns
     require_derivable(present, names, layout)
-    wave = seasonal_wave("obs_date")
+    wanted = {name: _HistoryFeature.parse(name, layout) for name in names if name not in present}
+    if sum(feature.days or 0 for feature in wanted.values() if feature) > _COSTLY_FRAME_DAYS:
+        # Adaptive execution sizes tasks by bytes, which understate this work. This shuffle replaces the window's.
+        current = current.repartition(shuffle_partitions(current.sparkSession), "site")
     return current.withColumns(
-        {
-            name: wave[name] if name in wave else _HistoryFeature.parse(name, layout).column()
-            for name in names
-            if name not in present
-        }
+        {name: feature.column() if feature else seasonal_wave("obs_date")[name] for name, feature in wanted.items()}
     )

@@ -51,7 +51,7 @@ def training_samples(panel: DataFrame, features: Sequence[str], layout: PanelLay
 
 
 def publish_features(spark: SparkSession, settings: FeatureSettings) -> FeatureDataset:
-    """Write and register a feature dataset. Counts and years are observed while the samples are written."""
+    """Write and register a feature dataset in year folds, with the rows that it had to set aside."""
     source, output, layout = settings.input.locate(spark), settings.output, settings.layout
     panel = settings.input.read(source, layout)
     require_columns(panel.columns, layout.targets, f"the panel at {source}")

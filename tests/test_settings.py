@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -37,6 +38,12 @@ def test_mistakes_in_settings_are_named(values, message):
         from_mapping(DegradeSettings, values)
 
 
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
+        work_folder(SimpleNamespace(sparkContext=context, conf={}), "a")
+
+
 def test_work_folders_lie_in_the_sessions_checkpoint_folder(spark):
     first, second = work_folder(spark, "a"), work_folder(spark, "a")
     assert first.path != second.path
