@@ -20,7 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapcast.errors import SettingsError
-from gapcast.llm.ragged import by_bytes, flat_bytes, matrix_rows, offsets_of, owners, run_heads, run_lengths
+from gapcast.llm.ragged import (
+    by_bytes,
+    flat_bytes,
+    matrix_rows,
+    offsets_of,
+    owners,
+    packed_rows,
+    run_heads,
+    run_lengths,
+)
 from gapcast.llm.scratch import Scratch
 from gapcast.llm.words import Words, ngram_hashes
 
@@ -129,7 +138,7 @@ def _explode_ngrams(n: int, partitions: int, batches: Iterable[pa.RecordBatch])
             partition = ((hashes >> 32) * partitions >> 32).astype(np.int64)
             offsets = offsets_of(run_lengths(partition))
             keys = {"partition": partition[run_heads(partition)], "block": np.full(len(offsets) - 1, row["block"])}
-            packed = {"hashes": _packed(hashes, offsets), "counts": _packed(counts.astype(np.uint32), offsets)}
+            packed = {"hashes": packed_rows(hashes, offsets), "counts": packed_rows(counts.astype(np.uint32), offsets)}
             yield pa.record_batch(keys | packed)
 
 
@@ -139,7 +148,7 @@ def _join_counts(ngrams: pa.Table) -> pa.Table:
     counts, _ = flat_bytes(ngrams["counts"].combine_chunks())
     _, entry = np.unique(hashes.view(np.uint64), return_inverse=True)
     table = np.bincount(entry, counts.view(np.uint32)).astype(np.int64)
-    return ngrams.select(["partition", "block"]).append_column("counts", _packed(table[entry], byte_offsets // 8))
+    return ngrams.select(["partition", "block"]).append_column("counts", packed_rows(table[entry], byte_offsets // 8))
 
 
 def _score(model: StupidBackoff, size: _CorpusSize, stored: pa.Table, counts: pa.Table) -> pa.Table:
@@ -170,9 +179,3 @@ def _score(model: StupidBackoff, size: _CorpusSize, stored: pa.Table, counts: pa
             "matches": matrix_rows(matches.reshape(n_texts, -1)),
         }
     )
-
-
-def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The values between each two offsets as one binary value."""
-    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -1,14 +1,75 @@
 """The corpus operators with their production settings, as functions of ``(spark, data_dir)`` over whole tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapcast.errors import SettingsError
 from gapcast.llm.backoff import StupidBackoff, score_documents
+from gapcast.llm.mixing import Budget, cycled_weights, with_copies
 from gapcast.llm.near_duplicates import Nearness, near_duplicate_classes
+from gapcast.llm.packing import Capacity, pack
+from gapcast.llm.posting_lists import IndexSettings, build_index
+from gapcast.llm.quality import QualityModel, fit_quality_model
 from gapcast.llm.repeats import remaining_bytes, with_repeats
-from gapcast.sources.tables import load_table
+from gapcast.llm.tokens import token_pieces
+from gapcast.llm.top_k import top_inner_products
+from gapcast.llm.url_rules import LISTED_RULES, judge_urls, mine_block_rules, url_path
+from gapcast.llm.words import word_count
+from gapcast.session import materialize
+from gapcast.sources.tables import literal_table, load_table
 
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_BUDGET = Budget(share=1.5, max_copies=2)
+QUALITY_THRESHOLD = 0.7
 REPEAT_BYTES = 200
+SEQUENCE = Capacity(tokens=4096, documents=256)
+TOKENIZER_FILE, END_OF_DOCUMENT = "word_bpe_49k.json", 1
+URL_LIST = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words a mix of one and a half times the corpus takes."""
+    docs = load_table(spark, data_dir, "documents")
+    sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
+    mixed = with_copies(sizes, cycled_weights(sizes, SOURCE_WEIGHTS), "size", MIX_BUDGET)
+    return mixed.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "rate", "copies")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed.
+
+    The first number in a page's path is the id of the document that it shows. A URL is labelled
+    unwanted if that document is labelled toxic or of low quality.
+    """
+    pages = load_table(spark, data_dir, "pages").select("page_id", "url")
+    shown = pages.select("url", F.regexp_extract(url_path("url"), "[0-9]+", 0).try_cast("long").alias("doc_id"))
+    labels = load_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 0 OR toxic = 1 AS unwanted")
+    mined = mine_block_rules(shown.distinct().join(labels, "doc_id"))
+    listed = literal_table(spark, [dict(zip(("host", "path", "verdict"), rule)) for rule in URL_LIST], LISTED_RULES)
+    return judge_urls(pages, listed, mined).select("page_id", "host", "path", "rule", "verdict", "mined_rule")
+
+
+def top_quantised_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 highest inner products after rounding down to 64ths."""
+    steps = F.transform("embedding", lambda component: component.cast("double") * 64)
+    whole = F.transform(steps, lambda step: F.rint(step) - (F.rint(step) > step).cast("double"))
+    vectors = load_table(spark, data_dir, "embeddings").select("vec_id", whole.alias("embedding"))
+    best = top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+    return best.withColumn("score", F.col("score").try_cast("long"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence and the offset of every piece of every document, with a checksum of the piece's token ids."""
+    pieces = document_pieces(load_table(spark, data_dir, "documents"))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +92,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a trigram model of all other documents predicts each document."""
     return score_documents(load_table(spark, data_dir, "documents"), StupidBackoff(order=3, discount=0.4))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours that the index finds for every hundredth embedding."""
+    embeddings = load_table(spark, data_dir, "embeddings")
+    return build_index(embeddings, IndexSettings(k=10)).search(embeddings.where("vec_id % 100 = 0"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by a model that has not seen the labels of the held-out quarter."""
+    score = quality_model(spark, data_dir).score("text").alias("score")
+    scored = load_table(spark, data_dir, "documents").select("doc_id", _is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    labels = load_table(spark, data_dir, "labels").where(~_is_held_out())
+    return fit_quality_model(load_table(spark, data_dir, "documents"), labels)
+
+
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids in pieces that fit a sequence. The folder defaults to ``TOKENIZER_DIR``."""
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise SettingsError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
+    return token_pieces(docs, os.path.join(folder, TOKENIZER_FILE), SEQUENCE.longest_piece, END_OF_DOCUMENT)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2

@@ -58,6 +58,12 @@ def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def packed_rows(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Each row's values as one binary value, which Spark moves much faster than a list."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
     return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
