@@ -27,10 +27,11 @@ def _residual_norm(weights: np.ndarray, residuals: np.ndarray, demand: np.ndarra
 
 
 def _dot_product(weights: np.ndarray, residuals: np.ndarray, demand: np.ndarray) -> np.ndarray:
-    """Minus the share of each sequence's room that the piece fills, along the direction of that room."""
-    return -((weights * demand) @ residuals) / (weights @ residuals**2)
+    """How much room each sequence has of what the piece needs most."""
+    return (weights * demand) @ residuals
 
 
+# Among the sequences with room in every capacity, a piece goes to the one for which its rule is lowest.
 FIT_RULES: dict[str, Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]] = {
     "residual_norm": _residual_norm,
     "dot_product": _dot_product,

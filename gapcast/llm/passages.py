@@ -9,6 +9,7 @@ from gapcast.llm.ragged import flat_bytes, offsets_of, owners, ranges, run_heads
 from gapcast.llm.words import Words
 
 _WORD_BUCKETS = 64
+_IDENTITY_SCALE = 0.02
 _LENGTH_LIMITS = (1, 3, 6, 12)
 # The classes of ASCII characters that are told apart. All other ASCII is one more class, and so is non-ASCII.
 _CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".", ",;:", "!?", "'\"()-")
@@ -41,8 +42,10 @@ def encode_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np
     bucket = (words.vocabulary_hashes() % _WORD_BUCKETS).astype(np.int64)[words.codes]
     bags = np.bincount(passage * _WORD_BUCKETS + bucket, minlength=n_passages * _WORD_BUCKETS)
     sizes = total(passage)[:, None]
-    means = np.column_stack([*repeats, *shapes, bags.reshape(-1, _WORD_BUCKETS)]) / np.maximum(sizes, 1)
-    return np.column_stack([sizes / passage_words, means]).astype(np.float32), counts
+    means = np.column_stack([*repeats, *shapes]) / np.maximum(sizes, 1)
+    # Damped, so that a small sample teaches that junk repeats a word rather than which word it repeats.
+    identity = _IDENTITY_SCALE * np.log1p(bags.reshape(-1, _WORD_BUCKETS), dtype=np.float32)
+    return np.column_stack([sizes / passage_words, means, identity]).astype(np.float32), counts
 
 
 def _word_shapes(vocabulary: pa.Array) -> list[np.ndarray]:
