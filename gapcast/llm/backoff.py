@@ -13,9 +13,11 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,8 +113,7 @@ class _Block:
     def __init__(self, row: Mapping) -> None:
         self.lengths, self.trains = np.array(row["lengths"], np.int64), np.array(row["trains"], bool)
         self.text_of_word = owners(self.lengths)
-        codes = pa.decompress(row["codes"], 4 * len(self.text_of_word), "zstd")
-        self._hashes = np.frombuffer(row["vocabulary"], np.uint64)[np.frombuffer(codes, np.int32)]
+        self._hashes = np.frombuffer(row["vocabulary"], np.uint64)[_expanded([row["codes"]])]
 
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct n-grams in order, and which of them ends with each word."""
@@ -124,8 +125,8 @@ def _encode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         words = Words.of(batch["text"])
         per_text = {"doc_ids": batch["doc_id"], "trains": batch["trains"], "lengths": pa.array(words.lengths)}
         columns = {name: pa.ListArray.from_arrays([0, len(batch)], values) for name, values in per_text.items()}
-        codes = pa.compress(words.codes, "zstd", asbytes=True)
-        yield pa.record_batch(columns | {"vocabulary": [words.vocabulary_hashes().tobytes()], "codes": [codes]})
+        codes = _compressed(words.codes, np.array([0, len(words.codes)]))
+        yield pa.record_batch(columns | {"vocabulary": [words.vocabulary_hashes().tobytes()], "codes": codes})
 
 
 def _explode_ngrams(n: int, partitions: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,8 +148,8 @@ def _join_counts(ngrams: pa.Table) -> pa.Table:
     hashes, byte_offsets = flat_bytes(ngrams["hashes"].combine_chunks())
     counts, _ = flat_bytes(ngrams["counts"].combine_chunks())
     _, entry = np.unique(hashes.view(np.uint64), return_inverse=True)
-    table = np.bincount(entry, counts.view(np.uint32)).astype(np.int64)
-    return ngrams.select(["partition", "block"]).append_column("counts", packed_rows(table[entry], byte_offsets // 8))
+    table = np.bincount(entry, counts.view(np.uint32))
+    return ngrams.select(["partition", "block"]).append_column("counts", _compressed(table[entry], byte_offsets // 8))
 
 
 def _score(model: StupidBackoff, size: _CorpusSize, stored: pa.Table, counts: pa.Table) -> pa.Table:
@@ -157,7 +158,7 @@ def _score(model: StupidBackoff, size: _CorpusSize, stored: pa.Table, counts: pa
     text, n_texts = block.text_of_word, len(block.lengths)
     is_first, is_counted = run_heads(text), block.trains[text]
     counts = counts.sort_by([("n", "ascending"), ("partition", "ascending")])
-    table = flat_bytes(counts["counts"].combine_chunks())[0].view(np.int64)
+    table = _expanded(counts["counts"].to_pylist())
 
     context = size.training_words - block.lengths[text] * is_counted
     frequency, matched = 1 / (context + 1), np.zeros(len(text), np.int64)
@@ -179,3 +180,16 @@ def _score(model: StupidBackoff, size: _CorpusSize, stored: pa.Table, counts: pa
             "matches": matrix_rows(matches.reshape(n_texts, -1)),
         }
     )
+
+
+def _compressed(numbers: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Each row's numbers with their bytes grouped by significance; small numbers then take well under a byte."""
+    planes, compress = numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T, zstandard.ZstdCompressor(1).compress
+    return pa.array([compress(planes[:, start:stop].tobytes()) for start, stop in pairwise(offsets)], pa.binary())
+
+
+def _expanded(rows: Iterable[bytes]) -> np.ndarray:
+    """The numbers of all these compressed rows, one after another."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    planes = [np.frombuffer(row, np.uint8).reshape(8, -1) for row in (b"", *map(decompress, rows))]
+    return np.hstack(planes).T.ravel().view(np.int64)
