@@ -14,6 +14,9 @@ from gapcast.functions.columns import ColumnOrName, as_column
 FINITE_SQL = "CASE WHEN abs({0}) < double('inf') THEN double({0}) END"
 NAN_TO_NULL_SQL = "nanvl(double({0}), NULL)"
 
+# What people and their tools write into a cell that has no value.
+MISSING_MARKERS = ("", "-", "na", "n/a", "#n/a", "<na>", "nan", "null", "none")
+
 _DECIMAL = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 
@@ -46,3 +49,13 @@ def parse_decimal(text: ColumnOrName) -> Column:
     """A finite decimal number from text. A bare cast would also accept ``1d`` and ``0x1p3``."""
     text = as_column(text)
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+
+
+def read_number(text: ColumnOrName, kind: str = "double") -> Column:
+    """A cell as a number of type ``kind``, or null. Whole numbers may be written like ``3.0``, as pandas does."""
+    return (as_column(text) if kind == "double" else F.regexp_replace(text, r"(?<=\d)\.0*\s*\z", "")).try_cast(kind)
+
+
+def is_garbled(text: ColumnOrName, kind: str = "double") -> Column:
+    """Whether a cell holds something that is neither such a number nor a mark for a missing one; never null."""
+    return read_number(text, kind).isNull() & ~F.lower(F.trim(F.coalesce(text, F.lit("")))).isin(*MISSING_MARKERS)

@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from gapcast.errors import DataError, require_columns
 from gapcast.functions.columns import any_of, lookup, rewrite_columns
 from gapcast.functions.numbers import FINITE_SQL
-from gapcast.models.histograms import N_BINS, to_bins
+from gapcast.models.histograms import to_bins
 from gapcast.models.trees import to_matrix
 from gapcast.session import materialize, ship_package
 from gapcast.sources.files import Location
 
-MIN_ROWS_PER_TASK = 2_000
-MAX_ROWS_PER_TASK = 1_000_000
+MIN_ROWS_PER_TASK = 25_000
+# A task holds its feature values as doubles while it bins them: 128 MB at most.
+MAX_CELLS_PER_TASK = 16_000_000
 ROWS_PER_BLOCK = 25_000
 
 
@@ -46,7 +47,9 @@ class Block(NamedTuple):
 class TrainingBlocks:
     """The ``train`` and ``val`` rows of ``folds``. Within a ``with`` block, ``rdd`` is cached and checkpointed."""
 
-    def __init__(self, rows: DataFrame, folds: Sequence[str], inputs: Sequence[str], labels: Sequence[str]) -> None:
+    def __init__(
+        self, rows: DataFrame, folds: Sequence[str], inputs: Sequence[str], labels: Sequence[str], max_bin: int
+    ) -> None:
         self.spark, self.inputs, self.labels = rows.sparkSession, list(inputs), list(labels)
         require_columns(rows.columns, ["fold", "split_name", "row_id", *inputs, *labels], "the rows to fit")
         used = rows.where(F.col("fold").isin(*folds) & F.col("split_name").isin("train", "val"))
@@ -55,9 +58,9 @@ class TrainingBlocks:
         self._rows = materialize(rewrite_columns(used.select("fold", is_val, row_hash, *values), values, FINITE_SQL))
 
         self.facts = _fold_facts(self._rows, folds, labels)
-        self.edges = _bin_edges(self._rows.where(~F.col("is_val")), folds, inputs)
+        self.edges = _bin_edges(self._rows.where(~F.col("is_val")), folds, inputs, max_bin)
         cores_per_fold = math.ceil(self.spark.sparkContext.defaultParallelism / len(folds))
-        self._shards = {fold: _n_shards(self.facts[fold].n_rows, cores_per_fold) for fold in folds}
+        self._shards = {fold: _n_shards(self.facts[fold].n_rows, len(values), cores_per_fold) for fold in folds}
         self.rows_per_task = max(self.facts[fold].n_rows / self._shards[fold] for fold in folds)
         self.rdd: RDD | None = None
 
@@ -100,7 +103,7 @@ def _fold_facts(rows: DataFrame, folds: Sequence[str], labels: Sequence[str]) ->
     return facts
 
 
-def _bin_edges(train: DataFrame, folds: Sequence[str], inputs: Sequence[str]) -> dict[str, list[np.ndarray]]:
+def _bin_edges(train: DataFrame, folds: Sequence[str], inputs: Sequence[str], max_bin: int) -> dict[str, list]:
     """Quantiles of every fold's training inputs; a feature with few values gets a bin for each.
 
     Values are first cut to 13 significant bits. That bounds how many there can be to rank, and unlike
@@ -112,8 +115,8 @@ def _bin_edges(train: DataFrame, folds: Sequence[str], inputs: Sequence[str]) ->
     feature = Window.partitionBy("fold", "feature")
     ascending = feature.orderBy(value)
     share_below = (F.sum("count").over(ascending) - F.col("count")) / F.sum("count").over(feature)
-    has_few = F.count("*").over(feature) < N_BINS
-    bin_no = F.when(has_few, F.row_number().over(ascending) - 1).otherwise(F.floor(share_below * (N_BINS - 1)))
+    has_few = F.count("*").over(feature) <= max_bin
+    bin_no = F.when(has_few, F.row_number().over(ascending) - 1).otherwise(F.floor(share_below * max_bin))
     cuts = (
         train.select("fold", F.posexplode(F.array(*inputs)).alias("feature", "value"))
         .where(value.isNotNull())
@@ -130,8 +133,8 @@ def _bin_edges(train: DataFrame, folds: Sequence[str], inputs: Sequence[str]) ->
     return {fold: [np.array(found.get((fold, index), [])) for index in range(len(inputs))] for fold in folds}
 
 
-def _n_shards(n_rows: int, n_cores: int) -> int:
-    return max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(n_cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+def _n_shards(n_rows: int, n_columns: int, n_cores: int) -> int:
+    return max(math.ceil(n_rows * n_columns / MAX_CELLS_PER_TASK), min(n_cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
 
 
 def _packed(rows: DataFrame, shards: Mapping[str, int], edges: Mapping, inputs: list[str], labels: list[str]) -> RDD:

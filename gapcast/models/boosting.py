@@ -1,84 +1,141 @@
-"""Fits many boosted models in shared passes over rows that stay spread across the cluster.
+"""Exact gradient boosting: every split of every tree is chosen from the residuals of all trees before it.
 
-Passes over the rows are what boosting costs on a cluster. Two things keep them few:
+A tree grows one level per pass over the rows, and there are two plans that give the same trees:
 
-* All fits (folds, targets, tuning trials) advance in the same pass.
-* Successive trees overlap: a pass starts a new tree while it deepens the unfinished ones. A tree's
-  upper splits are thus chosen from residuals a few rounds old, but its last splits and all its leaf
-  values come from current ones. ``n`` rounds of depth ``d`` take ``n + d`` passes, not ``n * d``.
+* Rows that stay spread over the cluster are shared by all fits (folds, targets, trials) in each pass.
+* A fold that is measured small costs less to scan than a Spark job does to start. Its fits are spread
+  over the cluster instead, and each makes its passes over a copy of the binned rows.
 """
 
-import logging
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import cache
 from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from gapcast.models.blocks import TrainingBlocks
-from gapcast.models.histograms import with_real_thresholds
-from gapcast.models.params import Fit, Fitted, Progress
+from gapcast.models.blocks import Block, TrainingBlocks
+from gapcast.models.histograms import OpenRows, best_splits, merge, routable, with_real_thresholds
+from gapcast.models.params import Fit, Fitted, Fitter, Progress
 from gapcast.models.passes import Grower, run_pass, with_stored_outputs
-from gapcast.models.trees import LEAF, TreeModel
-
-log = logging.getLogger(__name__)
+from gapcast.models.predict import MAX_NODES_PER_TASK, sendable_batches
+from gapcast.models.trees import LEAF, TreeModel, tree_output
 
+# Up to this many feature values, a pass over a fold is quicker than the Spark job that would spread it.
+MAX_CELLS_PER_COPY = 8_000_000
 # Tasks walk the trees since the last checkpoint again in every pass. A checkpoint costs about as
 # much as walking this many trees, plus a fixed part worth this many rows' walks through one tree.
-TREES_PER_CHECKPOINT = 20
-WALKS_PER_CHECKPOINT = 800_000
+TREES_PER_CHECKPOINT = 10
+WALKS_PER_CHECKPOINT = 400_000
 
 #: The growers of one fit, one per label.
 Team = Sequence[Grower]
 
 
-def fit_boosted_trees(rows: DataFrame, fits: Sequence[Fit], overlap: bool = True) -> list[Fitted]:
-    """Run all ``fits`` on ``rows``, which have ``fold``, ``split_name``, ``row_id``, inputs and labels.
+@contextmanager
+def boosted_trees(rows: DataFrame) -> Iterator[Fitter]:
+    """A function that runs fits on ``rows``, which have ``fold``, ``split_name``, ``row_id``, inputs and labels.
 
     Split ``train`` is fitted, ``val`` drives early stopping, and other splits are never read. Missing
-    inputs learn their own direction at every split. With ``overlap`` off, every split is chosen from
-    current residuals.
+    inputs learn their own direction at every split. The rows are binned once, however often it is called.
     """
-    inputs = list(dict.fromkeys(name for fit in fits for name in fit.inputs))
-    labels = list(dict.fromkeys(name for fit in fits for name in fit.labels))
+    with ExitStack() as held:
+
+        @cache
+        def blocks_for(*shape: object) -> TrainingBlocks:
+            return held.enter_context(TrainingBlocks(rows, *shape))
+
+        def run(fits: Sequence[Fit]) -> list[Fitted]:
+            folds = tuple(sorted({fit.fold for fit in fits}))
+            inputs = tuple(dict.fromkeys(name for fit in fits for name in fit.inputs))
+            labels = tuple(dict.fromkeys(name for fit in fits for name in fit.labels))
+            results = {}
+            for max_bin in sorted({fit.params.max_bin for fit in fits}):
+                alike = [fit for fit in dict.fromkeys(fits) if fit.params.max_bin == max_bin]
+                results.update(zip(alike, _fit_all(blocks_for(folds, inputs, labels, max_bin), alike)))
+            return [results[fit] for fit in fits]
+
+        yield run
+
+
+def fit_boosted_trees(rows: DataFrame, fits: Sequence[Fit]) -> list[Fitted]:
+    with boosted_trees(rows) as run:
+        return run(fits)
+
+
+def _fit_all(blocks: TrainingBlocks, fits: Sequence[Fit]) -> list[Fitted]:
     keys = count()
-    with TrainingBlocks(rows, sorted({fit.fold for fit in fits}), inputs, labels) as blocks:
-        teams = [[_new_grower(next(keys), fit, label, blocks) for label in fit.labels] for fit in fits]
-        n_passes = _grow(blocks, teams, overlap)
-    log.info("Fitted %d models in %d passes", sum(map(len, teams)), n_passes)
+    teams = [[_new_grower(next(keys), fit, label, blocks) for label in fit.labels] for fit in fits]
+    if max(facts.n_rows for facts in blocks.facts.values()) * len(blocks.inputs) <= MAX_CELLS_PER_COPY:
+        teams = _grow_on_copies(blocks, teams)
+    else:
+        _grow_in_shared_passes(blocks, teams)
     return [_result(fit, team, blocks) for fit, team in zip(fits, teams)]
 
 
 def _new_grower(key: int, fit: Fit, label: str, blocks: TrainingBlocks) -> Grower:
     index, facts = blocks.labels.index(label), blocks.facts[fit.fold]
-    quantum = 2.0 ** (math.frexp(facts.ranges[index] or facts.means[index])[1] - 26)
     columns = np.array([blocks.inputs.index(name) for name in fit.inputs])
-    return Grower(key, fit.fold, index, columns, fit.params, round(facts.means[index] / quantum) * quantum, quantum)
+    return Grower.starting(key, fit.fold, index, columns, fit.params, facts.means[index], facts.ranges[index])
 
 
-def _grow(blocks: TrainingBlocks, teams: Sequence[Team], overlap: bool) -> int:
-    """Run passes until every team has used up its rounds or its patience; returns their number."""
-    n_passes = 0
-    while teams:
-        growers = [grower for team in teams for grower in team]
+def _grow_in_shared_passes(blocks: TrainingBlocks, teams: Sequence[Team]) -> None:
+    """Run passes until every team has used up its rounds or its patience. A pass takes the trees that have room."""
+    while teams := [team for team in teams if not _is_done(team)]:
+        growers = [grower for team in teams for grower in team if grower.n_scored < grower.params.n_rounds]
         unstored = Counter(grower.fold for grower in growers for _ in range(grower.n_stored, grower.n_scored))
-        if max(unstored.values(), default=0) > TREES_PER_CHECKPOINT + WALKS_PER_CHECKPOINT / blocks.rows_per_task:
+        is_slow = max(unstored.values(), default=0) > TREES_PER_CHECKPOINT + WALKS_PER_CHECKPOINT / blocks.rows_per_task
+        if is_slow or unstored and sum(map(Grower.n_sent_nodes, growers)) > MAX_NODES_PER_TASK:
             blocks.replace(with_stored_outputs(blocks.rdd, growers))
         for grower in growers:
-            if overlap or not grower.cohorts:
-                grower.plant()
-        # A team with nothing left to grow is in this pass only to have its last trees scored.
-        growing = [team for team in teams if team[0].cohorts]
-        run_pass(blocks.rdd, growers)
-        teams, n_passes = [team for team in growing if not _progress(team).stopped_early], n_passes + 1
-    return n_passes
+            grower.plant()
+        for batch in sendable_batches(growers, Grower.n_sent_nodes):
+            run_pass(blocks.rdd, batch)
+
+
+def _grow_on_copies(blocks: TrainingBlocks, teams: Sequence[Team]) -> list[Team]:
+    def copies(block: Block) -> list[tuple[int, Block]]:
+        return [(number, block) for number, team in enumerate(teams) if team[0].fold == block.fold]
+
+    def grow_own_team(number: int, own: Iterable[tuple[int, Block]]) -> list[Team]:
+        return [grow_in_task(teams[number], [block for _, block in own])]
+
+    dealt = blocks.rdd.flatMap(copies).partitionBy(len(teams), int)
+    return dealt.mapPartitionsWithIndex(grow_own_team).collect()
+
+
+def grow_in_task(team: Team, blocks: Sequence[Block]) -> Team:
+    """Grow a team to its end on blocks that are all at hand."""
+    matrices = [routable(block.bins) for block in blocks]
+    outputs = [[np.full(block.labels.shape[1], grower.base_score) for block in blocks] for grower in team]
+    n_val = sum(block.labels.shape[1] for block in blocks if block.is_val)
+    while not _is_done(team):
+        for grower, own in zip(team, outputs):
+            tree = grower.plant()
+            parts = [grower.open_rows(block, output) for block, output in zip(blocks, own) if not block.is_val]
+            while grower.growing:
+                histogram = merge(*map(OpenRows.histogram, parts))
+                grower.deepen(best_splits(histogram, len(tree.columns), grower.params))
+            for output, matrix in zip(own, matrices):
+                output += tree_output(grower.trees[-1], matrix)
+            errors = [grower.squared_error(block, output) for block, output in zip(blocks, own) if block.is_val]
+            grower.scored([math.fsum(errors) / n_val] if errors else [])
+    for grower in team:
+        del grower.trees[_progress(team).best_round :]
+    return team
 
 
 def _progress(team: Team) -> Progress:
-    curve = np.sqrt(np.mean([grower.val_mse for grower in team], axis=0))
-    return Progress.of(curve.tolist(), team[0].params)
+    """Over the rounds that all of the team's growers have been scored on."""
+    curve = [math.sqrt(sum(errors) / len(team)) for errors in zip(*(grower.val_mse for grower in team))]
+    return Progress.of(curve, team[0].params)
+
+
+def _is_done(team: Team) -> bool:
+    return all(grower.n_scored == grower.params.n_rounds for grower in team) or _progress(team).stopped_early
 
 
 def _result(fit: Fit, team: Team, blocks: TrainingBlocks) -> Fitted:

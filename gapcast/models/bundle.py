@@ -12,10 +12,12 @@ from gapcast.errors import DataError, require_choice, require_columns
 from gapcast.functions.columns import stacked
 from gapcast.functions.numbers import row_sum
 from gapcast.layout import PanelLayout
-from gapcast.models.predict import ModelSet, inputs_of, model_outputs
+from gapcast.models.predict import ModelSet, count_nodes, inputs_of, model_outputs, sendable_batches
+from gapcast.models.trees import TreeModel
 from gapcast.operators.ensembles import STRATEGIES
 from gapcast.operators.selection import SMALLEST_SCORE
 from gapcast.operators.targets import TargetTransform
+from gapcast.session import materialize
 
 #: For each target, the weights of the folds that it is averaged over.
 Blend = Mapping[str, Mapping[str, float]]
@@ -100,6 +102,11 @@ class ModelBundle:
         """One row per row and ``strategy``."""
         return self._blend(rows, "strategy", {strategy: self.weights(strategy) for strategy in strategies})
 
+    def with_best_outputs(self, rows: DataFrame) -> DataFrame:
+        """The rows with every ``<target>_output``: what the best fold's model says before it is transformed back."""
+        outputs = {f"{target}_output": F.col("outputs")[index] for index, target in enumerate(self.best_models)}
+        return _with_outputs(rows, list(self.best_models.values())).withColumns(outputs).drop("outputs")
+
     def score_folds(self, rows: DataFrame) -> DataFrame:
         """One row per row and ``fold``, with that fold's own predictions."""
         alone = {fold: dict.fromkeys(self.layout.targets, {fold: 1.0}) for fold in self.models}
@@ -125,5 +132,14 @@ class ModelBundle:
             return row_sum(F.col(names[fold, target]) * w for fold, w in weights.items()) / sum(weights.values())
 
         predictions = {name: {f"{t}_pred": mean(t, w) for t, w in blend.items()} for name, blend in blends.items()}
-        evaluated = rows.withColumn("outputs", model_outputs([self.models[fold][t] for fold, t in needed]))
+        evaluated = _with_outputs(rows, [self.models[fold][target] for fold, target in needed])
         return evaluated.withColumns(restored).select("*", stacked(label, predictions)).drop("outputs", *restored)
+
+
+def _with_outputs(rows: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
+    """Add the array ``outputs``. Models that have no room in a task together run in one job after another."""
+    first, *others = sendable_batches(models, lambda model: count_nodes([model]))
+    rows = rows.withColumn("outputs", model_outputs(first))
+    for batch in others:
+        rows = materialize(rows).withColumn("outputs", F.concat("outputs", model_outputs(batch)))
+    return rows

@@ -11,14 +11,13 @@ from typing import NamedTuple
 import numpy as np
 
 from gapcast.models.params import BoostingParams
-from gapcast.models.trees import LEAF, NODE, new_leaves, reached_leaves
+from gapcast.models.trees import LEAF, MISSING, NODE, new_leaves
 
-N_BINS = 64
 _TINY = 1e-12
 
 
 class Histogram(NamedTuple):
-    """Sums and counts by ascending cell; a cell is ``(node * n_features + feature) * N_BINS + bin``."""
+    """Sums and counts by ascending cell; a cell is ``(node * n_features + feature) * n_bins + bin``."""
 
     cells: np.ndarray
     sums: np.ndarray
@@ -42,7 +41,7 @@ class Splits(NamedTuple):
 def to_bins(matrix: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     """Bin ``b`` of a feature starts at its ``edges[b - 2]``."""
     bins = np.stack([np.searchsorted(cuts, values, side="right") + 1 for values, cuts in zip(matrix, edges)])
-    return np.where(np.isnan(matrix), 0, bins).astype(np.uint8)
+    return _narrowed(np.where(np.isnan(matrix), 0, bins))
 
 
 def routable(bins: np.ndarray) -> np.ndarray:
@@ -52,7 +51,7 @@ def routable(bins: np.ndarray) -> np.ndarray:
 
 def with_real_thresholds(tree: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     """Turn thresholds in bins into feature values. Outside the edges, a split parts present from missing."""
-    starts = np.full((len(edges), N_BINS + 1), np.finfo(float).max)
+    starts = np.full((len(edges), max(map(len, edges)) + 3), np.finfo(float).max)
     starts[:, :2] = np.finfo(float).min
     for row, cuts in zip(starts, edges):
         row[2 : 2 + len(cuts)] = cuts
@@ -110,9 +109,9 @@ def _merit(sums: np.ndarray, counts: np.ndarray, params: BoostingParams) -> np.n
 
 def best_splits(histogram: Histogram, n_features: int, params: BoostingParams) -> Splits:
     """Try every bin as the last one below the threshold, with the missing values on either side."""
-    cells = histogram.cells.astype(np.int64)
-    starts, lengths = _runs(cells // N_BINS)
-    starts_with_missing = cells[starts] % N_BINS == 0
+    cells, n_bins = histogram.cells.astype(np.int64), params.max_bin + 1
+    starts, lengths = _runs(cells // n_bins)
+    starts_with_missing = cells[starts] % n_bins == 0
 
     def sides(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per cell: the feature's total up to it, without and with the missing values, and in all."""
@@ -129,7 +128,7 @@ def best_splits(histogram: Histogram, n_features: int, params: BoostingParams) -
         return (_merit(below_sum, n_below, params) + _merit(sums - below_sum, n_above, params)) * is_allowed
 
     if_above, if_below = map(split_merit, below_sums, below_counts)
-    merit, nodes = np.maximum(if_above, if_below), cells // (n_features * N_BINS)
+    merit, nodes = np.maximum(if_above, if_below), cells // (n_features * n_bins)
     node_starts, node_lengths = _runs(nodes)
     winners = np.flatnonzero(merit == np.maximum.reduceat(merit, node_starts).repeat(node_lengths))
     best = winners[_runs(nodes[winners])[0]]
@@ -140,69 +139,76 @@ def best_splits(histogram: Histogram, n_features: int, params: BoostingParams) -
     below = (np.where(missing_below, side[1][best], side[0][best]) for side in (below_sums, below_counts))
     gain = merit[best] - _merit(sums[best], counts[best], params)
     gain *= gain > params.gamma + _TINY * merit[best]
-    series, last_bins = np.divmod(cells[best], N_BINS)
+    series, last_bins = np.divmod(cells[best], n_bins)
     return Splits(nodes[best], sums[best], counts[best], gain, series % n_features, last_bins, missing_below, *below)
 
 
-class Cohort:
-    """The unfinished trees of rounds that started together, as one array of nodes with the roots first."""
+class GrowingTree:
+    """The unfinished tree of one round. Its features are positions in ``columns``, the features that it has drawn.
 
-    def __init__(self, rounds: range, columns: np.ndarray, params: BoostingParams) -> None:
-        generators = [np.random.default_rng([params.seed, round_no]) for round_no in rounds]
+    The nodes from ``first_open`` on are the leaves that may still split; histograms count nodes from there.
+    """
+
+    def __init__(self, round_no: int, columns: np.ndarray, params: BoostingParams) -> None:
+        generator = np.random.default_rng([params.seed, round_no])
         self.params = params
-        self.n_features = max(1, int(params.colsample_bytree * len(columns)))
-        self.columns = np.sort([generator.permutation(columns)[: self.n_features] for generator in generators])
-        self.salts = np.array([[generator.bit_generator.random_raw() | 1] for generator in generators], np.uint64)
-        self.nodes, self.owners = new_leaves(0, len(rounds)), np.arange(len(rounds))
+        self.columns = np.sort(generator.permutation(columns)[: max(1, int(params.colsample_bytree * len(columns)))])
+        self.salt = np.uint64(generator.bit_generator.random_raw() | 1)
+        self.nodes = new_leaves(0, 1)
         self.first_open = self.depth = 0
 
     @property
-    def is_finished(self) -> bool:
-        return self.depth == self.params.max_depth
-
-    def histogram(self, bins: np.ndarray, matrix: np.ndarray, hashes: np.ndarray, residuals: np.ndarray) -> Histogram:
-        """The residuals of each round's rows, by leaf, feature and bin.
-
-        Rows are drawn by multiply-shift hashing, so any task draws the same. Leaves before ``first_open``
-        have already found no split, and only get one cell for their totals.
-        """
-        draws = (hashes * self.salts) >> np.uint64(32) < int(self.params.subsample * 2**32)
-        offsets, cells, sums = np.arange(self.n_features)[:, None] * N_BINS, [], []
-        for root, is_drawn in enumerate(draws):
-            leaves = reached_leaves(self.nodes, matrix, root)
-            origins, is_open = leaves * (self.n_features * N_BINS), leaves >= self.first_open
-            (rows,), (closed,) = (is_drawn & is_open).nonzero(), (is_drawn & ~is_open).nonzero()
-            cells += [(origins[rows] + offsets + bins[self.columns[root]].take(rows, axis=1)).ravel(), origins[closed]]
-            sums += [*[residuals[rows]] * self.n_features, residuals[closed]]
-        return tally(np.concatenate(cells), np.concatenate(sums))
+    def n_open(self) -> int:
+        return 0 if self.depth == self.params.max_depth else len(self.nodes) - self.first_open
 
     def deepen(self, splits: Splits) -> None:
-        """Give all leaves fresh values, and split those that gain most as far as their tree has room."""
-        chosen = np.flatnonzero(splits.gains > 0)
-        if 2 ** (self.depth + 1) > self.params.max_leaves:
-            ranked = chosen[np.argsort(-splits.gains[chosen], kind="stable")]
-            rooms = enumerate(self.params.max_leaves - (np.bincount(self.owners) + 1) // 2)
-            chosen = np.concatenate([ranked[self.owners[splits.nodes[ranked]] == tree][:room] for tree, room in rooms])
-        parents, self.first_open, self.depth = splits.nodes[chosen], len(self.nodes), self.depth + 1
+        """Give the open leaves their values, and split all of them that gain."""
+        chosen, opened = np.flatnonzero(splits.gains > 0), self.first_open + splits.nodes
+        parents, self.first_open, self.depth = opened[chosen], len(self.nodes), self.depth + 1
         below, above = self.first_open + np.arange(2 * len(chosen)).reshape(2, -1)
-        self.owners = np.concatenate([self.owners, self.owners[parents], self.owners[parents]])
         self.nodes = nodes = np.concatenate([self.nodes, new_leaves(self.first_open, 2 * len(chosen))], dtype=NODE)
-        nodes["feature"][parents] = self.columns[self.owners[parents], splits.features[chosen]]
+        nodes["feature"][parents] = splits.features[chosen]
         nodes["threshold"][parents] = splits.last_bins[chosen] + 1
         nodes["children"][parents] = np.transpose([below, above, np.where(splits.missing_below[chosen], below, above)])
 
         def with_children(whole: np.ndarray, part: np.ndarray) -> np.ndarray:
             return np.concatenate([whole, part[chosen], (whole - part)[chosen]])
 
-        fresh = np.concatenate([splits.nodes, below, above])
+        fresh = np.concatenate([opened, below, above])
         sums, counts = with_children(splits.sums, splits.below_sums), with_children(splits.counts, splits.below_counts)
-        rates = self.params.learning_rate * (1 - self.params.learning_rate) ** self.owners[fresh]
-        nodes["value"][fresh] = rates * _shrunk(sums, self.params) / (counts + self.params.reg_lambda)
-        nodes["cover"][fresh] = counts
-
-    def trees(self) -> Iterator[np.ndarray]:
-        for root in range(len(self.columns)):
-            is_own = self.owners == root
-            tree = self.nodes[is_own]
-            tree["children"] = (is_own.cumsum() - 1)[tree["children"]]
-            yield tree
+        steps = _shrunk(sums, self.params) / (counts + self.params.reg_lambda)
+        nodes["value"][fresh], nodes["cover"][fresh] = self.params.learning_rate * steps, counts
+
+    def finished(self) -> np.ndarray:
+        """The nodes, with features that are positions among all columns again."""
+        self.nodes["feature"] = np.where(self.nodes["feature"] == LEAF, LEAF, self.columns[self.nodes["feature"]])
+        return self.nodes
+
+
+class OpenRows:
+    """Those rows of a block that a tree has drawn and that lie in its open leaves.
+
+    Rows are drawn by multiply-shift hashing, so any task draws the same.
+    """
+
+    def __init__(self, tree: GrowingTree, bins: np.ndarray, hashes: np.ndarray, residuals: np.ndarray) -> None:
+        self.tree, self._depth = tree, 0
+        self._bins, self._residuals, self._leaves = bins[tree.columns], residuals, np.zeros(len(hashes), np.intp)
+        self._keep((hashes * tree.salt) >> np.uint64(32) < int(tree.params.subsample * 2**32))
+
+    def histogram(self) -> Histogram:
+        """The residuals by open leaf, feature and bin, after following the splits made since the last call."""
+        nodes, n_features, n_bins = self.tree.nodes, len(self._bins), self.tree.params.max_bin + 1
+        while self._depth < self.tree.depth:
+            self._keep(nodes["feature"][self._leaves] != LEAF)
+            values = self._bins[nodes["feature"][self._leaves], np.arange(len(self._leaves))]
+            branches = np.where(values == 0, MISSING, values >= nodes["threshold"][self._leaves])
+            self._leaves, self._depth = nodes["children"][self._leaves, branches].astype(np.intp), self._depth + 1
+        cells = (self._leaves - self.tree.first_open) * (n_features * n_bins) + self._bins
+        cells += np.arange(n_features)[:, None] * n_bins
+        return tally(cells.ravel(), np.tile(self._residuals, n_features))
+
+    def _keep(self, chosen: np.ndarray) -> None:
+        if not chosen.all():
+            self._bins = self._bins.compress(chosen, axis=1)
+            self._residuals, self._leaves = self._residuals[chosen], self._leaves[chosen]

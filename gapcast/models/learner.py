@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import cached_property, partial
+from functools import cached_property
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from gapcast.errors import SettingsError, require_choice, require_columns
 from gapcast.functions.columns import stacked
 from gapcast.models import mllib
-from gapcast.models.boosting import fit_boosted_trees
-from gapcast.models.params import BoostingParams, Fit, Fitted, unhonoured
+from gapcast.models.boosting import boosted_trees
+from gapcast.models.params import BoostingParams, Fit, Fitted, Fitter, unhonoured
 from gapcast.models.predict import ModelSet
 from gapcast.operators.targets import TargetSettings, TargetTransform
 
@@ -23,17 +24,16 @@ log = logging.getLogger(__name__)
 
 
 class Backend(NamedTuple):
-    """A way to run a list of fits, and the settings that it has no use for."""
+    """A way to prepare rows and run fits on them, and the settings that it has no use for."""
 
-    fit: Callable[[DataFrame, Sequence[Fit]], list[Fitted]]
+    open: Callable[[DataFrame], AbstractContextManager[Fitter]]
     unsupported: tuple[str, ...] = ()
 
 
 # An entry added here can be named in the model settings.
 BACKENDS = {
-    "overlapped": Backend(fit_boosted_trees),
-    "sequential": Backend(partial(fit_boosted_trees, overlap=False)),
-    "mllib": Backend(mllib.fit_with_mllib, mllib.UNSUPPORTED),
+    "histogram": Backend(boosted_trees),
+    "mllib": Backend(mllib.mllib_trees, mllib.UNSUPPORTED),
 }
 
 #: The targets that are fitted and tuned together: all of them, or one.
@@ -52,7 +52,7 @@ class ModelSettings:
     params: dict[str, Any] = field(default_factory=dict)
     params_by_target: dict[str, dict[str, Any]] = field(default_factory=dict)
     targets: TargetSettings = field(default_factory=TargetSettings)
-    backend: str = "overlapped"
+    backend: str = "histogram"
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -131,20 +131,23 @@ class Learner:
         params = BoostingParams.of({"seed": self.settings.seed}, self.settings.params, own, overrides or {})
         return Fit(fold, self.inputs, tuple(f"{target}_label" for target in unit), params)
 
-    def run(self, rows: DataFrame, fits: Sequence[Fit]) -> list[Fitted]:
-        """Run ``fits`` on labelled rows with ``fold`` and ``split_name``; models come keyed by target."""
-        return [
-            Fitted({label.removesuffix("_label"): model for label, model in done.models.items()}, done.progress)
-            for done in self.backend.fit(rows, fits)
-        ]
+    @contextmanager
+    def fitting(self, rows: DataFrame) -> Iterator[Fitter]:
+        """A function that runs fits on labelled rows with ``fold`` and ``split_name``; models come keyed by target."""
+
+        def by_target(done: Fitted) -> Fitted:
+            return Fitted({label.removesuffix("_label"): model for label, model in done.models.items()}, done.progress)
+
+        with self.backend.open(rows) as run:
+            yield lambda fits: [by_target(done) for done in run(fits)]
 
     def fit_folds(
-        self, rows: DataFrame, folds: Sequence[str], tuned: Mapping[tuple[str, Unit], Mapping] | None = None
+        self, run: Fitter, folds: Sequence[str], tuned: Mapping[tuple[str, Unit], Mapping] | None = None
     ) -> dict[str, FoldResult]:
         """Fit all ``folds`` together, each with the ``tuned`` settings of its units if there are any."""
         fits = [self.plan_fit(fold, unit, (tuned or {}).get((fold, unit))) for fold in folds for unit in self.units]
         results = {fold: FoldResult({}, {}) for fold in folds}
-        for fit, done in zip(fits, self.run(rows, fits)):
+        for fit, done in zip(fits, run(fits)):
             record = {"params": asdict(fit.params), "best_score": done.progress.best_score, **asdict(done.progress)}
             results[fit.fold].models.update(done.models)
             results[fit.fold].fits.update(dict.fromkeys(done.models, record))

@@ -6,8 +6,8 @@ rounds are fitted and early stopping is applied to the validation curve afterwar
 """
 
 import math
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -16,23 +16,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapcast.functions.numbers import finite
-from gapcast.models.histograms import N_BINS
-from gapcast.models.params import Fit, Fitted, Progress
+from gapcast.models.params import Fit, Fitted, Fitter, Progress
 from gapcast.models.predict import require_sendable
 from gapcast.models.trees import TreeModel
-from gapcast.session import materialize, work_folder
+from gapcast.session import concurrently, materialize, work_folder
 from gapcast.sources.files import Location
 
-UNSUPPORTED = ("reg_lambda", "reg_alpha", "gamma", "max_leaves", "rounds_per_pass")
+UNSUPPORTED = ("reg_lambda", "reg_alpha", "gamma")
 CONCURRENT_FITS = 8
 _FAR_OUT = 1e300
 
 
-def fit_with_mllib(rows: DataFrame, fits: Sequence[Fit]) -> list[Fitted]:
-    columns = dict.fromkeys(name for fit in fits for name in (*fit.inputs, *fit.labels))
-    stored = materialize(rows.where(F.col("split_name").isin("train", "val")).select("fold", "split_name", *columns))
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        return list(pool.map(lambda fit: _fit(stored.where(F.col("fold") == fit.fold), fit), fits))
+@contextmanager
+def mllib_trees(rows: DataFrame) -> Iterator[Fitter]:
+    stored = materialize(rows.where(F.col("split_name").isin("train", "val")))
+
+    def run(fit: Fit) -> Fitted:
+        return _fit(stored.where(F.col("fold") == fit.fold), fit)
+
+    yield lambda fits: concurrently(rows.sparkSession, run, fits, CONCURRENT_FITS)
 
 
 def _fit(rows: DataFrame, fit: Fit) -> Fitted:
@@ -49,7 +51,7 @@ def _fit(rows: DataFrame, fit: Fit) -> Fitted:
         subsamplingRate=params.subsample,
         featureSubsetStrategy=str(float(params.colsample_bytree)),
         minInstancesPerNode=max(1, math.ceil(params.min_child_weight)),
-        maxBins=N_BINS,
+        maxBins=params.max_bin + 1,
         seed=params.seed,
     )
     models = {label: estimator.fit(train, {estimator.labelCol: label}) for label in fit.labels}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -20,9 +20,7 @@ FIXED = {"objective": "reg:squarederror", "eval_metric": "rmse", "tree_method":
 class BoostingParams:
     """Squared-error boosting. ``gamma`` is the least gain of a split; the ``reg_`` terms shrink leaves.
 
-    ``max_leaves`` bounds a tree's size however many rows there are; it only binds beyond depth 12.
-    ``rounds_per_pass`` above 1 trades exactness for fewer passes over the rows: that many trees are
-    fitted to the same residuals, each damped by what the ones before it are expected to remove.
+    Splits are sought among at most ``max_bin`` quantile bins of each input's values.
     """
 
     n_rounds: int = 100
@@ -36,16 +34,15 @@ class BoostingParams:
     min_child_weight: float = 1.0
     early_stopping_rounds: int | None = None
     seed: int = 42
-    max_leaves: int = 4_096
-    rounds_per_pass: int = 1
+    max_bin: int = 63
 
     def __post_init__(self) -> None:
         patience = 1 if self.early_stopping_rounds is None else self.early_stopping_rounds
-        counts = (self.n_rounds, self.rounds_per_pass, self.max_depth, self.max_leaves, patience)
+        counts = (self.n_rounds, self.max_depth, self.max_bin, patience)
         shares = (self.learning_rate, self.subsample, self.colsample_bytree)
         penalties = (self.reg_lambda, self.reg_alpha, self.gamma, self.min_child_weight)
         if not all(isinstance(count, int) and count > 0 for count in counts):
-            raise SettingsError(f"Rounds, depth, leaves and patience must be positive integers: {self}")
+            raise SettingsError(f"Rounds, depth, bins and patience must be positive integers: {self}")
         if not all(0 < share <= 1 for share in shares) or not all(penalty >= 0 for penalty in penalties):
             raise SettingsError(f"Rates and shares must lie in (0, 1], and penalties not be negative: {self}")
 
@@ -110,3 +107,7 @@ class Fitted:
 
     models: dict[str, TreeModel]
     progress: Progress
+
+
+#: Runs fits on the rows that a backend has been opened on.
+Fitter = Callable[[Sequence[Fit]], list[Fitted]]

@@ -6,7 +6,6 @@ reducers search them, and only the splits and the validation errors are collecte
 
 from __future__ import annotations
 
-import gc
 import math
 import pickle
 from collections import defaultdict
@@ -20,7 +19,7 @@ from pyspark import RDD, Broadcast
 
 from gapcast.models import histograms
 from gapcast.models.blocks import Block
-from gapcast.models.histograms import N_BINS, Cohort, Histogram, Splits
+from gapcast.models.histograms import GrowingTree, Histogram, OpenRows, Splits
 from gapcast.models.params import BoostingParams
 from gapcast.models.trees import tree_output
 
@@ -28,7 +27,7 @@ NODES_PER_KEY = 512
 NODE_HISTOGRAMS_PER_REDUCER = 1_000
 MAX_FAN_IN = 256
 PILE_SIZE = 8
-# Takes the place of a round's number in the keys that carry validation errors.
+# Takes the place of a run of nodes in the keys that carry validation errors.
 _VALIDATION = -1
 
 
@@ -48,51 +47,72 @@ class Grower:
     base_score: float
     quantum: float
     trees: list[np.ndarray] = field(default_factory=list)
-    cohorts: dict[int, Cohort] = field(default_factory=dict)
+    growing: GrowingTree | None = None
     val_mse: list[float] = field(default_factory=list)
     n_scored: int = 0
     n_stored: int = 0
 
-    def plant(self) -> None:
-        """Start the trees of the next rounds, if any are left."""
-        first = len(self.trees) + len(self.cohorts) * self.params.rounds_per_pass
-        if rounds := range(first, min(first + self.params.rounds_per_pass, self.params.n_rounds)):
-            self.cohorts[first] = Cohort(rounds, self.columns, self.params)
-
-    def absorb(self, findings: dict[int, list]) -> None:
-        """Take a pass's validation errors, and its splits by cohort."""
+    @classmethod
+    def starting(
+        cls, key: int, fold: str, label: int, columns: np.ndarray, params: BoostingParams, mean: float, span: float
+    ) -> Grower:
+        """A grower without trees for training labels of this ``mean`` and ``span``."""
+        quantum = 2.0 ** (math.frexp(span or mean)[1] - 26)
+        return cls(key, fold, label, columns, params, round(mean / quantum) * quantum, quantum)
+
+    def n_sent_nodes(self) -> int:
+        """The nodes that a pass has to send to the tasks."""
+        return sum(map(len, self.trees[self.n_stored :])) + (len(self.growing.nodes) if self.growing else 0)
+
+    def plant(self) -> GrowingTree | None:
+        """Start the next round's tree, unless one is growing or no round is left."""
+        if self.growing is None and len(self.trees) < self.params.n_rounds:
+            self.growing = GrowingTree(len(self.trees), self.columns, self.params)
+        return self.growing
+
+    def open_rows(self, block: Block, output: np.ndarray) -> OpenRows:
+        residuals = np.rint((block.labels[self.label] - output) / self.quantum) * self.quantum
+        return OpenRows(self.growing, block.bins, block.row_hashes, residuals)
+
+    def deepen(self, splits: Splits) -> None:
+        """Add a level to the growing tree. It is finished at its full depth, or as soon as no leaf gains."""
+        self.growing.deepen(splits)
+        if not self.growing.n_open:
+            self.trees.append(self.growing.finished())
+            self.growing = None
+
+    def squared_error(self, block: Block, output: np.ndarray) -> float:
+        return np.square(block.labels[self.label] - output).sum()
+
+    def scored(self, errors: Sequence[float]) -> None:
+        """Note the validation errors, if there are validation rows, after each tree that had none yet."""
+        self.val_mse.extend(errors)
         self.n_scored = len(self.trees)
-        for errors in findings.get(_VALIDATION, []):
-            self.val_mse.extend(errors)
-        for first_round, cohort in list(self.cohorts.items()):
-            cohort.deepen(Splits(*map(np.concatenate, zip(*findings[first_round]))))
-            if cohort.is_finished:
-                self.trees.extend(self.cohorts.pop(first_round).trees())
 
 
 def run_pass(blocks: RDD, growers: Sequence[Grower]) -> None:
     """Deepen the growers' unfinished trees by a level, and score the trees that were finished before."""
-    shared = _broadcast_by_fold(blocks, growers)
-    cohorts = [(grower.key, cohort) for grower in growers for cohort in grower.cohorts.values()]
-    searches = {key: (cohort.n_features, cohort.params) for key, cohort in cohorts}
+    shared, growing = _broadcast_by_fold(blocks, growers), [grower for grower in growers if grower.growing]
+    searches = {grower.key: (len(grower.growing.columns), grower.params) for grower in growing}
 
     def conclude(entry: tuple[tuple, Histogram]) -> tuple[tuple, object]:
-        _settle_worker()
-        (key, first_round, _), merged = entry
-        if first_round == _VALIDATION:
+        (key, chunk), merged = entry
+        if chunk == _VALIDATION:
             return entry[0], (merged.sums / merged.counts).tolist()
         return entry[0], histograms.best_splits(merged, *searches[key])
 
-    n_nodes = blocks.getNumPartitions() * sum(len(cohort.nodes) for _, cohort in cohorts)
+    n_nodes = blocks.getNumPartitions() * sum(grower.growing.n_open for grower in growing)
     n_reducers = min(1 + n_nodes // NODE_HISTOGRAMS_PER_REDUCER, blocks.context.defaultParallelism)
     job = _merged(_with_growers(blocks, shared).flatMap(lambda pair: _summarise(*pair)), n_reducers).map(conclude)
-    findings = defaultdict(lambda: defaultdict(list))
-    for (key, first_round, _), found in sorted(job.collect(), key=lambda entry: entry[0]):
-        findings[key][first_round].append(found)
+    findings = defaultdict(dict)
+    for (key, chunk), found in sorted(job.collect(), key=lambda entry: entry[0]):
+        findings[key][chunk] = found
     job.cleanShuffleDependencies()
     shared.destroy()
     for grower in growers:
-        grower.absorb(findings[grower.key])
+        grower.scored(findings[grower.key].pop(_VALIDATION, []))
+    for grower in growing:
+        grower.deepen(Splits(*map(np.concatenate, zip(*findings[grower.key].values()))))
 
 
 def with_stored_outputs(blocks: RDD, growers: Sequence[Grower]) -> RDD:
@@ -110,10 +130,7 @@ def with_stored_outputs(blocks: RDD, growers: Sequence[Grower]) -> RDD:
 
 
 def _broadcast_by_fold(blocks: RDD, growers: Sequence[Grower]) -> Broadcast:
-    """The growers without their stored trees, packed per fold so that a task unpacks only its own.
-
-    Their size is bounded by the settings (``max_leaves``, ``max_depth``), not by the number of rows.
-    """
+    """The growers without their stored trees, packed per fold so that a task unpacks only its own."""
     by_fold = defaultdict(list)
     for grower in growers:
         by_fold[grower.fold].append(replace(grower, trees=grower.trees[grower.n_stored :]))
@@ -124,19 +141,12 @@ def _with_growers(blocks: RDD, shared: Broadcast) -> RDD:
     """Each block beside the growers of its fold; folds that are finished drop out."""
 
     def pair_up(partition: Iterator[Block]) -> Iterator[tuple[Block, list[Grower]]]:
-        _settle_worker()
         unpacked = cache(pickle.loads)
         return ((block, unpacked(shared.value[block.fold])) for block in partition if block.fold in shared.value)
 
     return blocks.mapPartitions(pair_up)
 
 
-@cache
-def _settle_worker() -> None:
-    """Workers collect garbage after every task; rescanning the imported libraries outlasts a short one."""
-    gc.freeze()
-
-
 def _outputs(grower: Grower, block: Block, matrix: np.ndarray) -> list[np.ndarray]:
     """A block's predictions as stored, and after each tree since."""
     stored = block.outputs.get(grower.key, np.float64(grower.base_score))
@@ -147,18 +157,16 @@ def _summarise(block: Block, growers: Sequence[Grower]) -> Iterator[tuple[tuple,
     """A validation block's squared errors by round, or a training block's histograms by run of nodes."""
     matrix = histograms.routable(block.bins)
     for grower in growers:
-        label, outputs = block.labels[grower.label], _outputs(grower, block, matrix)
+        outputs = _outputs(grower, block, matrix)
         if block.is_val:
             unscored = outputs[1 + grower.n_scored - grower.n_stored :]
-            errors = np.array([np.square(label - output).sum() for output in unscored])
-            counts = np.full(errors.size, label.size)
-            yield (grower.key, _VALIDATION, 0), Histogram(np.arange(errors.size), errors, counts)
-            continue
-        residuals = np.rint((label - outputs[-1]) / grower.quantum) * grower.quantum
-        for first_round, cohort in grower.cohorts.items():
-            whole = cohort.histogram(block.bins, matrix, block.row_hashes, residuals)
-            for chunk, part in histograms.chunks(whole, NODES_PER_KEY * cohort.n_features * N_BINS):
-                yield (grower.key, first_round, chunk), part
+            errors = np.array([grower.squared_error(block, output) for output in unscored])
+            counts = np.full(errors.size, len(block.row_hashes))
+            yield (grower.key, _VALIDATION), Histogram(np.arange(errors.size), errors, counts)
+        elif grower.growing:
+            width = NODES_PER_KEY * len(grower.growing.columns) * (grower.params.max_bin + 1)
+            for chunk, part in histograms.chunks(grower.open_rows(block, outputs[-1]).histogram(), width):
+                yield (grower.key, chunk), part
 
 
 def _merged(partial: RDD, n_reducers: int) -> RDD:

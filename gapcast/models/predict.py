@@ -5,6 +5,8 @@ method that the JVM compiles; transforms and ensembles are ordinary column expre
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ MAX_NODES_PER_TASK = 15_000_000
 
 #: One model per target.
 ModelSet = Mapping[str, TreeModel]
+Item = TypeVar("Item")
 
 
 def count_nodes(models: Iterable[TreeModel]) -> int:
@@ -34,6 +37,19 @@ def require_sendable(n_nodes: int) -> None:
         raise DataError(f"The models have {n_nodes} tree nodes; at most {MAX_NODES_PER_TASK} can be sent to tasks")
 
 
+def sendable_batches(items: Iterable[Item], n_nodes: Callable[[Item], int]) -> list[list[Item]]:
+    """Consecutive items in batches whose trees have room in a task together."""
+    batches, room = [], -1
+    for item in items:
+        require_sendable(size := n_nodes(item))
+        if size > room:
+            batches.append([])
+            room = MAX_NODES_PER_TASK
+        batches[-1].append(item)
+        room -= size
+    return batches
+
+
 def inputs_of(models: Iterable[TreeModel]) -> list[str]:
     return list(dict.fromkeys(name for model in models for name in model.inputs))
 
@@ -64,10 +80,14 @@ def model_outputs(models: Sequence[TreeModel]) -> Column:
 def predict_by(
     rows: DataFrame, key: str, model_sets: Mapping[object, ModelSet], transform: TargetTransform
 ) -> DataFrame:
-    """Add every ``<target>_pred``, from the models that the row's ``key`` column names.
+    """Add every ``<target>_pred`` and the raw ``<target>_output``, from the models that the row's ``key`` names.
 
-    A target that those models do not cover gets null.
+    A target that those models do not cover gets null. Sets that have no room together go to separate tasks.
     """
+    batches = sendable_batches(model_sets, lambda name: count_nodes(model_sets[name].values()))
+    if len(batches) > 1:
+        parts = ((rows.where(F.col(key).isin(own)), {name: model_sets[name] for name in own}) for own in batches)
+        return reduce(DataFrame.union, (predict_by(own_rows, key, own, transform) for own_rows, own in parts))
     targets, sets = transform.targets, list(model_sets.values())
     all_models = [model for models in sets for model in models.values()]
     names = inputs_of(all_models)
@@ -87,5 +107,6 @@ def predict_by(
     return (
         rows.withColumn("outputs", on_matrix(outputs_of_own_set, [set_number, *names], all_models))
         .withColumns({f"{target}_pred": transform.restore(target, outputs) for target in targets})
+        .withColumns({f"{target}_output": output for target, output in outputs.items()})
         .drop("outputs")
     )

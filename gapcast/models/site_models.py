@@ -10,42 +10,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapcast.models import histograms
-from gapcast.models.histograms import N_BINS, Cohort
+from gapcast.models.blocks import Block
+from gapcast.models.boosting import grow_in_task
 from gapcast.models.params import BoostingParams
-from gapcast.models.trees import TreeModel, to_matrix, tree_output
+from gapcast.models.passes import Grower
+from gapcast.models.trees import TreeModel, to_matrix
 from gapcast.session import ship_package
 
 
-def _quantile_edges(values: np.ndarray) -> np.ndarray:
+def _quantile_edges(values: np.ndarray, max_bin: int) -> np.ndarray:
     present = np.sort(values[~np.isnan(values)])
     distinct = np.unique(present)
-    if distinct.size < N_BINS:
+    if distinct.size <= max_bin:
         return distinct[1:]
-    return np.unique(present[np.arange(1, N_BINS - 1) * present.size // (N_BINS - 1)])
+    return np.unique(present[np.arange(1, max_bin) * present.size // max_bin])
 
 
 def fit_site_models(
     samples: DataFrame, inputs: Sequence[str], targets: Sequence[str], params: BoostingParams
 ) -> DataFrame:
-    """One row per site and target, with the ``model`` fitted to that site's samples alone, as JSON."""
+    """One row per site and target, with the ``model`` fitted to that site's samples alone, as JSON.
+
+    There are no validation rows, so ``early_stopping_rounds`` has no effect.
+    """
     ship_package(samples.sparkSession)
 
     def fit_site(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("day_hash")
         features, hashes = to_matrix(rows.select(inputs).columns), rows["day_hash"].to_numpy().view(np.uint64)
-        edges = [_quantile_edges(values) for values in features]
-        bins = histograms.to_bins(features, edges)
-        matrix, records = histograms.routable(bins), []
-        for label in to_matrix(rows.select(targets).columns):
-            residuals, trees = label - label.mean(), []
-            for round_no in range(params.n_rounds):
-                cohort = Cohort(range(round_no, round_no + 1), np.arange(len(inputs)), params)
-                while not cohort.is_finished:
-                    histogram = cohort.histogram(bins, matrix, hashes, residuals)
-                    cohort.deepen(histograms.best_splits(histogram, cohort.n_features, params))
-                residuals -= tree_output(cohort.nodes, matrix)
-                trees.append(histograms.with_real_thresholds(cohort.nodes, edges))
-            records.append(json.dumps(TreeModel(tuple(inputs), label.mean(), tuple(trees)).to_record()))
+        edges = [_quantile_edges(values, params.max_bin) for values in features]
+        block = Block("", False, histograms.to_bins(features, edges), to_matrix(rows.select(targets).columns), hashes, {})
+        records = []
+        for index, label in enumerate(block.labels):
+            start = Grower.starting(0, block.fold, index, np.arange(len(inputs)), params, label.mean(), np.ptp(label))
+            (grown,) = grow_in_task([start], [block])
+            trees = tuple(histograms.with_real_thresholds(tree, edges) for tree in grown.trees)
+            records.append(json.dumps(TreeModel(tuple(inputs), grown.base_score, trees).to_record()))
         return pa.table({"site": pa.repeat(rows["site"][0], len(targets)), "target_name": targets, "model": records})
 
     values = [F.col(name).cast("double") for name in (*inputs, *targets)]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapcast.errors import DataError
-from gapcast.functions.columns import first_match, lookup, stacked
+from gapcast.functions.columns import any_of, first_match, lookup, stacked
 from gapcast.layout import PanelLayout
 from gapcast.operators.panel import is_sample
 
@@ -31,9 +31,9 @@ class Fold:
     def name(self) -> str:
         return f"fold_{self.val_year}"
 
-    def split(self) -> Column:
+    def split(self, year: Column) -> Column:
         held_out = {"val": self.val_year, "test": self.test_year, FINAL_TEST: self.final_year}
-        return first_match({name: F.year("obs_date") == year for name, year in held_out.items()}, "train")
+        return first_match({name: year == own for name, own in held_out.items()}, "train")
 
 
 @dataclass(frozen=True)
@@ -81,8 +81,13 @@ class YearFolds:
 
 
 def by_fold(samples: DataFrame, folds: Sequence[Fold], splits: Sequence[str] = FOLD_SPLITS) -> DataFrame:
-    """Each sample once per fold that has it in one of ``splits``, with ``fold`` and ``split_name``."""
-    assigned = samples.select(stacked("fold", {fold.name: {"split_name": fold.split()} for fold in folds}), "*")
+    """Each sample once per fold that has it in one of ``splits``, with ``fold`` and ``split_name``.
+
+    Of samples that are stored by ``obs_year``, the years that no fold asks for are not read.
+    """
+    year = F.col("obs_year") if "obs_year" in samples.columns else F.year("obs_date")
+    wanted = samples.where(any_of(fold.split(year).isin(*splits) for fold in folds))
+    assigned = wanted.select(stacked("fold", {fold.name: {"split_name": fold.split(year)} for fold in folds}), "*")
     return assigned.where(F.col("split_name").isin(*splits))
 
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ TOTAL_OUTPUT = "total_ug_per_l"
 
 
 class TargetTransform(ABC):
-    """Subclass this to model the targets on another scale."""
+    """What is learnt in place of the targets. Settings can name a subclass that is in ``JOINT_TRANSFORMS``."""
 
     #: Whether restoring one target takes the outputs of all of them.
     is_joint = False
@@ -64,21 +65,49 @@ class TargetTransform(ABC):
         )
 
 
+class Scale(NamedTuple):
+    """A transform of one target: ``forward(target)`` and ``inverse(output)``.
+
+    If it ``needs_reference``, both take the target's reference feature as a second argument.
+    """
+
+    forward: Callable[..., Column]
+    inverse: Callable[..., Column]
+    needs_reference: bool = False
+
+
+# An entry added here can be named in the settings. Scoring needs the same entry as training had.
+SCALES = {
+    "absolute": Scale(lambda value: value, lambda output: output),
+    "log_delta": Scale(
+        lambda value, reference: F.log1p(value) - F.log1p(reference),
+        lambda output, reference: floor_at_zero(F.expm1(F.log1p(reference) + output)),
+        needs_reference=True,
+    ),
+}
+
+
 class PerTarget(TargetTransform):
-    """Targets with a reference feature become their log change from it; the others stay as they are."""
+    """Each target on the scale that ``scales`` names for it; the others stay as they are."""
+
+    def __init__(
+        self, targets: Sequence[str], scales: Mapping[str, str] | None = None, references: Mapping[str, str] | None = None
+    ) -> None:
+        super().__init__(targets, references)
+        self._names = dict.fromkeys(targets, "absolute") | dict(scales or {})
+        self._scales = {target: SCALES[name] for target, name in self._names.items()}
 
     def output_name(self, target: str) -> str:
-        return f"{target}_log_delta" if target in self.references else target
+        return target if self._names[target] == "absolute" else f"{target}_{self._names[target]}"
 
     def label(self, target: str) -> Column:
-        if target not in self.references:
-            return F.col(target)
-        return F.log1p(target) - F.log1p(self.references[target])
+        return self._scales[target].forward(F.col(target), *self._reference(target))
 
     def restore(self, target: str, outputs: Mapping[str, Column]) -> Column:
-        if target not in self.references:
-            return outputs[target]
-        return floor_at_zero(F.expm1(F.log1p(self.references[target]) + outputs[target]))
+        return self._scales[target].inverse(outputs[target], *self._reference(target))
+
+    def _reference(self, target: str) -> list[Column]:
+        return [F.col(self.references[target])] if target in self.references else []
 
 
 class LogFractions(TargetTransform):
@@ -111,29 +140,43 @@ class LogFractions(TargetTransform):
         return floor_at_zero(total - row_sum([F.lit(0.0), *shares]))
 
 
+# Transforms that tie all targets together, by name. An entry added here can be named in the settings.
+JOINT_TRANSFORMS: dict[str, Callable[[Sequence[str], TargetSettings], TargetTransform]] = {
+    "log_fractions": lambda targets, settings: LogFractions(targets, settings.remainder, settings.offset),
+}
+
+
 @dataclass(frozen=True)
 class TargetSettings:
     """Chooses the transform.
 
-    ``scales`` maps targets to ``absolute`` (the default) or ``log_delta``, which needs an entry in
-    ``references``. Naming a ``remainder`` models all targets jointly as log fractions instead.
+    ``scales`` maps targets to names in ``SCALES``: ``absolute`` (the default), or ``log_delta``, which
+    needs an entry in ``references``. ``joint`` names one of the ``JOINT_TRANSFORMS`` instead; naming a
+    ``remainder`` implies ``log_fractions``.
     """
 
     scales: dict[str, str] = field(default_factory=dict)
     references: dict[str, str] = field(default_factory=dict)
     remainder: str | None = None
     offset: float = 0.01
+    joint: str | None = None
 
     def __post_init__(self) -> None:
         for scale in self.scales.values():
-            require_choice("target scale", scale, ("absolute", "log_delta"))
-        changes = {target for target, scale in self.scales.items() if scale == "log_delta"}
-        if lacking := sorted(target for target in changes if not self.references.get(target)):
-            raise SettingsError(f"A log change needs a reference feature: {lacking}")
-        if needless := sorted(set(self.references) - changes):
+            require_choice("target scale", scale, SCALES)
+        relative = {target for target, scale in self.scales.items() if SCALES[scale].needs_reference}
+        if lacking := sorted(target for target in relative if not self.references.get(target)):
+            raise SettingsError(f"A relative target needs a reference feature: {lacking}")
+        if needless := sorted(set(self.references) - relative):
             raise SettingsError(f"An absolute target takes no reference feature: {needless}")
-        if changes and self.remainder is not None:
-            raise SettingsError(f"Log fractions cover all targets and rule out log changes: {sorted(changes)}")
+        if self._joint_name:
+            require_choice("joint transform", self._joint_name, JOINT_TRANSFORMS)
+            if scaled := sorted(target for target, scale in self.scales.items() if scale != "absolute"):
+                raise SettingsError(f"Joint transforms cover all targets and rule out log changes or other scales: {scaled}")
+
+    @property
+    def _joint_name(self) -> str | None:
+        return self.joint or (None if self.remainder is None else "log_fractions")
 
     @classmethod
     def change_from_last_reading(cls, layout: PanelLayout, targets: Sequence[str] = ()) -> TargetSettings:
@@ -145,6 +188,6 @@ class TargetSettings:
     def transform(self, targets: Sequence[str]) -> TargetTransform:
         for target in self.scales:
             require_choice("target", target, targets)
-        if self.remainder is not None:
-            return LogFractions(targets, self.remainder, self.offset)
-        return PerTarget(targets, self.references)
+        if self._joint_name:
+            return JOINT_TRANSFORMS[self._joint_name](targets, self)
+        return PerTarget(targets, self.scales, self.references)

@@ -5,8 +5,11 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from gapcast.errors import require_columns
+from gapcast.functions.names import clean_name
+from gapcast.functions.numbers import finite, is_garbled, read_number
 from gapcast.functions.times import calendar_parts
 from gapcast.layout import PanelLayout
 from gapcast.operators.features import SEASONAL_FEATURES, RollingSettings, history_names, with_features
@@ -14,6 +17,7 @@ from gapcast.operators.folds import FINAL_TEST_YEAR, YearFolds
 from gapcast.operators.panel import coverage, current_rows, has_valid_targets, is_gap, is_sample, rejected_rows
 from gapcast.sources.feature_dataset import SAMPLES, FeatureDataset
 from gapcast.sources.fold_files import FoldFiles
+from gapcast.sources.panel import panel_types
 from gapcast.sources.sinks import observed, write_report
 from gapcast.sources.versions import DatasetOutput, PanelInput, describe_version
 
@@ -40,10 +44,21 @@ class FeatureSettings:
 
 
 def candidate_features(layout: PanelLayout, rolling: RollingSettings) -> list[str]:
-    """All features that a dataset stores; an experiment chooses its inputs among them."""
+    """The features that every dataset stores; an experiment chooses its inputs among them."""
     return [*layout.other_sensors, *history_names(layout, rolling), *SEASONAL_FEATURES]
 
 
+def extra_features(panel: DataFrame, layout: PanelLayout, keys: Sequence[str] = ()) -> list[str]:
+    """The panel's columns of numbers that have no role. Text is one if it holds numbers and nothing else, as in CSV."""
+    roles = {*panel_types(layout), *calendar_parts("obs_date"), *map(clean_name, keys)}
+    others = [column for column in panel.schema if column.name not in roles]
+    is_numeric = {column.name: isinstance(column.dataType, NumericType) for column in others}
+    if texts := [column.name for column in others if isinstance(column.dataType, StringType)]:
+        checks = ((F.count(read_number(name)) > 0) & ~F.bool_or(is_garbled(name)) for name in texts)
+        is_numeric.update(zip(texts, panel.agg(*checks).first()))
+    return [name for name, holds_numbers in is_numeric.items() if holds_numbers]
+
+
 def training_samples(panel: DataFrame, features: Sequence[str], layout: PanelLayout) -> DataFrame:
     """The labelled gap days of a raw panel with ``features``, to which all other days still contribute."""
     require_columns(panel.columns, layout.targets, "the panel")
@@ -51,12 +66,18 @@ def training_samples(panel: DataFrame, features: Sequence[str], layout: PanelLay
 
 
 def publish_features(spark: SparkSession, settings: FeatureSettings) -> FeatureDataset:
-    """Write and register a feature dataset in year folds, with the rows that it had to set aside."""
+    """Write and register a feature dataset in year folds, with the rows that it had to set aside.
+
+    Any further column of numbers in the panel becomes a candidate feature too.
+    """
     source, output, layout = settings.input.locate(spark), settings.output, settings.layout
     panel = settings.input.read(source, layout)
     require_columns(panel.columns, layout.targets, f"the panel at {source}")
 
-    features = candidate_features(layout, settings.rolling)
+    extras = extra_features(panel, layout, [settings.input.date_column, settings.input.site_column])
+    panel = panel.withColumns({name: finite(F.col(name).try_cast("double")) for name in extras})
+    readings = () if settings.gaps_only else layout.gap_sensors
+    features = list(dict.fromkeys([*readings, *candidate_features(layout, settings.rolling), *extras]))
     is_kept = settings.is_wanted() & has_valid_targets(layout)
     days, day_figures = observed(
         with_features(current_rows(panel, layout), features, layout),
@@ -72,7 +93,7 @@ def publish_features(spark: SparkSession, settings: FeatureSettings) -> FeatureD
         samples.write.parquet((version / SAMPLES).path, partitionBy="obs_year")
         years = YearFolds.over(day_figures.get["sample_years"], settings.final_test_year)
         rejected.write.parquet((version / QUARANTINE).path)
-        dataset = FeatureDataset(version, layout, settings.rolling, years)
+        dataset = FeatureDataset(version, layout, settings.rolling, years, tuple(features))
         dataset.save_metadata()
         if settings.export_folds:
             FoldFiles(version).add(dataset.samples(), features, layout.targets, years)

@@ -25,10 +25,10 @@ from gapcast.sources.versions import PanelInput
 
 @dataclass(frozen=True)
 class ScoringSettings:
-    """``mode`` picks each site's ``latest`` day, all days ``from_date`` on, or all ``gaps``.
+    """``mode`` picks each site's ``latest`` day, all days ``from_date`` on, all ``gaps``, or ``all`` days.
 
     Without an ``output_path`` the predictions are only returned. ``extra_features`` are shown beside
-    them whether or not a model takes them.
+    them whether or not a model takes them. ``keep_outputs`` adds the best fold's outputs on the models' own scale.
     """
 
     bundle: BundleInput
@@ -39,9 +39,10 @@ class ScoringSettings:
     output_path: str | None = None
     keep_model_inputs: bool = True
     extra_features: tuple[str, ...] = ()
+    keep_outputs: bool = False
 
     def __post_init__(self) -> None:
-        require_choice("mode", self.mode, ("latest", "from_date", "gaps"))
+        require_choice("mode", self.mode, ("latest", "from_date", "gaps", "all"))
         require_choice("strategy", self.strategy, STRATEGIES)
         if (self.mode == "from_date") != (self.start is not None):
             raise SettingsError("start_date belongs to mode 'from_date', and that mode needs it")
@@ -68,8 +69,12 @@ def rows_from(panel: DataFrame, start: date, features: Sequence[str], layout: Pa
     return with_features(current_rows(recent, layout), features, layout).where(F.col("obs_date") >= start)
 
 
+def all_rows(panel: DataFrame, features: Sequence[str], layout: PanelLayout) -> DataFrame:
+    return with_features(current_rows(panel, layout), features, layout)
+
+
 def gap_rows(panel: DataFrame, features: Sequence[str], layout: PanelLayout) -> DataFrame:
-    return with_features(current_rows(panel, layout), features, layout).where(is_gap(layout))
+    return all_rows(panel, features, layout).where(is_gap(layout))
 
 
 def metadata_columns(rows: DataFrame, layout: PanelLayout) -> list[str]:
@@ -102,10 +107,12 @@ def score_panel(spark: SparkSession, settings: ScoringSettings) -> DataFrame:
     if settings.start:
         rows = rows_from(panel, settings.start, features, layout)
     else:
-        rows = (latest_rows if settings.mode == "latest" else gap_rows)(panel, features, layout)
+        rows = {"latest": latest_rows, "gaps": gap_rows, "all": all_rows}[settings.mode](panel, features, layout)
 
     rows = rows.withColumns(calendar_parts("obs_date"))
     kept = features if settings.keep_model_inputs else settings.extra_features
+    if settings.keep_outputs:
+        rows, kept = bundle.with_best_outputs(rows), [*kept, *(f"{target}_output" for target in layout.targets)]
     shown = dict.fromkeys([*metadata_columns(rows, layout), *kept])
     fold = bundle.selection.best_overall if settings.strategy == "best_overall" else None
     scored = bundle.score(rows, settings.strategy).select(

@@ -5,23 +5,30 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gapcast.functions.columns import named
+from gapcast.functions.numbers import floor_at_zero
 from gapcast.layout import ROW_COLUMNS
+from gapcast.models.explain import top_contributions
 from gapcast.models.learner import Learner, ModelSettings
 from gapcast.models.params import BoostingParams
 from gapcast.models.tuning import STANDARD_SEARCH_SPACE, TuningSettings
-from gapcast.operators.evaluation import predicted_names
+from gapcast.operators.evaluation import predicted_names, to_pairs, truth_columns
 from gapcast.operators.features import SEASONAL_FEATURES, FeatureSelection, last_observed_names
-from gapcast.operators.folds import Fold
-from gapcast.operators.targets import TargetSettings
+from gapcast.operators.folds import Fold, by_fold
+from gapcast.operators.targets import SCALES, Scale, TargetSettings
 from gapcast.plans import experiments
 from gapcast.plans.features import publish_features
 from gapcast.plans.nowcast import NowcastSettings, nowcast_from_raw
-from gapcast.plans.training import TrainingRun, TrainingSettings, train
+from gapcast.plans.packaging import PackagingSettings, package_run_folders
+from gapcast.plans.scoring import ScoringSettings, score_panel
+from gapcast.plans.training import EvaluatedSplit, TrainingRun, TrainingSettings, train
 from gapcast.queries.datasets import standard_features
 from gapcast.queries.defaults import LAYOUT, MODEL_INPUTS, ROLLING
 from gapcast.session import work_folder
+from gapcast.sources.bundles import BundleInput
+from gapcast.sources.files import Location
 from gapcast.sources.tables import load_table, table_path
-from gapcast.sources.versions import DatasetInput
+from gapcast.sources.versions import DatasetInput, PanelInput
 
 SMALL_TREES = {"n_rounds": 20, "max_depth": 2, "learning_rate": 0.1, "early_stopping_rounds": 5}
 FULL_TREES = {
@@ -37,6 +44,7 @@ QUICK_SEARCH = TuningSettings(
     n_trials=2, search_space={name: STANDARD_SEARCH_SPACE[name] for name in ("n_rounds", "learning_rate", "max_depth")}
 )
 RECENT_FOLD = Fold(val_year=2022, test_year=2024)
+SQUARE_ROOT = Scale(forward=F.sqrt, inverse=lambda output: floor_at_zero(output) ** 2)
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +64,83 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(spark, _run_settings(spark, data_dir))
 
 
+def _finished_run(spark: SparkSession, settings: TrainingSettings) -> TrainingRun:
+    run = TrainingRun(spark, settings)
+    run.fit(run.pending_folds())
+    run.finish()
+    return run
+
+
+def train_with_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole run in which each fold is refitted with the better of two trials; its metrics and those settings."""
+    model, tuning = ModelSettings(params=FULL_TREES), TuningSettings(n_trials=2)
+    run = _finished_run(spark, replace(_run_settings(spark, data_dir), model=model, tuning=tuning))
+    shares = {"row_share": "subsample", "feature_share": "colsample_bytree"}
+    penalties = {"l2_penalty": "reg_lambda", "l1_penalty": "reg_alpha"}
+    chosen = run.trials().where("is_best").withColumnRenamed("fold", "model_name")
+    chosen = chosen.select("model_name", *QUICK_SEARCH.search_space, *named(shares | penalties), "objective")
+    return run.finish().drop("is_best").join(chosen, "model_name", "left")
+
+
+def train_with_hooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fold's prediction of every sample, with the input that drove it most, as two hooks wrote them."""
+    settings, key = _run_settings(spark, data_dir), ["model_name", "split_name", "row_id"]
+
+    def export(split: EvaluatedSplit) -> None:
+        pairs = to_pairs(split.rows, list(split.output_names)).withColumnRenamed("predicted", "prediction")
+        pairs.select(*key, "target_name", "actual", "prediction").write.parquet(f"{split.folder}/pairs/{split.split_name}")
+
+    def explain(split: EvaluatedSplit) -> None:
+        top_contributions(split.rows, split.models, key).write.parquet(f"{split.folder}/causes/{split.split_name}")
+
+    train(spark, settings, exporter=export, explainer=explain)
+    pairs, causes = (spark.read.parquet(f"{settings.output_path}/fold_*/{name}/*") for name in ("pairs", "causes"))
+    return pairs.join(causes, [*key, "target_name"]).withColumnRenamed("model_name", "fold")
+
+
+def _packaged(run: TrainingRun) -> Location:
+    bundles = work_folder(run.spark, "bundles")
+    package_run_folders(run.spark, PackagingSettings(run.folder.parent.path, bundles.path, run.folder.name))
+    return bundles / run.folder.name
+
+
+def _score_all_days(bundle: Location, data_dir: str, **options: object) -> DataFrame:
+    panel = PanelInput(table_path(data_dir, "site_days"))
+    settings = ScoringSettings(BundleInput(bundle.path), panel, "all", keep_model_inputs=False, **options)
+    return score_panel(bundle.spark, settings)
+
+
+def score_packaged_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a copy of a run's bundle predicts from raw rows, beside what the run itself exported for them."""
+    run, copy = _finished_run(spark, _run_settings(spark, data_dir)), work_folder(spark, "delivered-bundle")
+    _packaged(run).copy_to(copy)
+    best_fold, ensemble = run.finish().where("is_best").first().model_name, "ensemble_weighted_per_target"
+    predictions = predicted_names(LAYOUT.targets)
+    exported = [f"{target}_exported" for target in LAYOUT.targets]
+    exports = run.exports().withColumnsRenamed(dict(zip(predictions, exported)))
+
+    def compared(strategy: str, model_name: str) -> DataFrame:
+        own = exports.where(F.col("model_name") == model_name)
+        joined = _score_all_days(copy, data_dir, strategy=strategy).join(own, "row_id", "left")
+        return joined.select(F.lit(strategy).alias("strategy"), *ROW_COLUMNS, *predictions, *exported)
+
+    return compared("best_overall", best_fold).union(compared(ensemble, ensemble))
+
+
+def train_custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of a bundle that models square roots, a scale added the way any caller can add one."""
+    SCALES["square_root"] = SQUARE_ROOT
+    model = replace(SMALL_PER_TARGET, targets=TargetSettings(dict.fromkeys(LAYOUT.targets, "square_root")))
+    run = _finished_run(spark, replace(_run_settings(spark, data_dir), model=model, folds=(RECENT_FOLD,)))
+    held_out = by_fold(run.samples, run.folds, ("val", "test")).select("row_id", "split_name", *truth_columns(LAYOUT.targets))
+    results = [f"{target}_{kind}" for kind in ("output", "pred") for target in LAYOUT.targets]
+    scored = _score_all_days(_packaged(run), data_dir, keep_outputs=True)
+    return held_out.join(scored.select("row_id", *results), "row_id")
+
+
 def resume_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit two folds, fit the rest in a second attempt, and validate all folds' reloaded models."""
-    settings = replace(_run_settings(spark, data_dir), folds_at_once=1)
+    settings = _run_settings(spark, data_dir)
     first = TrainingRun(spark, settings)
     first.fit(first.pending_folds()[:2])
     second = TrainingRun(spark, settings)
@@ -82,26 +164,47 @@ def _fit_recent_fold(spark: SparkSession, data_dir: str, model: ModelSettings) -
     return experiments.fit_one_fold(_panel(spark, data_dir), RECENT_FOLD, learner, LAYOUT, work_folder(spark, "fold"))
 
 
+def _truth_and_predictions(spark: SparkSession, data_dir: str, model: ModelSettings) -> DataFrame:
+    shown = ["row_id", "split_name", *truth_columns(LAYOUT.targets), *predicted_names(LAYOUT.targets)]
+    return _fit_recent_fold(spark, data_dir, model).select(*shown)
+
+
 def train_multi_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of one fold's full-size models, which share their settings and stop together."""
-    return _fit_recent_fold(spark, data_dir, ModelSettings(params=FULL_TREES))
+    return _truth_and_predictions(spark, data_dir, ModelSettings(params=FULL_TREES))
 
 
 def train_log_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of models of each target's log change from the last satellite reading."""
     model = replace(SMALL_PER_TARGET, targets=TargetSettings.change_from_last_reading(LAYOUT))
-    return _fit_recent_fold(spark, data_dir, model)
+    return _truth_and_predictions(spark, data_dir, model)
 
 
 def train_log_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of models of total algae and of two log shares."""
     model = ModelSettings(params=SMALL_TREES, targets=TargetSettings(remainder="others_ug_per_l"))
-    return _fit_recent_fold(spark, data_dir, model)
+    return _truth_and_predictions(spark, data_dir, model)
+
+
+def train_mixed_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions with cyanobacteria as a log change and the others absolute, each with its own settings."""
+    diatoms, changing, others = LAYOUT.targets
+    targets = TargetSettings.change_from_last_reading(LAYOUT, [changing])
+    on_all_rows = FULL_TREES | {"subsample": 1.0, "colsample_bytree": 1.0}
+    params = {diatoms: on_all_rows, changing: on_all_rows, others: SMALL_TREES}
+    return _fit_recent_fold(spark, data_dir, ModelSettings("per_target", {}, params, targets)).select(
+        "row_id",
+        "split_name",
+        F.col(targets.references[changing]).alias("reference_value"),
+        *truth_columns(LAYOUT.targets),
+        F.col(f"{changing}_output").alias("log_delta"),
+        *predicted_names(LAYOUT.targets),
+    )
 
 
 def train_site_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's held-out year, predicted by models that were fitted to that site alone."""
-    params, output = BoostingParams.of(SMALL_TREES), work_folder(spark, "site-models")
+    params, output = BoostingParams.of(SMALL_TREES, {"early_stopping_rounds": None}), work_folder(spark, "site-models")
     return experiments.train_each_site(_panel(spark, data_dir), MODEL_INPUTS, params, LAYOUT, output)
 
 
@@ -149,8 +252,8 @@ def tune_per_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty trials per fold over the whole search space; later ones are proposed from earlier scores."""
-    tuning = TuningSettings(n_trials=20, n_random=8, wave_size=6, step_per_pass=0.5)
-    trials = _trials(spark, data_dir, ModelSettings(params={"early_stopping_rounds": 5}), tuning)
+    tuning = TuningSettings(n_trials=20, n_random=8, wave_size=6)
+    trials = _trials(spark, data_dir, ModelSettings(params={"early_stopping_rounds": 50}), tuning)
     return trials.select(
         "fold",
         "trial",

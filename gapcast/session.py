@@ -4,7 +4,8 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
 from pathlib import Path
@@ -62,6 +63,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def concurrently(spark: SparkSession, job: Callable, items: Iterable, at_once: int) -> list:
+    """``job`` of every item, with the Spark jobs of up to ``at_once`` of them sharing the cluster."""
+    ship_package(spark)
+    shared_folder(spark)
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(job, items))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not the executors have it installed."""
     context = spark.sparkContext

@@ -14,7 +14,7 @@ from gapcast.errors import DataError, require_columns
 from gapcast.functions.names import clean_name
 from gapcast.layout import PanelLayout
 from gapcast.models.bundle import ModelBundle, Selection, check_complete
-from gapcast.models.learner import ModelSettings
+from gapcast.models.learner import FoldResult, ModelSettings
 from gapcast.models.predict import ModelSet, require_sendable
 from gapcast.models.trees import TreeModel
 from gapcast.operators.catalog import SELECTION_FILE
@@ -36,14 +36,15 @@ class SavedModels:
     layout: PanelLayout
 
 
-def save_models(folder: Location, models: ModelSet, settings: ModelSettings, layout: PanelLayout) -> dict[str, str]:
+def save_models(folder: Location, fold: FoldResult, settings: ModelSettings, layout: PanelLayout) -> dict[str, str]:
     """Write one file for all targets, or one per target in that mode; returns the files by model name."""
-    transform = settings.targets.transform(layout.targets)
+    models, transform = fold.models, settings.targets.transform(layout.targets)
     groups = {"all_targets": layout.targets} if settings.mode == "multi_target" else {t: (t,) for t in models}
     files = {name: f"model_{clean_name(name)}.json" for name in groups}
     for name, targets in groups.items():
         records = [
-            {"target_name": target, "model_output": transform.output_name(target), **models[target].to_record()}
+            {"target_name": target, "model_output": transform.output_name(target), "params": fold.fits[target]["params"]}
+            | models[target].to_record()
             for target in targets
         ]
         content = {"layout": asdict(layout), "transform": asdict(settings.targets), "models": records}
@@ -51,10 +52,11 @@ def save_models(folder: Location, models: ModelSet, settings: ModelSettings, lay
     return files
 
 
-def load_models(files: Iterable[Location]) -> SavedModels:
+def load_models(files: Iterable[Location], transform_record: Mapping | None = None) -> SavedModels:
+    """One fold's models, with the transform that they were saved with unless another record of it is given."""
     contents = [file.read_record() for file in files]
     layout = from_mapping(PanelLayout, contents[0]["layout"])
-    transform = from_mapping(TargetSettings, contents[0]["transform"]).transform(layout.targets)
+    transform = from_mapping(TargetSettings, transform_record or contents[0]["transform"]).transform(layout.targets)
     records = [record for content in contents for record in content["models"]]
     _check_outputs(records, transform)
     return SavedModels({r["target_name"]: TreeModel.from_record(r) for r in records}, transform, layout)
@@ -68,10 +70,10 @@ def _check_outputs(records: Sequence[Mapping], transform: TargetTransform) -> No
 
 def read_bundle_folder(folder: Location) -> ModelBundle:
     """A bundle as the packaging job writes it."""
-    files = defaultdict(set)
-    for entry in (folder / MANIFEST_FILE).read_record().get("models", []):
-        files[entry["fold"]].add(entry["file"])
-    saved = {fold: load_models(folder / name for name in sorted(names)) for fold, names in sorted(files.items())}
+    manifest, files = (folder / MANIFEST_FILE).read_record(), defaultdict(list)
+    for fold, name in sorted({(entry["fold"], entry["file"]) for entry in manifest.get("models", [])}):
+        files[fold].append(folder / name)
+    saved = {fold: load_models(own, manifest.get("target_transform")) for fold, own in files.items()}
     models = {fold: own.models for fold, own in saved.items()}
     check_complete(models, ())
     selection = from_mapping(Selection, (folder / SELECTION_FILE).read_record()["selection"])

@@ -45,6 +45,10 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.qualified.rpartition("/")[0])
+
     @cached_property
     def qualified(self) -> str:
         """The absolute path with its scheme; unlike in :attr:`uri`, nothing is escaped."""
@@ -72,7 +76,10 @@ class Location:
         return sorted(name for name in found if hidden or not name.startswith(("_", ".")))
 
     def folder_names(self) -> list[str]:
-        return [name for name in self.names() if (self / name).is_folder()]
+        """The entries that are folders, from a single listing."""
+        listing = self._file_system.listStatus(self._hadoop_path) if self.is_folder() else []
+        found = (status.getPath().getName() for status in listing if status.isDirectory())
+        return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def holds(self, pattern: str) -> bool:
         """Whether an entry matches the glob ``pattern``; the listing stays in the JVM."""
@@ -128,6 +135,12 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def copy_to(self, target: Location) -> None:
+        """Copy this file or small folder, whole or not at all."""
+        copy, configuration = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy, self.spark._jsc.hadoopConfiguration()
+        with target.drafted() as draft:
+            copy(self._file_system, self._hadoop_path, draft._file_system, draft._hadoop_path, False, configuration)
+
     def discard(self) -> None:
         """Remove a draft. Callers use this only on what they created themselves a moment ago."""
         self._file_system.delete(self._hadoop_path, True)

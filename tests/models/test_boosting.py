@@ -3,8 +3,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapcast.errors import DataError, SettingsError
-from gapcast.models import boosting
-from gapcast.models.boosting import fit_boosted_trees
+from gapcast.models import boosting, predict
+from gapcast.models.boosting import boosted_trees, fit_boosted_trees
 from gapcast.models.learner import Learner, ModelSettings
 from gapcast.models.params import BoostingParams, Fit, Progress
 from gapcast.models.passes import run_pass
@@ -52,9 +52,11 @@ def brute_force_step(matrix: np.ndarray, residuals: np.ndarray, depth: int, para
     return output
 
 
-def test_without_overlap_the_trees_are_those_of_textbook_boosting(rows, data):
+@pytest.mark.parametrize("cells_per_copy", [0, boosting.MAX_CELLS_PER_COPY])
+def test_under_both_plans_the_trees_are_those_of_textbook_boosting(rows, data, monkeypatch, cells_per_copy):
+    monkeypatch.setattr(boosting, "MAX_CELLS_PER_COPY", cells_per_copy)
     params = BoostingParams(5, 3, 0.5, reg_lambda=2.0, reg_alpha=0.5, gamma=3.0, min_child_weight=4)
-    (fitted,) = fit_boosted_trees(rows, [Fit("f", INPUTS, ("y",), params)], overlap=False)
+    (fitted,) = fit_boosted_trees(rows, [Fit("f", INPUTS, ("y",), params)])
     matrix, label = data[0][:, :N_TRAIN], data[1][:N_TRAIN]
     expected = np.full(N_TRAIN, label.mean())
     for _ in range(params.n_rounds):
@@ -63,12 +65,11 @@ def test_without_overlap_the_trees_are_those_of_textbook_boosting(rows, data):
 
 
 def test_fits_stop_early_and_predict_with_their_best_round(rows, data):
-    quick = BoostingParams(200, 4, 0.6, early_stopping_rounds=3, max_leaves=7)
-    strided = BoostingParams(30, 3, 0.1, subsample=0.8, rounds_per_pass=3)
-    fits = [Fit("f", INPUTS, ("y",), quick), Fit("f", ("x1", "x0"), ("y",), strided)]
+    quick = BoostingParams(200, 4, 0.6, early_stopping_rounds=3)
+    sampled = BoostingParams(30, 3, 0.1, subsample=0.8)
+    fits = [Fit("f", INPUTS, ("y",), quick), Fit("f", ("x1", "x0"), ("y",), sampled)]
     stopped, full = fit_boosted_trees(rows, fits)
     assert stopped.progress.stopped_early and len(stopped.progress.val_curve) == stopped.progress.best_round + 3
-    assert max(map(len, stopped.models["y"].trees)) == 2 * 7 - 1
     assert len(full.models["y"].trees) == len(full.progress.val_curve) == 30
 
     matrix, label = data[0][:, N_TRAIN:], data[1][N_TRAIN:]
@@ -78,22 +79,42 @@ def test_fits_stop_early_and_predict_with_their_best_round(rows, data):
         assert 0.5 * label.std() > error == pytest.approx(fitted.progress.best_score)
 
 
+def test_a_deep_tree_grows_as_many_leaves_as_gain(spark):
+    rows = spark.range(8192).selectExpr("'f' AS fold", "'train' AS split_name", "id AS row_id", "double(id) AS x0")
+    fit = Fit("f", ("x0",), ("y",), BoostingParams(1, 20, 1.0, reg_lambda=0.0, max_bin=8192))
+    coarse = Fit("f", ("x0",), ("y",), BoostingParams(1, 20, 1.0, reg_lambda=0.0, max_bin=4))
+    fitted = fit_boosted_trees(rows.withColumn("y", F.col("x0")), [fit, coarse])
+    assert [(len(done.models["y"].trees[0]) + 1) // 2 for done in fitted] == [8192, 4]
+
+
+def test_rows_are_binned_once_for_any_number_of_waves(rows, monkeypatch):
+    built, blocks = [], boosting.TrainingBlocks
+    monkeypatch.setattr(boosting, "TrainingBlocks", lambda *arguments: built.append(arguments) or blocks(*arguments))
+    with boosted_trees(rows) as run:
+        for depth in (1, 2):
+            run([Fit("f", INPUTS, ("y",), BoostingParams(2, depth))])
+    assert len(built) == 1
+
+
 def test_mllib_models_predict_after_export_what_mllib_validated(rows, data):
     params = {"n_rounds": 6, "max_depth": 3, "early_stopping_rounds": 2, "reg_lambda": 5}
     learner = Learner(("y",), INPUTS, ModelSettings(params=params, backend="mllib"))
-    result = learner.fit_folds(rows.withColumn("y_label", F.col("y")), ["f"])["f"]
+    with learner.fitting(rows.withColumn("y_label", F.col("y"))) as fitter:
+        result = learner.fit_folds(fitter, ["f"])["f"]
     matrix, label = data[0][:, N_TRAIN:], data[1][N_TRAIN:]
     error = np.sqrt(np.mean((result.models["y"].predict(matrix) - label) ** 2))
     assert 0.5 * label.std() > error == pytest.approx(result.fits["y"]["best_score"])
     assert learner.unhonoured == {"reg_lambda": 5}
 
 
-def test_models_survive_any_partitioning_and_the_loss_of_cached_blocks(spark, rows, monkeypatch):
+def test_models_survive_any_plan_partitioning_batching_and_the_loss_of_cached_blocks(spark, rows, monkeypatch):
     fits = [Fit("f", INPUTS, ("y",), BoostingParams(4, 3, 0.3, subsample=0.7, colsample_bytree=0.7))]
-    (expected,) = fit_boosted_trees(rows, fits)
+    fits += [Fit("f", INPUTS, ("y", "row_id"), BoostingParams(9, 2, 1.0, gamma=30.0, early_stopping_rounds=1))]
+    expected = fit_boosted_trees(rows, fits)
 
     limits = {
-        "blocks.MAX_ROWS_PER_TASK": 150,
+        "boosting.MAX_CELLS_PER_COPY": 0,
+        "blocks.MAX_CELLS_PER_TASK": 750,
         "blocks.ROWS_PER_BLOCK": 40,
         "passes.NODES_PER_KEY": 2,
         "passes.MAX_FAN_IN": 2,
@@ -105,8 +126,16 @@ def test_models_survive_any_partitioning_and_the_loss_of_cached_blocks(spark, ro
         monkeypatch.setattr(f"gapcast.models.{name}", value)
     monkeypatch.setattr(boosting, "run_pass", lambda blocks, growers: run_pass(blocks.unpersist(True), growers))
     unread = rows.withColumns({"split_name": F.lit("test"), "y": F.lit(1e9)})
-    (fitted,) = fit_boosted_trees(rows.union(unread).repartition(5), fits)
-    assert fitted.models["y"].to_record() == expected.models["y"].to_record()
+    monkeypatch.setattr(boosting, "sendable_batches", lambda growers, _: filter(None, [growers[:2], growers[2:]]))
+    for fitted, first in zip(fit_boosted_trees(rows.union(unread).repartition(5), fits), expected):
+        assert fitted.models["y"].to_record() == first.models["y"].to_record()
+
+
+def test_batches_keep_within_the_room_of_a_task(monkeypatch):
+    monkeypatch.setattr(predict, "MAX_NODES_PER_TASK", 10)
+    assert predict.sendable_batches([0, 4, 6, 1, 10], int) == [[0, 4, 6], [1], [10]]
+    with pytest.raises(DataError, match="11 tree nodes"):
+        predict.sendable_batches([11], int)
 
 
 def test_tiny_and_constant_folds_can_be_fitted(spark):
