@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from gapcast import __version__
 from gapcast.errors import DataError, SettingsError
-from gapcast.plans import degrade, features, ingest, nowcast, packaging, scoring, training
+from gapcast.plans import assemble, degrade, features, ingest, nowcast, packaging, scoring, training
 from gapcast.session import build_session
 from gapcast.settings import from_mapping
 from gapcast.sources.files import Location
@@ -19,6 +19,7 @@ JOBS: dict[str, tuple[type, Callable]] = {
     "ingest-pixels": (ingest.PixelSettings, ingest.ingest_pixels),
     "ingest-areas": (ingest.AreaSettings, ingest.ingest_areas),
     "harmonise": (ingest.HarmoniseSettings, ingest.harmonise),
+    "assemble": (assemble.AssembleSettings, assemble.assemble_panel),
     "degrade": (degrade.DegradeSettings, degrade.publish_degraded),
     "features": (features.FeatureSettings, features.publish_features),
     "train": (training.TrainingSettings, training.train),

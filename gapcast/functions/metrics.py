@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gapcast.errors import SettingsError, require_choice
+from gapcast.functions.columns import named
 
 
 def mse(actual: Column, predicted: Column) -> Column:
@@ -68,3 +69,41 @@ def check_metrics(names: Sequence[str]) -> None:
         raise SettingsError("Name at least one metric")
     for name in names:
         require_choice("metric", name, [*ONE_PASS_METRICS, MEDIAN_ERROR])
+
+
+# The metrics that follow from the fields of ``error_moments``, as SQL.
+_EXPLAINED = "if(least_actual = most_actual, double({perfect}), 1 - try_divide({unexplained}, var_actual))"
+METRICS_OF_MOMENTS = {
+    "mse": "mse",
+    "rmse": "sqrt(mse)",
+    "mae": "mae",
+    "max_error": "greatest(abs(least_error), abs(most_error))",
+    "r2": f"if(n_rows > 1, {_EXPLAINED.format(perfect='mse = 0', unexplained='mse')}, NULL)",
+    "explained_variance": _EXPLAINED.format(perfect="least_error = most_error", unexplained="var_error"),
+    "bias": "mean_error",
+}
+
+
+def error_moments(actual: Column, predicted: Column) -> Column:
+    """A summary of pairs, as one struct, that can be merged with that of further pairs."""
+    moments = {"n_rows": F.count("*"), "mse": mse(actual, predicted), "mae": mae(actual, predicted)}
+    for name, value in {"actual": actual, "error": predicted - actual}.items():
+        aggregates = {"mean": F.avg, "var": F.var_pop, "least": F.min, "most": F.max}
+        moments |= {f"{kind}_{name}": aggregate(value) for kind, aggregate in aggregates.items()}
+    return F.struct(*named(moments))
+
+
+def merged_moments(first: Column, second: Column) -> Column:
+    n_rows = first["n_rows"] + second["n_rows"]
+    share = second["n_rows"] / n_rows
+
+    def pooled(name: str) -> Column:
+        return first[name] * (first["n_rows"] / n_rows) + second[name] * share
+
+    moments = {"n_rows": n_rows, "mse": pooled("mse"), "mae": pooled("mae")}
+    for name in ("actual", "error"):
+        mean, var, least, most = (f"{kind}_{name}" for kind in ("mean", "var", "least", "most"))
+        moments[mean] = pooled(mean)
+        moments[var] = pooled(var) + share * (1 - share) * (second[mean] - first[mean]) ** 2
+        moments[least], moments[most] = F.least(first[least], second[least]), F.greatest(first[most], second[most])
+    return F.struct(*named(moments))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from gapcast.functions.columns import quoted
 from gapcast.functions.names import clean_name
 from gapcast.functions.times import seasonal_wave
 from gapcast.layout import PanelLayout
+from gapcast.operators.wide_windows import LEAST_READINGS, with_rolling_statistics
 from gapcast.session import shuffle_partitions
 
 SEASONAL_FEATURES = ("doy_sin", "doy_cos")
@@ -37,7 +38,9 @@ ROLLING_STATISTICS = {
     "slope": "regr_slope({sensor}, datediff(obs_date, DATE '2023-01-01')) OVER {frame}",
 }
 _SITE_HISTORY = "PARTITION BY site ORDER BY obs_date"
+# Beyond so many days in all frames together, windows need tasks of their own, and then pay for going through Arrow.
 _COSTLY_FRAME_DAYS = 100
+_VECTORISED_FRAME_DAYS = 2_000
 
 
 @dataclass(frozen=True)
@@ -137,6 +140,20 @@ def lookback_days(names: Iterable[str], layout: PanelLayout) -> int | None:
     return None if None in spans else max(spans, default=1) - 1
 
 
+def implied_readings(names: Sequence[str], layout: PanelLayout) -> dict[str, tuple[Column, Column]]:
+    """For each sensor that is looked back on without limit: the day and value of its last reading before a blank row.
+
+    They are read off that row's own features. For all later days, such a reading stands in for the whole history.
+    """
+    implied = {}
+    for sensor in layout.sensors:
+        (age,), (last,) = staleness_names([sensor]), last_observed_names([sensor])
+        if age in names or last in names:
+            day = F.date_sub("obs_date", F.col(age) if age in names else 1)
+            implied[sensor] = day, F.col(last) if last in names else F.when(F.isnotnull(age), 0.0)
+    return implied
+
+
 def require_derivable(columns: Sequence[str], names: Iterable[str], layout: PanelLayout) -> None:
     """Fail, naming them, on features that are neither among ``columns`` nor derivable from a sensor."""
     plain = [name for name in names if not _HistoryFeature.parse(name, layout)]
@@ -152,9 +169,13 @@ def with_features(current: DataFrame, names: Sequence[str], layout: PanelLayout)
     present = current.columns
     require_derivable(present, names, layout)
     wanted = {name: _HistoryFeature.parse(name, layout) for name in names if name not in present}
-    if sum(feature.days or 0 for feature in wanted.values() if feature) > _COSTLY_FRAME_DAYS:
+    frame_days = sum(feature.days or 0 for feature in wanted.values() if feature)
+    if frame_days > _COSTLY_FRAME_DAYS:
         # Adaptive execution sizes tasks by bytes, which understate this work. This shuffle replaces the window's.
         current = current.repartition(shuffle_partitions(current.sparkSession), "site")
-    return current.withColumns(
-        {name: feature.column() if feature else seasonal_wave("obs_date")[name] for name, feature in wanted.items()}
+    standard = {name: astuple(f) for name, f in wanted.items() if f and f.kind in LEAST_READINGS}
+    vectorised = standard if frame_days > _VECTORISED_FRAME_DAYS else {}
+    current = current.withColumns(
+        {n: f.column() if f else seasonal_wave("obs_date")[n] for n, f in wanted.items() if n not in vectorised}
     )
+    return with_rolling_statistics(current, vectorised) if vectorised else current

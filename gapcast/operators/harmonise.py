@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapcast.errors import require_columns
@@ -23,7 +23,8 @@ def merge_nets(pixels: DataFrame, rules: DataFrame, measures: Sequence[str] = ME
 
     A net's last row counts, and no other net stands in for an absent one. The remaining columns come
     from the default net's row, or else from the first. Rows without a rule or a time pass as they
-    are. The merge is a plain aggregate, so a crowded overpass shrinks before it is shuffled.
+    are, each as a group of its own. So the pixels are read once, and since the merge is a plain
+    aggregate, a crowded overpass shrinks before it is shuffled.
     """
     rule_columns = ("rule_id", *_RULE_KEY, "param_nets", "default_net")
     require_columns(rules.columns, rule_columns, "the net rules")
@@ -34,30 +35,24 @@ def merge_nets(pixels: DataFrame, rules: DataFrame, measures: Sequence[str] = ME
         *(F.coalesce(F.try_element_at(listed, F.lit(m)), "default_net").alias(f"{m}_net") for m in measures),
     )
 
-    def id_if_net(net_column: str):
+    def id_if_net(net_column: str) -> Column:
         return F.when(F.col("net") == F.col(net_column), F.col("pixel_id"))
 
-    is_alone, has_default = F.count("*") == 1, F.count(id_if_net("default_net")) > 0
-    columns = pixels.columns
+    passes = F.col("default_net").isNull() | F.col("datetime_utc").isNull()
+    ids = {"own_group": F.when(passes, F.col("pixel_id")), "default_id": id_if_net("default_net")}
+    ids |= {f"{m}_id": id_if_net(f"{m}_net") for m in measures}
+    ruled = join_by_group(pixels, trusted, _RULE_KEY, "left").select(*pixels.columns, *named(ids))
+
+    is_alone, has_default = F.count("*") == 1, F.count("default_id") > 0
     labels = {
-        name: F.when(has_default, F.max_by(name, id_if_net("default_net"))).otherwise(F.min_by(name, "pixel_id"))
-        for name in columns
+        name: F.when(has_default, F.max_by(name, "default_id")).otherwise(F.min_by(name, "pixel_id"))
+        for name in pixels.columns
         if name not in (*_OVERPASS, *measures)
     }
-    values = {m: F.when(is_alone, F.max(m)).otherwise(F.max_by(m, id_if_net(f"{m}_net"))) for m in measures}
-
-    has_time = F.col("datetime_utc").isNotNull()
-    merged = (
-        join_by_group(pixels.where(has_time), trusted, _RULE_KEY)
-        .groupBy(*_OVERPASS)
-        .agg(*named(labels | values), F.count("*").alias("n_merged"))
-    )
-    passed = (
-        join_by_group(pixels, trusted, _RULE_KEY, "left")
-        .where(F.col("default_net").isNull() | ~has_time)
-        .select(*columns, F.lit(1).cast("long").alias("n_merged"))
-    )
-    return passed.unionByName(merged)
+    values = {m: F.when(is_alone, F.max(m)).otherwise(F.max_by(m, f"{m}_id")) for m in measures}
+    # The time comes first because it tells nearly all groups apart, which makes sorting them cheap.
+    groups = ruled.groupBy("datetime_utc", "own_group", *_RULE_KEY)
+    return groups.agg(*named(labels | values), F.count("*").alias("n_merged")).select(*pixels.columns, "n_merged")
 
 
 def unite_providers(merged_pixels: DataFrame, wide_areas: DataFrame) -> DataFrame:

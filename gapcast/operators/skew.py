@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapcast.functions.columns import all_of, quoted
+from gapcast.functions.columns import ColumnOrName, all_of, quoted
+from gapcast.session import materialize
 
 _STEPS_PER_BLOCK = 65_536
 
@@ -72,3 +73,28 @@ def with_running_min(rows: DataFrame, keys: Sequence[str], step: str, value: str
     within_block = F.min(value).over(Window.partitionBy(*keys, "block").orderBy(step))
     joined = join_by_group(blocked, carried, [*keys, "block"])
     return joined.withColumn(name, F.least(within_block, "carried")).drop("block", "carried")
+
+
+def with_total_before(
+    rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[ColumnOrName], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of the group, by ``block`` and then by ``order``.
+
+    One window runs within a block and one over the blocks' totals, so no task sees a whole group.
+    """
+
+    def before(window) -> Column:
+        return F.coalesce(F.sum("_value").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    valued = rows.withColumn("_value", value)
+    totals = valued.groupBy(*keys, block).agg(F.sum("_value").alias("_value"))
+    carried = totals.select(*keys, block, before(Window.partitionBy(*keys).orderBy(block)).alias("_carried"))
+    within_block = valued.withColumn(name, before(Window.partitionBy(F.struct(*keys, block)).orderBy(*order)))
+    joined = join_by_group(within_block, carried, [*keys, block])
+    return joined.withColumn(name, F.col(name) + F.col("_carried")).drop("_value", "_carried")
+
+
+def with_global_total_before(rows: DataFrame, order: Sequence[ColumnOrName], value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows that come earlier in ``order``, without bringing them into one task."""
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    return with_total_before(ranged, [], "_range", order, value, name).drop("_range")

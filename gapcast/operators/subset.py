@@ -1,5 +1,6 @@
 """Selections of typed pixels that fail loudly when the data cannot meet the request."""
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapcast.errors import DataError, SettingsError
-from gapcast.functions.columns import all_of, first_match
+from gapcast.functions.columns import all_of, any_of, first_match, named
 from gapcast.functions.times import utc_instant
 from gapcast.operators.skew import join_by_group
 from gapcast.session import materialize
@@ -49,6 +50,19 @@ class PixelRequest:
             conditions.append(F.col("datetime_utc") <= utc_instant(self.end))
         return all_of(conditions)
 
+    def in_named_files(self) -> Column:
+        """The same regions as a condition on ``file_name``, from which they are derived. This one reaches the scan."""
+        name = F.col("file_name")
+        return any_of(name.startswith(f"{region}_") | (name == region) for region in self.regions)
+
+    def named_values(self) -> dict[str, tuple[str, ...]]:
+        lists = {"region": self.regions, "site": self.sites, "sat_system": self.systems}
+        return {name: values for name, values in lists.items() if values}
+
+    def found_values(self) -> dict[str, Column]:
+        """Aggregates over the selected pixels: which of the named values they hold."""
+        return {name: F.collect_set(name) for name in self.named_values()}
+
 
 def validate_request(pixels: DataFrame, request: PixelRequest) -> None:
     """Fail with all of a request's problems. One aggregate finds them; its size is that of the request."""
@@ -75,17 +89,31 @@ def validate_request(pixels: DataFrame, request: PixelRequest) -> None:
         raise DataError("The pixels cannot meet the request; " + "; ".join(problems))
 
 
-def subset_pixels(pixels: DataFrame, request: PixelRequest) -> DataFrame:
-    """The requested pixels, with their identity and those of the requested columns that exist."""
-    validate_request(pixels, request)
-    chosen = pixels.where(request.in_place_and_time())
+def require_met(pixels: DataFrame, request: PixelRequest, found: Mapping[str, Collection[str]]) -> None:
+    """A selection in which every named value was ``found`` needs no further look. Else all pixels are asked why."""
+    if any(set(values).difference(found[name]) for name, values in request.named_values().items()):
+        validate_request(pixels, request)
+
+
+def select_pixels(pixels: DataFrame, request: PixelRequest) -> DataFrame:
+    """The requested pixels, unchecked, with their identity and those of the requested columns that exist."""
+    chosen, present = pixels.where(request.in_place_and_time()), pixels.columns
     if request.systems:
         chosen = chosen.where(F.col("sat_system").isin(*request.systems))
-    present = pixels.columns
+    if request.regions and "file_name" in present:
+        chosen = chosen.where(request.in_named_files())
     wanted = dict.fromkeys((*_IDENTITY, *(request.columns or present)))
     return chosen.select(*(name for name in wanted if name in present))
 
 
+def subset_pixels(pixels: DataFrame, request: PixelRequest) -> DataFrame:
+    """:func:`select_pixels`, failing at once if the pixels cannot meet the request."""
+    chosen = select_pixels(pixels, request)
+    if aggregates := request.found_values():
+        require_met(pixels, request, chosen.agg(*named(aggregates)).first().asDict())
+    return chosen
+
+
 def check_requests(pixels: DataFrame, requests: DataFrame, scope: PixelRequest) -> DataFrame:
     """Judge a table of ``site`` and ``sat_system`` requests that share the regions and times of ``scope``.
 

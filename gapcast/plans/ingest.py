@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from gapcast.errors import DataError
 from gapcast.functions.columns import any_of
 from gapcast.operators.harmonise import merge_nets, unite_providers
-from gapcast.operators.subset import PixelRequest, subset_pixels
+from gapcast.operators.subset import PixelRequest, require_met, select_pixels
 from gapcast.sources.areas import AREA_FILE_ENDING, read_area_files, wide_area_stats
+from gapcast.sources.csv_files import BAD_CELLS
 from gapcast.sources.files import Location
 from gapcast.sources.pixels import KEY_MEASURES, read_pixel_files, typed_pixels
 from gapcast.sources.sinks import observed, write_report, write_table
@@ -49,32 +50,41 @@ class HarmoniseSettings:
     request: PixelRequest = field(default_factory=PixelRequest)
 
 
-def _read_delivery(spark: SparkSession, path: str, read_files: Callable[[Location], DataFrame]) -> DataFrame:
+def read_delivery(spark: SparkSession, path: str, read_files: Callable[[Location], DataFrame]) -> DataFrame:
     location = Location(spark, path)
     is_table = location.name.endswith(".parquet") or location.holds("*.parquet")
     return spark.read.parquet(path) if is_table else read_files(location)
 
 
+def _counting_bad_cells(delivery: DataFrame) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """The delivery, and a function that tells, once it has been read, how many cells of CSV files were unreadable."""
+    if BAD_CELLS not in delivery.columns:
+        return delivery, dict
+    counted, figures = observed(delivery, **{BAD_CELLS: F.coalesce(F.sum(BAD_CELLS), F.lit(0))})
+    return counted, lambda: figures.get
+
+
 def ingest_stations(spark: SparkSession, settings: StationSettings) -> DataFrame:
     """Write all station measurements as one table, and quarantine files whose name says too little."""
     output = Location(spark, settings.output_path)
     output.require_empty()
-    files = _read_delivery(spark, settings.input_path, read_station_files)
+    files = read_delivery(spark, settings.input_path, read_station_files)
     misnamed = parse_file_names(files).where(F.col("reason").isNotNull())
     write_table(misnamed.select("file_name", "reason", "file_text"), output / "quarantine")
     return write_table(station_measurements(files, settings.values), output / "measurements")
 
 
 def ingest_pixels(spark: SparkSession, settings: PixelSettings) -> DataFrame:
-    """Write the typed pixel table, and report how many of its times could not be read."""
+    """Write the typed pixel table, and report how many of its times and cells could not be read."""
     output = Location(spark, settings.output_path)
+    extracts, bad_cells = _counting_bad_cells(read_delivery(spark, settings.input_path, read_pixel_files))
     pixels, figures = observed(
-        typed_pixels(_read_delivery(spark, settings.input_path, read_pixel_files)),
+        typed_pixels(extracts),
         n_rows=F.count("*"),
         n_unreadable_times=F.count_if(F.col("datetime_utc").isNull()),
     )
     stored = write_table(pixels, output)
-    write_report(output, figures.get)
+    write_report(output, figures.get | bad_cells())
     return stored
 
 
@@ -82,7 +92,7 @@ def ingest_areas(spark: SparkSession, settings: AreaSettings) -> DataFrame:
     """Write the wide table of area statistics. A delivery without any usable line leaves nothing."""
     output = Location(spark, settings.output_path)
     output.require_new()
-    stats = _read_delivery(spark, settings.input_path, read_area_files)
+    stats, bad_cells = _counting_bad_cells(read_delivery(spark, settings.input_path, read_area_files))
     wide, figures = observed(wide_area_stats(stats, spark.read.parquet(settings.area_sites_path)), n_rows=F.count("*"))
     with output.drafted() as draft:
         wide.write.parquet(draft.path)
@@ -90,17 +100,21 @@ def ingest_areas(spark: SparkSession, settings: AreaSettings) -> DataFrame:
             if stats.where(F.col("file_name").endswith(AREA_FILE_ENDING)).isEmpty():
                 raise DataError(f"No file in {settings.input_path} ends in {AREA_FILE_ENDING!r}")
             raise DataError(f"No usable area statistics remain of {settings.input_path}")
-        write_report(draft, figures.get)
+        write_report(draft, figures.get | bad_cells())
     return spark.read.schema(wide.schema).parquet(output.path)
 
 
 def harmonise(spark: SparkSession, settings: HarmoniseSettings) -> DataFrame:
-    """Write one satellite table from both providers, and report where their rows went."""
-    output = Location(spark, settings.output_path)
-    pixels = typed_pixels(_read_delivery(spark, settings.pixels_path, read_pixel_files))
-    stats = _read_delivery(spark, settings.areas_path, read_area_files)
+    """Write one satellite table from both providers, and report where their rows went.
+
+    The request is checked in the same pass over the pixels; one that they cannot meet leaves nothing.
+    """
+    output, request = Location(spark, settings.output_path), replace(settings.request, columns=("net", *KEY_MEASURES))
+    output.require_new()
+    pixels = typed_pixels(read_delivery(spark, settings.pixels_path, read_pixel_files), keep=["file_name"])
+    stats = read_delivery(spark, settings.areas_path, read_area_files)
     areas = wide_area_stats(stats, spark.read.parquet(settings.area_sites_path))
-    chosen = subset_pixels(pixels, replace(settings.request, columns=("net", *KEY_MEASURES)))
+    chosen, found = observed(select_pixels(pixels, request), n_rows=F.count("*"), **request.found_values())
     merged = merge_nets(chosen, spark.read.parquet(settings.net_rules_path), KEY_MEASURES)
 
     is_pixel = F.col("provider") == "pixels"
@@ -113,6 +127,11 @@ def harmonise(spark: SparkSession, settings: HarmoniseSettings) -> DataFrame:
         n_rows_before_dropping=F.count("*"),
         n_rows_after_dropping=F.count_if(has_value),
     )
-    stored = write_table(united.where(has_value).drop("n_merged"), output)
-    write_report(output, figures.get)
-    return stored
+    table = united.where(has_value).drop("n_merged")
+    with output.drafted() as draft:
+        table.write.parquet(draft.path)
+        # Spark drops a branch that turns out empty, and its observation with it.
+        is_empty = not figures.get["n_pixels_after_merging"]
+        require_met(pixels, request, dict.fromkeys(request.named_values(), ()) if is_empty else found.get)
+        write_report(draft, figures.get)
+    return spark.read.schema(table.schema).parquet(output.path)

@@ -2,19 +2,18 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapcast.functions.columns import any_of
+from gapcast.functions.columns import any_of, named
 from gapcast.layout import ROW_COLUMNS, SITE_DAY, PanelLayout
-from gapcast.operators.features import lookback_days, with_features
+from gapcast.operators.features import implied_readings, lookback_days, with_features
 from gapcast.operators.panel import current_rows
 from gapcast.operators.skew import join_by_group, latest_per_key
 from gapcast.session import materialize
 from gapcast.sources.files import Journal, Location
-from gapcast.sources.keyed_table import KeyedTable
+from gapcast.sources.keyed_table import KeyedTable, matching
 from gapcast.sources.sinks import observed
 
 log = logging.getLogger(__name__)
@@ -59,56 +58,121 @@ class StoredPanel:
 
 
 class StoredFeatures:
-    """A feature table that is revised, not rebuilt. It keeps the sensors, so it is its own history."""
-
-    def __init__(self, location: Location, features: Sequence[str], layout: PanelLayout) -> None:
+    """A feature table that is revised, not rebuilt. It keeps the sensors, so it is its own history.
+
+    Files are kept apart by periods of ``period_days`` and by ``site_buckets``, and an update opens only
+    those around its changes. Choose both so that a partition has a few hundred megabytes.
+
+    Features that look back without limit need no more: one earlier row of a site implies all that came
+    before it. To find such a row, a small index has each site's last day in every stretch of time.
+    """
+
+    def __init__(
+        self,
+        location: Location,
+        features: Sequence[str],
+        layout: PanelLayout,
+        period_days: int = 183,
+        site_buckets: int = 4,
+    ) -> None:
         self.features, self.layout = list(features), layout
-        self.lookback = lookback_days(features, layout)
-        self.table = KeyedTable(location, DAY_KEY)
+        self.period_days, self.site_buckets = period_days, site_buckets
+        self.lookback = max((lookback_days([name], layout) or 0 for name in features), default=0)
+        self.stretch_days = max(self.lookback, SHORTEST_STRETCH_DAYS)
+        self._implied = implied_readings(self.features, layout)
+        self.table = KeyedTable(location, DAY_KEY, partitions=self._partition_of(F.col("obs_date")))
+        self.index = KeyedTable(location / "last_days", ["site"])
 
     def read(self) -> DataFrame:
         return self.table.read().select(*ROW_COLUMNS, *self.features)
 
     def update(self, batch: DataFrame) -> None:
-        """Recompute the days that a batch can affect, in one commit. Repeating an update changes nothing.
+        """Recompute the days that a batch can affect, in one commit. Repeat an update that was stopped.
 
-        Other sites, and a site's days before its first change, are not rewritten. If the features
-        look back a limited time, neither are days beyond that reach, and far-off days are not read.
+        Other sites, and a site's days before its first change, are not rewritten. If the features look
+        back a limited time, neither are days beyond that reach. Repeating an update changes nothing.
         """
-        changes = current_rows(batch, self.layout).select(*ROW_COLUMNS, *self.layout.sensors)
-        if not self.table.exists():
+        kept = dict.fromkeys([*ROW_COLUMNS, *self.layout.sensors, *(n for n in self.features if n in batch.columns)])
+        changes = current_rows(batch, self.layout).select(*kept)
+        if self.table.exists():
+            changes = materialize(changes)
+            self.table.upsert(self._revised(changes))
+        else:
             self.table.upsert(with_features(changes, self.features, self.layout))
-            return
-        changes, extent = observed(changes, first_day=F.min("obs_date"))
-        changes = materialize(changes)
-        if (first_day := extent.get["first_day"]) is None:
-            return
-        stretches = materialize(self._stretches_near(changes))
-
-        def near_changes(rows: DataFrame) -> DataFrame:
-            if self.lookback is not None:
-                rows = rows.where(F.col("obs_date") >= first_day - timedelta(days=self.lookback))
-            return join_by_group(rows.withColumn("stretch", self._stretch()), stretches, ["site", "stretch"])
-
-        arrived = near_changes(changes)
-        days = latest_per_key(self.table.read(near_changes).select(*arrived.columns).union(arrived), SITE_DAY, "row_id")
-        is_affected = F.col("obs_date") >= F.col("first_change")
-        if self.lookback is not None:
-            is_affected &= F.col("obs_date") <= F.date_add("last_change", self.lookback)
-        revised = with_features(days, self.features, self.layout).where(is_affected)
-        self.table.upsert(revised.drop("stretch", "first_change", "last_change"))
-
-    def _stretch(self) -> Column:
-        """Cuts time into stretches no shorter than the features look back, or into one if they have no limit."""
-        if self.lookback is None:
-            return F.lit(0)
-        return F.floor(F.unix_date("obs_date") / max(self.lookback, SHORTEST_STRETCH_DAYS))
-
-    def _stretches_near(self, changes: DataFrame) -> DataFrame:
+        if self._implied:
+            self._index_days(changes.select(*SITE_DAY))
+
+    def _revised(self, changes: DataFrame) -> DataFrame:
+        reaches = self._open_ended_reaches(changes) if self._implied else self._bounded_reaches(changes)
+        reaches = materialize(reaches)
+        is_opened, stretch = self._partitions_within(reaches), F.lit(0) if self._implied else self._stretch()
+
+        def within_reach(rows: DataFrame) -> DataFrame:
+            near = join_by_group(rows.withColumn("stretch", stretch), reaches, ["site", "stretch"])
+            return near.where(F.col("obs_date") >= F.col("from_day"))
+
+        stored = self._with_implied_readings(self.table.read(lambda rows: within_reach(rows.where(is_opened))))
+        carried = [*changes.columns, "implied", "first_change", "last_affected"]
+        both = stored.select(*carried).union(within_reach(changes).withColumn("implied", F.lit(0)).select(*carried))
+        days = with_features(latest_per_key(both, [*SITE_DAY, "implied"], "row_id"), self.features, self.layout)
+        is_affected = F.col("obs_date").between(F.col("first_change"), F.col("last_affected"))
+        return days.where(is_affected).drop("implied", "first_change", "last_affected")
+
+    def _bounded_reaches(self, changes: DataFrame) -> DataFrame:
         """A change affects its own stretch and the next; the one before is read only as their history."""
         change = F.when(F.col("offset") >= 0, F.col("obs_date"))
-        return (
-            changes.withColumn("offset", F.explode(F.lit([0] if self.lookback is None else [-1, 0, 1])))
-            .groupBy("site", (self._stretch() + F.col("offset")).alias("stretch"))
-            .agg(F.min(change).alias("first_change"), F.max(change).alias("last_change"))
-        )
+        reach = {
+            "from_day": F.date_sub(F.min("obs_date"), self.lookback),
+            "to_day": F.date_add(F.max("obs_date"), self.lookback),
+            "first_change": F.min(change),
+            "last_affected": F.date_add(F.max(change), self.lookback),
+        }
+        spread = changes.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
+        return spread.groupBy("site", (self._stretch() + F.col("offset")).alias("stretch")).agg(*named(reach))
+
+    def _open_ended_reaches(self, changes: DataFrame) -> DataFrame:
+        """A change affects all of a site's later days. Reading starts at a stored day that no window of theirs sees."""
+        sites = changes.groupBy("site").agg(F.min("obs_date").alias("first_change"), F.max("obs_date").alias("last"))
+        unindexed = sites.select("site", F.array("last").alias("last_days"))
+        sites = join_by_group(sites, self.index.read(matching(changes, "site"), like=unindexed), ["site"], "left")
+        start, end = F.date_sub("first_change", self.lookback), F.greatest("last", F.array_max("last_days"))
+        seed_day = F.array_max(F.filter("last_days", lambda day: day < start))
+        from_day = F.coalesce(seed_day, F.date_sub(start, self.stretch_days))
+        reach = {"stretch": F.lit(0), "seed_day": seed_day, "from_day": from_day, "to_day": end, "last_affected": end}
+        return sites.select("site", "first_change", *named(reach))
+
+    def _with_implied_readings(self, stored: DataFrame) -> DataFrame:
+        """The rows, with ``implied`` 0, and before each seed day one more for the last reading of every sensor."""
+        if not self._implied:
+            return stored.withColumn("implied", F.lit(0))
+        n_implied = F.when(F.col("obs_date") == F.col("seed_day"), len(self._implied)).otherwise(0)
+        number, day = F.col("implied"), F.when(F.col("implied") == 0, F.col("obs_date"))
+        values = {sensor: F.when(number == 0, F.col(sensor)) for sensor in self.layout.sensors}
+        for own, (sensor, (read_on, reading)) in enumerate(self._implied.items(), start=1):
+            day, values[sensor] = day.when(number == own, read_on), values[sensor].when(number == own, reading)
+        rows = stored.withColumn("implied", F.explode(F.sequence(F.lit(0), n_implied)))
+        return rows.withColumns(values | {"obs_date": day}).where("implied = 0 OR obs_date < seed_day")
+
+    def _index_days(self, days: DataFrame) -> None:
+        if self.index.exists():
+            days = days.union(self.index.read(matching(days, "site")).select("site", F.explode("last_days")))
+        stretches = days.groupBy("site", self._stretch()).agg(F.max("obs_date").alias("last_day"))
+        self.index.upsert(stretches.groupBy("site").agg(F.collect_list("last_day").alias("last_days")))
+
+    def _stretch(self) -> Column:
+        """Cuts time into stretches that are no shorter than any rolling window looks back."""
+        return F.floor(F.unix_date("obs_date") / self.stretch_days)
+
+    def _partition_of(self, day: Column) -> dict[str, Column]:
+        return {
+            f"period_of_{self.period_days}": F.floor(F.unix_date(day) / self.period_days),
+            f"bucket_of_{self.site_buckets}": F.pmod(F.xxhash64("site"), F.lit(self.site_buckets)),
+        }
+
+    def _partitions_within(self, reaches: DataFrame) -> Column:
+        """A filter for the partitions that the reaches touch. There are at most periods times buckets of them."""
+        (first, bucket), (last, _) = (self._partition_of(F.col(end)).values() for end in ("from_day", "to_day"))
+        touched = reaches.select(F.explode(F.sequence(first, last)).alias("period"), bucket.alias("bucket"))
+        numbers = touched.agg(F.collect_set(F.col("period") * self.site_buckets + F.col("bucket"))).first()[0]
+        period, bucket = map(F.col, self._partition_of(F.col("obs_date")))
+        return (period * self.site_buckets + bucket).isin(numbers)

@@ -8,6 +8,7 @@ from gapcast.operators import satellite
 from gapcast.operators.harmonise import merge_nets
 from gapcast.operators.subset import PixelRequest, check_requests, subset_pixels
 from gapcast.plans import ingest
+from gapcast.plans.assemble import AssembleSettings, assemble_panel
 from gapcast.session import work_folder
 from gapcast.sources.pixels import KEY_MEASURES, MEASURES, typed_pixels
 from gapcast.sources.stations import file_fingerprints, header_names, station_measurements
@@ -46,9 +47,16 @@ def harmonise_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.harmonise(spark, settings)
 
 
+def assemble_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily panel of satellite sensors and measured targets, straight from the three kinds of delivery."""
+    tables = (table_path(data_dir, name) for name in ("insitu_files", "pixel_extracts", "area_stats", "area_sites"))
+    return assemble_panel(spark, AssembleSettings(*tables, work_folder(spark, "panel").path))
+
+
 def subset_pixel_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pixels of the study area and period; fails if a region or system has none."""
-    return subset_pixels(_pixels(spark, data_dir), replace(STUDY_AREA, columns=(*MEASURES, "net")))
+    pixels = typed_pixels(load_table(spark, data_dir, "pixel_extracts"), keep=["file_name"])
+    return subset_pixels(pixels, replace(STUDY_AREA, columns=(*MEASURES, "net")))
 
 
 def check_subset_requests(spark: SparkSession, data_dir: str) -> DataFrame:

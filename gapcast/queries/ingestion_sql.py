@@ -1,5 +1,6 @@
 """The results of the queries on raw deliveries, as DuckDB SQL."""
 
+from gapcast.layout import TARGETS
 from gapcast.operators.harmonise import MEASURE_OF_PARAM
 from gapcast.operators.satellite import PANEL_SENSORS
 from gapcast.queries.shared_sql import clean_name, each, finite, iso_time
@@ -169,3 +170,23 @@ SELECT site, sat_system, count(*) AS n_days, avg(seen - measured) AS bias, avg(a
     sqrt(avg((seen - measured) ** 2)) AS rmse
 FROM satellite JOIN station USING (site, day) GROUP BY ALL
 """
+
+_PANEL_VALUES = ("lstm_lswt_c", *PANEL_SENSORS, *TARGETS)
+_SENSOR_READINGS = ", ".join(
+    f"CASE WHEN sat_system = '{system}' THEN {finite(measure)} END AS {sensor}"
+    for sensor, (system, measure) in PANEL_SENSORS.items()
+)
+
+ASSEMBLED_PANEL_SQL = f"""
+WITH {TYPED_PIXELS}, {_MEASUREMENTS}, readings AS (
+    SELECT site, {iso_time("stat_date")} AS datetime_utc, {finite("median_value")} AS lstm_lswt_c
+    FROM area_stats JOIN area_sites USING (region_id)
+    WHERE param = 'sst' AND flag = 'ok' AND ends_with(file_name, 'stats.csv')
+    UNION ALL BY NAME SELECT site, datetime_utc, {_SENSOR_READINGS} FROM pixels
+    UNION ALL BY NAME SELECT site, datetime_utc, {each("{0}", TARGETS)} FROM measurements
+)
+SELECT site, datetime_utc::DATE AS obs_date, {each("avg({0}) AS {0}", _PANEL_VALUES)}
+FROM readings
+WHERE site IS NOT NULL AND datetime_utc IS NOT NULL AND coalesce({each("{0}", _PANEL_VALUES)}) IS NOT NULL
+GROUP BY ALL
+"""

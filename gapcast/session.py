@@ -4,8 +4,9 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 from pathlib import Path
@@ -38,18 +39,31 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set SQL options for the length of a block."""
+    before = {name: spark.conf.get(name) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
-    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    context, chosen = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+        if not chosen and context.master.partition("[")[0] != "local":
             raise SettingsError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gapcast-"))
-    return Location(spark, configured or context.getCheckpointDir())
+        context.setCheckpointDir(chosen or tempfile.mkdtemp(prefix="gapcast-"))
+    return Location(spark, chosen or context.getCheckpointDir())
 
 
 def work_folder(spark: SparkSession, label: str) -> Location:

@@ -1,21 +1,28 @@
 """CSV in and out, in one dialect that loses neither white space, quotes nor fractions of a second."""
 
-import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gapcast.errors import require_columns
-from gapcast.functions.columns import quoted
+from gapcast.functions.columns import any_of, lookup, named, quoted
+from gapcast.functions.csv_text import split_fields
 from gapcast.functions.names import clean_name
+from gapcast.functions.numbers import is_garbled, read_number, row_sum
+from gapcast.operators.skew import with_global_total_before
+from gapcast.session import materialize, work_folder
 from gapcast.sources.files import Location
-from gapcast.sources.tables import literal_table
-from gapcast.sources.task_files import files_by_header
+from gapcast.sources.sinks import write_table
+from gapcast.sources.task_files import first_lines
 
+BAD_CELLS = "n_bad_cells"
+
+_NUMBER_TYPES = ("double", "int", "bigint")
+# ``monotonically_increasing_id`` counts a task's rows in this many of its lowest bits.
+_ROW_BITS = 33
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_READ = {**_DIALECT, "enforceSchema": False, "positiveInf": "inf", "negativeInf": "-inf", "nanValue": "nan"}
 _WRITE = {
     **_DIALECT,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -26,18 +33,22 @@ _WRITE = {
 def read_csv(source: Location, types: Mapping[str, str], **options: object) -> DataFrame:
     """Read CSV with declared column ``types``, in whatever order its header lists the columns.
 
-    Only the header is read up front, and undeclared columns are text. A file with another header, or
-    a cell that does not fit its type, fails the scan instead of shifting or blanking values.
+    Only the header is read up front, and undeclared columns are text. Marks such as ``n/a`` are missing
+    numbers. A file with another header, or any other cell that does not fit its type, fails the scan
+    instead of shifting or blanking values.
     """
-    return _read_typed(source.spark, [source.path], types, options)
+    reader = source.spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST", **options)
+    kinds = {name: types.get(clean_name(name), "string") for name in reader.csv(source.path).columns}
+    numbers = {name: _checked_number(name, kind) for name, kind in kinds.items() if kind in _NUMBER_TYPES}
+    schema = ", ".join(f"{quoted(name)} {'string' if name in numbers else kind}" for name, kind in kinds.items())
+    # Spark calls a column without a name _c<position>, which its own header check would then refuse.
+    return reader.option("enforceSchema", "_c0" in kinds).schema(schema).csv(source.path).withColumns(numbers)
 
 
-def _read_typed(spark: SparkSession, paths: list[str], types: Mapping[str, str], options: Mapping) -> DataFrame:
-    reader = spark.read.options(**_READ, mode="FAILFAST", **options)
-    header = reader.csv(paths).columns
-    schema = ", ".join(f"{quoted(name)} {types.get(clean_name(name), 'string')}" for name in header)
-    # Spark calls a column without a name _c<position>, which its own header check would then refuse.
-    return reader.option("enforceSchema", "_c0" in header).schema(schema).csv(paths)
+def _checked_number(name: str, kind: str) -> Column:
+    cell = F.col(quoted(name))
+    refusal = F.raise_error(F.concat(F.lit(f"Column {name} holds a cell that is no {kind}: "), cell))
+    return F.coalesce(read_number(cell, kind), F.when(is_garbled(cell, kind), refusal))
 
 
 def read_deliveries(
@@ -45,27 +56,63 @@ def read_deliveries(
 ) -> DataFrame:
     """All CSV files of ``folder`` whose name has ``ending``, as ``file_name`` and the ``schema`` columns.
 
-    Files may differ in their columns: those with the same header are scanned together, and columns
-    that a file lacks are null unless they are ``required``. ``renames`` maps other headers to the schema's.
+    One scan cuts all lines into cells, and each file's header says which cell is which. Columns that a
+    file lacks are null unless they are ``required``; ``renames`` maps other headers to the schema's.
+    Unreadable numbers are null, and ``n_bad_cells`` counts them and an overhang beyond the header.
+    ``line_order`` ascends by file name and then by line, however the files are split among tasks.
     """
     if not folder.holds(f"*{ending}"):
         raise FileNotFoundError(f"No file in {folder} ends in {ending!r}")
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-    header_types = types | {header: types[name] for header, name in renames.items()}
-    # The scan reports names URL-encoded, but leaves '+' as it is.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    lines = literal_table(folder.spark, [], f"file_name string, {schema}")
-    for paths in files_by_header(folder, f"*{ending}"):
-        group = _read_typed(folder.spark, list(map(_without_globs, paths)), header_types, {})
-        group = group.withColumnsRenamed(dict(renames))
-        require_columns(group.columns, required, paths[0])
-        known = [name for name in group.columns if name in types]
-        lines = lines.unionByName(group.select(file_name.alias("file_name"), *known), allowMissingColumns=True)
-    return lines
-
-
-def _without_globs(path: str) -> str:
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+    split_bytes = _smallest_split(folder.spark)
+    files = _delivered_files(folder, f"*{ending}", list(types), renames, split_bytes)
+    for file in files.where(any_of(~F.array_contains("header", name) for name in required)).take(1):
+        require_columns(file.header, required, f"{folder}/{file.file_name}")
+
+    width = 1 + (files.agg(F.max("width")).first()[0] or 0)
+    reader = folder.spark.read.options(**_DIALECT, pathGlobFilter=f"*{ending}")
+    scan = reader.csv(folder.path, ", ".join(f"cell_{number} string" for number in range(width)))
+    lines = scan.select(
+        # The scan reports names URL-encoded, but leaves '+' as it is.
+        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.expr(f"_metadata.file_block_start DIV {split_bytes}").alias("slot"),
+        (F.monotonically_increasing_id() % 2**_ROW_BITS).alias("row"),
+        F.array(*scan.columns).alias("cells"),
+    )
+    cells = {name: F.get("cells", F.col("positions")[number]) for number, name in enumerate(types)}
+    numbers = {name: kind for name, kind in types.items() if kind in _NUMBER_TYPES}
+    faults = [F.get("cells", F.col("width")).isNotNull(), *(is_garbled(cells[n], kind) for n, kind in numbers.items())]
+    return lines.join(files.drop("header"), "file_name").select(
+        "file_name",
+        *named(cells | {name: read_number(cells[name], kind) for name, kind in numbers.items()}),
+        row_sum(fault.cast("int") for fault in faults).alias(BAD_CELLS),
+        ((F.col("first_slot") + F.col("slot")) * 2**_ROW_BITS + F.col("row")).alias("line_order"),
+    )
+
+
+def _delivered_files(
+    folder: Location, pattern: str, columns: Sequence[str], renames: Mapping[str, str], slot_bytes: int
+) -> DataFrame:
+    """Each non-empty file with the ``positions`` of ``columns`` in its header, and how many slots earlier files fill.
+
+    The result is stored, so that Spark knows its size and broadcasts it only if that is small.
+    """
+    header = F.transform(split_fields("header"), lambda name: F.coalesce(lookup(name, renames), name))
+    files = materialize(first_lines(folder, pattern).where(F.col("header") != "").withColumn("header", header))
+    placed = with_global_total_before(files, ["path"], F.ceil(F.col("length") / slot_bytes), "first_slot")
+    described = {
+        "file_name": F.substring_index("path", "/", -1),
+        "width": F.size("header"),
+        "positions": F.array(*((F.array_position("header", name) - 1).cast("int") for name in columns)),
+    }
+    return write_table(placed.select("header", "first_slot", *named(described)), work_folder(folder.spark, "headers"))
+
+
+def _smallest_split(spark: SparkSession) -> int:
+    """No two tasks start reading a file fewer than this many bytes apart."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = (as_bytes(spark.conf.get(f"spark.sql.files.{name}")) for name in ("maxPartitionBytes", "openCostInBytes"))
+    return max(1, min(sizes))
 
 
 def write_csv(rows: DataFrame, target: Location, partition_by: Sequence[str] = ()) -> None:

@@ -7,38 +7,50 @@ make up the table; until it exists, readers see the table as it was. There is on
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gapcast.errors import DataError
-from gapcast.operators.skew import latest_per_key
+from gapcast.operators.skew import join_by_group, latest_per_key
 from gapcast.sources.files import Journal, Location
 
 Restriction = Callable[[DataFrame], DataFrame]
 _COMMIT = "commit_no"
 
 
+def matching(wanted: DataFrame, *keys: str) -> Restriction:
+    """Keeps the rows whose ``keys`` occur in ``wanted``."""
+    return lambda rows: join_by_group(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
 class KeyedTable:
     """Among rows with the same ``keys`` the highest ``version`` wins, or without one the last upserted.
 
-    Files are sorted by the keys, so filters on the first key skip most of what is stored.
+    Files are sorted by the keys, so filters on the first key skip most of what is stored. With
+    ``partitions``, which must be functions of the keys, files are also kept apart by those columns.
     """
 
     def __init__(
-        self, location: Location, keys: Sequence[str], version: str | None = None, max_folders: int = 12
+        self,
+        location: Location,
+        keys: Sequence[str],
+        version: str | None = None,
+        max_folders: int = 12,
+        partitions: Mapping[str, Column] | None = None,
     ) -> None:
         self.location, self.keys, self.max_folders = location, list(keys), max_folders
-        self._version = version or _COMMIT
+        self._version, self._partitions = version or _COMMIT, dict(partitions or {})
         self._commits = Journal(location / "commits")
 
     def exists(self) -> bool:
         return len(self._commits) > 0
 
     def read(self, only: Restriction = lambda rows: rows, like: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``only`` narrows them by key before superseded rows are sorted out.
+        """The current rows. ``only`` narrows them by key or partition before superseded rows are sorted out.
 
         Before the first upsert, the table reads as an empty one with the columns of ``like``.
         """
@@ -47,18 +59,25 @@ class KeyedTable:
             return like.limit(0)
         if commit is None:
             raise FileNotFoundError(f"Nothing has been stored in {self.location} yet")
+        if commit.get("partitions", []) != list(self._partitions):
+            raise DataError(f"{self.location} was created with other partitions than {list(self._partitions)}")
         return self._resolved(commit["folders"], StructType.fromJson(commit["schema"]), only).drop(_COMMIT)
 
+    def last_upserted(self) -> DataFrame:
+        commit = self._commits.last()
+        return self._resolved([commit["batch"]], StructType.fromJson(commit["schema"]), lambda rows: rows).drop(_COMMIT)
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which have each key once. Repeating a batch changes nothing."""
         last = self._commits.last() or {"number": 0, "folders": []}
         rows = rows.withColumn(_COMMIT, F.lit(last["number"] + 1))
         if last["folders"] and StructType.fromJson(last["schema"]).simpleString() != rows.schema.simpleString():
             raise DataError(f"{self.location} was created with other columns than {rows.dtypes}")
-        folders = [*last["folders"], self._write(rows)]
+        folders = [*last["folders"], batch := self._write(rows)]
         if len(folders) > self.max_folders:
             folders = self._folded(folders, rows.schema)
-        self._commits.append({"folders": folders, "schema": rows.schema.jsonValue()}, last["number"] + 1)
+        layout = {"schema": rows.schema.jsonValue(), "partitions": list(self._partitions)}
+        self._commits.append({"folders": folders, "batch": batch, **layout}, last["number"] + 1)
 
     def unused_folders(self) -> list[Location]:
         """Folded and half-written folders, for a retention policy to remove once no reader needs them."""
@@ -67,12 +86,19 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
-        rows.sortWithinPartitions(*self.keys).write.parquet((self.location / "data" / name).path)
+        if self._partitions:
+            rows = rows.withColumns(self._partitions).hint("rebalance", *self._partitions)
+        writer = rows.sortWithinPartitions(*self._partitions, *self.keys).write.partitionBy(*self._partitions)
+        writer.parquet((self.location / "data" / name).path)
         return name
 
     def _resolved(self, folders: Sequence[str], schema: StructType, only: Restriction) -> DataFrame:
         paths = [(self.location / "data" / name).path for name in folders]
-        rows = only(self.location.spark.read.schema(schema).parquet(*paths))
+        stored = reduce(lambda fields, name: fields.add(name, "long"), self._partitions, StructType(list(schema)))
+        read = self.location.spark.read.schema(stored).parquet
+        # Spark finds partitions below one root at a time.
+        rows = only(reduce(DataFrame.union, map(read, paths)) if self._partitions else read(*paths))
+        rows = rows.drop(*self._partitions)
         return rows if len(folders) == 1 else latest_per_key(rows, self.keys, self._version)
 
     def _folded(self, folders: list[str], schema: StructType) -> list[str]:

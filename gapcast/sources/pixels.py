@@ -48,10 +48,10 @@ PIXEL_EXTRACTS_SCHEMA = f"file_name string, {PIXEL_LINE_SCHEMA}"
 
 
 def read_pixel_files(folder: Location, ending: str = PIXEL_FILE_ENDING) -> DataFrame:
-    """The lines of a folder of CSV extracts. Those without a ``pixel_id`` get one that ascends within their file."""
+    """The lines of a folder of CSV extracts. Those without a ``pixel_id`` are numbered by file name and line."""
     required = ("pixel_time", "site", "sat_system")
     lines = read_deliveries(folder, ending, PIXEL_LINE_SCHEMA, required, renames={"system": "sat_system"})
-    return lines.withColumn("pixel_id", F.coalesce("pixel_id", _FIRST_ASSIGNED_ID + F.monotonically_increasing_id()))
+    return lines.withColumn("pixel_id", F.coalesce("pixel_id", _FIRST_ASSIGNED_ID + F.col("line_order")))
 
 
 def typed_pixels(extracts: DataFrame, ending: str = PIXEL_FILE_ENDING, keep: Sequence[str] = ()) -> DataFrame:

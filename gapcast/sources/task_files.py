@@ -3,7 +3,6 @@
 import hashlib
 import io
 import posixpath
-from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import suppress
 
@@ -37,23 +36,20 @@ def _chunks(uri: str) -> Iterator[bytes]:
 
 
 def _with_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def first_line(uri: str) -> bytes:
+    def first_line(uri: str) -> str:
         system, path = _resolve(uri)
         with io.BufferedReader(system.open_input_stream(path, compression=None)) as lines:
-            return next(filter(None, (line.rstrip(b"\r\n") for line in lines)), b"")
+            return next(filter(None, (line.rstrip(b"\r\n") for line in lines)), b"").decode("utf-8-sig", "replace")
 
     for batch in batches:
-        yield batch.append_column("header", pa.array(map(first_line, batch["path"].to_pylist()), pa.binary()))
+        yield batch.append_column("header", pa.array(map(first_line, batch["path"].to_pylist()), pa.string()))
 
 
-def files_by_header(folder: Location, pattern: str) -> list[list[str]]:
-    """The paths of the non-empty files that match ``pattern``, grouped by their first line."""
+def first_lines(folder: Location, pattern: str) -> DataFrame:
+    """``path``, ``length`` and the first non-empty line, as ``header``, of the files that match ``pattern``."""
     ship_package(folder.spark)
-    paths = folder.spark.read.load(folder.path, format="binaryFile", pathGlobFilter=pattern).select("path")
-    groups = defaultdict(list)
-    for path, header in sorted(paths.mapInArrow(_with_first_lines, "path string, header binary").collect()):
-        groups[bytes(header)].append(path)
-    return [group for header, group in groups.items() if header]
+    files = folder.spark.read.load(folder.path, format="binaryFile", pathGlobFilter=pattern).select("path", "length")
+    return files.mapInArrow(_with_first_lines, "path string, length long, header string")
 
 
 def _streamed_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

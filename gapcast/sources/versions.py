@@ -38,6 +38,7 @@ REGISTRY_SCHEMA = (
 )
 ABANDONED = "_abandoned"
 _DRAFT_MARKER = "_DRAFT"
+_VERSIONS_IN_MESSAGES = 50
 
 
 def new_version_id(label: str, settings: Mapping[str, Any]) -> str:
@@ -53,37 +54,53 @@ def read_registry(registry: Location) -> DataFrame:
     return registry.spark.read.json(registry.path, REGISTRY_SCHEMA, multiLine=True, mode="FAILFAST")
 
 
+def _lacking(versions: DataFrame, others: DataFrame, at_most: int) -> list[str]:
+    """The first of the ``versions`` that are not among the ``others``."""
+    lacking = versions.select("version_id").join(others, "version_id", "left_anti")
+    return [row.version_id for row in lacking.orderBy("version_id").take(at_most)]
+
+
 class DatasetStore:
     """The versions of one dataset."""
 
     def __init__(self, base: Location, registry: Location) -> None:
         self.base, self.registry = base, registry
 
+    def _entries(self) -> DataFrame:
+        return read_registry(self.registry).where(F.col("base_key") == self.base.qualified)
+
+    def _as_table(self, versions: Sequence[str]) -> DataFrame:
+        return literal_table(self.base.spark, [{"version_id": name} for name in versions], "version_id string")
+
     def versions(self) -> dict[str, str]:
         """The registered versions, oldest first, with their descriptions."""
-        entries = read_registry(self.registry).where(F.col("base_key") == self.base.qualified)
-        rows = entries.select("created_at", "version_id", "description").collect()
+        rows = self._entries().select("created_at", "version_id", "description").collect()
         return {row.version_id: row.description for row in sorted(rows)}
 
     def stored_versions(self) -> list[str]:
-        return [name for name in self.base.folder_names() if (self.base / name).qualified != self.registry.qualified]
+        return [name for name in self.base.folder_names() if f"{self.base.qualified}/{name}" != self.registry.qualified]
 
     def resolve(self, version: str | None = None) -> Location:
         """The folder of a registered version, by default the newest."""
-        known = list(self.versions())
-        if not known or (version is not None and version not in known):
+        newest_first = self._entries().orderBy(F.desc("created_at"), F.desc("version_id")).select("version_id")
+        found = (newest_first if version is None else newest_first.where(F.col("version_id") == version)).first()
+        if found is None:
+            known = [row.version_id for row in newest_first.take(_VERSIONS_IN_MESSAGES)]
             raise DataError(f"Version {version or 'latest'!r} of {self.base} is not registered; available: {known}")
-        folder = self.base / (version or known[-1])
+        folder = self.base / found.version_id
         if not folder.is_folder():
             raise FileNotFoundError(f"A registered version is missing from storage: {folder}")
         return folder
 
     def check_consistent(self) -> None:
-        registered, stored = set(self.versions()), set(self.stored_versions())
-        if registered != stored:
+        names = self.stored_versions()
+        if not names and not self.registry.exists():
+            return
+        registered, stored = self._entries(), self._as_table(names)
+        lost, unknown = (_lacking(*sides, _VERSIONS_IN_MESSAGES) for sides in [(registered, stored), (stored, registered)])
+        if lost or unknown:
             raise DataError(
-                f"Registry and storage of {self.base} differ; without a folder: {sorted(registered - stored)}, "
-                f"not registered: {sorted(stored - registered)}"
+                f"Registry and storage of {self.base} differ; without a folder: {lost}, not registered: {unknown}"
             )
 
     def recover(self) -> list[str]:
@@ -93,7 +110,7 @@ class DatasetStore:
         stays where it is and fails the consistency check.
         """
         marked = [name for name in self.stored_versions() if (self.base / name / _DRAFT_MARKER).exists()]
-        drafts = sorted(set(marked).difference(self.versions())) if marked else []
+        drafts = _lacking(self._as_table(marked), self._entries(), len(marked)) if marked else []
         for name in drafts:
             log.warning("Setting aside the unfinished version %s", self.base / name)
             (self.base / name).move_to(self.base / ABANDONED / name)

@@ -1,10 +1,12 @@
 """What all streaming jobs share: a folder, a checkpoint in it, and a sink that upserts each batch."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gapcast.session import configured
 from gapcast.sources.files import Location
 
 
@@ -21,6 +23,9 @@ class StreamingJob(ABC):
     idempotent, which upserts by key are; a restart then neither loses nor doubles rows.
     """
 
+    #: SQL options that the job is started with, whatever the session's are.
+    options: Mapping[str, str] = {}
+
     def __init__(self, location: Location) -> None:
         self.location = location
 
@@ -38,14 +43,15 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: self.apply(batch))
-            .option("checkpointLocation", (self.location / "checkpoint").path)
-            .trigger(**trigger)
-            .start()
-        )
+        with configured(stream.sparkSession, self.options):
+            return (
+                self.prepare(stream)
+                .writeStream.outputMode("update")
+                .foreachBatch(lambda batch, _: self.apply(batch))
+                .option("checkpointLocation", (self.location / "checkpoint").path)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""

@@ -2,39 +2,70 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gapcast.errors import require_choice
-from gapcast.functions.metrics import ONE_PASS_METRICS
-from gapcast.operators.evaluation import SPLIT_KEY, score_pairs, to_pairs, with_truth
+from gapcast.errors import require_choice, require_columns
+from gapcast.functions.columns import any_of, named
+from gapcast.functions.metrics import METRICS_OF_MOMENTS, error_moments, merged_moments
+from gapcast.operators.evaluation import SPLIT_KEY, to_pairs
+from gapcast.operators.skew import join_by_group
+from gapcast.session import materialize
 from gapcast.sources.files import Location
 from gapcast.sources.keyed_table import KeyedTable
+from gapcast.sources.sinks import observed
 from gapcast.streaming.job import StreamingJob
 
+_GROUP = [*SPLIT_KEY, "target_name"]
+_ID_RANGE_BITS = 5
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
 
 class PredictionMetrics(StreamingJob):
     """Metrics per run, fold, split and target against a panel at rest; resent predictions count once.
 
-    Spark's state store remembers the predictions seen and the running sums, and hands the sink only
-    the groups that changed. It keeps one key per prediction, so give long-lived jobs RocksDB as their
-    ``spark.sql.streaming.stateStore.providerClass``. Every batch reads the panel's ids and targets, so
-    pass only the years that are being predicted.
+    No prediction is too late to be a resend, so their keys are kept for good, in RocksDB and off the
+    heap. A batch looks up the truth of its own rows only, and adds their moments to the stored ones.
     """
 
+    options = {
+        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
     def __init__(self, location: Location, panel: DataFrame, targets: Sequence[str], metrics: Sequence[str]) -> None:
         super().__init__(location)
         for name in metrics:
-            require_choice("running metric", name, ONE_PASS_METRICS)
-        self.panel, self.targets, self.metrics = panel, targets, metrics
-        self.table = KeyedTable(location / "metrics", [*SPLIT_KEY, "target_name"])
+            require_choice("running metric", name, METRICS_OF_MOMENTS)
+        require_columns(panel.columns, ("row_id", *targets), "the panel")
+        self.truth, self.targets, self.metrics = panel.select("row_id", *targets), targets, metrics
+        self.table = KeyedTable(location / "moments", _GROUP)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        first_arrivals = stream.dropDuplicates([*SPLIT_KEY, "row_id"])
-        pairs = to_pairs(with_truth(first_arrivals, self.panel, self.targets), self.targets)
-        return score_pairs(pairs, SPLIT_KEY, self.metrics)
+        # In a stream the current time is that of the batch, and a replayed batch has the same again.
+        return stream.dropDuplicates([*SPLIT_KEY, "row_id"]).withColumn("batch_time", F.current_timestamp())
 
     def apply(self, batch: DataFrame) -> None:
-        self.table.upsert(batch)
+        batch, extent = observed(batch, low=F.min("row_id"), high=F.max("row_id"))
+        batch = materialize(batch)
+        truth = self.truth.where(_near_ids_of(batch, (extent.get["high"] or 0) - (extent.get["low"] or 0)))
+        pairs = to_pairs(truth.join(batch, "row_id"), self.targets)
+        moments = error_moments(F.col("actual"), F.col("predicted")).alias("moments")
+        added = materialize(pairs.groupBy(*_GROUP, "batch_time").agg(moments))
+
+        stored = self.table.read(lambda rows: join_by_group(rows, added, _GROUP, "left_semi"), like=added)
+        before = stored.select(*_GROUP, F.col("batch_time").alias("time_before"), F.col("moments").alias("before"))
+        uncounted = join_by_group(added, before, _GROUP, "left").where("batch_time IS DISTINCT FROM time_before")
+        total = F.when(F.isnotnull("before"), merged_moments(F.col("before"), F.col("moments")))
+        self.table.upsert(uncounted.select(*_GROUP, "batch_time", F.coalesce(total, "moments").alias("moments")))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        metrics = {name: F.expr(METRICS_OF_MOMENTS[name]) for name in self.metrics}
+        return self.table.read().select(*_GROUP, "moments.*").select(*_GROUP, "n_rows", *named(metrics))
+
+
+def _near_ids_of(batch: DataFrame, span: int) -> Column:
+    """A filter that reaches the scan: at most 33 ranges of ids that hold all of the batch's, which ``span`` so many."""
+    slot = F.shiftright("row_id", max(span.bit_length() - _ID_RANGE_BITS, 0))
+    ranges = batch.groupBy(slot).agg(F.min("row_id"), F.max("row_id")).collect()
+    return any_of(F.col("row_id").between(low, high) for _, low, high in ranges)

@@ -18,15 +18,11 @@ from gapcast.plans.maintenance import DAY_KEY, StoredFeatures
 from gapcast.plans.scoring import latest_rows
 from gapcast.session import materialize
 from gapcast.sources.files import Location
-from gapcast.sources.keyed_table import KeyedTable, Restriction
+from gapcast.sources.keyed_table import KeyedTable, matching
 from gapcast.sources.sinks import observed
 from gapcast.streaming.job import StreamingJob
 
 
-def _matching(wanted: DataFrame, *keys: str) -> Restriction:
-    return lambda rows: join_by_group(rows, wanted.select(*keys).distinct(), keys, "left_semi")
-
-
 class RollingFeatures(StreamingJob):
     """The same features as in training; late and corrected rows revise the days that they feed."""
 
@@ -70,7 +66,7 @@ class SiteState(StreamingJob):
         arrived, extent = observed(arrived, first_day=F.min("obs_date"))
         arrived = materialize(arrived)
         self.history.upsert(arrived)
-        touched = self.history.read(_matching(arrived, *SITE_DAY)).where(F.col("obs_date") >= extent.get["first_day"])
+        touched = self.history.read(matching(arrived, *SITE_DAY)).where(F.col("obs_date") >= extent.get["first_day"])
         if not self.state.exists():
             self.state.upsert(self._summarised(self._readings(touched)))
             return
@@ -82,7 +78,7 @@ class SiteState(StreamingJob):
         """Those readings of the touched sites' other days that can still be their latest."""
         sensors = self.layout.sensors
         blanks = touched.select(*SITE_DAY, F.array(*map(F.isnull, sensors)).alias("blank"))
-        state = self.state.read(_matching(touched, "site"))
+        state = self.state.read(matching(touched, "site"))
         state = state.withColumnsRenamed({"last_date": "obs_date", "last_reading": "reading"})
         is_withdrawn = F.get("blank", lookup("sensor", {name: index for index, name in enumerate(sensors)}))
         state, figures = observed(join_by_group(state, blanks, SITE_DAY, "left"), n_withdrawn=F.count_if(is_withdrawn))
@@ -92,7 +88,7 @@ class SiteState(StreamingJob):
         last_days = state.select("site", F.col("latest_date").alias("obs_date"), "sensor")
         readings = untouched.unionByName(last_days, allowMissingColumns=True)
         if figures.get["n_withdrawn"]:
-            history = self.history.read(_matching(state.where(is_withdrawn), "site"))
+            history = self.history.read(matching(state.where(is_withdrawn), "site"))
             readings = readings.unionByName(self._readings(history))
         return readings
 
@@ -104,14 +100,17 @@ class Nowcast(StreamingJob):
     """A current nowcast per site, revised whenever one of the days that feed it changes.
 
     Each site keeps only as many days as the bundle's features look back, so a batch costs the same
-    however long the job has run. Features without a limit keep all of the site's days.
+    however long the job has run. Features without a limit come from a stored feature table instead,
+    of which a batch reads only the days from its changes on.
     """
 
     def __init__(self, location: Location, bundle: ModelBundle, strategy: str) -> None:
         super().__init__(location)
         require_choice("strategy", strategy, STRATEGIES)
         self.bundle, self.strategy, self.layout = bundle, strategy, bundle.layout
+        self.lookback = lookback_days(bundle.inputs, self.layout)
         self.recent = KeyedTable(location / "recent_days", ["site"])
+        self.history = StoredFeatures(location / "features", bundle.inputs, self.layout)
         self.nowcasts = KeyedTable(location / "nowcasts", ["site"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -122,17 +121,23 @@ class Nowcast(StreamingJob):
         return stream.where(F.col("site").isNotNull()).select(*used)
 
     def apply(self, batch: DataFrame) -> None:
-        days = batch
-        if self.recent.exists():
-            days = days.unionByName(self.recent.read(_matching(batch, "site")).select(F.inline("days")))
-        days, lookback = current_rows(days, self.layout), lookback_days(self.bundle.inputs, self.layout)
-        days = materialize(days if lookback is None else latest_days(days, lookback + 1))
-        self.recent.upsert(days.groupBy("site").agg(F.collect_list(F.struct(*days.columns)).alias("days")))
-
-        scored = self.bundle.score(latest_rows(days, self.bundle.inputs, self.layout), self.strategy)
+        if self.lookback is None:
+            self.history.update(batch)
+            latest = latest_days(self.history.table.last_upserted())
+        else:
+            latest = latest_rows(self._merged_recent_days(batch), self.bundle.inputs, self.layout)
+        scored = self.bundle.score(latest, self.strategy)
         is_usable = self.bundle.transform.has_references()
         predictions = [F.when(is_usable, F.col(name)).alias(name) for name in predicted_names(self.layout.targets)]
         self.nowcasts.upsert(scored.select(*ROW_COLUMNS, *predictions))
 
+    def _merged_recent_days(self, batch: DataFrame) -> DataFrame:
+        days = batch
+        if self.recent.exists():
+            days = days.unionByName(self.recent.read(matching(batch, "site")).select(F.inline("days")))
+        days = materialize(latest_days(current_rows(days, self.layout), self.lookback + 1))
+        self.recent.upsert(days.groupBy("site").agg(F.collect_list(F.struct(*days.columns)).alias("days")))
+        return days
+
     def read(self) -> DataFrame:
         return self.nowcasts.read()

@@ -10,7 +10,7 @@ from gapcast.operators.features import (
     with_features,
 )
 from gapcast.operators.panel import current_rows, densify, is_gap, rejected_rows, require_valid_targets
-from tests.builders import INF, NAN, TINY, day, rows_of, tiny_panel
+from tests.builders import INF, NAN, TINY, day, executed_plan, rows_of, tiny_panel
 
 
 def test_the_last_row_to_arrive_wins_with_its_nulls(spark):
@@ -31,7 +31,9 @@ def test_bad_labels_are_reported_together(spark):
         require_valid_targets(panel, ["algae"])
 
 
-def test_range_frames_equal_rolling_over_the_densified_panel(spark):
+@pytest.mark.parametrize("vectorised_from", [0, 2_000])
+def test_range_frames_equal_rolling_over_the_densified_panel(spark, monkeypatch, vectorised_from):
+    monkeypatch.setattr("gapcast.operators.features._VECTORISED_FRAME_DAYS", vectorised_from)
     generator = np.random.default_rng(3)
     days = [(site, number) for site in ("a", "b", None) for number in range(60) if generator.random() < 0.7]
     rows = [(i, *key, None, generator.normal() if generator.random() < 0.6 else None) for i, key in enumerate(days)]
@@ -51,6 +53,12 @@ def test_range_frames_equal_rolling_over_the_densified_panel(spark):
             np.testing.assert_allclose(found, expected[is_real], atol=1e-9, err_msg=statistic)
 
 
+def test_a_wide_feature_set_needs_no_further_shuffle(spark):
+    names = [*RollingSettings((90, 120), tuple(ROLLING_STATISTICS)).names(TINY.sensors), "warmth_last_observed"]
+    plan = executed_plan(with_features(current_rows(tiny_panel(spark, (1, "a", 0), (2, None, 0)), TINY), names, TINY))
+    assert "FlatMapGroupsInArrow" in plan and plan.count("Exchange") == 2
+
+
 def test_staleness_includes_today_but_the_last_reading_does_not(spark):
     panel = tiny_panel(spark, (1, "a", 0), (2, "a", 1, 0.0), (3, "a", 400, -2.0), (4, "a", 403), (5, "b", 404))
     names = ["algae_seen_days_since_obs", "algae_seen_last_observed"]

@@ -4,7 +4,10 @@ from gapcast.errors import DataError
 from gapcast.functions.times import parse_iso_time
 from gapcast.operators.harmonise import merge_nets
 from gapcast.operators.subset import PixelRequest, subset_pixels
-from tests.builders import rows_of, table
+from gapcast.plans import ingest
+from gapcast.queries import ingestion
+from gapcast.sources.tables import table_path
+from tests.builders import executed_plan, rows_of, table
 
 PIXELS = "pixel_id int, region string, site string, sat_system string, time string, net string, chl double, tur double"
 RULES = (
@@ -63,3 +66,37 @@ def test_all_problems_of_a_request_are_named(pixels):
         "sites outside the regions: ['mere']",
         "systems absent from the selection: ['S3']",
     ]
+
+
+def test_resolving_nets_scans_the_pixels_once(spark, data_dir):
+    assert executed_plan(ingestion.resolve_nets(spark, data_dir)).count("FileScan parquet [pixel_id") == 1
+
+
+def test_the_regions_of_a_subset_reach_the_scan(spark, data_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    assert "StringStartsWith(file_name,teskmoor_)" in executed_plan(ingestion.subset_pixel_extracts(spark, data_dir))
+
+
+def harmonise(spark, data_dir, folder, request):
+    tables = (table_path(data_dir, name) for name in ("pixel_extracts", "net_rules", "area_stats", "area_sites"))
+    return ingest.harmonise(spark, ingest.HarmoniseSettings(*tables, (folder / "out").path, request))
+
+
+def test_harmonising_reads_every_pixel_once(spark, data_dir, folder, monkeypatch):
+    n_read, typed = spark.sparkContext.accumulator(0), ingest.typed_pixels
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(ingest, "typed_pixels", lambda rows, **rest: typed(rows.mapInArrow(counted, rows.schema), **rest))
+    harmonise(spark, data_dir, folder, ingestion.STUDY_PERIOD)
+    assert n_read.value == spark.read.parquet(table_path(data_dir, "pixel_extracts")).count()
+
+
+@pytest.mark.parametrize("systems", [("S2", "S9"), ("S9",)])
+def test_harmonising_an_impossible_request_leaves_nothing(spark, data_dir, folder, systems):
+    with pytest.raises(DataError, match="unknown systems"):
+        harmonise(spark, data_dir, folder, PixelRequest(systems=systems))
+    assert folder.names(hidden=True) == []

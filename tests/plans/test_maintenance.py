@@ -1,3 +1,7 @@
+import random
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from gapcast.layout import ROW_COLUMNS
@@ -6,7 +10,7 @@ from gapcast.operators.panel import current_rows
 from gapcast.plans.maintenance import StoredFeatures, StoredPanel
 from gapcast.plans.registry import register_finished
 from gapcast.sources.tables import load_table
-from tests.builders import NAN, TINY, rows_of, tiny_panel
+from tests.builders import NAN, TINY, day, rows_of, tiny_panel
 
 
 def test_merges_report_what_became_of_every_row(spark, folder):
@@ -32,14 +36,56 @@ def test_an_update_rewrites_only_the_days_that_it_can_affect(spark, folder, feat
     (second_folder,) = set((folder / "data").names()) - {first_folder}
     assert sorted(row.row_id for row in spark.read.parquet(f"{folder}/data/{second_folder}").collect()) == rewritten
 
-    rebuilt = with_features(current_rows(early.union(correction), TINY), [feature], TINY)
-    expected = rows_of(rebuilt, *ROW_COLUMNS, feature)
+    from_scratch = with_features(current_rows(early.union(correction), TINY), [feature], TINY)
+    expected = rows_of(from_scratch, *ROW_COLUMNS, feature)
     assert rows_of(store.read()) == expected
     store.update(early)
     store.update(tiny_panel(spark))
     assert rows_of(store.read()) == expected
 
 
+BOUNDED = ["algae_seen_mean_20", "warmth_count_3"]
+UNLIMITED = ["algae_seen_mean_3", "algae_seen_last_observed", "algae_seen_days_since_obs", "warmth_days_since_obs"]
+
+
+def rebuilt(spark, rows, features):
+    days = current_rows(tiny_panel(spark, *rows), TINY)
+    return rows_of(with_features(days, features, TINY), *ROW_COLUMNS, *features)
+
+
+@pytest.mark.parametrize("features", [BOUNDED, UNLIMITED, ["warmth_last_observed"]])
+def test_updates_equal_a_rebuild(spark, folder, features):
+    rng, rows = random.Random(0), []
+    store = StoredFeatures(folder, features, TINY, period_days=60, site_buckets=2)
+    for size in (900, 50, 50):
+        for _ in range(size):
+            readings = (float(rng.randrange(9)) if rng.random() < share else None for share in (0.15, 0.4))
+            rows.append((len(rows), rng.choice([None, *map(str, range(40))]), rng.randrange(200), *readings))
+        store.update(tiny_panel(spark, *rows[-size:]))
+    assert rows_of(store.read()) == rebuilt(spark, rows, features)
+
+
+@pytest.mark.parametrize("features", [BOUNDED, UNLIMITED])
+def test_an_update_opens_only_the_files_around_its_changes(spark, folder, features):
+    days = [(site, number, 1.0 if number == 0 else None) for site in "abcdef" for number in range(0, 1000, 2)]
+    history = [(row_id, *row) for row_id, row in enumerate(days)]
+    batch = [(9000 + place, site, 1000) for place, site in enumerate("abcdef")] + [(9100, "a", 501, 7.0)]
+    store = StoredFeatures(folder, features, TINY, period_days=100)
+    store.update(tiny_panel(spark, *history))
+
+    def is_needed(path: Path) -> bool:
+        held = pq.read_table(path).to_pydict()
+        return max(held["obs_date"]) > day(470 if "a" in held["site"] else 970)
+
+    far_off = {path: path.read_bytes() for path in Path(f"{folder}/data").rglob("*.parquet") if not is_needed(path)}
+    for path in far_off:
+        path.write_bytes(b"Corrupted for the test: opening this file fails.")
+    store.update(tiny_panel(spark, *batch))
+    for path, content in far_off.items():
+        path.write_bytes(content)
+    assert len(far_off) > 12 and rows_of(store.read()) == rebuilt(spark, history + batch, features)
+
+
 def test_registering_twice_adds_nothing(spark, data_dir, folder):
     folders = load_table(spark, data_dir, "dataset_folders")
     merged = register_finished(load_table(spark, data_dir, "dataset_registry"), folders, folder / "first")

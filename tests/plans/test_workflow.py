@@ -7,16 +7,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gapcast import cli
 from gapcast.errors import DataError, SettingsError
+from gapcast.models import predict
 from gapcast.models.learner import ModelSettings
 from gapcast.models.tuning import TuningSettings
 from gapcast.operators.catalog import compare_versions, model_input_report, run_dataset_status
 from gapcast.operators.degrade import CloudCover, Instrument
 from gapcast.operators.features import FeatureSelection
+from gapcast.operators.folds import Fold, by_fold
 from gapcast.operators.lineage import correction_impact
-from gapcast.operators.targets import TargetSettings
+from gapcast.operators.targets import SCALES, Scale, TargetSettings
 from gapcast.plans.degrade import DegradeSettings, publish_degraded
 from gapcast.plans.features import FeatureSettings, publish_features
 from gapcast.plans.packaging import PackagingSettings, package_run_folders
@@ -24,6 +27,7 @@ from gapcast.plans.scoring import ScoringSettings, score_panel
 from gapcast.plans.training import SelectionSettings, TrainingRun, TrainingSettings, train
 from gapcast.sources.bundles import BundleInput
 from gapcast.sources.catalog import read_run_folders, read_version_folders
+from gapcast.sources.csv_files import write_csv
 from gapcast.sources.files import Location
 from gapcast.sources.tables import table_path
 from gapcast.sources.versions import DatasetInput, DatasetOutput, PanelInput, read_registry
@@ -107,6 +111,59 @@ def test_a_split_reads_only_its_own_years(dataset):
     assert "PartitionFilters: [isnotnull(obs_year" in executed_plan(split)
 
 
+def test_fitting_a_fold_does_not_read_its_held_out_years(spark, settings, dataset, folder, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    run = TrainingRun(spark, replace(settings, output_path=folder.path))
+    rows = by_fold(run.samples, [dataset.years.fold("fold_2020")], ("train", "val"))
+    assert "obs_year" in executed_plan(rows).partition("PartitionFilters: [")[2].partition("]")[0]
+    assert set(rows_of(rows, "obs_year")) == {(2020,), (2022,)}
+
+
+def test_a_column_of_the_users_own_reaches_the_fold_files_and_a_model(spark, folder):
+    own = {"Depth [m]": F.col("green") * 2, "remark": F.lit("calm"), "obs_year": F.lit(0)}
+    write_csv(learnable_panel(spark).withColumns(own), folder / "raw")
+    source, output = PanelInput(f"{folder}/raw"), DatasetOutput(**registered(folder, "features"))
+    version = publish_features(spark, FeatureSettings(source, output, PAIRED, gaps_only=False, export_folds=True))
+    assert {"Depth_m", "green_seen"} <= set(version.candidates) and not {"remark", "obs_year"} & set(version.candidates)
+    assert spark.read.parquet(f"{version.location}/fold_2020/train_X.parquet").columns[1:] == list(version.candidates)
+
+    features, model = FeatureSelection(include=("Depth [m]",)), ModelSettings(params={"n_rounds": 1, "max_depth": 1})
+    run = TrainingSettings(DatasetInput(version.location.path), f"{folder}/run", "", features, model)
+    train(spark, replace(run, folds=(Fold(2020, 2021),)))
+    (green, _) = (folder / "run/fold_2020/model_all_targets.json").read_record()["models"]
+    assert green["nodes"][0]["feature"] == "Depth_m"
+
+
+def test_hooks_get_every_split_and_change_nothing(spark, settings, scores, folder):
+    exported, explained = [], []
+
+    def export(split) -> None:
+        exported.append((split.split_name, split.rows.select("site", "blue", "blue_pred", *split.input_columns).count()))
+
+    own = replace(settings, output_path=folder.path, folds=(Fold(2020, 2021),))
+    hooked = train(spark, own, exporter=export, explainer=explained.append).toPandas()
+    without, with_hooks = (rows[rows.model_name == "fold_2020"] for rows in (scores, hooked))
+    assert with_hooks.r2.tolist() == pytest.approx(without.r2.tolist())
+    assert dict(exported) == dict(zip(without.split_name, without.n_rows))
+    assert [split.output_names for split in explained] == [{"green": "green", "blue": "blue_log_delta"}] * 4
+
+
+def test_a_scale_of_the_users_own_survives_training_packaging_and_scoring(spark, settings, scoring, folder, monkeypatch):
+    with pytest.raises(SettingsError, match="Unknown target scale 'tenths'"):
+        TargetSettings({"green": "tenths"})
+    monkeypatch.setitem(SCALES, "tenths", Scale(lambda value: value * 10, lambda output: output / 10))
+    model = ModelSettings(params={"n_rounds": 9}, targets=TargetSettings({"green": "tenths"}))
+    train(spark, TrainingSettings(settings.dataset, f"{folder}/runs/own", model=model, folds=(Fold(2020, 2021),)))
+    package_run_folders(spark, PackagingSettings(f"{folder}/runs", f"{folder}/bundles", "own"))
+
+    own = replace(scoring, bundle=BundleInput(f"{folder}/bundles/own"), keep_outputs=True)
+    scored = score_panel(spark, own).collect()
+    assert scored and all(1 < row.green_pred == pytest.approx(row.green_output / 10) for row in scored)
+    monkeypatch.delitem(SCALES, "tenths")
+    with pytest.raises(SettingsError, match="Unknown target scale 'tenths'"):
+        score_panel(spark, own)
+
+
 def test_a_dataset_without_its_final_year_is_not_published(spark, root, feature_settings, dataset):
     with pytest.raises(DataError, match="must cover 2019"):
         publish_features(spark, replace(feature_settings, final_test_year=2019))
@@ -180,6 +237,29 @@ def test_scoring_refuses_what_it_cannot_do(spark, data_dir, scoring):
         score_panel(spark, replace(scoring, input=PanelInput(table_path(data_dir, "site_days"))))
 
 
+def test_models_without_room_in_one_task_score_the_same_in_turn(spark, settings, scoring, monkeypatch):
+    ensemble, run = replace(scoring, strategy="ensemble_weighted"), TrainingRun(spark, settings)
+    expected = rows_of(score_panel(spark, ensemble))
+    monkeypatch.setattr(predict, "MAX_NODES_PER_TASK", 40)
+    assert rows_of(score_panel(spark, ensemble)) == expected
+    assert run.validate_saved_models().where("rmse > 0").count() == 3 * 2
+
+
+def test_one_named_run_is_packaged_beside_other_bundles_with_all_its_metrics(spark, root, scores, folder):
+    (folder / "older/manifest.json").write_record({})
+    packaging = PackagingSettings(f"{root}/runs", folder.path, "first try")
+    package_run_folders(spark, packaging)
+    assert folder.names(hidden=True) == ["first try", "older"]
+    assert len((folder / "first try/metrics.json").read_record()["scores"]) == len(scores)
+    manifest = (folder / "first try/manifest.json").read_record()
+    assert manifest["output_columns"] == ["green", "blue_log_delta"]
+    assert manifest["target_transform"]["references"] == {"blue": "blue_seen_last_observed"}
+    with pytest.raises(FileExistsError, match="not empty"):
+        package_run_folders(spark, packaging)
+    with pytest.raises(DataError, match="no finished training run"):
+        package_run_folders(spark, replace(packaging, run_name="second try"))
+
+
 def test_packaging_refuses_a_used_output(spark, root, scoring):
     with pytest.raises(FileExistsError, match="not empty"):
         package_run_folders(spark, PackagingSettings(f"{root}/runs", f"{root}/bundles"))

@@ -83,6 +83,47 @@ def test_full_size_models_beat_the_training_mean(spark, data_dir):
     assert_beats(training.train_multi_target(spark, data_dir), samples[samples.year.isin([2022, 2024])], means)
 
 
+def test_a_tuned_run_reproduces_each_folds_objective(spark, data_dir):
+    scores = training.train_with_tuning(spark, data_dir).toPandas()
+    val = scores[scores.split_name == "val"].groupby("model_name")[["rmse", "objective"]].mean()
+    assert len(scores) == (4 * 4 + 3) * 3 and val.rmse.tolist() == pytest.approx(val.objective.tolist(), rel=1e-12)
+    assert scores.max_depth.isna().equals(scores.model_name.str.startswith("ensemble"))
+
+
+def test_a_bundle_repeats_every_prediction_that_its_run_exported(spark, data_dir):
+    samples, scored = samples_of(data_dir), training.score_packaged_run(spark, data_dir).toPandas()
+    exported = scored.dropna(subset="others_ug_per_l_exported")
+    assert len(scored) == 2 * len(run_sql(f"WITH {CURRENT} FROM current", data_dir))
+    assert exported.groupby("strategy").size().tolist() == [len(samples), (samples.year == 2023).sum()]
+    for target in LAYOUT.targets:
+        np.testing.assert_allclose(exported[f"{target}_pred"], exported[f"{target}_exported"], rtol=0, atol=1e-9)
+
+
+def test_mixed_targets_beat_the_training_mean(spark, larger_dir, samples):
+    held_out = samples[samples.year.isin([2022, 2024]) & (samples.chime_cyanobacteria_ug_per_l_last_observed >= 0)]
+    predictions = training.train_mixed_targets(spark, larger_dir)
+    assert_beats(predictions, held_out, samples.loc[samples.year < 2022, list(LAYOUT.targets)].mean())
+    rows = predictions.toPandas()
+    restored = ((1 + rows.reference_value) * np.exp(rows.log_delta) - 1).clip(lower=0)
+    np.testing.assert_allclose(rows.cyanobacterial_ug_per_l_pred, restored, atol=1e-9)
+
+
+def test_square_roots_beat_the_training_mean(spark, larger_dir, samples):
+    predictions = training.train_custom_transform(spark, larger_dir)
+    means = samples.loc[samples.year < 2022, list(LAYOUT.targets)].mean()
+    assert_beats(predictions, samples[samples.year.isin([2022, 2024])], means)
+    rows = predictions.toPandas()
+    np.testing.assert_allclose(rows.others_ug_per_l_pred, rows.others_ug_per_l_output.clip(lower=0) ** 2)
+
+
+def test_what_the_explainer_wrote_adds_up_to_what_the_exporter_wrote(spark, data_dir):
+    rows = training.train_with_hooks(spark, data_dir).toPandas()
+    assert len(rows) == 4 * 3 * len(samples_of(data_dir))
+    np.testing.assert_allclose(rows.base_value + rows.top_contribution + rows.other_contribution, rows.prediction)
+    means = rows[rows.split_name == "train"].groupby(["fold", "target_name"])[["base_value", "prediction"]].mean()
+    np.testing.assert_allclose(means.base_value, means.prediction)
+
+
 def test_a_restart_fits_the_remaining_folds(spark, data_dir):
     folds = training.resume_training_run(spark, data_dir).toPandas().groupby("fold").mean(numeric_only=True)
     assert folds.attempt.to_dict() == {"fold_2020": 1, "fold_2021": 1, "fold_2022": 2, "fold_2024": 2}

@@ -3,15 +3,18 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gapcast.errors import DataError
 from gapcast.plans import ingest
+from gapcast.plans.assemble import AssembleSettings, assemble_panel
 from gapcast.sources.csv_files import write_csv
 from gapcast.sources.panel import read_panel
+from gapcast.sources.pixels import read_pixel_files
 from gapcast.sources.tables import table_path
 from gapcast.sources.task_files import content_hash
-from tests.builders import INF, NAN, TINY, day, rows_of, tiny_panel
+from tests.builders import INF, NAN, TINY, day, rows_of, table, tiny_panel
 
 AREA_HEADER = "source_system,param,region_type,region_id,stat_date,flag,median_value\n"
 
@@ -83,7 +86,37 @@ def test_pixel_files_may_differ_in_their_columns(spark, folder):
         ("far east+", "pond", None, None),
         ("west", "mere", None, 4.0),
     ]
-    assert (folder / "out/_report.json").read_record() == {"n_rows": 3, "n_unreadable_times": 1}
+    assert (folder / "out/_report.json").read_record() == {"n_rows": 3, "n_unreadable_times": 1, "n_bad_cells": 0}
+
+
+def test_untidy_cells_are_read_and_garbled_ones_counted(spark, folder):
+    cells = ["n/a,3.0", " 2.5 ,4", "<0.1,3.5", "1,2,overhang", "7"]
+    text = "\ufeffpixel_time,site,system,conc_chl,immersed_cyanobacteria_class\r\n"
+    text += "".join(f"2024-01-01,pond,S2,{line}\r\n" for line in cells)
+    delivery = deliver(folder / "in", {"east_pixels.csv": text, "empty_pixels.csv": ""})
+    pixels = ingest.ingest_pixels(spark, ingest.PixelSettings(delivery.path, (folder / "out").path))
+    found = [row[1:] for row in rows_of(pixels, "pixel_id", "conc_chl", "immersed_cyanobacteria_class")]
+    assert found == [(None, 3), (2.5, 4), (None, None), (1.0, 2), (7.0, None)]
+    assert (folder / "out/_report.json").read_record()["n_bad_cells"] == 3
+
+
+def test_a_panel_may_mark_missing_numbers_but_not_garble_them(folder):
+    text = "row_id,site,obs_date,algae_seen,warmth\n3.0,x,2024-01-01,n/a,warm\n"
+    panel = read_panel(deliver(folder, {"one.csv": text}), TINY)
+    assert rows_of(panel, "row_id", "algae_seen") == [(3, None)]
+    with pytest.raises(PySparkException, match="warmth holds a cell that is no double: warm"):
+        panel.collect()
+
+
+@pytest.mark.parametrize(("lengths", "split_bytes"), [((3, 90, 20), "128m"), ((90, 3, 20), "128m"), ((40, 90, 3), "700")])
+def test_lines_are_numbered_by_file_name_whatever_the_sizes_of_files_and_splits(configure, folder, lengths, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    names = [f"east_{letter}_pixels.csv" for letter in "abc"]
+    lines = ["".join(f"2024-01-01,pond,S2,{number}\n" for number in range(length)) for length in lengths]
+    deliver(folder, {name: f"pixel_time,site,sat_system,conc_chl\n{text}" for name, text in zip(names, lines)})
+    found = rows_of(read_pixel_files(folder), "pixel_id", "file_name", "conc_chl")
+    assert [row[1:] for row in found] == [(name, n) for name, length in zip(names, lengths) for n in range(length)]
+    assert len({row[0] for row in found}) == sum(lengths)
 
 
 def ingest_area_files(spark, data_dir, folder, files):
@@ -113,6 +146,22 @@ def test_unusable_area_deliveries_leave_nothing(spark, data_dir, folder, files,
     assert folder.names(hidden=True) == ["in"]
 
 
+def test_a_panel_is_assembled_from_three_folders_of_deliveries(spark, folder):
+    lines = "t,diatoms_ug_per_l\n2024-01-01,1\n2024-01-01T23:00:00Z,-3\n2024-01-02,n/a\n"
+    stations = deliver(folder / "stations", {"east_pond_v1.csv": lines, "east_v1.csv": lines})
+    lines = "pixel_time,site,sat_system,conc_chl\n2024-01-02T01:00:00+02:00,pond,S3,5\n2024-01-05,pond,L8,1\n"
+    pixels = deliver(folder / "pixels", {"east_pixels.csv": lines})
+    lines = "X,sst,BAY,1,2024-01-03,ok,7\nX,sst,BAY,2,2024-01-03,ok,1\nX,chla,BAY,1,2024-01-03,ok,1\n"
+    areas = deliver(folder / "areas", {"east_stats.csv": AREA_HEADER + lines})
+    table(spark, "region_id string, site string", ("1", "pond")).write.parquet(f"{folder}/sites")
+
+    settings = AssembleSettings(stations.path, pixels.path, areas.path, f"{folder}/sites", f"{folder}/out")
+    found = rows_of(assemble_panel(spark, settings), "obs_date", "lstm_lswt_c", "s3_chl_ug_per_l", "diatoms_ug_per_l")
+    assert found == [(day(0), None, 5.0, -1.0), (day(2), 7.0, None, None)]
+    report = {source: tuple(counts.values()) for source, counts in (folder / "out/_report.json").read_record().items()}
+    assert report == {"areas": (1, 2), "pixels": (1, 1), "stations": (2, 4)}
+
+
 def test_content_hashes_ignore_names_and_how_files_are_read(folder):
     first = deliver(folder / "first", {"a.csv": "one", "b.csv": "three"})
     second = deliver(folder / "second", {"z.csv": "one", "y.csv": "three"})

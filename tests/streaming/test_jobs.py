@@ -8,16 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gapcast.errors import DataError
-from gapcast.models.bundle import ModelBundle, Selection
-from gapcast.models.trees import TreeModel
-from gapcast.operators.evaluation import prediction_schema
-from gapcast.operators.targets import PerTarget
+from gapcast.functions.metrics import METRICS_OF_MOMENTS
+from gapcast.operators.evaluation import SPLIT_KEY, prediction_schema, score_pairs, to_pairs, with_truth
 from gapcast.sources.pixels import PIXEL_EXTRACTS_SCHEMA
 from gapcast.streaming.job import StreamingJob, read_inbox
 from gapcast.streaming.metrics import PredictionMetrics
 from gapcast.streaming.panel import Nowcast, RollingFeatures, SiteState
 from gapcast.streaming.pixels import PixelIngest
-from tests.builders import NAN, TINY, TINY_SCHEMA, day, rows_of, table, tiny_panel
+from tests.builders import NAN, TINY, TINY_SCHEMA, day, rows_of, step_bundle, table, tiny_panel
 
 
 def run_with_a_stop(job: StreamingJob, schema: str, *batches):
@@ -41,16 +39,6 @@ def run_with_a_stop(job: StreamingJob, schema: str, *batches):
     return job.read()
 
 
-def step_bundle(feature: str) -> ModelBundle:
-    """Predicts 1 where ``feature`` is below 5 or missing, and 2 elsewhere."""
-    split = {"feature": feature, "threshold": 5.0, "if_below": 1, "if_not_below": 2, "if_missing": 1}
-    leaves = [{"leaf": 1.0}, {"leaf": 2.0}]
-    nodes = [{"tree": 0, "node": n, "cover": 1.0} | node for n, node in enumerate([split, *leaves])]
-    model = TreeModel.from_record({"input_columns": [feature], "base_score": 0.0, "nodes": nodes})
-    selection = Selection.from_errors({"f": {"algae": 1.0}}, TINY.targets)
-    return ModelBundle({"f": {"algae": model}}, PerTarget(TINY.targets), selection, TINY)
-
-
 def test_the_newest_retrieval_wins_whenever_it_arrives(spark, folder):
     def batch(*lines):
         return table(spark, PIXEL_EXTRACTS_SCHEMA, *(("east_pixels.csv", *line) for line in lines))
@@ -94,6 +82,16 @@ def test_a_late_row_revises_the_nowcast(spark, folder):
     assert rows_of(nowcasts) == [(1, "a", day(9), 2.0), (2, "b", day(9), 1.0)]
 
 
+def test_a_nowcast_follows_the_last_reading_however_old(spark, folder):
+    batches = [
+        tiny_panel(spark, (1, "a", 0, 9.0), (2, "a", 300, 1.0), (3, "a", 600), (4, "b", 0, 9.0), (5, "b", 600)),
+        tiny_panel(spark, (6, "a", 300), (7, "b", 900)),
+    ]
+    job = Nowcast(folder, step_bundle("algae_seen_last_observed"), "best_overall")
+    assert rows_of(run_with_a_stop(job, TINY_SCHEMA, *batches)) == [(3, "a", day(600), 2.0), (7, "b", day(900), 2.0)]
+    assert not job.recent.exists()
+
+
 def test_a_nowcast_does_not_start_without_its_inputs(spark, folder):
     tiny_panel(spark).write.parquet(folder.path)
     with pytest.raises(DataError, match="wind_mean_3"):
@@ -106,3 +104,14 @@ def test_resent_predictions_count_once(spark, folder):
     job = PredictionMetrics(folder, truth, ["algae"], ["mae", "max_error"])
     metrics = run_with_a_stop(job, schema, table(spark, schema, first), table(spark, schema, first, *others))
     assert rows_of(metrics) == [(7, "f", "test", "algae", 2, 2.0, 3.0)]
+    assert b"RocksDBStateStoreProvider" in (folder / "checkpoint/offsets/0").read_bytes()
+
+
+def test_running_metrics_equal_those_of_all_predictions_at_once(spark, folder):
+    schema, names = prediction_schema(["algae"]), list(METRICS_OF_MOMENTS)
+    truth = tiny_panel(spark, *((n**5, "a", n, None, None, float(n % 7)) for n in range(30)))
+    rows = [(7, "f", "test", n**5, n / 4) for n in range(30)]
+    batches = [table(spark, schema, *part) for part in (rows[:1], rows[1:20], [], rows[20:])]
+    (running,) = run_with_a_stop(PredictionMetrics(folder, truth, ["algae"], names), schema, *batches).collect()
+    pairs = to_pairs(with_truth(table(spark, schema, *rows), truth, ["algae"]), ["algae"])
+    assert running.asDict() == pytest.approx(score_pairs(pairs, SPLIT_KEY, names).first().asDict())
