@@ -20,9 +20,7 @@ from gapcast.errors import DataError, SettingsError
 from gapcast.functions.columns import ColumnOrName, as_column, computed_once, quoted
 from gapcast.functions.draws import uniform
 from gapcast.llm.scratch import Scratch
-from gapcast.llm.spread import with_total_before
-from gapcast.operators.skew import join_by_group
-from gapcast.session import materialize
+from gapcast.operators.skew import join_by_group, with_global_total_before, with_total_before
 
 _ADDED = ("size", "source_size", "target", "rate", "copies")
 _MAX_NEWTON_STEPS = 100
@@ -47,10 +45,8 @@ class Budget:
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:
     """``source`` and ``weight``: the sources by code point, null last, take the weights of ``cycle`` in turn."""
-    in_order = F.asc_nulls_last("source")
-    sources = docs.select(F.col(source_col).alias("source")).distinct().repartitionByRange(in_order)
-    ranged = materialize(sources.withColumn("range", F.spark_partition_id()))
-    ranked = with_total_before(ranged, [], "range", [in_order], F.lit(1), "rank")
+    sources = docs.select(F.col(source_col).alias("source")).distinct()
+    ranked = with_global_total_before(sources, [F.asc_nulls_last("source")], F.lit(1), "rank")
     weight = F.get(F.lit([float(weight) for weight in cycle]), (F.col("rank") % len(cycle)).cast("int"))
     return ranked.select("source", weight.alias("weight"))
 

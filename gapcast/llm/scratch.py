@@ -1,14 +1,12 @@
 """Intermediate results of a job with many steps, kept where the loss of an executor cannot reach them."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapcast.session import materialize, ship_package, work_folder
+from gapcast.session import configured, materialize, ship_package, work_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Scratch:
@@ -33,20 +31,11 @@ class Scratch:
     def store(self, frame: DataFrame) -> DataFrame:
         """``frame`` as a Parquet table, readable until the block ends."""
         path = str(self._folder / f"step-{next(self._numbers)}")
-        with self._releasing_shuffles():
+        with configured(self.spark, _RELEASE_SHUFFLES):
             frame.write.parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """``frame`` as a reliable checkpoint, which outlives the block."""
-        with self._releasing_shuffles():
+        with configured(self.spark, _RELEASE_SHUFFLES):
             return materialize(frame)
-
-    @contextmanager
-    def _releasing_shuffles(self) -> Iterator[None]:
-        before = self.spark.conf.get(_SHUFFLE_CLEANUP)
-        self.spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            yield
-        finally:
-            self.spark.conf.set(_SHUFFLE_CLEANUP, before)

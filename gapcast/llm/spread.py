@@ -1,12 +1,9 @@
-"""Joins and running totals that stay spread over the cluster when one key holds a large share of the rows."""
+"""Joins that stay spread over the cluster when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapcast.functions.columns import ColumnOrName, quoted
-from gapcast.operators.skew import join_by_group
 from gapcast.session import shuffle_partitions
 
 _MAX_SALTED_KEYS = 10_000
@@ -28,25 +25,6 @@ def join_salted(rows: DataFrame, groups: DataFrame, key: str, size: str, *spread
     return dealt.drop("_ways").join(copied.drop("_ways"), [key, "_salt"]).drop("_salt")
 
 
-def with_total_before(
-    rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[ColumnOrName], value: Column, name: str
-) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of the group, by ``block`` and then by ``order``.
-
-    One window runs within a block and one over the blocks' totals, so no task sees a whole group.
-    """
-
-    def before(window) -> Column:
-        return F.coalesce(F.sum("_value").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    valued = rows.withColumn("_value", value)
-    totals = valued.groupBy(*keys, block).agg(F.sum("_value").alias("_value"))
-    carried = totals.select(*keys, block, before(Window.partitionBy(*keys).orderBy(block)).alias("_carried"))
-    within_block = valued.withColumn(name, before(Window.partitionBy(F.struct(*keys, block)).orderBy(*order)))
-    joined = join_by_group(within_block, carried, [*keys, block])
-    return joined.withColumn(name, F.col(name) + F.col("_carried")).drop("_value", "_carried")
-
-
 def attach(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
     """Left join of a caller's ``rows`` to ``facts`` by its column ``key``, whatever else the rows' columns are called.
 
