@@ -26,7 +26,7 @@ from gapcast.llm.minhash import TensoredBands, shingle_sets
 from gapcast.llm.prefix_filter import pairs_across_components, pairs_with_centres, prefix_entries
 from gapcast.llm.ragged import by_bytes, list_array, matrix_rows
 from gapcast.llm.scratch import Scratch
-from gapcast.llm.spread import join_salted
+from gapcast.llm.spread import join_salted, screened
 from gapcast.operators.skew import latest_per_key
 
 _SIGNATURES = "doc_id long, text_hash long, n_shingles long, digest binary, halves array<long>"
@@ -91,11 +91,13 @@ def _one_row_of_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def _link(texts: DataFrame, nodes: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:
     """A row ``(high, low)`` from every linked node to the smallest one of its component."""
     pairs = scratch.store(_pairs_with_pivots(nodes, scratch))
-    paired = _one_row_of_each(texts, _ends(pairs).distinct().toDF("doc_id")).select("doc_id", "text")
+    wanted = _ends(pairs).toDF("doc_id")
+    paired = _one_row_of_each(screened(texts, wanted, "doc_id"), wanted.distinct()).select("doc_id", "text")
     sets = scratch.store(paired.mapInArrow(partial(_shingle, nearness), "node long, shingles array<long>"))
     roots = smallest_reachable(_confirmed(pairs, sets, nearness.percent, scratch), scratch)
 
-    unsettled = sets.join(_unsettled_nodes(pairs, roots, scratch), "node", "left_semi")
+    wanted = scratch.store(_unsettled_nodes(pairs, roots, scratch))
+    unsettled = screened(sets, wanted, "node").join(wanted, "node", "left_semi")
     entries = scratch.store(prefix_entries(scratch.store(unsettled), nearness.percent, scratch))
     for propose in (pairs_with_centres, pairs_across_components):
         proposed = scratch.store(propose(scratch.store(_with_component(entries, roots)), scratch))
@@ -139,7 +141,7 @@ def _with_component(rows: DataFrame, roots: DataFrame, node: str = "node") -> Da
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    needed = scratch.store(sets.join(_ends(pairs).groupBy("node").count(), "node"))
+    needed = scratch.store(screened(sets, _ends(pairs), "node").join(_ends(pairs).groupBy("node").count(), "node"))
     filled = pairs.select("high", "low")
     for side, other in (("high", "low"), ("low", "high")):
         filled = join_salted(filled, needed.toDF(side, f"{side}_set", "count"), side, "count", other).drop("count")

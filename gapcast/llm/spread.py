@@ -8,6 +8,7 @@ from gapcast.session import shuffle_partitions
 
 _MAX_SALTED_KEYS = 10_000
 _ROWS_PER_SALT = 256
+_SCREEN_WORD_BITS = 20
 
 
 def join_salted(rows: DataFrame, groups: DataFrame, key: str, size: str, *spread: ColumnOrName) -> DataFrame:
@@ -25,6 +26,18 @@ def join_salted(rows: DataFrame, groups: DataFrame, key: str, size: str, *spread
     return dealt.drop("_ways").join(copied.drop("_ways"), [key, "_salt"]).drop("_salt")
 
 
+def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``wanted``, and few others, so that a join to it need not shuffle the rest.
+
+    The keys are hashed into a bitmap of at most 2**20 words, which is broadcast. With tens of millions of
+    keys it fills up and lets more rows through, but it never grows and never holds a wanted row back.
+    """
+    word = F.shiftrightunsigned(F.xxhash64(key), 64 - _SCREEN_WORD_BITS)
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({quoted(key)}) & 63))")
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return rows.join(bitmap, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def attach(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
     """Left join of a caller's ``rows`` to ``facts`` by its column ``key``, whatever else the rows' columns are called.
 
