@@ -42,14 +42,17 @@ def build_session(
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set SQL options for the length of a block."""
-    before = {name: spark.conf.get(name) for name in options}
+    before = {name: spark.conf.get(name, None) for name in options}
     try:
         for name, value in options.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
