@@ -1,6 +1,7 @@
 """Turns documents into pieces of token ids with a ``tokenizers`` vocabulary file."""
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -11,14 +12,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gapcast.errors import SettingsError
-from gapcast.llm.ragged import by_bytes, byte_lengths, offsets_of, owners, packed_rows, portions, ranges
+from gapcast.llm.ragged import by_bytes, byte_lengths, list_array, offsets_of, owners, packed_rows, portions, ranges
 from gapcast.llm.words import Words
 from gapcast.session import ship_package
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SPACING_PROBE = " One  two,\tthree\n\nit 's\r\n4 5\x0bé\x0c. "
-_REMEMBERED_WORDS = 1_000_000
-_BYTES_PER_CALL = 1 << 16
+_SEPARATOR = "\x01"
+_REMEMBERED_BYTES = 64 << 20
+_BYTES_PER_CALL = 1 << 14
 
 
 def token_pieces(
@@ -44,7 +46,7 @@ def token_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        encoder = _shared_encoder(definition.value)
         for batch in by_bytes(batches, "text", 1 << 22):
             ids, offsets = encoder.encode(batch["text"])
             ids, sizes = np.insert(ids.astype("<u4"), offsets[1:], end_id), np.diff(offsets) + 1
@@ -65,19 +67,20 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array(_SPACING_PROBE.split(), pa.large_string())
-        self._word_ids = self._ids_of(self._words)
+        self._words = pa.array(_SPACING_PROBE.split())
+        self._word_ids = self._ids_of(_SPACING_PROBE.split())
+        self._separator_ids = self._ids_of([_SEPARATOR])[0].as_py()
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        ignores_spacing = self._word_ids.flatten() == self._ids_of(pa.array([_SPACING_PROBE])).flatten()
+        ignores_spacing = self._word_ids.flatten() == self._ids_of([_SPACING_PROBE]).flatten()
         self.by_word = ignores_spacing and all(content.split() == [content] for content in added)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets of the texts among them."""
         if not self.by_word:
-            ids = self._ids_of(texts.fill_null(""))
+            ids = pa.concat_arrays([self._ids_of([text or ""]) for text in texts.to_pylist()])
             return ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)
         words = Words.of(texts)
-        ids = self._ids_of_words(words.vocabulary.cast(pa.large_string())).take(words.codes)
+        ids = self._ids_of_words(words.vocabulary.cast(pa.string())).take(words.codes)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[offsets_of(words.lengths)].astype(np.int64)
 
     def _ids_of_words(self, vocabulary: pa.Array) -> pa.ListArray:
@@ -86,13 +89,24 @@ class Encoder:
         entry[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = vocabulary.filter(entry < 0)
         entry[entry < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._word_ids, self._ids_of(new)])
-        if len(self._words) < _REMEMBERED_WORDS:
+        calls = (new[start:stop] for start, stop in portions(byte_lengths(new), _BYTES_PER_CALL))
+        ids = pa.concat_arrays([self._word_ids, *map(self._ids_of_joined, calls)])
+        if self._words.nbytes + ids.nbytes < _REMEMBERED_BYTES:
             self._words, self._word_ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(entry)
 
-    def _ids_of(self, texts: pa.Array) -> pa.ListArray:
-        calls = (texts[start:stop].to_pylist() for start, stop in portions(byte_lengths(texts), _BYTES_PER_CALL))
-        encodings = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        parts = [pa.array([encoding.ids for encoding in batch], pa.list_(pa.uint32())) for batch in encodings]
-        return pa.chunked_array(parts, pa.list_(pa.uint32())).combine_chunks()
+    def _ids_of_joined(self, words: pa.Array) -> pa.ListArray:
+        """Many words are encoded faster as one text. If a word yields the separator's id itself, they go one by one."""
+        ids = self._ids_of([f" {_SEPARATOR} ".join([*words.to_numpy(zero_copy_only=False), ""])]).flatten().to_numpy()
+        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(ends) != len(words):
+            return self._ids_of(words.to_pylist())
+        return list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _ids_of(self, texts: list[str]) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+
+
+# A worker process keeps its encoder between tasks, and with it the words that it remembers.
+_shared_encoder = lru_cache(maxsize=1)(Encoder)

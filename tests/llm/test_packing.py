@@ -29,8 +29,8 @@ def lengths_by_sequence(placements) -> list[list[int]]:
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_exactly_the_tokenizers_ids(spark, name, by_word):
-    texts = [None, "", " \n", "It's 42\u00a0ΟΔΟΣ İ e\u0301 \u0301x\x1c\x85y", "a<|endoftext|>b 😀", "same", "same"]
-    texts += ["a " * 63, "a " * 64, prose(random.Random(0), 20_000)]
+    texts = [None, "", " \n", "It's 42\u00a0ΟΔΟΣ İ e\u0301 \u0301x\x1c\x85y", "a<|endoftext|>b 😀 \x01"]
+    texts += ["same", "same", "a " * 63, "a " * 64, prose(random.Random(0), 20_000)]
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     assert Encoder(tokenizer.to_str()).by_word == by_word
     expected = []
