@@ -73,6 +73,7 @@ def by_bytes(batches: Iterable[pa.RecordBatch], column: str, budget: int = 1 <<
     for batch in batches:
         for start, stop in portions(byte_lengths(batch[column]) + _ROW_OVERHEAD_BYTES, budget):
             yield batch[start:stop]
+            pa.default_memory_pool().release_unused()
 
 
 def by_whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

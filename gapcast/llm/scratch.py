@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapcast.session import configured, materialize, ship_package, work_folder
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_OPTIONS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and the Python worker hold several copies of a batch outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Scratch:
@@ -31,11 +35,11 @@ class Scratch:
     def store(self, frame: DataFrame) -> DataFrame:
         """``frame`` as a Parquet table, readable until the block ends."""
         path = str(self._folder / f"step-{next(self._numbers)}")
-        with configured(self.spark, _RELEASE_SHUFFLES):
+        with configured(self.spark, _STEP_OPTIONS):
             frame.write.parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """``frame`` as a reliable checkpoint, which outlives the block."""
-        with configured(self.spark, _RELEASE_SHUFFLES):
+        with configured(self.spark, _STEP_OPTIONS):
             return materialize(frame)
