@@ -93,8 +93,8 @@ class GatedAttention:
         by_energy = by_share * ((encoded - pooled[bag]) @ weights["head"])
         by_product = np.outer(by_energy, weights["attention"])
         by_content, by_gate = by_product * gate * (1 - content**2), by_product * content * gate * (1 - gate)
-        by_encoded = np.outer(by_share, weights["head"]) + by_content @ weights["content"].T + by_gate @ weights["gate"].T
-        by_sum = by_encoded * (1 - encoded**2)
+        through_attention = by_content @ weights["content"].T + by_gate @ weights["gate"].T
+        by_sum = (np.outer(by_share, weights["head"]) + through_attention) * (1 - encoded**2)
         return {
             "encoder": inputs.T @ by_sum,
             "shift": by_sum.sum(axis=0),

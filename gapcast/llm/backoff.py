@@ -86,7 +86,8 @@ def score_documents(
 
         def counts_of_order(n: int) -> DataFrame:
             ngrams = blocks.mapInArrow(partial(_explode_ngrams, n, partitions), _NGRAMS)
-            return scratch.store(ngrams.groupBy("partition").applyInArrow(_join_counts, _COUNTS)).withColumn("n", F.lit(n))
+            joined = ngrams.groupBy("partition").applyInArrow(_join_counts, _COUNTS)
+            return scratch.store(joined).withColumn("n", F.lit(n))
 
         counts = reduce(DataFrame.union, map(counts_of_order, range(1, model.order + 1)))
         together = blocks.groupBy("block").cogroup(counts.groupBy("block"))

@@ -51,7 +51,7 @@ class CentroidGraph:
         return cls(centroids, np.vstack(links))
 
     def homes(self, vectors: np.ndarray, replicas: int, margin: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's ``replicas`` nearest centroids, and which are within ``1 + margin`` times the least distance."""
+        """The ``replicas`` nearest centroids, and which are at most ``1 + margin`` times as far as the first."""
         found = []
         for rows in _row_groups(len(vectors)):
             squares = squared_distances(vectors[rows], self.centroids)

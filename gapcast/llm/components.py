@@ -25,8 +25,8 @@ def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
 def _nodes(links: DataFrame) -> DataFrame:
     """Each node with its number of links, how many of them lead downward, and the least of it and its neighbours."""
     ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
-    downward = F.count_if(F.col("low") < F.col("node"))
-    return ends.groupBy("node").agg(F.count("*").alias("degree"), downward.alias("downward"), F.min("low").alias("least"))
+    downward = F.count_if(F.col("low") < F.col("node")).alias("downward")
+    return ends.groupBy("node").agg(F.count("*").alias("degree"), downward, F.min("low").alias("least"))
 
 
 def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -124,8 +124,8 @@ def _pairs_with_pivots(nodes: DataFrame, scratch: Scratch) -> DataFrame:
 def _unsettled_nodes(pairs: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     """All nodes around a pivot that failed to unite one of its crowded buckets."""
     crowded = pairs.where("crowded")
-    pivots = _with_component(crowded, roots, "high").groupBy("low")
-    pivots = pivots.agg(F.count("*").alias("count"), F.min("component").alias("least"), F.max("component").alias("most"))
+    extremes = F.min("component").alias("least"), F.max("component").alias("most")
+    pivots = _with_component(crowded, roots, "high").groupBy("low").agg(F.count("*").alias("count"), *extremes)
     failed = scratch.store(_with_component(pivots, roots, "low").where("least != component OR most != component"))
     return _ends(join_salted(crowded, failed, "low", "count", "high")).distinct()
 

@@ -128,7 +128,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, url_col: s
         by_mining.select("key", F.struct("confidence", "tokens").alias("mined")), allowMissingColumns=True
     )
     best = candidates.groupBy("key").agg(F.max("listed").alias("listed"), F.max("mined").alias("mined"))
-    facts = best.selectExpr("key", "listed.rule", "mined.tokens AS mined_rule", "nvl(listed.verdict, 'block') AS verdict")
+    verdict = F.coalesce("listed.verdict", F.lit("block")).alias("verdict")
+    facts = best.select("key", "listed.rule", F.col("mined.tokens").alias("mined_rule"), verdict)
     judged = attach(pages, pages[url_col], facts).withColumn("verdict", F.coalesce("verdict", F.lit("allow")))
     return judged.withColumns({"host": url_host(url_col), "path": url_path(url_col)})
 

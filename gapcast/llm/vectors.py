@@ -88,7 +88,8 @@ def search_in_tiles(
     def search_tile(some_queries: pa.Table, some_vectors: pa.Table) -> pa.Table:
         return (search(some_queries, some_vectors) if len(some_queries) and len(some_vectors) else Matches()).table()
 
-    grid = scratch.store(ways(queries, _QUERIES_PER_TILE, "row").join(ways(vectors, _VECTORS_PER_TILE, "column"), "cell"))
+    down, across = ways(queries, _QUERIES_PER_TILE, "row"), ways(vectors, _VECTORS_PER_TILE, "column")
+    grid = scratch.store(down.join(across, "cell"))
     return tiled(queries, "row", "column").cogroup(tiled(vectors, "column", "row")).applyInArrow(search_tile, MATCHES)
 
 

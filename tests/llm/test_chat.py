@@ -12,7 +12,7 @@ from tests.llm.corpus import frame
 
 TURNS = "conv_id long, turn long, role string, text string"
 # All turns in this file are made up.
-MESSAGES = [{"role": "user", "content": " hi "}, {"role": "assistant", "content": "é😀"}, {"role": "tool", "content": ""}]
+MESSAGES = [{"role": role, "content": said} for role, said in [("user", " hi "), ("assistant", "é😀"), ("tool", "")]]
 HOSTILE_TEXT = st.lists(st.sampled_from([*INSTRUCTION_FORMAT.control_strings, *"\\[]</s> \n", "INST]"])).map("".join)
 
 
@@ -27,7 +27,7 @@ def in_loop(body: str) -> str:
         ("{% if loop.first %}a{% elif m.role in ['x', 'assistant'] %}b{% else %}c{% endif %}", "abc"),
         ("{% set said = upper(trim(m['content'])) %}{{ said or '-' }}", "HIÉ😀-"),
         (" {#- nothing -#}\n {{- m.role[:2] + mark -}} ", "us!as!to!"),
-        ("{% for mark in 'xy' %}{{ mark }}{% endfor %}{{ loop.index0 % 2 == 1 and not false }}", "xyFalsexyTruexyFalse"),
+        ("{% for mark in 'xy' %}{{ mark }}{% endfor %}{{ loop.index0 % 2 > 0 and not false }}", "xyFalsexyTruexyFalse"),
     ],
 )
 def test_the_template_language(body, expected):
@@ -64,7 +64,7 @@ def test_excerpts_add_up_to_the_whole():
     render = compile_template("(" + in_loop("{% generation %}{{ m.content }};{% endgeneration %}|") + ")", {})
     whole = render(Excerpt(MESSAGES, 0, 3))
     assert (whole.text, whole.generated) == ("( hi ;|é😀;|;|)", [(1, 6), (7, 10), (11, 12)])
-    assert [render(Excerpt([message], at, 3)).text for at, message in enumerate(MESSAGES)] == ["( hi ;|", "é😀;|", ";|)"]
+    assert [render(Excerpt([one], at, 3)).text for at, one in enumerate(MESSAGES)] == ["( hi ;|", "é😀;|", ";|)"]
 
 
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant"]) | HOSTILE_TEXT, HOSTILE_TEXT), max_size=5))
@@ -85,7 +85,7 @@ def test_a_conversation_by_hand(spark):
 @pytest.mark.parametrize("turns_per_part", [2, 256])
 def test_odd_conversations_survive_the_round_trip(spark, turns_per_part):
     conversations = {
-        1: [(-3, "system", None), (0, None, "\\"), (1, "user", "a"), (1, "user", "b"), (1, "user", "b"), (None, "x", "")],
+        1: [(-3, "system", None), (0, None, "\\"), (1, "user", "a"), *[(1, "user", "b")] * 2, (None, "x", "")],
         2: [(turn, ("user", "assistant")[turn % 2], f"😀 {turn} [INST]") for turn in range(700)],
         None: [(0, "assistant", "long </s>" * 100_000)],
     }

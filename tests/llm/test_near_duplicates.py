@@ -76,7 +76,8 @@ def test_the_prefix_filter_keeps_every_link_and_ignores_boilerplate(spark):
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(0).sample(range(100), 100)
-    links = [sorted(pair, reverse=True) for pair in zip(chain, chain[1:])] + [(2000, leaf) for leaf in range(1000, 2000)]
+    links = [sorted(pair, reverse=True) for pair in zip(chain, chain[1:])]
+    links += [(2000, leaf) for leaf in range(1000, 2000)]
     with Scratch(spark, "test") as scratch:
         roots = smallest_reachable(frame(spark, links, "high long, low long"), scratch).collect()
     assert sorted(map(tuple, roots)) == [(n, 0) for n in range(1, 100)] + [(n, 1000) for n in range(1001, 2001)]

@@ -59,7 +59,8 @@ def test_every_capacity_is_kept_with_few_sequences(rule, capacity):
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, 6)] * 40 + [(None, 3), (2, None), (3, 25)]
-    pieces = frame(spark, [(*row, 7, 8, 9) for row in rows], "doc_id long, length int, offset int, shard int, `a.b` int")
+    schema = "doc_id long, length int, offset int, shard int, `a.b` int"
+    pieces = frame(spark, [(*row, 7, 8, 9) for row in rows], schema)
     packed = pack(pieces, Capacity(20), shard_size=16).collect()
     assert {(row.shard, row["a.b"]) for row in packed} == {(8, 9)}
     bins = lengths_by_sequence((row.sequence_id, row.offset, row.length or 0) for row in packed)

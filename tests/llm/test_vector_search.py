@@ -40,9 +40,9 @@ def odd_table(spark):
 
 def test_both_kinds_of_pruning_are_used_and_lose_nothing(monkeypatch):
     points, ids, searched, confined = clustered(30_000), np.arange(30_000), [], []
-    search = norm_buckets._search_bucket
+    search, cones = norm_buckets._search_bucket, within_cones
     monkeypatch.setattr(norm_buckets, "_search_bucket", lambda *args: searched.append(len(args[0])) or search(*args))
-    monkeypatch.setattr(norm_buckets, "within_cones", lambda *args: confined.append(len(args[0])) or within_cones(*args))
+    monkeypatch.setattr(norm_buckets, "within_cones", lambda *args: confined.append(len(args[0])) or cones(*args))
     found = top_products(ids[:100], points[:100], Bars.lowest(100), ids, points, 5)
     expected = best_by_brute_force(-points[:100] @ points.T, ids[:100], 5)
     assert list(zip(*found)) == [(query, other, cost) for query, _, other, cost in expected]
