@@ -39,9 +39,9 @@ def fit_site_models(
         rows = rows.sort_by("day_hash")
         features, hashes = to_matrix(rows.select(inputs).columns), rows["day_hash"].to_numpy().view(np.uint64)
         edges = [_quantile_edges(values, params.max_bin) for values in features]
-        block = Block("", False, histograms.to_bins(features, edges), to_matrix(rows.select(targets).columns), hashes, {})
-        records = []
-        for index, label in enumerate(block.labels):
+        labels, records = to_matrix(rows.select(targets).columns), []
+        block = Block("", False, histograms.to_bins(features, edges), labels, hashes, {})
+        for index, label in enumerate(labels):
             start = Grower.starting(0, block.fold, index, np.arange(len(inputs)), params, label.mean(), np.ptp(label))
             (grown,) = grow_in_task([start], [block])
             trees = tuple(histograms.with_real_thresholds(tree, edges) for tree in grown.trees)

@@ -91,7 +91,10 @@ class PerTarget(TargetTransform):
     """Each target on the scale that ``scales`` names for it; the others stay as they are."""
 
     def __init__(
-        self, targets: Sequence[str], scales: Mapping[str, str] | None = None, references: Mapping[str, str] | None = None
+        self,
+        targets: Sequence[str],
+        scales: Mapping[str, str] | None = None,
+        references: Mapping[str, str] | None = None,
     ) -> None:
         super().__init__(targets, references)
         self._names = dict.fromkeys(targets, "absolute") | dict(scales or {})
@@ -172,7 +175,7 @@ class TargetSettings:
         if self._joint_name:
             require_choice("joint transform", self._joint_name, JOINT_TRANSFORMS)
             if scaled := sorted(target for target, scale in self.scales.items() if scale != "absolute"):
-                raise SettingsError(f"Joint transforms cover all targets and rule out log changes or other scales: {scaled}")
+                raise SettingsError(f"Joint transforms rule out log changes and other scales: {scaled}")
 
     @property
     def _joint_name(self) -> str | None:

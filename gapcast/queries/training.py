@@ -87,8 +87,8 @@ def train_with_hooks(spark: SparkSession, data_dir: str) -> DataFrame:
     settings, key = _run_settings(spark, data_dir), ["model_name", "split_name", "row_id"]
 
     def export(split: EvaluatedSplit) -> None:
-        pairs = to_pairs(split.rows, list(split.output_names)).withColumnRenamed("predicted", "prediction")
-        pairs.select(*key, "target_name", "actual", "prediction").write.parquet(f"{split.folder}/pairs/{split.split_name}")
+        pairs = to_pairs(split.rows, list(split.output_names)).select(*key, "target_name", "actual", "predicted")
+        pairs.withColumnRenamed("predicted", "prediction").write.parquet(f"{split.folder}/pairs/{split.split_name}")
 
     def explain(split: EvaluatedSplit) -> None:
         top_contributions(split.rows, split.models, key).write.parquet(f"{split.folder}/causes/{split.split_name}")
@@ -132,10 +132,11 @@ def train_custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     SCALES["square_root"] = SQUARE_ROOT
     model = replace(SMALL_PER_TARGET, targets=TargetSettings(dict.fromkeys(LAYOUT.targets, "square_root")))
     run = _finished_run(spark, replace(_run_settings(spark, data_dir), model=model, folds=(RECENT_FOLD,)))
-    held_out = by_fold(run.samples, run.folds, ("val", "test")).select("row_id", "split_name", *truth_columns(LAYOUT.targets))
+    held_out = by_fold(run.samples, run.folds, ("val", "test"))
+    truth = held_out.select("row_id", "split_name", *truth_columns(LAYOUT.targets))
     results = [f"{target}_{kind}" for kind in ("output", "pred") for target in LAYOUT.targets]
     scored = _score_all_days(_packaged(run), data_dir, keep_outputs=True)
-    return held_out.join(scored.select("row_id", *results), "row_id")
+    return truth.join(scored.select("row_id", *results), "row_id")
 
 
 def resume_training_run(spark: SparkSession, data_dir: str) -> DataFrame:

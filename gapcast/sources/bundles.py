@@ -43,8 +43,8 @@ def save_models(folder: Location, fold: FoldResult, settings: ModelSettings, lay
     files = {name: f"model_{clean_name(name)}.json" for name in groups}
     for name, targets in groups.items():
         records = [
-            {"target_name": target, "model_output": transform.output_name(target), "params": fold.fits[target]["params"]}
-            | models[target].to_record()
+            {"target_name": target, "model_output": transform.output_name(target)}
+            | {"params": fold.fits[target]["params"], **models[target].to_record()}
             for target in targets
         ]
         content = {"layout": asdict(layout), "transform": asdict(settings.targets), "models": records}

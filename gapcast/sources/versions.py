@@ -54,7 +54,7 @@ def read_registry(registry: Location) -> DataFrame:
     return registry.spark.read.json(registry.path, REGISTRY_SCHEMA, multiLine=True, mode="FAILFAST")
 
 
-def _lacking(versions: DataFrame, others: DataFrame, at_most: int) -> list[str]:
+def _lacking(versions: DataFrame, others: DataFrame, at_most: int = _VERSIONS_IN_MESSAGES) -> list[str]:
     """The first of the ``versions`` that are not among the ``others``."""
     lacking = versions.select("version_id").join(others, "version_id", "left_anti")
     return [row.version_id for row in lacking.orderBy("version_id").take(at_most)]
@@ -97,7 +97,7 @@ class DatasetStore:
         if not names and not self.registry.exists():
             return
         registered, stored = self._entries(), self._as_table(names)
-        lost, unknown = (_lacking(*sides, _VERSIONS_IN_MESSAGES) for sides in [(registered, stored), (stored, registered)])
+        lost, unknown = _lacking(registered, stored), _lacking(stored, registered)
         if lost or unknown:
             raise DataError(
                 f"Registry and storage of {self.base} differ; without a folder: {lost}, not registered: {unknown}"
