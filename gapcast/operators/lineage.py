@@ -5,7 +5,9 @@ Both walks double the distance covered with each join: a chain of a million vers
 Each step is checkpointed, which keeps the plans short and survives the loss of an executor.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapcast.operators.catalog import LINEAGE_FILE, lists_files
@@ -43,12 +45,21 @@ def trace_chains(folders: DataFrame, raw_hashes: DataFrame) -> DataFrame:
     step = ["artifact", "stage", "content_hash", "goes_on"]
     back_at_start = F.col("goes_on") & (F.col("artifact") == F.col("dataset_path"))
 
-    chains, reach = materialize(inputs.where(~back_at_start)), 1
-    while not (open_ends := chains.where(F.col("goes_on") & (F.col("hop") == reach))).isEmpty():
+    def stored(hops: DataFrame, reach: int) -> DataFrame:
+        """Marks the chains that go on beyond ``reach``. The others are finished, and are never regrouped again."""
+        is_open = F.bool_or(F.col("goes_on") & (F.col("hop") == reach)).over(Window.partitionBy("dataset_path"))
+        return materialize(hops.withColumn("is_open", is_open))
+
+    newest, finished, reach = stored(inputs.where(~back_at_start), 1), [], 1
+    while not (open_ends := newest.where(F.col("is_open") & (F.col("hop") == reach))).isEmpty():
+        chains = reduce(DataFrame.unionByName, finished, newest)
         onward = chains.select(F.col("dataset_path").alias("via"), (F.col("hop") + reach).alias("hop"), *step)
         further = open_ends.select("dataset_path", F.col("artifact").alias("via")).join(onward, "via").drop("via")
-        first_visits = chains.unionByName(further.where(~back_at_start)).groupBy("dataset_path", *step)
-        chains, reach = materialize(first_visits.agg(F.min("hop").alias("hop"))), 2 * reach
+        longer = newest.where("is_open").drop("is_open").unionByName(further.where(~back_at_start))
+        first_visits = longer.repartition("dataset_path").groupBy("dataset_path", *step).agg(F.min("hop").alias("hop"))
+        finished.append(newest.where(~F.col("is_open")))
+        newest, reach = stored(first_visits, 2 * reach), 2 * reach
+    chains = reduce(DataFrame.unionByName, finished, newest).drop("is_open")
 
     starts = recorded.select("dataset_path", F.lit(0).alias("hop"), F.col("dataset_path").alias("artifact"), "stage")
     return starts.unionByName(chains.drop("goes_on"), allowMissingColumns=True)
