@@ -93,8 +93,12 @@ def _outside(text: ColumnOrName, repeats: ColumnOrName, widen: Callable[[Column,
         )
         return F.array_join(gaps, "")
 
-    # As the variable of a lambda, the text is turned into bytes once and not for every gap.
-    return F.transform(F.array(_utf8(text)), joined_gaps)[0]
+    return _read_once(_utf8(text), joined_gaps)
+
+
+def _read_once(data: ColumnOrName, use: Callable[[Column], Column]) -> Column:
+    """Spark copies a binary column whenever a lambda reads it, but not the variable of an enclosing lambda."""
+    return F.transform(F.array(data), use)[0]
 
 
 def _search(stretches: DataFrame, anchoring: Anchoring, group_size: int, scratch: Scratch) -> DataFrame:
@@ -110,14 +114,15 @@ def _search(stretches: DataFrame, anchoring: Anchoring, group_size: int, scratch
     suspects = join_salted(pieces, shared, "key", "copies", "doc_id", "stretch", "start")
     cuts = scratch.store(suspects.groupBy("doc_id", "stretch").agg(F.collect_set(cut).alias("cuts")))
 
-    def cut_out(piece: Column) -> Column:
-        content = F.substring("bytes", (piece["start"] + 1).cast("int"), piece["length"].cast("int"))
+    def cut_out(data: Column, piece: Column) -> Column:
+        content = F.substring(data, (piece["start"] + 1).cast("int"), piece["length"].cast("int"))
         fields = [piece[name].alias(name) for name in ("group", "partial", "anchor", "echo")]
         return F.struct(*fields, (F.col("start") + piece["start"]).alias("start"), content.alias("bytes"))
 
+    contents = _read_once("bytes", lambda data: F.transform("cuts", lambda piece: cut_out(data, piece)))
     return (
         join_by_group(named, cuts, ["doc_id", "stretch"])
-        .select("doc_id", "text_hash", F.inline(F.transform("cuts", cut_out)))
+        .select("doc_id", "text_hash", F.inline(contents))
         .repartition("group")
         .sortWithinPartitions("group")
         .mapInArrow(partial(_sort_groups, anchoring), _FINDINGS)

@@ -14,10 +14,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from gapcast.llm.ragged import ranges, run_heads, run_lengths
 
 _ATTEMPTS = 3
+_LEAST_POWER_BITS = 21
 _COMPARED_BYTES = 1 << 23
 
 
-@lru_cache(maxsize=3)
+@lru_cache(maxsize=1)
 def _powers(seed: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """``2**bits`` powers of a random base of the highest order modulo ``2**64``, and those of its inverse."""
     base = 8 * int(np.random.default_rng(seed).integers(1 << 61)) + 5
@@ -30,7 +31,7 @@ class PrefixHashes:
 
     def __init__(self, data: np.ndarray, seed: int) -> None:
         self.data = data
-        rising, self._falling = _powers(seed, max(len(data).bit_length(), 21))
+        rising, self._falling = _powers(seed, max(len(data).bit_length(), _LEAST_POWER_BITS))
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(data * rising[: len(data)], out=self._sums[1:])
 

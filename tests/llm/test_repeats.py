@@ -95,6 +95,13 @@ def test_copies_passages_and_periodic_text(spark):
     assert_matches_brute_force(frame(spark, enumerate(texts)), 200)
 
 
+def test_two_very_long_texts_that_differ_in_one_byte(spark):
+    text = random.Random(4).randbytes(3_000_000).hex()
+    docs = frame(spark, [(1, text), (2, f"{text[:1000]}!{text[1001:]}")])
+    found = [list(map(tuple, row.repeats)) for row in with_repeats(docs).select("repeats").collect()]
+    assert found == [[(0, 1000), (1001, len(text))]] * 2
+
+
 @pytest.mark.parametrize("group_size", [6, 40])
 def test_splitting_frequent_anchors_loses_nothing(spark, group_size):
     rng = random.Random(2)
