@@ -108,5 +108,7 @@ class Encoder:
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
 
-# A worker process keeps its encoder between tasks, and with it the words that it remembers.
-_shared_encoder = lru_cache(maxsize=1)(Encoder)
+@lru_cache(maxsize=1)
+def _shared_encoder(definition: str) -> Encoder:
+    """A worker process keeps its encoder between tasks, and with it the words that it remembers."""
+    return Encoder(definition)
