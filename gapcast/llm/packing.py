@@ -79,20 +79,29 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, rule: str = "residual_norm
 
 
 def pack(
-    pieces: DataFrame, capacity: Capacity = Capacity(), rule: str = "residual_norm", shard_size: int = 4096
+    pieces: DataFrame,
+    capacity: Capacity = Capacity(),
+    rule: str = "residual_norm",
+    shard_size: int = 4096,
+    expected_pieces: float | None = None,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (gapless from 0) to rows with a ``length``, replacing columns of those names.
 
-    All other columns travel along. Repeated rows are separate pieces, and equal lengths go in the order
-    of the input. A null length is 0, a piece beyond ``capacity.longest_piece`` gets a sequence of its
-    own, and an empty table stays empty.
+    All other columns travel along. The pieces are checkpointed to count them, unless you give
+    ``expected_pieces``; any estimate will do, as it only sets the number of shards.
+
+    Repeated rows are separate pieces, and equal lengths go in the order of the input. A null length is 0,
+    a piece beyond ``capacity.longest_piece`` gets a sequence of its own, and an empty table stays empty.
     """
     require_choice("fit rule", rule, FIT_RULES)
     own = F.struct(*map(quoted, pieces.drop("sequence_id", "offset").columns)).alias("piece")
     length = F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length")
+    numbered = pieces.select(own, length, F.monotonically_increasing_id().alias("number"))
     with Scratch(pieces.sparkSession, "packing") as scratch:
-        numbered = scratch.keep(pieces.select(own, length, F.monotonically_increasing_id().alias("number")))
-    shards = max(1, math.ceil(numbered.count() / shard_size))
+        if expected_pieces is None:
+            numbered = scratch.keep(numbered)
+            expected_pieces = numbered.count()
+    shards = max(1, math.ceil(expected_pieces / shard_size))
 
     def place(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("number")
