@@ -17,6 +17,7 @@ from gapcast.session import work_folder
 from gapcast.sources.tables import load_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+USUAL_BYTES_PER_TOKEN = 4
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +63,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Each copy of a document is packed. A null or empty text is the end mark alone.
     """
-    return pack(queries.document_pieces(docs), queries.SEQUENCE)
+    n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    expected_pieces = n_docs + (n_bytes or 0) / (USUAL_BYTES_PER_TOKEN * queries.SEQUENCE.tokens)
+    return pack(queries.document_pieces(docs), queries.SEQUENCE, expected_pieces=expected_pieces)
 
 
 STAGES = [
