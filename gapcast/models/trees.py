@@ -31,10 +31,10 @@ def to_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
-def reached_leaves(tree: np.ndarray, matrix: np.ndarray, root: int = 0) -> np.ndarray:
+def reached_leaves(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """The leaf that each row ends in."""
     if len(tree) > min(_SMALL_TREE, matrix.shape[1] // _ROWS_PER_CALL):
-        return _walk_levels(tree, matrix, root)
+        return _walk_levels(tree, matrix)
     features, children, thresholds = (tree[name].tolist() for name in ("feature", "children", "threshold"))
 
     # For a small tree and many rows it is several times faster to test every split on all rows, and to
@@ -50,16 +50,16 @@ def reached_leaves(tree: np.ndarray, matrix: np.ndarray, root: int = 0) -> np.nd
                 leaves = leaves ^ takes_it * (leaves ^ leaves_below(child))
         return leaves
 
-    return np.full(matrix.shape[1], leaves_below(root), np.intp)
+    return np.full(matrix.shape[1], leaves_below(0), np.intp)
 
 
-def _walk_levels(tree: np.ndarray, matrix: np.ndarray, root: int) -> np.ndarray:
+def _walk_levels(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """Move all rows down together, one level at a time."""
     n_rows = matrix.shape[1]
     starts = np.maximum(tree["feature"], 0).astype(np.intp) * n_rows
     children = tree["children"].astype(np.intp).ravel()
     thresholds, is_split = tree["threshold"].copy(), tree["feature"] != LEAF
-    rows, nodes = np.arange(n_rows), np.full(n_rows, root)
+    rows, nodes = np.arange(n_rows), np.zeros(n_rows, np.intp)
     while is_split[nodes].any():
         values = matrix.take(starts[nodes] + rows)
         branches = (values >= thresholds[nodes]) + np.isnan(values) * np.uint8(MISSING)

@@ -2,8 +2,6 @@
 
 import hashlib
 
-import pytest
-
 from gapcast.operators.catalog import latest_versions, settings_twins
 from gapcast.operators.lineage import trace_chains
 from gapcast.operators.selection import comparison_chart, trial_objectives

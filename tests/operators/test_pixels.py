@@ -90,7 +90,7 @@ def test_harmonising_reads_every_pixel_once(spark, data_dir, folder, monkeypatch
             n_read.add(len(batch))
             yield batch
 
-    monkeypatch.setattr(ingest, "typed_pixels", lambda rows, **rest: typed(rows.mapInArrow(counted, rows.schema), **rest))
+    monkeypatch.setattr(ingest, "typed_pixels", lambda raw, **rest: typed(raw.mapInArrow(counted, raw.schema), **rest))
     harmonise(spark, data_dir, folder, ingestion.STUDY_PERIOD)
     assert n_read.value == spark.read.parquet(table_path(data_dir, "pixel_extracts")).count()
 

@@ -138,7 +138,8 @@ def test_hooks_get_every_split_and_change_nothing(spark, settings, scores, folde
     exported, explained = [], []
 
     def export(split) -> None:
-        exported.append((split.split_name, split.rows.select("site", "blue", "blue_pred", *split.input_columns).count()))
+        shown = split.rows.select("site", "blue", "blue_pred", *split.input_columns)
+        exported.append((split.split_name, shown.count()))
 
     own = replace(settings, output_path=folder.path, folds=(Fold(2020, 2021),))
     hooked = train(spark, own, exporter=export, explainer=explained.append).toPandas()
@@ -148,7 +149,7 @@ def test_hooks_get_every_split_and_change_nothing(spark, settings, scores, folde
     assert [split.output_names for split in explained] == [{"green": "green", "blue": "blue_log_delta"}] * 4
 
 
-def test_a_scale_of_the_users_own_survives_training_packaging_and_scoring(spark, settings, scoring, folder, monkeypatch):
+def test_a_users_own_scale_survives_training_packaging_and_scoring(spark, settings, scoring, folder, monkeypatch):
     with pytest.raises(SettingsError, match="Unknown target scale 'tenths'"):
         TargetSettings({"green": "tenths"})
     monkeypatch.setitem(SCALES, "tenths", Scale(lambda value: value * 10, lambda output: output / 10))

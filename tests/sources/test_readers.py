@@ -108,9 +108,9 @@ def test_a_panel_may_mark_missing_numbers_but_not_garble_them(folder):
         panel.collect()
 
 
-@pytest.mark.parametrize(("lengths", "split_bytes"), [((3, 90, 20), "128m"), ((90, 3, 20), "128m"), ((40, 90, 3), "700")])
-def test_lines_are_numbered_by_file_name_whatever_the_sizes_of_files_and_splits(configure, folder, lengths, split_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+@pytest.mark.parametrize(("lengths", "split"), [((3, 90, 20), "128m"), ((90, 3, 20), "128m"), ((40, 90, 3), "700")])
+def test_lines_are_numbered_by_file_name_whatever_the_sizes_of_files_and_splits(configure, folder, lengths, split):
+    configure({"spark.sql.files.maxPartitionBytes": split})
     names = [f"east_{letter}_pixels.csv" for letter in "abc"]
     lines = ["".join(f"2024-01-01,pond,S2,{number}\n" for number in range(length)) for length in lengths]
     deliver(folder, {name: f"pixel_time,site,sat_system,conc_chl\n{text}" for name, text in zip(names, lines)})
