@@ -13,14 +13,14 @@ furthest from a rate of 1: a source that shrinks keeps more of its short documen
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapcast.errors import DataError, SettingsError
 from gapcast.functions.columns import ColumnOrName, as_column, computed_once, quoted
 from gapcast.functions.draws import uniform
 from gapcast.llm.scratch import Scratch
-from gapcast.operators.skew import join_by_group, with_global_total_before, with_total_before
+from gapcast.operators.skew import join_by_group, with_global_total_before
 
 _ADDED = ("size", "source_size", "target", "rate", "copies")
 _MAX_NEWTON_STEPS = 100
@@ -176,12 +176,23 @@ def _with_rate(rows: DataFrame, sources: DataFrame, budget: Budget) -> DataFrame
 
 
 def _cutoffs(rated: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each source, the priority up to which rounding up brings it nearest to its target."""
+    """For each source, the priority up to which rounding up brings it nearest to its target.
+
+    Priorities are summed in about as many blocks as a block has rows, and only the block in which the
+    target is reached is put in order. So no window grows faster than the square root of a source.
+    """
+
+    def queued(rows: DataFrame, step: str) -> DataFrame:
+        sums = rows.groupBy("source", "missing", step).agg(F.sum("size").alias("size"), F.max("priority").alias("last"))
+        before = F.sum("size").over(Window.partitionBy("source").orderBy(step)) - F.col("size")
+        return sums.withColumn("missing", F.col("missing") - before)
+
     missing = F.first("target") - F.sum(F.floor("rate") * F.col("size"))
     needs = scratch.store(rated.groupBy("source").agg(missing.alias("missing"), F.count("priority").alias("rows")))
-    ties = rated.where(F.isnotnull("priority")).groupBy("source", "priority").agg(F.sum("size").alias("size"))
-    # About as many blocks as rows in a block, so that neither window grows faster than the root of a source.
-    block = F.floor(F.atan("priority") * F.sqrt("rows") / 2)
-    blocked = join_by_group(ties, needs, ["source"]).withColumn("block", block)
-    queued = with_total_before(blocked, ["source"], "block", ["priority"], F.col("size"), "before")
-    return queued.where("before + size / 2 <= missing").groupBy("source").agg(F.max("priority").alias("cutoff"))
+    fractional = join_by_group(rated.where(F.isnotnull("priority")), needs, ["source"])
+    fractional = fractional.withColumn("block", F.floor(F.atan("priority") * F.sqrt("rows") / 2))
+    blocks = scratch.store(queued(fractional, "block"))
+    deciding = blocks.where("0 <= missing AND missing < size").select("source", "block", "missing")
+    within = queued(join_by_group(fractional.drop("missing"), deciding, ["source", "block"]), "priority")
+    taken = blocks.where("size <= missing").unionByName(within.where("size / 2 <= missing"), allowMissingColumns=True)
+    return taken.groupBy("source").agg(F.max("last").alias("cutoff"))
