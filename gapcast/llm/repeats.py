@@ -26,7 +26,9 @@ from gapcast.llm.ragged import by_bytes, by_whole_groups, flat_bytes
 from gapcast.llm.scratch import Scratch
 from gapcast.llm.spread import attach, join_salted
 from gapcast.operators.skew import join_by_group
+from gapcast.session import shuffle_partitions
 
+_UNSPLIT_PIECES = 128
 _PLACE = ("start", "length", "anchor", "echo")
 _PIECES = "doc_id long, stretch long, key long, start long, length long, anchor long, echo long"
 _FINDINGS = "doc_id long, text_hash long, start long, end long, bytes binary"
@@ -108,7 +110,9 @@ def _search(stretches: DataFrame, anchoring: Anchoring, group_size: int, scratch
     counts = pieces.groupBy("key").agg(F.count("*").alias("copies"), F.max("echo").alias("longest_echo"))
     shared = scratch.store(counts.where("copies > 1 OR longest_echo > 0").select("key", "copies"))
 
-    ways = F.ceil(F.col("copies") / group_size)
+    # Later rounds have few pieces, so groups shrink with them: none should be most of its task's work.
+    task_share = (shared.agg(F.sum("copies")).first()[0] or 0) // shuffle_partitions(scratch.spark)
+    ways = F.ceil(F.col("copies") / min(group_size, max(task_share // 2, _UNSPLIT_PIECES)))
     group = F.xxhash64("key", F.pmod(F.xxhash64("doc_id", "stretch", "start"), ways))
     cut = F.struct(group.alias("group"), (ways > 1).alias("partial"), *_PLACE)
     suspects = join_salted(pieces, shared, "key", "copies", "doc_id", "stretch", "start")
