@@ -15,13 +15,14 @@ from functools import cache
 from itertools import count
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from gapcast.models.blocks import Block, TrainingBlocks
 from gapcast.models.histograms import OpenRows, best_splits, merge, routable, with_real_thresholds
 from gapcast.models.params import Fit, Fitted, Fitter, Progress
 from gapcast.models.passes import Grower, run_pass, with_stored_outputs
-from gapcast.models.predict import MAX_NODES_PER_TASK, sendable_batches
+from gapcast.models.predict import MAX_NODES_PER_TASK, require_sendable, sendable_batches
 from gapcast.models.trees import LEAF, TreeModel, tree_output
 
 # Up to this many feature values, a pass over a fold is quicker than the Spark job that would spread it.
@@ -97,6 +98,8 @@ def _grow_in_shared_passes(blocks: TrainingBlocks, teams: Sequence[Team]) -> Non
 
 
 def _grow_on_copies(blocks: TrainingBlocks, teams: Sequence[Team]) -> list[Team]:
+    """Grow each team in a task of its own. The teams are checked for size and fetched one at a time."""
+
     def copies(block: Block) -> list[tuple[int, Block]]:
         return [(number, block) for number, team in enumerate(teams) if team[0].fold == block.fold]
 
@@ -104,7 +107,12 @@ def _grow_on_copies(blocks: TrainingBlocks, teams: Sequence[Team]) -> list[Team]
         return [grow_in_task(teams[number], [block for _, block in own])]
 
     dealt = blocks.rdd.flatMap(copies).partitionBy(len(teams), int)
-    return dealt.mapPartitionsWithIndex(grow_own_team).collect()
+    grown = dealt.mapPartitionsWithIndex(grow_own_team).persist(StorageLevel.DISK_ONLY)
+    try:
+        require_sendable(grown.map(lambda team: sum(map(Grower.n_sent_nodes, team))).max())
+        return list(grown.toLocalIterator(prefetchPartitions=True))
+    finally:
+        grown.unpersist()
 
 
 def grow_in_task(team: Team, blocks: Sequence[Block]) -> Team:
