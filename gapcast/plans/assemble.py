@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapcast.errors import require_columns
@@ -40,26 +40,35 @@ def assemble_panel(spark: SparkSession, settings: AssembleSettings) -> DataFrame
     """
     output = Location(spark, settings.output_path)
     sources = {
-        "areas": _temperatures(spark, settings),
+        "area_rows": _temperatures(spark, settings),
         "pixels": _retrievals(spark, settings),
-        "stations": _measurements(spark, settings),
+        "station_rows": _measurements(spark, settings),
     }
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (used for used, _ in sources.values()))
-    means = [F.avg(name).alias(name) for name in rows.columns if name not in SITE_DAY]
-    panel = write_table(rows.groupBy(*SITE_DAY).agg(*means), output)
-    write_report(output, {name: counts.get for name, (_, counts) in sources.items()})
+    labelled = (rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    means = {name: F.avg(name) for name in rows.columns if name not in (*SITE_DAY, "source")}
+    days = rows.groupBy(*SITE_DAY).agg(*named(means | {name: F.count_if(F.col("source") == name) for name in sources}))
+
+    is_used = F.isnotnull("obs_date")
+    counts = {
+        f"n_{name}_{outcome}": F.coalesce(F.sum(F.when(applies, F.col(name))), F.lit(0))
+        for name in sources
+        for outcome, applies in (("used", is_used), ("skipped", ~is_used))
+    }
+    days, figures = observed(days, **counts)
+    panel = write_table(days.where(is_used).drop(*sources), output)
+    write_report(output, figures.get)
     return panel
 
 
-def _usable(rows: DataFrame, values: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
-    """The rows that have a site, a time and one of the ``values``, and the counts of those used and skipped."""
+def _by_day(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Rows without a site, a time or any of the ``values`` get a null site and day, where they are counted."""
     days = rows.select("site", utc_day("datetime_utc").alias("obs_date"), *named(values))
     is_used = F.isnotnull("site") & F.isnotnull("obs_date") & any_of(map(F.isnotnull, values))
-    counted, counts = observed(days, n_used=F.count_if(is_used), n_skipped=F.count_if(~is_used))
-    return counted.where(is_used), counts
+    return days.withColumns({name: F.when(is_used, F.col(name)) for name in SITE_DAY})
 
 
-def _temperatures(spark: SparkSession, settings: AssembleSettings) -> tuple[DataFrame, Observation]:
+def _temperatures(spark: SparkSession, settings: AssembleSettings) -> DataFrame:
     stats = read_delivery(spark, settings.areas_path, read_area_files)
     sites = spark.read.parquet(settings.area_sites_path)
     needed = ("file_name", "region_id", "stat_date", "flag", "param", "median_value")
@@ -68,17 +77,17 @@ def _temperatures(spark: SparkSession, settings: AssembleSettings) -> tuple[Data
     located = join_by_group(stats.select(*needed), sites.select("region_id", "site"), ["region_id"], "left")
     is_wanted = F.col("file_name").endswith(AREA_FILE_ENDING) & (F.col("param") == "sst") & (F.col("flag") == "ok")
     timed = located.withColumn("datetime_utc", computed_once(F.when(is_wanted, parse_iso_time("stat_date"))))
-    return _usable(timed, {WATER_TEMPERATURE: finite("median_value")})
+    return _by_day(timed, {WATER_TEMPERATURE: finite("median_value")})
 
 
-def _retrievals(spark: SparkSession, settings: AssembleSettings) -> tuple[DataFrame, Observation]:
+def _retrievals(spark: SparkSession, settings: AssembleSettings) -> DataFrame:
     pixels = typed_pixels(read_delivery(spark, settings.pixels_path, read_pixel_files), "", ["file_name"])
     system = F.when(F.col("file_name").endswith(PIXEL_FILE_ENDING), F.col("sat_system"))
     values = {sensor: F.when(system == own, finite(measure)) for sensor, (own, measure) in PANEL_SENSORS.items()}
-    return _usable(pixels, values)
+    return _by_day(pixels, values)
 
 
-def _measurements(spark: SparkSession, settings: AssembleSettings) -> tuple[DataFrame, Observation]:
+def _measurements(spark: SparkSession, settings: AssembleSettings) -> DataFrame:
     files = read_delivery(spark, settings.stations_path, read_station_files)
     require_columns(files.columns, ("file_name", "file_text"), "the station files")
-    return _usable(station_measurements(files, TARGETS), {target: F.col(target) for target in TARGETS})
+    return _by_day(station_measurements(files, TARGETS), {target: F.col(target) for target in TARGETS})

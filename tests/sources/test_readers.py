@@ -158,8 +158,16 @@ def test_a_panel_is_assembled_from_three_folders_of_deliveries(spark, folder):
     settings = AssembleSettings(stations.path, pixels.path, areas.path, f"{folder}/sites", f"{folder}/out")
     found = rows_of(assemble_panel(spark, settings), "obs_date", "lstm_lswt_c", "s3_chl_ug_per_l", "diatoms_ug_per_l")
     assert found == [(day(0), None, 5.0, -1.0), (day(2), 7.0, None, None)]
-    report = {source: tuple(counts.values()) for source, counts in (folder / "out/_report.json").read_record().items()}
-    assert report == {"areas": (1, 2), "pixels": (1, 1), "stations": (2, 4)}
+    report, sources = (folder / "out/_report.json").read_record(), ("area_rows", "pixels", "station_rows")
+    assert [(report[f"n_{name}_used"], report[f"n_{name}_skipped"]) for name in sources] == [(1, 2), (1, 1), (2, 4)]
+
+
+def test_deliveries_without_rows_assemble_to_an_empty_panel(spark, data_dir, folder):
+    names = ("insitu_files", "pixel_extracts", "area_stats", "area_sites")
+    for name in names:
+        spark.read.parquet(table_path(data_dir, name)).limit(0).write.parquet(table_path(folder.path, name))
+    settings = AssembleSettings(*(table_path(folder.path, name) for name in names), f"{folder}/out")
+    assert assemble_panel(spark, settings).collect() == []
 
 
 def test_content_hashes_ignore_names_and_how_files_are_read(folder):
