@@ -1,11 +1,16 @@
 """Joins that stay spread over the cluster when one key holds a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapcast.functions.columns import ColumnOrName, quoted
+from gapcast.operators.skew import join_by_group
 from gapcast.session import shuffle_partitions
 
+MAX_BROADCAST_BYTES = 8 << 20
+
 _MAX_SALTED_KEYS = 10_000
 _ROWS_PER_SALT = 256
 _SCREEN_WORD_BITS = 20
@@ -17,15 +22,54 @@ def join_salted(rows: DataFrame, groups: DataFrame, key: str, size: str, *spread
     The rows of large groups are dealt over several tasks by a hash of ``spread``. Only the 10,000
     largest keys are broadcast for this; any other key holds less than a 10,000th of the rows.
     """
-    ways = F.least(F.ceil(F.col(size) / _ROWS_PER_SALT), F.lit(4 * shuffle_partitions(rows.sparkSession)))
-    largest = groups.where(F.col(size) > _ROWS_PER_SALT).orderBy(F.desc(size), key).limit(_MAX_SALTED_KEYS)
-    hot = F.broadcast(largest.select(key, ways.alias("_ways")))
+    hot = F.broadcast(_largest(groups, key, size).select(key, _ways(rows.sparkSession, size).alias("_ways")))
     salts = F.coalesce("_ways", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread), salts))
     copied = groups.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_ways").join(copied.drop("_ways"), [key, "_salt"]).drop("_salt")
 
 
+def join_tiled(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_spread: ColumnOrName, right_spread: ColumnOrName
+) -> DataFrame:
+    """Inner join on ``keys`` that may be frequent on either side or on both. Null keys match each other.
+
+    Each side deals the rows of a large key into strips by a hash of its ``spread``, and every pair of strips
+    meets on its own. The rows of a large key that the other side lacks are not shuffled at all. Both sides
+    are read twice, first for their keys alone, of which the hashes of the 10,000 largest are broadcast.
+    """
+    digest = F.xxhash64(*keys)
+    sides = left.select(digest, F.lit(True)).union(right.select(digest, F.lit(False))).toDF("_digest", "is_left")
+    sizes = F.count_if("is_left").alias("_down"), F.count_if(~F.col("is_left")).alias("_across")
+    largest = _largest(sides.groupBy("_digest").agg(F.count("*").alias("rows"), *sizes), "_digest", "rows")
+    strips = (_ways(left.sparkSession, side).alias(side) for side in ("_down", "_across"))
+    hot = F.broadcast(largest.select("_digest", *strips))
+
+    def tiled(rows: DataFrame, spread: ColumnOrName, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(side, F.lit(1)) for side in (own, other))
+        places = {own: F.pmod(F.xxhash64(spread), n_own), other: F.explode(F.sequence(F.lit(0), n_other - 1))}
+        return rows.join(hot, digest == F.col("_digest"), "left").where(n_other > 0).withColumns(places).drop("_digest")
+
+    dealt = tiled(left, left_spread, "_down", "_across"), tiled(right, right_spread, "_across", "_down")
+    return join_by_group(*dealt, [*keys, "_down", "_across"]).drop("_down", "_across")
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread: ColumnOrName) -> DataFrame:
+    """Inner join to a ``table`` that is usually small. It is measured, then broadcast or else joined in tiles."""
+    whole_row = F.struct(*map(quoted, table.columns))
+    if (table.agg(F.sum(F.octet_length(F.to_json(whole_row)))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        return join_by_group(rows, F.broadcast(table), [key])
+    return join_tiled(rows, table, [key], spread, whole_row)
+
+
+def _largest(groups: DataFrame, key: str, size: str) -> DataFrame:
+    return groups.where(F.col(size) > _ROWS_PER_SALT).orderBy(F.desc(size), key).limit(_MAX_SALTED_KEYS)
+
+
+def _ways(spark: SparkSession, size: str) -> Column:
+    return F.least(F.ceil(F.col(size) / _ROWS_PER_SALT), F.lit(4 * shuffle_partitions(spark)))
+
+
 def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows whose ``key`` is in ``wanted``, and few others, so that a join to it need not shuffle the rest.
 
