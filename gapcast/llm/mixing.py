@@ -20,6 +20,7 @@ from gapcast.errors import DataError, SettingsError
 from gapcast.functions.columns import ColumnOrName, as_column, computed_once, quoted
 from gapcast.functions.draws import uniform
 from gapcast.llm.scratch import Scratch
+from gapcast.llm.spread import look_up
 from gapcast.operators.skew import join_by_group, with_global_total_before
 
 _ADDED = ("size", "source_size", "target", "rate", "copies")
@@ -171,7 +172,7 @@ def _with_rate(rows: DataFrame, sources: DataFrame, budget: Budget) -> DataFrame
     def log_odds(chance: Column) -> Column:
         return F.ln(chance) - F.log1p(-chance)
 
-    rated = join_by_group(rows, sources, ["source"]).withColumn("rate", _rate(budget))
+    rated = look_up(rows, sources, "source", "draw").withColumn("rate", _rate(budget))
     return rated.withColumn("priority", log_odds(F.col("draw")) - log_odds(F.col("rate") % 1))
 
 
@@ -189,7 +190,7 @@ def _cutoffs(rated: DataFrame, scratch: Scratch) -> DataFrame:
 
     missing = F.first("target") - F.sum(F.floor("rate") * F.col("size"))
     needs = scratch.store(rated.groupBy("source").agg(missing.alias("missing"), F.count("priority").alias("rows")))
-    fractional = join_by_group(rated.where(F.isnotnull("priority")), needs, ["source"])
+    fractional = look_up(rated.where(F.isnotnull("priority")), needs, "source", "draw")
     fractional = fractional.withColumn("block", F.floor(F.atan("priority") * F.sqrt("rows") / 2))
     blocks = scratch.store(queued(fractional, "block"))
     deciding = blocks.where("0 <= missing AND missing < size").select("source", "block", "missing")

@@ -24,7 +24,7 @@ def test_words_are_runs_without_ascii_white_space(spark):
     assert [row[0] for row in docs.select(word_count("text")).collect()] == [0, 0, 0, 4, 1]
 
 
-def test_rates_are_an_exponential_tilt_that_meets_the_capped_targets(spark):
+def test_rates_are_an_exponential_tilt_that_meets_the_capped_targets(spark, either_look_up):
     rng = random.Random(0)
     sources = ["hot"] * 3000 + ["up"] * 1200 + ["later"] * 500 + [None] * 100 + ["unweighted"] * 50
     docs = frame(spark, [(doc, source, int(rng.lognormvariate(4, 1))) for doc, source in enumerate(sources)], DOCS)
@@ -50,7 +50,7 @@ def test_rates_are_an_exponential_tilt_that_meets_the_capped_targets(spark):
     assert dict(again.select("doc_id", "copies").collect()) == dict(zip(table.doc_id, table.copies))
 
 
-def test_mixing_odd_rows_with_clashing_columns(spark):
+def test_mixing_odd_rows_with_clashing_columns(spark, either_look_up):
     rows = [(1, "a", 5), (1, "a", 5), (None, "a", 10**9), (2, "a", None), (3, None, 7), (4, "wordless", 0)]
     docs = frame(spark, [(*row, 1, 2, 3) for row in rows], f"{DOCS}, size int, copies int, `a.b` int")
     taken = mix(docs, cycled_weights(docs, [1]), "n", Budget(share=3))
