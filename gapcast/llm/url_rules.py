@@ -1,7 +1,8 @@
 """Judges URLs by a curated list and, where that is silent, by association rules mined from labelled URLs.
 
 Both kinds of rule are tables and are matched by joins, through an index that files a listed rule under
-its host and a mined rule under its rarest token. Spark broadcasts an index only if it measures it small.
+its host and a mined rule under its rarest token. An index is broadcast only if it measures small;
+otherwise the URLs of a frequent host or token are dealt over many tasks.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from gapcast.errors import SettingsError
 from gapcast.functions.columns import ColumnOrName
 from gapcast.llm.scratch import Scratch
-from gapcast.llm.spread import attach, join_salted
+from gapcast.llm.spread import attach, join_salted, look_up
 from gapcast.sources.tables import literal_table
 
 LISTED_RULES = "host string, path string, verdict string"
@@ -108,7 +109,7 @@ def _frequent_items(uses: DataFrame, needed: float) -> DataFrame:
 
 def _matches(rows: DataFrame, mined: DataFrame) -> DataFrame:
     """Each row with every rule whose tokens are all among its ``held`` ones."""
-    probed = rows.withColumn("token", F.explode("held")).join(mined, "token")
+    probed = look_up(rows.withColumn("token", F.explode("held")), mined, "token", "held")
     return probed.where(F.forall("tokens", lambda token: F.array_contains("held", token)))
 
 
@@ -139,7 +140,7 @@ def _listed_matches(urls: DataFrame, listed: DataFrame) -> DataFrame:
     deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     suffixes = F.array(*(F.substring_index("full_host", ".", -depth) for depth in range(1, deepest + 1)))
     parsed = urls.select("key", url_host("key").alias("full_host"), url_path("key").alias("full_path"))
-    fitting = parsed.withColumn("host", F.explode(F.array_distinct(suffixes))).join(rules, "host")
+    fitting = look_up(parsed.withColumn("host", F.explode(F.array_distinct(suffixes))), rules, "host", "key")
     rule = F.concat("host", "path")
     ranked = F.struct(F.length(rule), F.length("host"), "verdict", rule.alias("rule"))
     return fitting.where(F.startswith("full_path", "path")).select("key", ranked.alias("listed"))

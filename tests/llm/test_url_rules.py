@@ -13,7 +13,7 @@ from tests.llm.corpus import frame
 LABELLED = "url string, unwanted boolean"
 
 
-def test_listed_rules_by_hand(spark):
+def test_listed_rules_by_hand(spark, either_look_up):
     cases = {
         "http://Example.COM/en/a?b": ("example.com", "/en/a", "example.com/en/", "block"),
         "http://a.www.example.com/en/#x": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
@@ -53,7 +53,7 @@ def test_mined_rules_equal_brute_force(spark):
     assert found == pytest.approx(shortest) and {frozenset("ab"), frozenset("cde")} <= set(found)
 
 
-def test_mined_rules_block_unseen_urls_unless_the_list_speaks(spark):
+def test_mined_rules_block_unseen_urls_unless_the_list_speaks(spark, either_look_up):
     # Made-up URLs. Their forty tracking tokens would be 2**40 frequent sets if they were mined one by one.
     tracking = "&".join(f"t{number}" for number in range(40))
     kinds = {"win.org/bonus": True, "win.org/news": False, "shop.org/bonus": False}
