@@ -126,8 +126,9 @@ def _unsettled_nodes(pairs: DataFrame, roots: DataFrame, scratch: Scratch) -> Da
     crowded = pairs.where("crowded")
     extremes = F.min("component").alias("least"), F.max("component").alias("most")
     pivots = _with_component(crowded, roots, "high").groupBy("low").agg(F.count("*").alias("count"), *extremes)
-    failed = scratch.store(_with_component(pivots, roots, "low").where("least != component OR most != component"))
-    return _ends(join_salted(crowded, failed, "low", "count", "high")).distinct()
+    outcome = "low", "count", "least != component OR most != component AS failed"
+    pivots = scratch.store(_with_component(pivots, roots, "low").selectExpr(*outcome))
+    return _ends(join_salted(crowded, pivots, "low", "count", "high").where("failed")).distinct()
 
 
 def _ends(pairs: DataFrame) -> DataFrame:

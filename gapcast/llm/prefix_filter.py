@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapcast.llm.scratch import Scratch
-from gapcast.llm.spread import join_salted
+from gapcast.llm.spread import join_salted, join_tiled
 
 _MAY_BE_LINKED = "component != other_component AND other_size <= reach AND size <= other_reach"
 
@@ -49,8 +49,9 @@ def pairs_across_components(entries: DataFrame, scratch: Scratch) -> DataFrame:
     offers = indexed.groupBy("shingle", "other_component").agg(
         F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
     )
-    hopeful = entries.join(scratch.store(offers), "shingle").where(_MAY_BE_LINKED).drop("other_size", "other_reach")
-    return _pairs(hopeful.join(indexed, ["shingle", "other_component"]))
+    offered = join_tiled(entries, scratch.store(offers), ["shingle"], "node", "other_component")
+    hopeful = scratch.store(offered.where(_MAY_BE_LINKED).drop("other_size", "other_reach"))
+    return _pairs(join_tiled(hopeful, indexed, ["shingle", "other_component"], "node", "other_node"))
 
 
 def _indexed(entries: DataFrame) -> DataFrame:
