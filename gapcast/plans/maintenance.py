@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapcast.functions.columns import any_of, named
+from gapcast.functions.columns import all_of, any_of, named
 from gapcast.layout import ROW_COLUMNS, SITE_DAY, PanelLayout
 from gapcast.operators.features import implied_readings, lookback_days, with_features
 from gapcast.operators.panel import current_rows
@@ -90,21 +90,44 @@ class StoredFeatures:
         """Recompute the days that a batch can affect, in one commit. Repeat an update that was stopped.
 
         Other sites, and a site's days before its first change, are not rewritten. If the features look
-        back a limited time, neither are days beyond that reach. Repeating an update changes nothing.
+        back a limited time, neither are days beyond that reach. If they do not, a day that is resent with
+        the same values counts as no change: it only gets its new ``row_id``. Repeating an update changes nothing.
         """
         kept = dict.fromkeys([*ROW_COLUMNS, *self.layout.sensors, *(n for n in self.features if n in batch.columns)])
         changes = current_rows(batch, self.layout).select(*kept)
-        if self.table.exists():
-            changes = materialize(changes)
-            self.table.upsert(self._revised(changes))
+        if not self.table.exists():
+            revised = with_features(changes, self.features, self.layout)
+        elif self._implied:
+            compared = materialize(self._compared_with_stored(changes))
+            changes = compared.drop("resent")
+            reaches = materialize(self._open_ended_reaches(compared.where(F.isnull("resent"))))
+            revised = self._revised(changes, reaches).unionByName(self._resent_out_of_reach(compared, reaches))
         else:
-            self.table.upsert(with_features(changes, self.features, self.layout))
+            changes = materialize(changes)
+            revised = self._revised(changes, materialize(self._bounded_reaches(changes)))
+        self.table.upsert(revised)
         if self._implied:
             self._index_days(changes.select(*SITE_DAY))
 
-    def _revised(self, changes: DataFrame) -> DataFrame:
-        reaches = self._open_ended_reaches(changes) if self._implied else self._bounded_reaches(changes)
-        reaches = materialize(reaches)
+    def _compared_with_stored(self, arrived: DataFrame) -> DataFrame:
+        """The rows that no stored row supersedes. ``resent`` is the stored row, under the new id, if only that is new.
+
+        A row that is itself stored counts as a change, so that repeating an update writes all of it again.
+        """
+        is_opened = self._partitions_within(arrived.selectExpr("site", "obs_date AS from_day", "obs_date AS to_day"))
+        stored = self.table.read(lambda rows: matching(arrived, *SITE_DAY)(rows.where(is_opened)))
+        paired = join_by_group(arrived, stored.select(*SITE_DAY, F.struct("*").alias("resent")), SITE_DAY, "left")
+        before, row_id = F.col("resent"), F.col("row_id")
+        is_same = all_of(F.col(name).eqNullSafe(before[name]) for name in arrived.columns if name != "row_id")
+        resent = F.when((row_id > before["row_id"]) & is_same, before.withField("row_id", row_id))
+        return paired.where(F.coalesce(row_id >= before["row_id"], F.lit(True))).withColumn("resent", resent)
+
+    @staticmethod
+    def _resent_out_of_reach(compared: DataFrame, reaches: DataFrame) -> DataFrame:
+        resent = join_by_group(compared.where(F.isnotnull("resent")), reaches, ["site"], "left")
+        return resent.where("first_change IS NULL OR obs_date < first_change").select("resent.*")
+
+    def _revised(self, changes: DataFrame, reaches: DataFrame) -> DataFrame:
         is_opened, stretch = self._partitions_within(reaches), F.lit(0) if self._implied else self._stretch()
 
         def within_reach(rows: DataFrame) -> DataFrame:

@@ -123,7 +123,7 @@ class Nowcast(StreamingJob):
     def apply(self, batch: DataFrame) -> None:
         if self.lookback is None:
             self.history.update(batch)
-            latest = latest_days(self.history.table.last_upserted())
+            latest = self._without_past_days(latest_days(self.history.table.last_upserted()))
         else:
             latest = latest_rows(self._merged_recent_days(batch), self.bundle.inputs, self.layout)
         scored = self.bundle.score(latest, self.strategy)
@@ -131,6 +131,12 @@ class Nowcast(StreamingJob):
         predictions = [F.when(is_usable, F.col(name)).alias(name) for name in predicted_names(self.layout.targets)]
         self.nowcasts.upsert(scored.select(*ROW_COLUMNS, *predictions))
 
+    def _without_past_days(self, days: DataFrame) -> DataFrame:
+        """An old day that was merely resent is rewritten alone, and must not replace its site's nowcast."""
+        known = self.nowcasts.read(matching(days, "site"), like=days).selectExpr("site", "obs_date AS nowcast_day")
+        paired = join_by_group(days, known, ["site"], "left")
+        return paired.where("nowcast_day IS NULL OR obs_date >= nowcast_day").drop("nowcast_day")
+
     def _merged_recent_days(self, batch: DataFrame) -> DataFrame:
         days = batch
         if self.recent.exists():

@@ -86,6 +86,18 @@ def test_an_update_opens_only_the_files_around_its_changes(spark, folder, featur
     assert len(far_off) > 12 and rows_of(store.read()) == rebuilt(spark, history + batch, features)
 
 
+def test_a_resent_day_gets_its_new_id_and_rewrites_no_other_day(spark, folder):
+    history = [(10 * place + n, site, 20 * n, float(n)) for place, site in enumerate([None, "b"], 1) for n in range(5)]
+    resent = [(50, None, 0, 0.0), (51, "b", 20, 1.0), (52, "b", 80, 4.0)]
+    corrected, superseded = (53, "b", 40, 9.0), (1, None, 20, 7.0)
+    batch = [*resent, corrected, superseded]
+    store = StoredFeatures(folder, UNLIMITED, TINY)
+    store.update(tiny_panel(spark, *history))
+    store.update(tiny_panel(spark, *batch))
+    assert rows_of(store.table.last_upserted(), "row_id") == [(23,), (50,), (51,), (52,), (53,)]
+    assert rows_of(store.read()) == rebuilt(spark, history + batch, UNLIMITED)
+
+
 def test_registering_twice_adds_nothing(spark, data_dir, folder):
     folders = load_table(spark, data_dir, "dataset_folders")
     merged = register_finished(load_table(spark, data_dir, "dataset_registry"), folders, folder / "first")

@@ -92,6 +92,17 @@ def test_a_nowcast_follows_the_last_reading_however_old(spark, folder):
     assert not job.recent.exists()
 
 
+def test_a_resent_past_day_leaves_the_nowcast_alone(spark, folder):
+    batches = [
+        tiny_panel(spark, (1, "a", 0, 9.0), (2, "a", 50), (3, "b", 0, 9.0), (4, "b", 50)),
+        tiny_panel(spark, (5, "a", 0, 9.0), (6, "b", 50)),
+    ]
+    job = Nowcast(folder, step_bundle("algae_seen_last_observed"), "best_overall")
+    for batch in batches:
+        job.apply(job.prepare(batch))
+    assert rows_of(job.read()) == [(2, "a", day(50), 2.0), (6, "b", day(50), 2.0)]
+
+
 def test_a_nowcast_does_not_start_without_its_inputs(spark, folder):
     tiny_panel(spark).write.parquet(folder.path)
     with pytest.raises(DataError, match="wind_mean_3"):
