@@ -1,3 +1,5 @@
+import uuid
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -131,6 +133,28 @@ def test_models_survive_any_plan_partitioning_batching_and_the_loss_of_cached_bl
         assert fitted.models["y"].to_record() == first.models["y"].to_record()
 
 
+def shuffles_and_jobs(spark, work) -> tuple[int, int]:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    return sum(len(job.stageIds) - 1 for job in jobs), len(jobs)
+
+
+def test_a_level_of_narrow_trees_takes_one_job_without_a_shuffle(spark, rows, monkeypatch):
+    fits, found = [Fit("f", INPUTS, ("y",), BoostingParams(6, 2, early_stopping_rounds=50))], []
+    with boosted_trees(rows) as run:
+        (expected,) = run(fits)
+        monkeypatch.setattr(boosting, "MAX_CELLS_PER_COPY", 0)
+        assert shuffles_and_jobs(spark, lambda: found.extend(run(fits))) == (0, 6 * 2 + 1)
+    assert found[0].models["y"].to_record() == expected.models["y"].to_record()
+    assert found[0].progress.val_curve == pytest.approx(expected.progress.val_curve, rel=1e-12)
+
+
 def test_batches_keep_within_the_room_of_a_task(monkeypatch):
     monkeypatch.setattr(predict, "MAX_NODES_PER_TASK", 10)
     assert predict.sendable_batches([0, 4, 6, 1, 10], int) == [[0, 4, 6], [1], [10]]
