@@ -155,6 +155,22 @@ def test_a_level_of_narrow_trees_takes_one_job_without_a_shuffle(spark, rows, mo
     assert found[0].progress.val_curve == pytest.approx(expected.progress.val_curve, rel=1e-12)
 
 
+def test_one_shuffle_finishes_a_deep_tree_as_level_by_level_would(spark, rows, monkeypatch):
+    fits, found = [Fit("f", INPUTS, ("y",), BoostingParams(1, 9, reg_lambda=0.0, subsample=0.9))], []
+    monkeypatch.setattr("gapcast.models.histograms.CELLS_PER_GROVE", 150)
+    monkeypatch.setattr("gapcast.models.blocks.MAX_CELLS_PER_TASK", 800)
+    with boosted_trees(rows) as run:
+        found += run(fits)
+        monkeypatch.setattr(boosting, "MAX_CELLS_PER_COPY", 0)
+        assert shuffles_and_jobs(spark, lambda: found.extend(run(fits)))[0] == 1
+        monkeypatch.setattr("gapcast.models.histograms.MAX_CELLS_PER_GATHERED_LEAF", 0)
+        for name, value in {"MAX_COLLECTED_CELLS": 0, "NODES_PER_KEY": 2, "MAX_FAN_IN": 2, "PILE_SIZE": 1}.items():
+            monkeypatch.setattr(f"gapcast.models.passes.{name}", value)
+        found += run(fits)
+    in_task, gathered, by_level = (fitted.models["y"].to_record() for fitted in found)
+    assert in_task == gathered == by_level and len(by_level["nodes"]) > 100
+
+
 def test_batches_keep_within_the_room_of_a_task(monkeypatch):
     monkeypatch.setattr(predict, "MAX_NODES_PER_TASK", 10)
     assert predict.sendable_batches([0, 4, 6, 1, 10], int) == [[0, 4, 6], [1], [10]]
