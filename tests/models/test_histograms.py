@@ -1,8 +1,11 @@
+from itertools import islice
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gapcast.models import histograms
-from gapcast.models.blocks import Block, gathered
+from gapcast.models.blocks import Block, binned, gathered
 from gapcast.models.boosting import grow_in_task
 from gapcast.models.histograms import GrowingTree
 from gapcast.models.params import BoostingParams
@@ -52,3 +55,12 @@ def test_pieces_are_joined_within_their_own_split():
     train = random_block(63)
     joined = gathered([train, train._replace(is_val=True), train, train])
     assert sorted((block.is_val, block.bins.shape[1] / N_ROWS) for block in joined) == [(0, 1), (0, 2), (1, 1)]
+
+
+def test_a_batch_is_binned_before_the_next_is_read():
+    columns = {"fold": ["f", "g", "f"], "is_val": [False, True, False], "row_hash": [1, 2, 3]}
+    batches = iter([pa.record_batch(columns | {"x": [0.5, 0.5, None], "y": [7.0, 8.0, 9.0]})] * 3)
+    pieces = binned(batches, {"f": [np.array([0.0])], "g": [np.array([1.0])]}, ["x"], ["y"])
+    found = [(piece.fold, piece.is_val, piece.bins.tolist(), piece.labels.tolist()) for piece in islice(pieces, 2)]
+    assert found == [("f", False, [[2, 0]], [[7.0, 9.0]]), ("g", True, [[1]], [[8.0]])]
+    assert len(list(batches)) == 2
