@@ -11,6 +11,8 @@ from gapcast.models.learner import Learner, ModelSettings
 from gapcast.models.params import BoostingParams, Fit, Progress
 from gapcast.models.passes import run_pass
 from gapcast.models.trees import TreeModel
+from gapcast.session import shared_folder
+from gapcast.sources.files import Location
 from tests.builders import NAN, table
 
 INPUTS = ("x0", "x1", "x2")
@@ -98,6 +100,18 @@ def test_rows_are_binned_once_for_any_number_of_waves(rows, monkeypatch):
     assert len(built) == 1
 
 
+def test_a_fit_leaves_no_copy_of_its_rows_on_shared_storage(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_CELLS_PER_COPY", 0)
+    for name in ("boosting.TREES_PER_CHECKPOINT", "boosting.WALKS_PER_CHECKPOINT"):
+        monkeypatch.setattr(f"gapcast.models.{name}", 0)
+    monkeypatch.setattr("gapcast.models.blocks.UPDATES_PER_COPY", 2)
+    shared_folder(spark)
+    copies = Location(spark, spark.sparkContext.getCheckpointDir())
+    before = set(copies.names())
+    (fitted,) = fit_boosted_trees(rows, [Fit("f", INPUTS, ("y",), BoostingParams(6, 1, early_stopping_rounds=1))])
+    assert fitted.progress.best_round == 6 and set(copies.names()) <= before
+
+
 def test_mllib_models_predict_after_export_what_mllib_validated(rows, data):
     params = {"n_rounds": 6, "max_depth": 3, "early_stopping_rounds": 2, "reg_lambda": 5}
     learner = Learner(("y",), INPUTS, ModelSettings(params=params, backend="mllib"))
