@@ -1,5 +1,6 @@
 """The stages from a raw panel to predictions, on a panel with a layout of its own."""
 
+import gzip
 import hashlib
 import json
 from dataclasses import asdict, replace
@@ -201,6 +202,11 @@ def test_a_run_stores_exports_and_explanations(spark, settings, scores):
     assert spark.read.parquet(f"{fold}/attribution").select("row_id").distinct().count() == 4 * 4
 
 
+def test_a_runs_exports_take_less_than_half_the_room_of_their_text(settings, scores):
+    files = [path.read_bytes() for path in Path(settings.output_path).glob("*/predictions/*/part-*")]
+    assert 0 < sum(map(len, files)) < sum(len(gzip.decompress(content)) for content in files) / 2
+
+
 def test_what_the_jobs_wrote_passes_the_catalog_checks(root, scores):
     folders = read_version_folders(root / "degraded").union(read_version_folders(root / "features"))
     runs, registry = read_run_folders(root / "runs").runs, read_registry(root / "registry")
