@@ -3,6 +3,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from gapcast.models import explain
 from gapcast.models.explain import apply_early_stopping, permutation_importances, shapley_contributions
 from gapcast.models.trees import TreeModel
 from gapcast.operators.sampling import with_shuffled
@@ -85,3 +86,33 @@ def test_rounds_end_when_patience_runs_out(spark):
     kept = apply_early_stopping(table(spark, "fold string, target_name string, round_no int, rmse double", *points), 2)
     assert rows_of(kept.groupBy("fold").count()) == [("improves", 3), ("stalls", 4)]
     assert rows_of(kept.where("is_best"), "fold", "round_no") == [("improves", 3), ("stalls", 2)]
+
+
+@pytest.fixture(scope="module")
+def shallow(record) -> TreeModel:
+    """The same trees cut off at depth 2."""
+    nodes = [node for node in record["nodes"] if node["node"] < 7]
+    cut = [node | {"feature": None, "leaf": node["cover"] - 5} if node["node"] > 2 else node for node in nodes]
+    return TreeModel.from_record(record | {"nodes": cut})
+
+
+def test_small_trees_are_worked_out_once_for_all_batches(shallow, monkeypatch):
+    matrix, tables = np.random.default_rng(1).choice([np.nan, 0.0, 1.0, 2.0], (4, 300)), {}
+    explain._shapley_values(shallow, matrix[:, :1], tables)
+    with monkeypatch.context() as patch:
+        patch.setattr(explain, "_tree_values", None)
+        looked_up = explain._shapley_values(shallow, matrix, tables)
+    monkeypatch.setattr(explain, "MAX_TABULATED_SPLITS", 0)
+    np.testing.assert_allclose(looked_up, explain._shapley_values(shallow, matrix, {}), atol=1e-12)
+
+
+def test_the_top_contribution_is_the_largest_of_all(record, shallow, rows):
+    models = {"deep": TreeModel.from_record(record), "shallow": shallow, "flat": TreeModel(("b", "c", "a"), 1.0, ())}
+    every = shapley_contributions(rows, models, ["row_id"]).collect()
+    tops = explain.top_contributions(rows, models, ["row_id"]).collect()
+    assert len(tops) == 25 * 3
+    for top in tops:
+        own = [row for row in every if row[:2] == top[:2]]
+        _, value, feature = max((abs(row.contribution), row.contribution, row.feature) for row in own)
+        assert (top.top_feature, top.top_contribution, top.base_value) == (feature, value, own[0].base_value)
+        assert top.base_value + value + top.other_contribution == pytest.approx(own[0].prediction)

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import json
+import re
 from dataclasses import asdict, replace
 from pathlib import Path
 
@@ -183,6 +184,18 @@ def test_a_resumed_run_keeps_finished_folds_and_redoes_half_written_ones(spark,
     assert run.finish().toPandas().equals(scores)
 
 
+def test_hooks_read_only_the_files_of_their_own_split(spark, settings, folder):
+    years = {}
+
+    def note_years(split) -> None:
+        years[split.split_name] = {row.obs_year for row in split.rows.select("obs_year").collect()}
+        assert re.search(r"PartitionFilters: \[[^\]]*obs_year", executed_plan(split.rows))
+
+    plain = replace(settings, output_path=folder.path, tuning=None, explain_rows=0, metrics=("r2",))
+    TrainingRun(spark, plain, [note_years]).fit([Fold(2021, 2022)])
+    assert years == {"train": {2020}, "val": {2021}, "test": {2022}, "final_test": {2023}}
+
+
 def test_a_run_is_not_resumed_with_other_settings(spark, settings, scores):
     with pytest.raises(SettingsError, match=r"other \['features'\]"):
         train(spark, replace(settings, features=FeatureSelection()))
