@@ -229,6 +229,14 @@ def test_what_the_jobs_wrote_passes_the_catalog_checks(root, scores):
     assert rows_of(correction_impact(folders, runs)) == [((root / "raw.parquet").qualified, 2, 1, 2, 1)]
 
 
+def test_strategies_scored_together_give_what_each_gives_alone(spark, scoring):
+    alone = {name: replace(scoring, strategy=name) for name in ("best_overall", "ensemble_weighted")}
+    together = score_panel(spark, alone["best_overall"], compare_with=["ensemble_weighted"])
+    for name, own in alone.items():
+        found = rows_of(together.where(F.col("strategy") == name).drop("strategy"))
+        assert found and found == rows_of(score_panel(spark, own))
+
+
 def test_a_packaged_bundle_repeats_the_runs_predictions_from_raw_rows(spark, settings, scoring, folder):
     strategy = "ensemble_weighted_per_target"
     scored = score_panel(spark, replace(scoring, mode="gaps", strategy=strategy, output_path=folder.path))
