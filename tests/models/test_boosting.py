@@ -112,6 +112,14 @@ def test_a_fit_leaves_no_copy_of_its_rows_on_shared_storage(spark, rows, monkeyp
     assert fitted.progress.best_round == 6 and set(copies.names()) <= before
 
 
+def test_long_fits_start_first_and_results_keep_their_order(rows, monkeypatch):
+    started, fit_all = [], boosting._fit_all
+    monkeypatch.setattr(boosting, "_fit_all", lambda blocks, fits: started.extend(fits) or fit_all(blocks, fits))
+    fitted = fit_boosted_trees(rows, [Fit("f", INPUTS, ("y",), BoostingParams(n_rounds, 2)) for n_rounds in (2, 9, 4)])
+    assert [fit.params.n_rounds for fit in started] == [9, 4, 2]
+    assert [len(done.models["y"].trees) for done in fitted] == [2, 9, 4]
+
+
 def test_mllib_models_predict_after_export_what_mllib_validated(rows, data):
     params = {"n_rounds": 6, "max_depth": 3, "early_stopping_rounds": 2, "reg_lambda": 5}
     learner = Learner(("y",), INPUTS, ModelSettings(params=params, backend="mllib"))
