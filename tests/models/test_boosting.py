@@ -1,3 +1,4 @@
+import pickle
 import uuid
 
 import numpy as np
@@ -177,6 +178,36 @@ def test_a_level_of_narrow_trees_takes_one_job_without_a_shuffle(spark, rows, mo
     assert found[0].progress.val_curve == pytest.approx(expected.progress.val_curve, rel=1e-12)
 
 
+def test_a_pass_reads_little_more_than_the_drawn_bins_and_their_residuals(spark, monkeypatch):
+    n_rows, inputs, sizes = 40_000, tuple(f"x{number}" for number in range(10)), []
+    columns = [f"double(hash(id, '{name}') % 50) AS {name}" for name in inputs]
+    rows = spark.range(n_rows).selectExpr("'f' AS fold", "'train' AS split_name", "id AS row_id", *columns)
+    fits = [Fit("f", inputs, ("y",), BoostingParams(2, 3, subsample=0.5, colsample_bytree=0.5))]
+
+    def watched(blocks, growers):
+        sizes.append(blocks.map(lambda block: len(pickle.dumps(block))).sum())
+        assert blocks.is_cached
+        run_pass(blocks, growers)
+
+    with boosted_trees(rows.withColumn("y", F.expr(" + ".join(inputs)))) as run:
+        (expected,) = run(fits)
+        monkeypatch.setattr(boosting, "MAX_CELLS_PER_COPY", 0)
+        monkeypatch.setattr(boosting, "run_pass", watched)
+        assert run(fits)[0].models["y"].to_record() == expected.models["y"].to_record()
+    assert len(sizes) == 6 and max(sizes) < n_rows / 2 * (5 + 4 + 1)
+
+
+def test_fits_that_draw_other_rows_and_columns_can_share_their_passes(rows, monkeypatch):
+    draws = [(0.001, 1.0, 1), (0.4, 0.4, 1), (0.6, 0.7, 2)]
+    settings = [BoostingParams(3, 2 + seed, 0.3, share, columns, seed=seed) for share, columns, seed in draws]
+    fits = [Fit("f", INPUTS, ("y",), params) for params in settings]
+    with boosted_trees(rows) as run:
+        expected = [fitted.models["y"].to_record() for fitted in run(fits)]
+        monkeypatch.setattr(boosting, "MAX_CELLS_PER_COPY", 0)
+        assert [fitted.models["y"].to_record() for fitted in run(fits)] == expected
+        assert run(fits[:1])[0].models["y"].to_record() == expected[0]
+
+
 def test_one_shuffle_finishes_a_deep_tree_as_level_by_level_would(spark, rows, monkeypatch):
     fits, found = [Fit("f", INPUTS, ("y",), BoostingParams(1, 9, reg_lambda=0.0, subsample=0.9))], []
     monkeypatch.setattr("gapcast.models.histograms.CELLS_PER_GROVE", 150)

@@ -7,7 +7,7 @@ import pytest
 from gapcast.models import histograms
 from gapcast.models.blocks import Block, binned, gathered
 from gapcast.models.boosting import grow_in_task
-from gapcast.models.histograms import GrowingTree
+from gapcast.models.histograms import GrowingTree, OpenRows
 from gapcast.models.params import BoostingParams
 from gapcast.models.passes import Grower
 from gapcast.models.trees import reached_leaves
@@ -51,6 +51,16 @@ def test_grids_give_the_trees_that_summing_every_leaf_gives(monkeypatch, max_bin
         np.testing.assert_array_equal(histograms.binned_leaves(tree, block.bins), leaves)
 
 
+@pytest.mark.parametrize("largest", [3, 2**26, 2**36])
+def test_a_grid_holds_exact_sums_and_counts_however_large_the_residuals(largest):
+    bins, tree = random_block(63).bins[:3], GrowingTree(0, np.arange(3), BoostingParams())
+    quanta = np.random.default_rng(4).integers(-largest, largest // 3, N_ROWS)
+    grid = OpenRows(tree, bins, np.ones(N_ROWS, bool), quanta, 0.25).add_to(tree.empty_grid())
+    for (totals,), values in zip(grid, bins, strict=True):
+        assert (4 * totals.real).tolist() == [quanta[values == number].sum() for number in range(tree.n_bins)]
+        assert totals.imag.tolist() == np.bincount(values).tolist()
+
+
 def test_pieces_are_joined_within_their_own_split():
     train = random_block(63)
     joined = gathered([train, train._replace(is_val=True), train, train])
