@@ -1,3 +1,4 @@
+import gc
 import pickle
 import uuid
 
@@ -10,7 +11,7 @@ from gapcast.models import boosting, predict
 from gapcast.models.boosting import boosted_trees, fit_boosted_trees
 from gapcast.models.learner import Learner, ModelSettings
 from gapcast.models.params import BoostingParams, Fit, Progress
-from gapcast.models.passes import run_pass
+from gapcast.models.passes import run_pass, with_outputs
 from gapcast.models.trees import TreeModel
 from gapcast.session import shared_folder
 from gapcast.sources.files import Location
@@ -208,6 +209,14 @@ def test_fits_that_draw_other_rows_and_columns_can_share_their_passes(rows, monk
         assert run(fits[:1])[0].models["y"].to_record() == expected[0]
 
 
+def test_workers_do_not_go_through_their_modules_between_passes(spark):
+    def is_collected(partition):
+        return [*partition, any(tracked is np for tracked in gc.get_objects())]
+
+    blocks = with_outputs(spark.sparkContext.parallelize([], 2), [], lambda grower: 0, set())
+    assert blocks.mapPartitions(is_collected).collect() == [False, False]
+
+
 def test_one_shuffle_finishes_a_deep_tree_as_level_by_level_would(spark, rows, monkeypatch):
     fits, found = [Fit("f", INPUTS, ("y",), BoostingParams(1, 9, reg_lambda=0.0, subsample=0.9))], []
     monkeypatch.setattr("gapcast.models.histograms.CELLS_PER_GROVE", 150)
