@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from gapcast.errors import DataError, SettingsError
 from gapcast.models.learner import ModelSettings
-from gapcast.operators.folds import YearFolds
+from gapcast.operators.folds import Fold, YearFolds, by_fold
 from gapcast.operators.targets import TargetSettings
 from tests.builders import INF, NAN, rows_of, table
 
@@ -70,3 +70,13 @@ def test_folds_rotate_and_skip_the_final_year():
 def test_folds_need_the_final_year_and_three_others(found):
     with pytest.raises(DataError, match="must cover 2023"):
         YearFolds.over(found, 2023)
+
+
+def test_choosing_a_split_of_a_folds_rows_leaves_the_other_years_unread(spark, tmp_path):
+    path = tmp_path / "samples"
+    spark.range(8).withColumn("obs_year", 2020 + F.col("id") % 4).write.parquet(str(path), partitionBy="obs_year")
+    # A broken file, made up for this test, fails any scan of the validation year.
+    (path / "obs_year=2021/broken.parquet").write_text("no table")
+    samples = spark.read.schema("id long, obs_year int").parquet(str(path))
+    train = by_fold(samples, [Fold(2021, 2022)], ("train", "val")).where("split_name = 'train'")
+    assert sorted(train.collect()) == [("fold_2021", "train", 0, 2020), ("fold_2021", "train", 4, 2020)]

@@ -25,8 +25,9 @@ from gapcast.operators.targets import SCALES, Scale, TargetSettings
 from gapcast.plans.degrade import DegradeSettings, publish_degraded
 from gapcast.plans.features import FeatureSettings, publish_features
 from gapcast.plans.packaging import PackagingSettings, package_run_folders
-from gapcast.plans.scoring import ScoringSettings, score_panel
+from gapcast.plans.scoring import ScoringSettings, holding_checked_predictions, score_panel
 from gapcast.plans.training import SelectionSettings, TrainingRun, TrainingSettings, train
+from gapcast.session import shared_folder
 from gapcast.sources.bundles import BundleInput
 from gapcast.sources.catalog import read_run_folders, read_version_folders
 from gapcast.sources.csv_files import write_csv
@@ -196,6 +197,25 @@ def test_hooks_read_only_the_files_of_their_own_split(spark, settings, folder):
     assert years == {"train": {2020}, "val": {2021}, "test": {2022}, "final_test": {2023}}
 
 
+def test_a_fold_is_saved_without_a_copy_of_its_predictions_on_shared_storage(spark, settings, folder):
+    shared_folder(spark)
+    copies, seen = Location(spark, spark.sparkContext.getCheckpointDir()), []
+    # The exact median stores the pairs that it ranks, so it is not among the metrics here.
+    before, plain = set(copies.names()), replace(settings, output_path=folder.path, tuning=None, metrics=("r2",))
+    run = TrainingRun(spark, plain, [lambda _: seen.append(set(copies.names()))])
+    run.fit(run.pending_folds()[:1])
+    assert seen and all(names <= before for names in seen)
+
+
+def test_held_predictions_must_be_finite_and_are_let_go(spark):
+    with holding_checked_predictions(spark.range(3).selectExpr("double(id) AS y_pred"), ["y"]) as held:
+        assert held.storageLevel.useDisk
+    faulty = spark.range(3).selectExpr("array(1D, NULL, double('inf'))[int(id)] AS y_pred")
+    with pytest.raises(DataError, match="2 rows"), holding_checked_predictions(faulty, ["y"]):
+        pass
+    assert not held.storageLevel.useDisk and not faulty.storageLevel.useDisk
+
+
 def test_a_run_is_not_resumed_with_other_settings(spark, settings, scores):
     with pytest.raises(SettingsError, match=r"other \['features'\]"):
         train(spark, replace(settings, features=FeatureSelection()))
