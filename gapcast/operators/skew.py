stream_rolling_features: shuffle revised days less often

Symptom: Keeping rolling features current shuffled 779 MB for a panel of 20 MB.
Evidence: A stored day took a shuffle each for the join, its latest version, the merge with the batch and the windows; all days between two changes were rewritten; and reading the table back took 185 MB, since every column carried its own copy of the version.
Fix: Choose each day's row by ranking, in the shuffle and sort that the windows need anyway, and rewrite only days whose window holds a change. Keyed tables rank their rows too, and a full read shuffles only the keys of the newest batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1229 -> 1140 s, shuffle 8.23 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.95 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 5194 -> 3557 s, shuffle 51.17 -> 23.68 GB, spill 7.95 -> 0.13 GB, read 6.10 -> 5.65 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 1510 -> 906 MB; with hot keys, at 1 GB of input CPU 1024 -> 885 s, shuffle 8.23 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.95 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapcast.functions.columns import ColumnOrName, all_of, quoted
+from gapcast.functions.columns import ColumnOrName, all_of, quoted, rewrite_columns
 from gapcast.session import materialize
 
 _STEPS_PER_BLOCK = 65_536
@@ -24,13 +24,19 @@ def join_by_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how:
     return rows.join(groups.select(key.alias("_group"), *facts), key == F.col("_group"), how).drop("_group")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str, ranked: bool = False) -> DataFrame:
     """The whole row with the highest ``version`` for each key. Rows that tie must be copies.
 
-    This is an aggregate, not a ranking window, so a key's rows collapse before the shuffle; and it is
-    one aggregate per column, so that unused columns are pruned from the scan.
+    A key's rows collapse before the shuffle, and unused columns are pruned from the scan. By default this
+    is one aggregate per column, which shuffles the version once for each of them. ``ranked`` sorts the rows
+    instead and shuffles them as they are: better for wide rows, and ahead of a window in the keys' order.
     """
     columns = rows.columns
+    if ranked:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(version)))
+        latest = rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+        # Like ``max_by``, take no values from a row without a version.
+        return rewrite_columns(latest, set(columns) - {*keys, version}, f"nvl2({quoted(version)}, {{0}}, NULL)")
     values = [quoted(name) for name in columns if name not in (*keys, version)]
     winners = [F.expr(f"max_by({name}, {quoted(version)}) AS {name}") for name in values]
     return rows.groupBy(*keys).agg(F.max(version).alias(version), *winners).selectExpr(*map(quoted, columns))

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapcast.functions.columns import all_of, any_of, named
@@ -13,7 +13,7 @@ from gapcast.operators.panel import current_rows
 from gapcast.operators.skew import join_by_group, latest_per_key
 from gapcast.session import materialize
 from gapcast.sources.files import Journal, Location
-from gapcast.sources.keyed_table import KeyedTable, matching
+from gapcast.sources.keyed_table import COMMIT_NO, KeyedTable, matching
 from gapcast.sources.sinks import observed
 
 log = logging.getLogger(__name__)
@@ -103,8 +103,7 @@ class StoredFeatures:
             reaches = materialize(self._open_ended_reaches(compared.where(F.isnull("resent"))))
             revised = self._revised(changes, reaches).unionByName(self._resent_out_of_reach(compared, reaches))
         else:
-            changes = materialize(changes)
-            revised = self._revised(changes, materialize(self._bounded_reaches(changes)))
+            revised = self._revised_within_lookback(materialize(changes))
         self.table.upsert(revised)
         if self._implied:
             self._index_days(changes.select(*SITE_DAY))
@@ -128,11 +127,10 @@ class StoredFeatures:
         return resent.where("first_change IS NULL OR obs_date < first_change").select("resent.*")
 
     def _revised(self, changes: DataFrame, reaches: DataFrame) -> DataFrame:
-        is_opened, stretch = self._partitions_within(reaches), F.lit(0) if self._implied else self._stretch()
+        is_opened = self._partitions_within(reaches)
 
         def within_reach(rows: DataFrame) -> DataFrame:
-            near = join_by_group(rows.withColumn("stretch", stretch), reaches, ["site", "stretch"])
-            return near.where(F.col("obs_date") >= F.col("from_day"))
+            return join_by_group(rows, reaches, ["site"]).where(F.col("obs_date") >= F.col("from_day"))
 
         stored = self._with_implied_readings(self.table.read(lambda rows: within_reach(rows.where(is_opened))))
         carried = [*changes.columns, "implied", "first_change", "last_affected"]
@@ -141,17 +139,31 @@ class StoredFeatures:
         is_affected = F.col("obs_date").between(F.col("first_change"), F.col("last_affected"))
         return days.where(is_affected).drop("implied", "first_change", "last_affected")
 
-    def _bounded_reaches(self, changes: DataFrame) -> DataFrame:
-        """A change affects its own stretch and the next; the one before is read only as their history."""
-        change = F.when(F.col("offset") >= 0, F.col("obs_date"))
-        reach = {
-            "from_day": F.date_sub(F.min("obs_date"), self.lookback),
-            "to_day": F.date_add(F.max("obs_date"), self.lookback),
-            "first_change": F.min(change),
-            "last_affected": F.date_add(F.max(change), self.lookback),
-        }
-        spread = changes.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
-        return spread.groupBy("site", (self._stretch() + F.col("offset")).alias("stretch")).agg(*named(reach))
+    def _revised_within_lookback(self, changes: DataFrame) -> DataFrame:
+        """The days whose windows hold a change."""
+        span = {"from_day": F.date_sub("obs_date", self.lookback), "to_day": F.date_add("obs_date", self.lookback)}
+        spans = changes.select("site", *named(span))
+        reaches = materialize(self._bounded_reaches(spans))
+        opened = self.table.versions().where(self._partitions_within(spans)).withColumn("stretch", self._stretch())
+        stored = join_by_group(opened, reaches, ["site", "stretch"], "left_semi").select(*changes.columns, COMMIT_NO)
+
+        # One shuffle serves both the choice of each day's row and the windows. It is bounded by the calendar:
+        # a day comes at most once from the batch, and once from each of the table's few folders.
+        both = stored.unionByName(changes, allowMissingColumns=True).repartition("site")
+        is_change = F.isnull(COMMIT_NO)
+        both = both.withColumn("_version", F.struct("row_id", is_change, COMMIT_NO))
+        current = latest_per_key(both, SITE_DAY, "_version", ranked=True).drop("_version")
+
+        so_far = Window.partitionBy("site").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, 0)
+        last_change = F.max(F.when(is_change, F.col("obs_date"))).over(so_far)
+        days = with_features(current, self.features, self.layout).withColumn("last_change", last_change)
+        is_affected = F.datediff("obs_date", "last_change") <= self.lookback
+        return days.where(is_affected & F.isnotnull("row_id")).drop(COMMIT_NO, "last_change")
+
+    def _bounded_reaches(self, spans: DataFrame) -> DataFrame:
+        """The stretches that each site's spans touch."""
+        stretches = F.sequence(self._stretch("from_day"), self._stretch("to_day"))
+        return spans.select("site", F.explode(stretches).alias("stretch")).distinct()
 
     def _open_ended_reaches(self, changes: DataFrame) -> DataFrame:
         """A change affects all of a site's later days. Reading starts at a stored day that no window of theirs sees."""
@@ -161,13 +173,11 @@ class StoredFeatures:
         start, end = F.date_sub("first_change", self.lookback), F.greatest("last", F.array_max("last_days"))
         seed_day = F.array_max(F.filter("last_days", lambda day: day < start))
         from_day = F.coalesce(seed_day, F.date_sub(start, self.stretch_days))
-        reach = {"stretch": F.lit(0), "seed_day": seed_day, "from_day": from_day, "to_day": end, "last_affected": end}
+        reach = {"seed_day": seed_day, "from_day": from_day, "to_day": end, "last_affected": end}
         return sites.select("site", "first_change", *named(reach))
 
     def _with_implied_readings(self, stored: DataFrame) -> DataFrame:
         """The rows, with ``implied`` 0, and before each seed day one more for the last reading of every sensor."""
-        if not self._implied:
-            return stored.withColumn("implied", F.lit(0))
         n_implied = F.when(F.col("obs_date") == F.col("seed_day"), len(self._implied)).otherwise(0)
         number, day = F.col("implied"), F.when(F.col("implied") == 0, F.col("obs_date"))
         values = {sensor: F.when(number == 0, F.col(sensor)) for sensor in self.layout.sensors}
@@ -182,9 +192,9 @@ class StoredFeatures:
         stretches = days.groupBy("site", self._stretch()).agg(F.max("obs_date").alias("last_day"))
         self.index.upsert(stretches.groupBy("site").agg(F.collect_list("last_day").alias("last_days")))
 
-    def _stretch(self) -> Column:
+    def _stretch(self, day: str = "obs_date") -> Column:
         """Cuts time into stretches that are no shorter than any rolling window looks back."""
-        return F.floor(F.unix_date("obs_date") / self.stretch_days)
+        return F.floor(F.unix_date(day) / self.stretch_days)
 
     def _partition_of(self, day: Column) -> dict[str, Column]:
         return {

@@ -19,7 +19,7 @@ from gapcast.operators.skew import join_by_group, latest_per_key
 from gapcast.sources.files import Journal, Location
 
 Restriction = Callable[[DataFrame], DataFrame]
-_COMMIT = "commit_no"
+COMMIT_NO = "commit_no"
 
 
 def matching(wanted: DataFrame, *keys: str) -> Restriction:
@@ -43,34 +43,33 @@ class KeyedTable:
         partitions: Mapping[str, Column] | None = None,
     ) -> None:
         self.location, self.keys, self.max_folders = location, list(keys), max_folders
-        self._version, self._partitions = version or _COMMIT, dict(partitions or {})
+        self._version, self._partitions = version or COMMIT_NO, dict(partitions or {})
         self._commits = Journal(location / "commits")
 
     def exists(self) -> bool:
         return len(self._commits) > 0
 
-    def read(self, only: Restriction = lambda rows: rows, like: DataFrame | None = None) -> DataFrame:
+    def read(self, only: Restriction | None = None, like: DataFrame | None = None) -> DataFrame:
         """The current rows. ``only`` narrows them by key or partition before superseded rows are sorted out.
 
         Before the first upsert, the table reads as an empty one with the columns of ``like``.
         """
-        commit = self._commits.last()
-        if commit is None and like is not None:
+        if like is not None and not self.exists():
             return like.limit(0)
-        if commit is None:
-            raise FileNotFoundError(f"Nothing has been stored in {self.location} yet")
-        if commit.get("partitions", []) != list(self._partitions):
-            raise DataError(f"{self.location} was created with other partitions than {list(self._partitions)}")
-        return self._resolved(commit["folders"], StructType.fromJson(commit["schema"]), only).drop(_COMMIT)
+        return self._resolved(*self._contents(), only).drop(COMMIT_NO)
+
+    def versions(self) -> DataFrame:
+        """All stored rows, superseded ones too, with their partitions and ``COMMIT_NO``. This takes no shuffle."""
+        return self._scanned(*self._contents())
 
     def last_upserted(self) -> DataFrame:
         commit = self._commits.last()
-        return self._resolved([commit["batch"]], StructType.fromJson(commit["schema"]), lambda rows: rows).drop(_COMMIT)
+        return self._resolved([commit["batch"]], StructType.fromJson(commit["schema"])).drop(COMMIT_NO)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which have each key once. Repeating a batch changes nothing."""
         last = self._commits.last() or {"number": 0, "folders": []}
-        rows = rows.withColumn(_COMMIT, F.lit(last["number"] + 1))
+        rows = rows.withColumn(COMMIT_NO, F.lit(last["number"] + 1))
         if last["folders"] and StructType.fromJson(last["schema"]).simpleString() != rows.schema.simpleString():
             raise DataError(f"{self.location} was created with other columns than {rows.dtypes}")
         folders = [*last["folders"], batch := self._write(rows)]
@@ -92,14 +91,35 @@ class KeyedTable:
         writer.parquet((self.location / "data" / name).path)
         return name
 
-    def _resolved(self, folders: Sequence[str], schema: StructType, only: Restriction) -> DataFrame:
+    def _contents(self) -> tuple[list[str], StructType]:
+        commit = self._commits.last()
+        if commit is None:
+            raise FileNotFoundError(f"Nothing has been stored in {self.location} yet")
+        if commit.get("partitions", []) != list(self._partitions):
+            raise DataError(f"{self.location} was created with other partitions than {list(self._partitions)}")
+        return commit["folders"], StructType.fromJson(commit["schema"])
+
+    def _scanned(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         paths = [(self.location / "data" / name).path for name in folders]
         stored = reduce(lambda fields, name: fields.add(name, "long"), self._partitions, StructType(list(schema)))
         read = self.location.spark.read.schema(stored).parquet
         # Spark finds partitions below one root at a time.
-        rows = only(reduce(DataFrame.union, map(read, paths)) if self._partitions else read(*paths))
-        rows = rows.drop(*self._partitions)
-        return rows if len(folders) == 1 else latest_per_key(rows, self.keys, self._version)
+        return reduce(DataFrame.union, map(read, paths)) if self._partitions else read(*paths)
+
+    def _resolved(self, folders: Sequence[str], schema: StructType, only: Restriction | None = None) -> DataFrame:
+        if only is None and len(folders) > 1 and self._version == COMMIT_NO:
+            return self._overlaid(folders, schema)
+        rows = self._scanned(folders, schema)
+        rows = (only(rows) if only else rows).drop(*self._partitions)
+        return rows if len(folders) == 1 else latest_per_key(rows, self.keys, self._version, ranked=True)
+
+    def _overlaid(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """Each key's last upserted row. All rows of the newest folder are such, so only their keys are shuffled."""
+        older, newest = (self._scanned(part, schema).drop(*self._partitions) for part in (folders[:-1], folders[-1:]))
+        replacements = newest.select(*self.keys, COMMIT_NO, F.lit(True).alias("_replaced"))
+        rivals = older.unionByName(replacements, allowMissingColumns=True)
+        kept = latest_per_key(rivals, self.keys, COMMIT_NO, ranked=True).where(F.isnull("_replaced"))
+        return kept.drop("_replaced").union(newest)
 
     def _folded(self, folders: list[str], schema: StructType) -> list[str]:
         """Merge the newer folders. An old one is left alone until the newer ones have outgrown it."""
@@ -107,5 +127,5 @@ class KeyedTable:
         kept = 0
         while kept < len(folders) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
-        merged = self._resolved(folders[kept:], schema, lambda rows: rows)
+        merged = self._resolved(folders[kept:], schema)
         return [*folders[:kept], self._write(merged.repartitionByRange(*self.keys))]

@@ -68,3 +68,20 @@ def executed_plan(frame: DataFrame) -> str:
     """The plan that adaptive execution ended up with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(frame: DataFrame, column: str) -> list[int]:
+    """How many rows went through each of the shuffles that carry ``column``."""
+    frame.collect()
+    nodes, counts = [frame._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        nodes += map(children.apply, range(children.size()))
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange" and column in node.schema().fieldNames():
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return counts

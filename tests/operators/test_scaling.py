@@ -9,7 +9,7 @@ from gapcast.layout import ALGAE_PANEL
 from gapcast.operators.features import ROLLING_STATISTICS, RollingSettings, history_names, with_features
 from gapcast.operators.panel import current_rows
 from gapcast.operators.sampling import sample_per_group, with_shuffled
-from gapcast.operators.skew import exact_median, join_by_group, with_running_min
+from gapcast.operators.skew import exact_median, join_by_group, latest_per_key, with_running_min
 from gapcast.plans.scoring import rows_from
 from gapcast.queries import ingestion
 from gapcast.sources.tables import load_table
@@ -39,6 +39,14 @@ def test_all_features_share_one_shuffle_after_deduplication(spark):
     assert "partial_max_by" in plan
 
 
+def test_ranking_picks_the_same_latest_rows_and_cuts_them_before_the_shuffle(spark):
+    odd = [(None, 1, 1.0), (None, 2, None), ("", 3, 3.0), ("", 3, 3.0), ("", None, 4.0), ("a", None, 5.0)]
+    rows = table(spark, "key string, version int, value double", *odd)
+    ranked = latest_per_key(rows, ["key"], "version", ranked=True)
+    assert "1, Partial" in executed_plan(ranked)
+    assert rows_of(ranked) == rows_of(latest_per_key(rows, ["key"], "version"))
+
+
 def test_scoring_from_a_date_reads_only_the_days_and_columns_it_needs(spark, data_dir):
     rows = rows_from(load_table(spark, data_dir, "site_days"), day(0), ["lstm_lswt_c_mean_3"], ALGAE_PANEL)
     plan = executed_plan(rows.select("lstm_lswt_c_mean_3"))

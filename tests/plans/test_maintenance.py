@@ -10,7 +10,7 @@ from gapcast.operators.panel import current_rows
 from gapcast.plans.maintenance import StoredFeatures, StoredPanel
 from gapcast.plans.registry import register_finished
 from gapcast.sources.tables import load_table
-from tests.builders import NAN, TINY, day, rows_of, tiny_panel
+from tests.builders import NAN, TINY, day, rows_of, shuffled_rows, tiny_panel
 
 
 def test_merges_report_what_became_of_every_row(spark, folder):
@@ -98,6 +98,42 @@ def test_a_resent_day_gets_its_new_id_and_rewrites_no_other_day(spark, folder):
     assert rows_of(store.read()) == rebuilt(spark, history + batch, UNLIMITED)
 
 
+def test_days_between_two_changes_are_not_rewritten(spark, folder):
+    store = StoredFeatures(folder, ["algae_seen_mean_3"], TINY)
+    store.update(tiny_panel(spark, *((n, "a", n, 1.0) for n in range(12))))
+    store.update(tiny_panel(spark, (20, "a", 0, 2.0), (21, "a", 7, 3.0)))
+    assert rows_of(store.table.last_upserted(), "obs_date") == [(day(n),) for n in (0, 1, 2, 7, 8, 9)]
+
+
+@pytest.mark.parametrize("features", [["algae_seen_mean_3"]])
+def test_revised_days_are_shuffled_once_after_they_are_found(spark, folder, configure, features):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    store, upserted = StoredFeatures(folder, features, TINY), []
+    store.update(tiny_panel(spark, *((n, "a", n, 1.0) for n in range(3))))
+    store.table.upsert = upserted.append
+    store.update(tiny_panel(spark, *((n, "a", 1, float(n)) for n in range(10, 500))))
+    assert sorted(filter(None, shuffled_rows(upserted[0], "obs_date"))) == [3, 4]
+
+
+@pytest.mark.parametrize("features", [["algae_seen_mean_3", "warmth_count_3"], ["warmth_max_2001"]])
+def test_odd_rows_leave_the_table_equal_to_a_rebuild(spark, folder, features):
+    first = [(5, None, 0, 1.0, 2.0), (6, None, 1, NAN), (7, "", 1, 3.0), (8, "a", None, 4.0), (2, "b", 1, 5.0, 5.0)]
+    second = [(9, None, 0, None, 6.0), (9, None, 0, None, 6.0), (1, "", 1, 9.0), (9, "", 2, 5.0), (10, "b", 2, 1.0)]
+    store = StoredFeatures(folder, features, TINY)
+    for batch in ([], first, second, first):
+        store.update(tiny_panel(spark, *batch))
+    assert rows_of(store.read()) == rebuilt(spark, first + second, features)
+
+
+@pytest.mark.parametrize("features", [BOUNDED, UNLIMITED])
+def test_an_update_adds_no_row_that_lacks_an_id(spark, folder, features):
+    first, second = [(None, "a", 0, 1.0)], [(None, "a", 1, 2.0), (1, "a", 2, 3.0)]
+    store = StoredFeatures(folder, features, TINY)
+    for batch in (first, second):
+        store.update(tiny_panel(spark, *batch))
+    assert rows_of(store.read()) == rebuilt(spark, first + second[1:], features)
+
+
 def test_registering_twice_adds_nothing(spark, data_dir, folder):
     folders = load_table(spark, data_dir, "dataset_folders")
     merged = register_finished(load_table(spark, data_dir, "dataset_registry"), folders, folder / "first")

@@ -11,7 +11,7 @@ from gapcast.sources.files import Journal
 from gapcast.sources.fold_files import FoldFiles
 from gapcast.sources.keyed_table import KeyedTable
 from gapcast.sources.versions import DatasetInput, DatasetStore, new_version_id
-from tests.builders import PAIRED, learnable_panel, rows_of, table
+from tests.builders import PAIRED, executed_plan, learnable_panel, rows_of, table
 
 
 @pytest.fixture
@@ -83,6 +83,14 @@ def test_upserts_keep_one_row_per_key_while_folders_are_folded(spark, folder, ve
     assert len((folder / "data").names()) - len(keyed.unused_folders()) <= 2
 
 
+def test_a_full_read_shuffles_only_the_keys_of_the_newest_batch(spark, folder):
+    keyed = KeyedTable(folder, ["key"])
+    keyed.upsert(table(spark, "key int, value int", (None, 1), (1, 1), (2, None)))
+    keyed.upsert(table(spark, "key int, value int", (None, None), (3, 2)))
+    assert "struct<key:int,commit_no:int>" in executed_plan(keyed.read())
+    assert rows_of(keyed.read()) == [(None, None), (1, 1), (2, None), (3, 2)]
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, folder):
     keyed = KeyedTable(folder, ["id"])
     keyed.upsert(spark.range(2).withColumn("value", F.lit("old")))
