@@ -94,11 +94,11 @@ class StoredFeatures:
         the same values counts as no change: it only gets its new ``row_id``. Repeating an update changes nothing.
         """
         kept = dict.fromkeys([*ROW_COLUMNS, *self.layout.sensors, *(n for n in self.features if n in batch.columns)])
-        changes = current_rows(batch, self.layout).select(*kept)
+        changes = current_rows(batch, self.layout, ranked=True).select(*kept)
         if not self.table.exists():
             revised = with_features(changes, self.features, self.layout)
         elif self._implied:
-            compared = materialize(self._compared_with_stored(changes))
+            compared = materialize(self._compared_with_stored(materialize(changes)))
             changes = compared.drop("resent")
             reaches = materialize(self._open_ended_reaches(compared.where(F.isnull("resent"))))
             revised = self._revised(changes, reaches).unionByName(self._resent_out_of_reach(compared, reaches))
@@ -106,7 +106,7 @@ class StoredFeatures:
             revised = self._revised_within_lookback(materialize(changes))
         self.table.upsert(revised)
         if self._implied:
-            self._index_days(changes.select(*SITE_DAY))
+            self._index_days(self.table.last_upserted().select(*SITE_DAY))
 
     def _compared_with_stored(self, arrived: DataFrame) -> DataFrame:
         """The rows that no stored row supersedes. ``resent`` is the stored row, under the new id, if only that is new.
@@ -135,7 +135,9 @@ class StoredFeatures:
         stored = self._with_implied_readings(self.table.read(lambda rows: within_reach(rows.where(is_opened))))
         carried = [*changes.columns, "implied", "first_change", "last_affected"]
         both = stored.select(*carried).union(within_reach(changes).withColumn("implied", F.lit(0)).select(*carried))
-        days = with_features(latest_per_key(both, [*SITE_DAY, "implied"], "row_id"), self.features, self.layout)
+        # Both sides have one row per day already, so the windows' shuffle can serve the choice between them too.
+        current = latest_per_key(both.repartition("site"), [*SITE_DAY, "implied"], "row_id", ranked=True)
+        days = with_features(current, self.features, self.layout)
         is_affected = F.col("obs_date").between(F.col("first_change"), F.col("last_affected"))
         return days.where(is_affected).drop("implied", "first_change", "last_affected")
 

@@ -7,6 +7,7 @@ make up the table; until it exists, readers see the table as it was. There is on
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
@@ -20,6 +21,7 @@ from gapcast.sources.files import Journal, Location
 
 Restriction = Callable[[DataFrame], DataFrame]
 COMMIT_NO = "commit_no"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def matching(wanted: DataFrame, *keys: str) -> Restriction:
@@ -114,12 +116,24 @@ class KeyedTable:
         return rows if len(folders) == 1 else latest_per_key(rows, self.keys, self._version, ranked=True)
 
     def _overlaid(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """Each key's last upserted row. All rows of the newest folder are such, so only their keys are shuffled."""
-        older, newest = (self._scanned(part, schema).drop(*self._partitions) for part in (folders[:-1], folders[-1:]))
-        replacements = newest.select(*self.keys, COMMIT_NO, F.lit(True).alias("_replaced"))
-        rivals = older.unionByName(replacements, allowMissingColumns=True)
+        """Each key's last upserted row. Only rows that may have been replaced are shuffled, with the newest keys."""
+        *earlier, newest = batches = [self._scanned([name], schema) for name in folders]
+        older, is_shared = reduce(DataFrame.union, earlier), self._shared_partitions(batches)
+        replacements = newest.where(is_shared).select(*self.keys, COMMIT_NO, F.lit(True).alias("_replaced"))
+        rivals = older.where(is_shared).drop(*self._partitions).unionByName(replacements, allowMissingColumns=True)
         kept = latest_per_key(rivals, self.keys, COMMIT_NO, ranked=True).where(F.isnull("_replaced"))
-        return kept.drop("_replaced").union(newest)
+        unrivalled = older.where(~is_shared).union(newest).drop(*self._partitions)
+        return kept.drop("_replaced").union(unrivalled)
+
+    def _shared_partitions(self, batches: Sequence[DataFrame]) -> Column:
+        """A filter for the partitions in which several of the batches have files. No key is repeated elsewhere."""
+
+        def partition_of(file: str) -> str:
+            return "/".join(part.rpartition("=")[2] for part in file.split("/")[-1 - len(self._partitions) : -1])
+
+        n_batches = Counter(name for batch in batches for name in set(map(partition_of, batch.inputFiles())))
+        values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in self._partitions)
+        return F.concat_ws("/", *values).isin([name for name, count in n_batches.items() if count > 1])
 
     def _folded(self, folders: list[str], schema: StructType) -> list[str]:
         """Merge the newer folders. An old one is left alone until the newer ones have outgrown it."""

@@ -105,17 +105,18 @@ def test_days_between_two_changes_are_not_rewritten(spark, folder):
     assert rows_of(store.table.last_upserted(), "obs_date") == [(day(n),) for n in (0, 1, 2, 7, 8, 9)]
 
 
-@pytest.mark.parametrize("features", [["algae_seen_mean_3"]])
-def test_revised_days_are_shuffled_once_after_they_are_found(spark, folder, configure, features):
+@pytest.mark.parametrize(("features", "shuffled"), [(["algae_seen_mean_3"], [3, 4]), (UNLIMITED, [1, 3, 4])])
+def test_revised_days_are_shuffled_once_after_they_are_found(spark, folder, configure, features, shuffled):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     store, upserted = StoredFeatures(folder, features, TINY), []
     store.update(tiny_panel(spark, *((n, "a", n, 1.0) for n in range(3))))
     store.table.upsert = upserted.append
     store.update(tiny_panel(spark, *((n, "a", 1, float(n)) for n in range(10, 500))))
-    assert sorted(filter(None, shuffled_rows(upserted[0], "obs_date"))) == [3, 4]
+    # The three stored days go to the join, and then to the windows with the one row that is left of the batch.
+    assert sorted(filter(None, shuffled_rows(upserted[0], "obs_date"))) == shuffled
 
 
-@pytest.mark.parametrize("features", [["algae_seen_mean_3", "warmth_count_3"], ["warmth_max_2001"]])
+@pytest.mark.parametrize("features", [["algae_seen_mean_3", "warmth_count_3"], ["warmth_max_2001"], UNLIMITED])
 def test_odd_rows_leave_the_table_equal_to_a_rebuild(spark, folder, features):
     first = [(5, None, 0, 1.0, 2.0), (6, None, 1, NAN), (7, "", 1, 3.0), (8, "a", None, 4.0), (2, "b", 1, 5.0, 5.0)]
     second = [(9, None, 0, None, 6.0), (9, None, 0, None, 6.0), (1, "", 1, 9.0), (9, "", 2, 5.0), (10, "b", 2, 1.0)]

@@ -11,7 +11,7 @@ from gapcast.sources.files import Journal
 from gapcast.sources.fold_files import FoldFiles
 from gapcast.sources.keyed_table import KeyedTable
 from gapcast.sources.versions import DatasetInput, DatasetStore, new_version_id
-from tests.builders import PAIRED, executed_plan, learnable_panel, rows_of, table
+from tests.builders import PAIRED, executed_plan, learnable_panel, rows_of, shuffled_rows, table
 
 
 @pytest.fixture
@@ -91,6 +91,17 @@ def test_a_full_read_shuffles_only_the_keys_of_the_newest_batch(spark, folder):
     assert rows_of(keyed.read()) == [(None, None), (1, 1), (2, None), (3, 2)]
 
 
+def test_partitions_that_one_batch_has_alone_are_read_without_a_shuffle(spark, folder):
+    keyed = KeyedTable(folder, ["key"], partitions={"tens": F.floor(F.col("key") / 10), "parity": F.col("key") % 2})
+    expected = {}
+    for value, keys in enumerate(([None, *range(-10, 40)], [], [None, -3, 50])):
+        keyed.upsert(table(spark, "key int, value int", *((key, value) for key in keys)))
+        expected |= dict.fromkeys(keys, value)
+        assert rows_of(keyed.read()) == list(expected.items())
+    # The null key, the five odd keys below zero, and the two keys that replace some of them.
+    assert shuffled_rows(keyed.read(), "value") == [8]
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, folder):
     keyed = KeyedTable(folder, ["id"])
     keyed.upsert(spark.range(2).withColumn("value", F.lit("old")))
