stream_prediction_metrics: shuffle only the truth a batch needs

Symptom: Keeping running metrics shuffled 211 MB for 29 MB of input.
Evidence: Every batch shuffled the whole panel (19 MB) to match under a third of it. The join then scattered small splits over all tasks, so their partial moments (22 MB a batch) outweighed the rows they summed up.
Fix: Let Spark drop unmatched truth before the shuffle with a Bloom filter of at most 8 MB, and bring the rows of small splits together before summing them. Hot splits can still be cut up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 917 -> 972 s, shuffle 2.57 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.54 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 226 -> 201 MB; at 6 GB of input CPU 3169 -> 3259 s, shuffle 18.90 -> 11.72 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 3.24 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 935 -> 942 s, shuffle 2.57 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.54 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 226 -> 201 MB.

@@ -1,5 +1,6 @@
 """Running error metrics while predictions arrive."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from gapcast.errors import require_choice, require_columns
 from gapcast.functions.columns import any_of, named
 from gapcast.functions.metrics import METRICS_OF_MOMENTS, error_moments, merged_moments
-from gapcast.operators.evaluation import SPLIT_KEY, to_pairs
+from gapcast.functions.numbers import is_finite
+from gapcast.operators.evaluation import SPLIT_KEY, predicted_names, to_pairs
 from gapcast.operators.skew import join_by_group
-from gapcast.session import materialize
+from gapcast.session import configured, materialize, shuffle_partitions
 from gapcast.sources.files import Location
 from gapcast.sources.keyed_table import KeyedTable
 from gapcast.sources.sinks import observed
@@ -19,6 +21,11 @@ from gapcast.streaming.job import StreamingJob
 _GROUP = [*SPLIT_KEY, "target_name"]
 _ID_RANGE_BITS = 5
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_BLOOM_FILTER = "spark.sql.optimizer.runtime.bloomFilter"
+_FILTER_BITS_PER_ID = 16
+_MAX_FILTER_BITS = 2**26
+# A task's partial moments hold 19 numbers, and a pair holds two.
+_PAIRS_PER_MOMENTS = 9
 
 
 class PredictionMetrics(StreamingJob):
@@ -46,12 +53,15 @@ class PredictionMetrics(StreamingJob):
         return stream.dropDuplicates([*SPLIT_KEY, "row_id"]).withColumn("batch_time", F.current_timestamp())
 
     def apply(self, batch: DataFrame) -> None:
-        batch, extent = observed(batch, low=F.min("row_id"), high=F.max("row_id"))
-        batch = materialize(batch)
+        sizes = {"n_rows": F.count("*"), "n_splits": F.approx_count_distinct(F.xxhash64(*SPLIT_KEY))}
+        batch, extent = observed(batch, low=F.min("row_id"), high=F.max("row_id"), **sizes)
+        batch = materialize(batch).where(any_of(map(is_finite, predicted_names(self.targets))))
+        n_rows, n_splits = (extent.get[name] for name in sizes)
         truth = self.truth.where(_near_ids_of(batch, (extent.get["high"] or 0) - (extent.get["low"] or 0)))
-        pairs = to_pairs(truth.join(batch, "row_id"), self.targets)
+        pairs = to_pairs(_gathered_by_split(truth.join(batch, "row_id"), n_rows, n_splits), self.targets)
         moments = error_moments(F.col("actual"), F.col("predicted")).alias("moments")
-        added = materialize(pairs.groupBy(*_GROUP, "batch_time").agg(moments))
+        with configured(pairs.sparkSession, _id_filter_options(n_rows)):
+            added = materialize(pairs.groupBy(*_GROUP, "batch_time").agg(moments))
 
         stored = self.table.read(lambda rows: join_by_group(rows, added, _GROUP, "left_semi"), like=added)
         before = stored.select(*_GROUP, F.col("batch_time").alias("time_before"), F.col("moments").alias("before"))
@@ -69,3 +79,24 @@ def _near_ids_of(batch: DataFrame, span: int) -> Column:
     slot = F.shiftright("row_id", max(span.bit_length() - _ID_RANGE_BITS, 0))
     ranges = batch.groupBy(slot).agg(F.min("row_id"), F.max("row_id")).collect()
     return any_of(F.col("row_id").between(low, high) for _, low, high in ranges)
+
+
+def _gathered_by_split(rows: DataFrame, n_rows: int, n_splits: int) -> DataFrame:
+    """Bring each split's rows together, if they take less room than its partial moments from every task would."""
+    if n_rows >= n_splits * shuffle_partitions(rows.sparkSession) * _PAIRS_PER_MOMENTS:
+        return rows
+    # An aggregate cannot rely on a shuffle by the hash of its keys, so adaptive execution may cut up a hot split.
+    return rows.select(F.hash(*SPLIT_KEY).alias("_split"), "*").hint("rebalance", "_split").drop("_split")
+
+
+def _id_filter_options(n_ids: int) -> dict[str, str]:
+    """Has Spark drop a join's unmatched left rows before their shuffle, by a Bloom filter of at most 8 MB.
+
+    Spark builds one only from a right side that is itself filtered. Too full a filter merely lets more rows pass.
+    """
+    n_bits = min(_FILTER_BITS_PER_ID * max(n_ids, 1), _MAX_FILTER_BITS)
+    # Expecting so many items makes each set a single bit, which keeps the tasks' partial filters cheap to shuffle.
+    n_items = n_bits // 2
+    options = {"numBits": n_bits, "expectedNumItems": n_items, "maxNumItems": n_items}
+    options |= {"applicationSideScanSizeThreshold": 0, "creationSideThreshold": sys.maxsize}
+    return {f"{_BLOOM_FILTER}.{name}": str(value) for name, value in options.items()}

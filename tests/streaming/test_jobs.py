@@ -10,12 +10,25 @@ from pyspark.errors import StreamingQueryException
 from gapcast.errors import DataError
 from gapcast.functions.metrics import METRICS_OF_MOMENTS
 from gapcast.operators.evaluation import SPLIT_KEY, prediction_schema, score_pairs, to_pairs, with_truth
+from gapcast.session import materialize
 from gapcast.sources.pixels import PIXEL_EXTRACTS_SCHEMA
 from gapcast.streaming.job import StreamingJob, read_inbox
 from gapcast.streaming.metrics import PredictionMetrics
 from gapcast.streaming.panel import Nowcast, RollingFeatures, SiteState
 from gapcast.streaming.pixels import PixelIngest
-from tests.builders import NAN, TINY, TINY_SCHEMA, day, rows_of, step_bundle, table, tiny_panel
+from tests.builders import (
+    INF,
+    NAN,
+    TINY,
+    TINY_SCHEMA,
+    day,
+    executed_plan,
+    rows_of,
+    shuffled_rows,
+    step_bundle,
+    table,
+    tiny_panel,
+)
 
 
 def run_with_a_stop(job: StreamingJob, schema: str, *batches):
@@ -126,3 +139,49 @@ def test_running_metrics_equal_those_of_all_predictions_at_once(spark, folder):
     (running,) = run_with_a_stop(PredictionMetrics(folder, truth, ["algae"], names), schema, *batches).collect()
     pairs = to_pairs(with_truth(table(spark, schema, *rows), truth, ["algae"]), ["algae"])
     assert running.asDict() == pytest.approx(score_pairs(pairs, SPLIT_KEY, names).first().asDict())
+
+
+@pytest.fixture
+def batch_moments(spark, folder, configure, monkeypatch):
+    """Applies predictions to a panel of 20,000 rows, and returns the frame that summed them up."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        }
+    )
+    truth, frames = spark.range(20_000).selectExpr("id AS row_id", "double(id) AS algae"), []
+    monkeypatch.setattr("gapcast.streaming.metrics.materialize", lambda rows: frames.append(rows) or materialize(rows))
+
+    def apply(rows):
+        job = PredictionMetrics(folder, truth, ["algae"], ["mae"])
+        job.apply(table(spark, prediction_schema(["algae"]), *rows).selectExpr("*", "now() AS batch_time"))
+        return frames[-1]
+
+    return apply
+
+
+def test_truth_that_no_prediction_needs_is_not_shuffled(spark, batch_moments):
+    options = spark.conf.getAll
+    (n_shuffled,) = shuffled_rows(batch_moments([(7, "f", "test", 20 * n, 2.0) for n in range(1000)]), "algae")
+    assert 1000 <= n_shuffled < 3000
+    assert spark.conf.getAll == options
+
+
+def test_small_splits_are_summed_up_in_one_place_and_a_hot_one_in_several(batch_moments):
+    added = batch_moments([(min(n // 4, 500), "f", "test", n, n / 7) for n in range(12_000)])
+    (n_partial,) = shuffled_rows(added, "target_name")
+    # Of the 500 small splits, only the eighth that shares the hot one's partition may be cut up with it.
+    assert 501 < n_partial < 800 and "skewed" in executed_plan(added)
+
+
+def test_odd_predictions_and_repeated_truth_rows(spark, folder):
+    targets = ["green", "blue"]
+    schema, odd_truth = prediction_schema(targets), [(1, 1.0, 1.0), (2, None, 2.0), (2, INF, 4.0), (None, 1.0, 1.0)]
+    truth = table(spark, "row_id bigint, green double, blue double", *odd_truth)
+    first = [(None, None, "test", 1, NAN, 3.0), (7, "f", "", 1, None, INF), (7, "f", "", None, 1.0, 1.0)]
+    second = [*first, (None, None, "test", 2, 5.0, 5.0), (7, "f", "", 9, 1.0, 1.0)]
+    batches = [table(spark, schema, *rows) for rows in ([], first, second)]
+    metrics = run_with_a_stop(PredictionMetrics(folder, truth, targets, ["max_error"]), schema, *batches)
+    assert rows_of(metrics) == [(None, None, "test", "blue", 3, 3.0)]
